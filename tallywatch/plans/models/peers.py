@@ -34,7 +34,8 @@ def client_behaviour_clusters(
     moments = clients.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in features)).first()
     scaled = [(F.col(name) - mean) / (sd or 1.0) for name, (mean, sd) in zip(features, moments)]
     points = clients.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=clusters, seed=seed, tol=1e-2, predictionCol="cluster_id")
+    # The default block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=seed, tol=1e-2, solver="row", predictionCol="cluster_id")
     return k_means.fit(points).transform(points).drop("features")
 
 

@@ -55,7 +55,7 @@ _NESTED = (T.ArrayType, T.StructType, T.MapType, T.VariantType)
 
 
 class SchemaError(ValueError):
-    """A source table lacks a declared column, or holds it in an unusable type."""
+    """A source table is missing, lacks a declared column or holds one in an unusable type."""
 
 
 def ddl(table: str) -> str:

@@ -4,6 +4,7 @@ import os
 from collections.abc import Mapping
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatch.functions.dates import DayRange
@@ -22,6 +23,11 @@ _TIME_COLUMNS = {
 }
 
 
+def locations_in(folder: str | os.PathLike) -> dict[str, str]:
+    """Where each table lies in a folder that holds them all."""
+    return {name: f"{os.fspath(folder).rstrip('/')}/{name}.parquet" for name in schemas.SCHEMAS}
+
+
 class Warehouse:
     """Where a job finds its input.
 
@@ -32,7 +38,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self._source = source
+        self._source = source if isinstance(source, Mapping) else locations_in(source)
         self._opened: dict[str, DataFrame] = {}
 
     def payments(self, during: DayRange | None = None) -> DataFrame:
@@ -67,7 +73,7 @@ class Warehouse:
         Files are listed once, so all parts of a job see the same rows while new ones arrive.
         """
         if name not in self._opened:
-            self._opened[name] = self._open(self._location(name))
+            self._opened[name] = self._open(name)
         rows = self._opened[name]
         if during is None:
             return schemas.conform(rows, name)
@@ -93,19 +99,21 @@ class Warehouse:
         return schemas.conform(reader.load(location), name)
 
     def _location(self, name: str) -> str | DataFrame:
-        if not isinstance(self._source, Mapping):
-            return f"{os.fspath(self._source).rstrip('/')}/{name}.parquet"
         if name not in self._source:
             raise schemas.SchemaError(f"table {name}: no location is given")
         location = self._source[name]
         return location if isinstance(location, DataFrame) else os.fspath(location)
 
-    def _open(self, location: str | DataFrame) -> DataFrame:
+    def _open(self, name: str) -> DataFrame:
+        location = self._location(name)
         if isinstance(location, DataFrame):
             return location
-        if location.startswith(CATALOG_PREFIX):
-            return self.spark.table(location.removeprefix(CATALOG_PREFIX))
-        return self.spark.read.format(_file_format(location)).load(location)
+        try:
+            if location.startswith(CATALOG_PREFIX):
+                return self.spark.table(location.removeprefix(CATALOG_PREFIX))
+            return self.spark.read.format(_file_format(location)).load(location)
+        except AnalysisException as problem:
+            raise schemas.SchemaError(f"table {name}: {problem.getMessage()}") from problem
 
 
 def _file_format(path: str) -> str:

@@ -1,7 +1,9 @@
 """Comparing a job's result with SQL or with expected rows."""
 
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -20,6 +22,13 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=_sort_key)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it; after an action, the one that ran."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(folder: str | Path, statement: str) -> duckdb.DuckDBPyRelation:
     """Run a statement over the source tables in ``folder``."""
     connection = duckdb.connect()
@@ -29,12 +38,14 @@ def run_sql(folder: str | Path, statement: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(expand(statement))
 
 
-def assert_matches_sql(frame: DataFrame, folder: str | Path, statement: str) -> None:
-    """The result has the statement's columns, types and rows."""
+def assert_matches_sql(frame: DataFrame, folder: str | Path, statement: str) -> int:
+    """The result has the statement's columns, types and rows. Returns how many rows."""
     expected = run_sql(folder, statement)
     types = [str(kind).lower() for kind in expected.types]
     assert frame.dtypes == [(n, _SPARK_TYPES.get(t, t)) for n, t in zip(expected.columns, types)]
-    assert_same_rows(rows(frame), expected.fetchall())
+    actual = rows(frame)
+    assert_same_rows(actual, expected.fetchall())
+    return len(actual)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
