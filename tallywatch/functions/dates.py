@@ -68,9 +68,11 @@ def week_start(timestamp: ColumnOrName) -> Column:
     return F.trunc(utc_day(timestamp), "week").alias("week_start")
 
 
-def period_start(day: ColumnOrName, anchor: date = policy.PERIOD_ANCHOR) -> Column:
-    """The first day of a date's 28-day period, counted from ``anchor`` in both directions."""
-    days_in = F.pmod(F.datediff(day, F.lit(anchor)), F.lit(policy.PERIOD_DAYS))
+def period_start(
+    day: ColumnOrName, anchor: date = policy.PERIOD_ANCHOR, days: int = policy.PERIOD_DAYS
+) -> Column:
+    """The first day of a date's period, counted from ``anchor`` in both directions."""
+    days_in = F.pmod(F.datediff(day, F.lit(anchor)), F.lit(days))
     return F.date_sub(day, days_in).alias("period_start")
 
 

@@ -8,6 +8,7 @@ from tallywatch.functions import ColumnOrName, as_column
 # Type of a sum of payment amounts.
 MONEY_TOTAL = "decimal(28,4)"
 
+_INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 _NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
@@ -68,8 +69,11 @@ def floor_div(value: Column, divisor: int) -> Column:
 def lenient_integer(text: ColumnOrName, default: int = 0) -> Column:
     """Numeric text cut toward zero; ``default`` for null, other text and values out of range."""
     text = as_column(text)
-    number = F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint"))
-    return F.coalesce(F.when(text.rlike(_NUMERIC_TEXT), number), F.lit(default))
+    return F.coalesce(
+        F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint")),
+        F.when(text.rlike(_NUMERIC_TEXT), text.try_cast("double").try_cast("bigint")),
+        F.lit(default),
+    )
 
 
 def _unsigned_zero(value: Column) -> Column:

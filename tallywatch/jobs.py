@@ -88,7 +88,8 @@ from tallywatch.plans.trends.changes import (
     alert_rate_mix_shift,
     week_over_week_trend,
 )
-from tallywatch.plans.trends.outcomes import outcome_cube, target_attainment, weekly_fraud_recall
+from tallywatch.plans.trends.cube import outcome_cube
+from tallywatch.plans.trends.outcomes import target_attainment, weekly_fraud_recall
 from tallywatch.streaming.bursts import stream_alert_bursts
 from tallywatch.streaming.ingest import stream_corrections_upsert, stream_txn_ingest
 from tallywatch.streaming.matching import stream_hit_txn_match

@@ -14,6 +14,10 @@ PAYLOAD_SCHEMA = """struct<
 >"""
 MESSAGE_SCHEMA = "struct<hit: string, ruleId: string>"
 
+# The compact form in which the engine writes most messages. Matching it is several times cheaper
+# than starting a JSON parser, which is left with all other texts.
+_PLAIN_MESSAGE = r'\A\{"hit":(?:true|false),"ruleId":"([\w-]+)"\}\z'
+
 # A \u escape of a letter, digit or backslash: the only way to write "true" without spelling it.
 _ESCAPED_ASCII = r"\\u00[3567]"
 
@@ -21,16 +25,31 @@ _ESCAPED_ASCII = r"\\u00[3567]"
 _BYTES_PER_CORE = 2 * 1024 * 1024
 
 
-def parse_payloads(evaluations: DataFrame, schema: str = PAYLOAD_SCHEMA) -> DataFrame:
-    """Add ``parsed``, which is null for an unreadable payload, and its ``txn_id``."""
-    rows = _use_all_cores(evaluations).withColumn("parsed", json_object("payload", schema))
-    return rows.withColumn("txn_id", F.col("parsed.transactionId"))
+def parse_payloads(evaluations: DataFrame) -> DataFrame:
+    """Each evaluation's ``txn_id``, ``elapsed`` text and ``results``.
+
+    The ``payload`` text is kept only where ``is_readable`` is false.
+    """
+    parsed = json_object("payload", PAYLOAD_SCHEMA)
+    return (
+        _use_all_cores(evaluations)
+        .withColumn("parsed", parsed)
+        .selectExpr(
+            "eval_ts",
+            "parsed IS NOT NULL AS is_readable",
+            "IF(parsed IS NULL, payload, NULL) AS payload",
+            "parsed.transactionId AS txn_id",
+            "parsed.elapsedMs AS elapsed",
+            "parsed.results AS results",
+        )
+    )
 
 
 def evaluated_ids(evaluations: DataFrame) -> DataFrame:
     """``eval_ts`` and ``txn_id`` of each evaluation that names a payment; results are skipped."""
-    rows = parse_payloads(evaluations, "struct<transactionId: string>")
-    return rows.select("eval_ts", "txn_id").where("txn_id IS NOT NULL")
+    parsed = json_object("payload", "struct<transactionId: string>")
+    rows = _use_all_cores(evaluations).withColumn("parsed", parsed)
+    return rows.selectExpr("eval_ts", "parsed.transactionId AS txn_id").where("txn_id IS NOT NULL")
 
 
 def explode_results(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -39,7 +58,7 @@ def explode_results(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     With ``keep_empty``, a payload without elements gives one row with a null ``slot``.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    elements = parsed.select("*", explode("parsed.results").alias("position", "element"))
+    elements = parsed.select("*", explode("results").alias("position", "element"))
     return elements.withColumns(
         {
             "slot": F.col("position") + 1,
@@ -47,7 +66,7 @@ def explode_results(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
             "rule_name": F.col("element.ruleName"),
             "message": F.col("element.errMessage"),
         }
-    ).drop("position", "element")
+    ).drop("results", "position", "element")
 
 
 def read_messages(results: DataFrame) -> DataFrame:
@@ -55,14 +74,23 @@ def read_messages(results: DataFrame) -> DataFrame:
 
     The message's rule is the one that ran; the element's own id often names a wrapper.
     """
-    verdicts = results.withColumn("verdict", json_object("message", MESSAGE_SCHEMA))
-    return verdicts.withColumns(
-        {
-            "rule_id": F.col("verdict.ruleId"),
-            "message_ok": F.col("verdict").isNotNull(),
-            "is_hit": F.col("verdict.hit").eqNullSafe("true"),
-        }
-    ).drop("verdict")
+    message, is_plain = F.col("message"), F.col("plain_rule") != ""
+    plain = F.struct(
+        F.when(message.startswith('{"hit":true'), "true").alias("hit"),
+        F.col("plain_rule").alias("ruleId"),
+    )
+    needs_parser = F.when(~is_plain & message.contains("}"), message)
+    return (
+        results.withColumn("plain_rule", F.regexp_extract(message, _PLAIN_MESSAGE, 1))
+        .withColumn("verdict", json_object(needs_parser, MESSAGE_SCHEMA))
+        .withColumn("verdict", F.when(is_plain, plain).otherwise(F.col("verdict")))
+        .selectExpr(
+            *results.columns,
+            "verdict.ruleId AS rule_id",
+            "verdict IS NOT NULL AS message_ok",
+            "verdict.hit <=> 'true' AS is_hit",
+        )
+    )
 
 
 def rule_hits(evaluations: DataFrame) -> DataFrame:

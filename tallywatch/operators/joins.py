@@ -30,8 +30,8 @@ def lookup(
     join through a shuffle of its own; a side just grouped by the join key would reuse that
     partitioning and silently turn the splitting off, which the rebalance prevents.
     """
-    on = [on] if isinstance(on, str) else list(on)
-    return rows.join(other.hint("broadcast" if fits_broadcast(other) else "rebalance"), on, how)
+    other = F.broadcast(other) if fits_broadcast(other) else other.hint("rebalance")
+    return rows.join(other, on if isinstance(on, str) else list(on), how)
 
 
 def split_heavy(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:

@@ -2,6 +2,8 @@
 
 from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ def client_amount_baseline(
     Amounts are compared as logarithms. A client with at most ``max_rows_per_task`` payments is
     trimmed within one row; a heavier one by repeated aggregates that never gather its amounts.
     """
-    payments = Warehouse(spark, source).payments().where("client_id IS NOT NULL AND amount_usd > 0")
-    amounts = payments.select("client_id", "amount_usd", F.log("amount_usd").alias("value"))
+    amounts = Warehouse(spark, source).payments().select("client_id", "amount_usd")
+    amounts = amounts.where("client_id IS NOT NULL AND amount_usd > 0")
     light, heavy = split_heavy(amounts, "client_id", max(max_rows_per_task, min_txns))
     baselines = _trim_within_rows(light, min_txns)
     if heavy is not None:
@@ -31,55 +33,35 @@ def client_amount_baseline(
     )
 
 
-def _describe(kept: DataFrame, *constants: str) -> DataFrame:
-    return kept.groupBy("client_id", *constants).agg(
-        F.count("*").alias("kept"),
-        F.avg("value").alias("log_mean"),
-        F.stddev_samp("value").alias("log_sd"),
-        F.min("amount_usd").alias("usual_min"),
-        F.max("amount_usd").alias("usual_max"),
-    )
-
-
 def _trim_within_rows(amounts: DataFrame, min_txns: int) -> DataFrame:
-    def state(kept: Column, trims: Column, is_settled: Column) -> Column:
-        return F.struct(kept.alias("kept"), trims.alias("rounds"), is_settled.alias("is_settled"))
-
-    def trim_once(before: Column, _: Column) -> Column:
-        def after(kept: Column) -> Column:
-            is_settled = F.size(kept) == F.size(before["kept"])
-            return state(kept, before["rounds"] + (~is_settled).cast("int"), is_settled)
-
-        trimmed = F.transform(F.array(_without_outliers(before["kept"])), after)[0]
-        return F.when(before["is_settled"], before).otherwise(trimmed)
-
-    clients = (
+    """One shuffle serves all trims, since a loop until nothing changes can run inside the task."""
+
+    @F.pandas_udf("below int, kept bigint, log_mean double, log_sd double, rounds int")
+    def trim(clients: pd.Series) -> pd.DataFrame:
+        def settle(values):
+            below = 0
+            for trims in count():
+                mean, deviation = values.mean(), values.std(ddof=1)
+                usual = np.flatnonzero(np.abs(values - mean) <= _LIMIT * deviation)
+                if len(usual) == len(values) or values[0] == values[-1]:
+                    return below, len(values), mean, deviation, trims
+                values, below = values[usual], below + usual[0]
+
+        return pd.DataFrame(map(settle, clients))
+
+    return (
         amounts.groupBy("client_id")
-        .agg(F.sort_array(F.collect_list(F.struct("value", "amount_usd"))).alias("amounts"))
-        .where(F.size("amounts") >= min_txns)
+        .agg(F.count("*").alias("txns"), F.sort_array(F.collect_list("amount_usd")).alias("amounts"))
+        .where(F.col("txns") >= min_txns)
+        .withColumn("trimmed", trim(F.transform("amounts", lambda amount: F.log(amount))))
+        .selectExpr(
+            "client_id",
+            "txns",
+            "trimmed.*",
+            "amounts[trimmed.below] AS usual_min",
+            "amounts[trimmed.below + trimmed.kept - 1] AS usual_max",
+        )
     )
-    # Each trim drops at least one amount, so one step per amount always reaches the end.
-    final = F.aggregate("amounts", state(F.col("amounts"), F.lit(0), F.lit(False)), trim_once)
-    trimmed = clients.select("client_id", F.size("amounts").cast("bigint").alias("txns"), F.inline(F.array(final)))
-    kept = trimmed.select("client_id", "txns", "rounds", F.inline("kept"))
-    return _describe(kept, "txns", "rounds")
-
-
-def _without_outliers(amounts: Column) -> Column:
-    """Each sum is handed on as an argument, so that it is not computed again for every amount."""
-    size, zero = F.size(amounts), F.lit(0.0)
-
-    def around_mean(total: Column) -> Column:
-        def distance(amount: Column) -> Column:
-            return F.abs(amount["value"] - total / size)
-
-        def within_limit(squares: Column) -> Column:
-            deviation = F.sqrt(squares / F.greatest(size - 1, F.lit(1)))
-            return F.filter(amounts, lambda amount: distance(amount) <= deviation * _LIMIT)
-
-        return F.aggregate(amounts, zero, lambda so_far, a: so_far + distance(a) ** 2, within_limit)
-
-    return F.aggregate(amounts, zero, lambda so_far, a: so_far + a["value"], around_mean)
 
 
 def _trim_by_passes(amounts: DataFrame) -> DataFrame:
@@ -99,3 +81,13 @@ def _trim_by_passes(amounts: DataFrame) -> DataFrame:
             return union_all(*settled)
         kept = lookup(amounts, unsettled, "client_id", "inner").where(is_usual("amount_usd"))
         clients = _describe(kept.where("amount_usd BETWEEN usual_min AND usual_max"), "txns")
+
+
+def _describe(kept: DataFrame, *constants: str) -> DataFrame:
+    return kept.groupBy("client_id", *constants).agg(
+        F.count("*").alias("kept"),
+        F.avg(F.log("amount_usd")).alias("log_mean"),
+        F.stddev_samp(F.log("amount_usd")).alias("log_sd"),
+        F.min("amount_usd").alias("usual_min"),
+        F.max("amount_usd").alias("usual_max"),
+    )

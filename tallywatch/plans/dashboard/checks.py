@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch import policy
-from tallywatch.functions.dates import spanning, trailing_weeks, utc_day
+from tallywatch.functions.dates import DayRange, spanning, trailing_weeks, utc_day
 from tallywatch.operators.population import tally_eligible
 from tallywatch.sources import Source, Warehouse
 
@@ -63,8 +63,7 @@ def require_targets(previous: DataFrame) -> None:
         raise PublishBlocked("the previous snapshot has no targets section")
 
 
-def require_core_rows(rollup: DataFrame, as_of: date) -> None:
-    """Stop unless the weekly reports would have rows."""
-    days = trailing_weeks(as_of)
-    if rollup.where(days.holds_day("txn_day")).isEmpty():
+def require_core_rows(core: DataFrame, days: DayRange) -> None:
+    """Stop unless the weekly core report has rows."""
+    if core.isEmpty():
         raise PublishBlocked(f"there are no eligible payments from {days.start} up to {days.end}")

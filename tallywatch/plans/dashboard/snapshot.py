@@ -42,15 +42,17 @@ _KEEP_NULLS = {"ignoreNullFields": "false"}
 _ROWS = "array<map<string, variant>>"
 
 
-def build_snapshot(
-    computed: Mapping[str, DataFrame], previous: DataFrame, as_of: date
-) -> DataFrame:
-    """Assemble the ``computed`` sections' rows, the date stamp and the curated sections."""
+def serialise(computed: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+    """A ``(section, payload)`` row for each of the ``computed`` sections."""
+    return union_all(*(_serialise(name, rows, as_of) for name, rows in computed.items()))
+
+
+def build_snapshot(computed: DataFrame, previous: DataFrame, as_of: date) -> DataFrame:
+    """Complete the ``computed`` payloads with the date stamp and the curated sections."""
     stamp = previous.sparkSession.range(1, numPartitions=1).select(
         F.lit(_STAMP).alias("section"), F.lit(json.dumps(as_of.isoformat())).alias("payload")
     )
-    fresh = (_serialise(name, rows, as_of) for name, rows in computed.items())
-    return carry_forward(previous, union_all(stamp, *fresh))
+    return carry_forward(previous, union_all(stamp, computed))
 
 
 def carry_forward(previous: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def review_sample(spark: SparkSession, source: Source, *, size: int = 20, seed:
     tickets = ids.withColumn("ticket", F.xxhash64(F.lit(seed), *stratum, "txn_id"))
     drawn = top_per_group(tickets, stratum, ["ticket", "txn_id"], size, "draw")
     return (
-        lookup(drawn.select(*stratum, "txn_id"), sizes, stratum)
+        lookup(drawn.select(*stratum, "txn_id"), sizes, stratum, "inner")
         .withColumn("sample_size", F.least("stratum_size", F.lit(size)))
         .withColumn("weight", F.col("stratum_size") / F.col("sample_size"))
     )

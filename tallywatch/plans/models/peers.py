@@ -1,5 +1,7 @@
 """Sorting clients by how they pay rather than by their commercial records."""
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,6 +13,7 @@ from tallywatch.functions.measures import counts_as, measure
 from tallywatch.functions.numbers import log_size
 from tallywatch.operators.joins import union_all
 from tallywatch.operators.population import attach_tiers, eligible, require_present
+from tallywatch.session import side_by_side
 from tallywatch.sources import Source, Warehouse, materialize
 
 
@@ -55,7 +58,8 @@ def client_tier_inference(spark: SparkSession, source: Source, *, folds: int = 3
     )
     clients = materialize(clients, "client-features")
     clients = clients.withColumn("features", array_to_vector(clients.features))
-    return union_all(*(_score_fold(clients, fold) for fold in range(folds)))
+    scored = side_by_side(spark, *(partial(_score_fold, clients, fold) for fold in range(folds)))
+    return union_all(*scored)
 
 
 def _behaviour(payments: DataFrame) -> DataFrame:

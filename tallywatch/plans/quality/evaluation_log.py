@@ -28,10 +28,10 @@ def payload_health(spark: SparkSession, source: Source) -> DataFrame:
     """Per day of the log: what the reports silently skip, the hits and the engine time spent."""
     parsed = parse_payloads(Warehouse(spark, source).evaluations())
     rows = read_messages(explode_results(parsed, keep_empty=True))
-    is_result, is_readable = F.col("slot").isNotNull(), F.col("parsed").isNotNull()
+    is_result, is_readable = F.col("slot").isNotNull(), F.col("is_readable")
     # Figures of a whole payload are taken from its first row only.
     is_first = F.coalesce("slot", F.lit(1)) == 1
-    elapsed = F.when(is_first, lenient_integer("parsed.elapsedMs"))
+    elapsed = F.when(is_first, lenient_integer("elapsed"))
     return rows.groupBy(utc_day("eval_ts").alias("eval_day")).agg(
         F.count_if(is_first).alias("evaluations"),
         F.count_if(~is_readable).alias("unreadable"),

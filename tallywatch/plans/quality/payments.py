@@ -13,7 +13,7 @@ from tallywatch.functions.measures import add_up, measure
 from tallywatch.functions.numbers import floor_div
 from tallywatch.operators.joins import lookup, union_all
 from tallywatch.operators.population import require_present
-from tallywatch.sources import Source, Warehouse
+from tallywatch.sources import Source, Warehouse, materialize
 from tallywatch.sources.schemas import SCHEMAS, SCREENING_COLUMNS
 
 REPORT_SOURCES = (
@@ -36,34 +36,37 @@ def source_load_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _profile(rows: DataFrame, table: str) -> DataFrame:
-    """Count each cell value once per column; the whole row is treated as one more column."""
+    """One shuffle counts the copies of every value of every column; the figures follow from it."""
     columns = SCHEMAS[table]
-    cells = rows.select(F.array(*(_as_text(*column) for column in columns.items())).alias("cells"))
-    with_whole_row = F.array_append("cells", F.to_json("cells"))
-    values = (
-        cells.select(F.posexplode(with_whole_row).alias("position", "value"))
+    cells = F.array(*(_as_text(*column) for column in columns.items()))
+    counts = (
+        rows.select(F.posexplode(cells).alias("position", "value"))
         .groupBy("position", "value")
         .agg(F.count("*").alias("copies"))
-    )
-    per_column = values.groupBy("position").agg(
-        F.struct(
+        .groupBy("position")
+        .agg(
             F.sum("copies").alias("row_count"),
             F.expr("sum(copies) FILTER (WHERE value IS NULL)").alias("null_count"),
             F.expr("sum(copies) FILTER (WHERE trim(value) = '')").alias("blank_count"),
             F.count("value").alias("distinct_count"),
-        ).alias("counts")
+        )
+    )
+    # An aggregate without keys has its one row even for an empty table.
+    declared = (
+        rows.distinct()
+        .agg(F.count("*").alias("distinct_rows"))
+        .select("*", F.posexplode(F.lit(list(columns))).alias("position", "column_name"))
+    )
+    return (
+        declared.join(counts, "position", "left")
+        .fillna(0)
+        .select(
+            F.lit(table).alias("table_name"),
+            "column_name",
+            *counts.drop("position").columns,
+            (F.col("row_count") - F.col("distinct_rows")).alias("surplus_rows"),
+        )
     )
-    # An aggregate without keys has a row even for an empty table.
-    profile = per_column.agg(
-        F.map_from_entries(F.collect_list(F.struct("position", "counts"))).alias("counts")
-    ).select("counts", F.posexplode(F.lit(list(columns))).alias("position", "column_name"))
-    own, whole_row = F.col("counts")[F.col("position")], F.col("counts")[len(columns)]
-    return profile.select(
-        F.lit(table).alias("table_name"),
-        "column_name",
-        *(own[name].alias(name) for name in per_column.schema["counts"].dataType.names),
-        (whole_row["row_count"] - whole_row["distinct_count"]).alias("surplus_rows"),
-    ).fillna(0)
 
 
 def _as_text(name: str, declared: str) -> Column:
@@ -95,7 +98,7 @@ def duplicate_txn_audit(spark: SparkSession, source: Source) -> DataFrame:
     times differ, and ``copy`` if nothing does. Whole rows are compared only for repeated ids.
     """
     payments = require_present(Warehouse(spark, source).payments(), "txn_id")
-    repeated_ids = payments.groupBy("txn_id").count().where("count > 1").select("txn_id")
+    repeated_ids = materialize(payments.groupBy("txn_id").count().where("count > 1"), "repeated-ids")
     variants = (
         lookup(payments, repeated_ids, "txn_id", "left_semi")
         .groupBy(*SCREENING_COLUMNS)

@@ -89,14 +89,12 @@ def rule_results_flat(
     ``payload`` of each evaluation that could not be read.
     """
     parsed = parse_payloads(Warehouse(spark, source).evaluations())
-    is_unreadable, is_result = F.col("parsed").isNull(), F.col("slot").isNotNull()
-    rows = read_messages(explode_results(parsed, keep_empty=True).where(is_result | is_unreadable))
+    rows = explode_results(parsed, keep_empty=True).where("slot IS NOT NULL OR NOT is_readable")
     table = StoredTable(
         spark,
         output or scratch_folder(spark, "rule-results"),
-        partition_by=F.when(is_result, "results").otherwise("quarantine"),
+        partition_by=F.when(F.col("slot").isNotNull(), "results").otherwise("quarantine"),
         rebalance=False,
     )
-    raw_text = F.when(is_unreadable, F.col("payload")).alias("payload")
-    table.replace(rows.select(*RESULT_COLUMNS, raw_text))
+    table.replace(read_messages(rows).select(*RESULT_COLUMNS, "payload"))
     return table.read(["results"]).select(*RESULT_COLUMNS)

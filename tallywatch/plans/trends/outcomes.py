@@ -1,15 +1,14 @@
-"""Outcomes over the whole history: recall, targets and the drill-down cube."""
+"""Outcomes over the whole history: how much fraud is caught and whether targets are met."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch import policy
-from tallywatch.functions.dates import utc_day, week_start
+from tallywatch.functions.dates import week_start
 from tallywatch.functions.json_text import json_number, json_value
-from tallywatch.functions.labels import amount_band
-from tallywatch.functions.measures import IS_FRAUD, add_up
+from tallywatch.functions.measures import IS_FRAUD
 from tallywatch.functions.numbers import pct
-from tallywatch.operators.population import attach_tiers, require_present, tally_eligible
+from tallywatch.operators.population import require_present, tally_eligible
 from tallywatch.operators.series import with_subtotal
 from tallywatch.sources import Source, Warehouse
 
@@ -68,26 +67,3 @@ def target_attainment(spark: SparkSession, source: Source) -> DataFrame:
         target.alias("target"),
         on_target.alias("on_target"),
     )
-
-
-def outcome_cube(spark: SparkSession, source: Source) -> DataFrame:
-    """Outcomes and exact client counts by month, detailed tier, band and type, with all subtotals.
-
-    Payments are summed per client before the sixteen groupings multiply the rows.
-    """
-    tables = Warehouse(spark, source)
-    counts = ["txns", "alerts", "rfis", "rejects"]
-    per_client = tally_eligible(
-        require_present(tables.payments(), "txn_ts"),
-        tables.excluded_accounts,
-        keys=[F.trunc(utc_day("txn_ts"), "month").alias("month"), amount_band(), "txn_type", "client_id"],
-        measures=[*counts, "amount_usd"],
-    )
-    cells = attach_tiers(per_client, tables.client_segments).withColumns(
-        {"txn_month": F.date_format("month", "yyyy-MM"), "tier": F.col("detailed_tier")}
-    )
-    dimensions = ["txn_month", "tier", "band", "txn_type"]
-    cube = cells.cube(*dimensions).agg(
-        *add_up(*counts), F.count_distinct("client_id").alias("clients"), *add_up("amount_usd")
-    )
-    return cube.fillna(policy.ALL, dimensions)

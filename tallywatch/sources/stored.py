@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -103,21 +102,31 @@ class StoredTable:
         """The partitions written so far, including those that were replaced by no rows."""
         return sorted(self._contents())
 
+    def last_partitions(self) -> list[str]:
+        """The partitions to which the last write brought rows."""
+        latest = self._folder.latest()
+        return sorted(
+            name
+            for name, folders in self._contents().items()
+            if folders and folders[-1].startswith(latest.name)
+        )
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` belong to."""
         return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones."""
-        contents = self._contents()
-        wanted = contents if partitions is None else set(partitions) & set(contents)
-        return self._read_folders([folder for name in sorted(wanted) for folder in contents[name]])
-
-    def last_written(self) -> DataFrame:
-        """The rows that the last write brought."""
         latest = self._folder.latest()
-        folders = chain.from_iterable(self._contents().values())
-        return self._read_folders([name for name in folders if name.startswith(latest.name)])
+        if latest is None and self._schema is None:
+            raise FileNotFoundError(f"no table has been written to {self._folder.root}")
+        schema = StructType.fromJson(latest.notes["schema"]) if latest else self._schema
+        contents = latest.notes["partitions"] if latest else {}
+        wanted = contents if partitions is None else set(partitions) & set(contents)
+        paths = [f"{latest.root}/{folder}" for name in sorted(wanted) for folder in contents[name]]
+        rows = self._spark.read.schema(schema).parquet(*paths)
+        # A limit of 0 lets the planner drop the joins and unions that these rows take part in.
+        return rows if paths else rows.limit(0)
 
     def replace(self, rows: DataFrame, label: str = "full") -> None:
         """Make ``rows`` the whole table."""
@@ -135,16 +144,6 @@ class StoredTable:
         latest = self._folder.latest()
         return latest.notes["partitions"] if latest else {}
 
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        latest = self._folder.latest()
-        schema = StructType.fromJson(latest.notes["schema"]) if latest else self._schema
-        if schema is None:
-            raise FileNotFoundError(f"no table has been written to {self._folder.root}")
-        paths = [f"{self._folder.root}/{folder}" for folder in folders]
-        rows = self._spark.read.schema(schema).parquet(*paths)
-        # A limit of 0 lets the planner drop the joins and unions that these rows take part in.
-        return rows if paths else rows.limit(0)
-
     def _write(self, rows: DataFrame, label: str, kept: dict[str, list[str]]) -> None:
         with self._folder.new_version(label) as version:
             for name, folder in self._write_files(rows, version).items():

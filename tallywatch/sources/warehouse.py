@@ -73,7 +73,7 @@ class Warehouse:
         Files are listed once, so all parts of a job see the same rows while new ones arrive.
         """
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            self._opened.setdefault(name, self._open(name))
         rows = self._opened[name]
         if during is None:
             return schemas.conform(rows, name)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallywatch import policy
 from tallywatch.functions.dates import MICROS_PER_HOUR, period_start, utc_day
 from tallywatch.functions.measures import add_up, measure
 from tallywatch.operators.population import require_present
@@ -19,6 +20,7 @@ def stream_alert_bursts(
     spark: SparkSession,
     source: Source,
     *,
+    partition_days: int = policy.PERIOD_DAYS,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
@@ -34,14 +36,15 @@ def stream_alert_bursts(
     table = StoredTable(
         spark,
         f"{output}/table",
-        partition_by=period_start(utc_day("last_alert")),
+        partition_by=period_start(utc_day("last_alert"), days=partition_days),
         schema=daily_bursts(alerts).schema,
     )
 
     def merge_batch(batch: DataFrame, label: str) -> None:
         if table.last_label() == label:
             return
-        earliest = batch.agg(period_start(F.date_sub(utc_day(F.min("txn_ts")), 1))).first()[0]
+        day_before = F.date_sub(utc_day(F.min("txn_ts")), 1)
+        earliest = batch.agg(period_start(day_before, days=partition_days)).first()[0]
         if earliest is not None:
             reachable = [name for name in table.partitions() if name >= earliest.isoformat()]
             pieces = daily_bursts(batch).unionByName(table.read(reachable))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch import policy
 from tallywatch.functions.dates import period_start, utc_day
 from tallywatch.operators.joins import lookup
 from tallywatch.operators.population import require_present
@@ -28,6 +29,7 @@ def stream_txn_ingest(
     spark: SparkSession,
     source: Source,
     *,
+    partition_days: int = policy.PERIOD_DAYS,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
@@ -46,7 +48,7 @@ def stream_txn_ingest(
     clean = StoredTable(
         spark,
         f"{output}/table",
-        partition_by=period_start(utc_day("txn_ts")),
+        partition_by=period_start(utc_day("txn_ts"), days=partition_days),
         schema=arriving.select(*SCREENING_COLUMNS).schema,
     )
 

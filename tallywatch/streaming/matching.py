@@ -1,8 +1,11 @@
 """A stream that joins rule hits to the payments that they are about."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch import policy
 from tallywatch.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, period_start, utc_day
 from tallywatch.functions.numbers import floor_div
 from tallywatch.operators.evaluations import rule_hits
@@ -16,6 +19,11 @@ MATCH_SCHEMA = """
     txn_ts timestamp, client_id string, amount_usd decimal(18,4)
 """
 
+_COLUMNS = {
+    "hits": ("eval_ts", "txn_id", "rule_id"),
+    "payments": ("txn_id", "txn_ts", "client_id", "amount_usd"),
+}
+
 # How long after its payment a hit may come, and how long before it, in microseconds.
 _MAX_DELAY = 168 * MICROS_PER_HOUR
 _MAX_LEAD = 60 * MICROS_PER_SECOND
@@ -25,6 +33,7 @@ def stream_hit_txn_match(
     spark: SparkSession,
     source: Source,
     *,
+    partition_days: int = policy.PERIOD_DAYS,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
@@ -32,30 +41,39 @@ def stream_hit_txn_match(
     """Keep a table of every rule hit with its payment, or with nulls while there is none.
 
     Spark's own outer join of two streams needs a watermark and would drop late rows. Here both
-    sides are logged in ``<output>/arrivals``, and each batch joins them again for the periods in
-    which it brought a hit or a hit's payment. The table is thus exact after every batch.
+    sides are logged by period in ``<output>/arrivals``, and each batch joins them again for the
+    periods that its rows can reach. The table is thus exact after every batch.
     """
     tables, output = Warehouse(spark, source), output or scratch_folder(spark, "hit-matches")
     hits = rule_hits(tables.stream("rule_evaluations", files_per_batch))
     payments = tables.stream("screened_txns", files_per_batch)
-    arriving = union_all(_hits_in(hits), _payments_in(payments))
+    arriving = union_all(
+        require_present(hits, "eval_ts", "txn_id").select(*_COLUMNS["hits"]),
+        require_present(payments, "txn_ts", "txn_id").select(*_COLUMNS["payments"]),
+    )
+
+    side = F.when(F.col("eval_ts").isNotNull(), "hits").otherwise("payments")
+    period = period_start(utc_day(F.coalesce("eval_ts", "txn_ts")), days=partition_days)
+    arrivals = StoredTable(spark, f"{output}/arrivals", F.concat_ws("_", side, period), rebalance=False)
+    matches = StoredTable(spark, f"{output}/table", period, schema=MATCH_SCHEMA)
+
+    def logged(side: str, periods: set[date]) -> DataFrame:
+        return arrivals.read(f"{side}_{start}" for start in periods).select(*_COLUMNS[side])
 
-    period = period_start(utc_day(F.coalesce("eval_ts", "txn_ts")))
-    arrivals = StoredTable(spark, f"{output}/arrivals", partition_by=period)
-    matches = StoredTable(spark, f"{output}/table", partition_by=period, schema=MATCH_SCHEMA)
+    def within_reach(side: str, periods: set[date]) -> set[date]:
+        reach = timedelta(days=partition_days, microseconds=_MAX_DELAY)
+        stored = _periods(side, arrivals.partitions())
+        return {start for start in stored if any(abs(start - other) < reach for other in periods)}
 
     def match_batch(batch: DataFrame, label: str) -> None:
         if arrivals.last_label() != label:
             arrivals.append(batch, label)
-        new = arrivals.last_written()
-        nearby_hits = _hits_in(arrivals.read(_with_neighbours(arrivals, arrivals.partitions_of(new))))
-        affected = lookup(nearby_hits, new.select("txn_id"), "txn_id", "left_semi")
-        periods = matches.partitions_of(affected.withColumn("txn_ts", F.lit(None)))
+        new = arrivals.last_partitions()
+        periods = _periods("hits", new) | within_reach("hits", _periods("payments", new))
         joined = match_hits_to_payments(
-            _hits_in(arrivals.read(periods)),
-            _payments_in(arrivals.read(_with_neighbours(arrivals, periods))),
+            logged("hits", periods), logged("payments", within_reach("payments", periods))
         )
-        matches.replace_partitions(joined, periods, label)
+        matches.replace_partitions(joined, map(str, periods), label)
 
     run_stream(arriving, match_batch, output, every)
     return matches.read()
@@ -83,17 +101,6 @@ def match_hits_to_payments(hits: DataFrame, payments: DataFrame) -> DataFrame:
     return hits.join(offers, is_match, "left").drop("payment_id", "block")
 
 
-def _hits_in(rows: DataFrame) -> DataFrame:
-    return require_present(rows, "eval_ts", "txn_id").select("eval_ts", "txn_id", "rule_id")
-
-
-def _payments_in(rows: DataFrame) -> DataFrame:
-    payments = require_present(rows, "txn_ts", "txn_id")
-    return payments.select("txn_id", "txn_ts", "client_id", "amount_usd")
-
-
-def _with_neighbours(arrivals: StoredTable, periods: list[str]) -> list[str]:
-    """``periods`` and the stored ones next to them, which is as far as a match can reach."""
-    stored = arrivals.partitions()
-    places = [stored.index(name) for name in periods]
-    return [name for place in places for name in stored[max(place - 1, 0) : place + 2]]
+def _periods(side: str, partitions: list[str]) -> set[date]:
+    names = (name.partition("_") for name in partitions)
+    return {date.fromisoformat(start) for found, _, start in names if found == side}

@@ -99,7 +99,7 @@ def test_partitions_are_replaced_and_appended_separately(spark, tmp_path):
     table.append(numbers(spark, 21, 4), "third")
     assert rows(table.read()) == [(3,), (4,), (11,), (21,)]
     assert rows(table.read(["1", "9"])) == [(11,), (21,)]
-    assert rows(table.last_written()) == [(4,), (21,)]
+    assert table.last_partitions() == ["1", "4"]
     assert (table.last_label(), table.read(["3"]).inputFiles()) == ("third", untouched)
 
 
