@@ -15,7 +15,7 @@ from tallywatch import jobs
 from tallywatch.plans.dashboard.checks import PublishBlocked
 from tallywatch.plans.dashboard.refresh import curate
 from tallywatch.session import build_session
-from tallywatch.sources import SchemaError
+from tallywatch.sources import SchemaError, temporary_tables
 from tallywatch.sources.schemas import SCHEMAS
 from tallywatch.sources.warehouse import locations_in
 
@@ -27,8 +27,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        arguments.command(spark or build_session(), arguments)
+        with temporary_tables(spark):
+            arguments.command(spark, arguments)
     except (PublishBlocked, SchemaError) as problem:
         log.error("%s", problem)
         return 1

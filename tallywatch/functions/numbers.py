@@ -66,6 +66,11 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+def single_bit(place: Column) -> Column:
+    """The ``bigint`` in which only the bit at ``place``, counted from 0, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+
+
 def lenient_integer(text: ColumnOrName, default: int = 0) -> Column:
     """Numeric text cut toward zero; ``default`` for null, other text and values out of range."""
     text = as_column(text)

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from tallywatch.sources import materialize
 
+# A salted join spreads this many of the most frequent keys, as found in this share of the rows.
+_SALTED_KEYS = 100
+_SAMPLE_SHARE = 0.01
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the size of ``rows``, which rests on the sizes of their files."""
@@ -23,15 +27,49 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a side of any size.
+    """Join aggregated ``rows`` to a side of any size.
 
     A side that passes the size check is broadcast. Any other is shuffled, and adaptive execution
-    splits the hot keys of ``rows`` over many tasks. Spark only does that if each side reaches the
-    join through a shuffle of its own; a side just grouped by the join key would reuse that
+    splits what skew is left in ``rows``. Spark only does that if each side reaches the join
+    through a shuffle of its own; a side just grouped by the join key would reuse that
     partitioning and silently turn the splitting off, which the rebalance prevents.
     """
     other = F.broadcast(other) if fits_broadcast(other) else other.hint("rebalance")
-    return rows.join(other, on if isinstance(on, str) else list(on), how)
+    return rows.join(other, _as_list(on), how)
+
+
+def salted_lookup(
+    rows: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Like :func:`lookup`, for raw ``rows`` of which one key may hold any share.
+
+    Adaptive execution goes by compressed bytes, so it overlooks a mass of copies, and streams
+    do without it. If ``other`` cannot be broadcast, the most frequent keys are therefore spread
+    over all tasks, and their few rows in ``other`` are repeated for each. Those keys come from a
+    sample of ``rows``, or of ``like`` if that is cheaper; the sample never affects the result.
+
+    Filter ``rows`` before the call: Spark does not move a filter past the salt.
+    """
+    on, like = _as_list(on), rows if like is None else like
+    if how in ("left_semi", "left_anti"):
+        other = other.select(*on)
+        other = other if fits_broadcast(other) else other.distinct()
+    if fits_broadcast(other) or like.isStreaming:
+        return lookup(rows, other, on, how)
+
+    key = F.xxhash64(*on)
+    sampled = like.select(*on).sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
+    is_hot = key.isin([row[0] for row in sampled.orderBy(F.desc("count")).take(_SALTED_KEYS)])
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A row's partition is the same when a lost task is run again, unlike a random number.
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salted, repeated = rows.withColumn("_salt", salt), other.withColumn("_salt", every_salt)
+    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def split_heavy(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -44,9 +82,13 @@ def split_heavy(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, Da
     heavy = materialize(sizes.where(F.col("count") > max_rows).select(key), "heavy-keys")
     if heavy.isEmpty():
         return rows, None
-    return lookup(rows, heavy, key, "left_anti"), lookup(rows, heavy, key, "left_semi")
+    return salted_lookup(rows, heavy, key, "left_anti"), salted_lookup(rows, heavy, key, "left_semi")
 
 
 def union_all(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

@@ -10,7 +10,7 @@ from tallywatch.functions import ColumnOrName
 from tallywatch.functions.labels import detailed_tier, reporting_tier
 from tallywatch.functions.measures import add_up, measure
 from tallywatch.functions.rules import fired_rules
-from tallywatch.operators.joins import fits_broadcast, lookup
+from tallywatch.operators.joins import fits_broadcast, lookup, salted_lookup
 
 
 def has_monitored_type() -> Column:
@@ -33,17 +33,30 @@ def lacks_account(excluded: DataFrame) -> Column:
     return F.col("account_id").isNull() & require_present(excluded, "account_id").exists()
 
 
-def exclude_accounts(rows: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Keep the rows that are known not to be on a test account.
+def exclude_accounts(totals: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Keep the totals per account that are known not to belong to a test account.
 
     This means what SQL's ``NOT IN`` means, but Spark runs that only as a broadcast of any size.
     """
-    return lookup(rows.where(~lacks_account(excluded)), excluded, "account_id", "left_anti")
+    return lookup(totals.where(~lacks_account(excluded)), excluded, "account_id", "left_anti")
 
 
-def eligible(payments: DataFrame, excluded: DataFrame) -> DataFrame:
-    """The payments that reports count: monitored, with an amount, not on a test account."""
-    return exclude_accounts(monitored(payments), excluded)
+def eligible(payments: DataFrame, excluded: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The payments that reports count: monitored, with an amount, not on a test account.
+
+    For a stream, ``like`` gives stored payments from which to learn the hot accounts.
+    """
+    candidates = monitored(payments).where(~lacks_account(excluded))
+    return salted_lookup(candidates, excluded, "account_id", "left_anti", like)
+
+
+def eligible_with_tiers(
+    payments: DataFrame, excluded: DataFrame, segments: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
+    """Each eligible payment with its client's ``segment``, ``detailed_tier`` and ``tier``."""
+    like = payments if like is None else like
+    rows = eligible(payments, excluded, like)
+    return with_tiers(salted_lookup(rows, segment_per_client(segments), "client_id", like=like))
 
 
 def alerts_by_rule(payments: DataFrame) -> DataFrame:
@@ -60,9 +73,9 @@ def segment_per_client(segments: DataFrame, *extra: Column) -> DataFrame:
     return records.groupBy("client_id").agg(F.max("segment").alias("segment"), *extra)
 
 
-def attach_tiers(rows: DataFrame, segments: DataFrame) -> DataFrame:
-    """Add the client's ``segment``, ``detailed_tier`` and reporting ``tier`` to each row."""
-    return with_tiers(lookup(rows, segment_per_client(segments), "client_id"))
+def attach_tiers(totals: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add ``segment``, ``detailed_tier`` and reporting ``tier`` to totals per client."""
+    return with_tiers(lookup(totals, segment_per_client(segments), "client_id"))
 
 
 def with_tiers(rows: DataFrame) -> DataFrame:

@@ -1,15 +1,22 @@
 """Ranks and running totals that never sort a large group within one task."""
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.functions import ColumnOrName
+from tallywatch.functions import ColumnOrName, as_column
 from tallywatch.operators.joins import union_all
 from tallywatch.sources import materialize
 
-Fold = tuple[Callable[[ColumnOrName], Column], Column]
+
+class Fold(NamedTuple):
+    """A running ``F.sum``, ``F.min`` or ``F.max`` of ``value``, with or without the current row."""
+
+    aggregate: Callable[[ColumnOrName], Column]
+    value: ColumnOrName
+    with_current: bool = True
 
 
 def number_rows(rows: DataFrame, *order: ColumnOrName, name: str = "ordinal") -> DataFrame:
@@ -38,39 +45,38 @@ def accumulate(
 ) -> DataFrame:
     """Add running aggregates within groups of any size; without ``keys``, over all rows.
 
-    ``folds`` maps each new column to ``F.sum``, ``F.min`` or ``F.max`` and the value to fold. The
-    column covers the group's rows up to this one by ``order``, which must be unique within a
-    group. A second column, prefixed ``final_``, covers the whole group.
+    Each of ``folds`` gives a column that runs along ``order``, which must be unique within a
+    group, and a second one, prefixed ``final_``, that covers the whole group.
 
     Groups are cut into ordered slices of even size, and each slice is folded on its own. It is
     led by one extra row, which carries the aggregates of the slices before it.
     """
-    valued = rows.withColumns({name: value for name, (_, value) in folds.items()})
+    valued = rows.withColumns({name: as_column(fold.value) for name, fold in folds.items()})
     ordered = valued.repartitionByRange(*keys, *order)
     # Slice bounds come from a sample, so they are fixed by writing before being used twice.
     sliced = materialize(ordered.withColumn("_slice", F.spark_partition_id()), "slices")
 
+    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.desc_nulls_last("_is_lead"), *order)
+    columns = {}
+    for name, fold in folds.items():
+        so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0 if fold.with_current else -1)
+        columns[name] = fold.aggregate(name).over(so_far)
+    for name in folds:
+        columns[f"final_{name}"] = F.first(f"final_{name}").over(in_slice)
+    folded = union_all(sliced, _lead_rows(sliced, keys, folds)).withColumns(columns)
+    return folded.where("_is_lead IS NULL").drop("_slice", "_is_lead")
+
+
+def _lead_rows(sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    aggregates = {name: fold.aggregate(name) for name, fold in folds.items()}
+    totals = sliced.groupBy(*keys, "_slice").agg(*(a.alias(name) for name, a in aggregates.items()))
     group = Window.partitionBy(*keys).orderBy("_slice")
     earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    leads = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
-        .select(
-            *keys,
-            "_slice",
-            F.lit(True).alias("_is_lead"),
-            *(fold(name).over(earlier_slices).alias(name) for name, (fold, _) in folds.items()),
-            *(fold(name).over(all_slices).alias(f"final_{name}") for name, (fold, _) in folds.items()),
-        )
-    )
-
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.desc_nulls_last("_is_lead"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return totals.select(
+        *keys,
+        "_slice",
+        F.lit(True).alias("_is_lead"),
+        *(a.over(earlier_slices).alias(name) for name, a in aggregates.items()),
+        *(a.over(all_slices).alias(f"final_{name}") for name, a in aggregates.items()),
     )
-    running = {name: fold(name).over(so_far) for name, (fold, _) in folds.items()}
-    finals = {f"final_{name}": F.first(f"final_{name}").over(so_far) for name in folds}
-    folded = union_all(sliced, leads).withColumns(running | finals)
-    return folded.where("_is_lead IS NULL").drop("_slice", "_is_lead")

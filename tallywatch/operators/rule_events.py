@@ -2,16 +2,20 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.dates import DayRange, week_start
+from tallywatch.functions.dates import DayRange, period_start, week_start
 from tallywatch.functions.measures import add_up, counts_as
+from tallywatch.functions.numbers import single_bit
 from tallywatch.operators.evaluations import hits_on_verifying_rules
-from tallywatch.operators.joins import lookup, union_all
+from tallywatch.operators.joins import lookup, salted_lookup, union_all
 from tallywatch.operators.population import eligible, has_monitored_type
 from tallywatch.sources import Warehouse, materialize
 
+# Weeks whose presence is noted in the bits of one number.
+_WEEKS_PER_NUMBER = 60
+
 
 @dataclass(frozen=True)
 class MatchedHits:
@@ -36,7 +40,7 @@ def weekly_hits_by_id(tables: Warehouse, days: DayRange) -> DataFrame:
 def match_hits(tables: Warehouse, days: DayRange) -> MatchedHits:
     """Find the hits within ``days`` and their payments, whether those are eligible or not."""
     hits = weekly_hits_by_id(tables, days)
-    named = lookup(tables.payments(days), hits.select("txn_id"), "txn_id", "left_semi")
+    named = salted_lookup(tables.payments(days), hits, "txn_id", "left_semi")
     payments = named.groupBy(
         "txn_id", "client_id", week_start("txn_ts"), has_monitored_type().alias("is_monitored")
     ).agg(F.count("*").alias("txn_rows"))
@@ -59,18 +63,14 @@ def realtime_rule_events(payments: DataFrame, excluded: DataFrame) -> DataFrame:
 def verification_rule_events(matched: MatchedHits) -> DataFrame:
     """Hits as events of their own week, each an alert and an information request.
 
-    A hit counts once per payment row with its id, or once without a client if there is none.
-    This is an inner and an anti join because an outer join can split only one side's hot keys.
+    A hit counts once per payment row with its id, or once if there is none.
     """
-    clients = matched.payments.groupBy("txn_id", "client_id").agg(*add_up("txn_rows"))
-    known = lookup(matched.hits, clients, "txn_id", "inner")
-    unknown = lookup(matched.hits, matched.payments.select("txn_id"), "txn_id", "left_anti")
+    ids = matched.payments.groupBy("txn_id").agg(*add_up("txn_rows"))
     events = F.col("hits") * F.coalesce("txn_rows", F.lit(1))
-    return union_all(known, unknown).select(
+    return lookup(matched.hits, ids, "txn_id").select(
         "week_start",
         "rule_id",
         "rule_name",
-        "client_id",
         events.alias("alerts"),
         events.alias("rfis"),
         F.lit(0).cast("bigint").alias("rejects"),
@@ -78,11 +78,35 @@ def verification_rule_events(matched: MatchedHits) -> DataFrame:
     )
 
 
-def weekly_rule_stats(events: DataFrame) -> DataFrame:
-    """Events summed per week and rule, with the exact number of clients behind them."""
+def weekly_rule_totals(events: DataFrame, *extra: Column) -> DataFrame:
+    """Events summed per week and rule, under the greatest name that the rule had that week."""
     return events.groupBy("week_start", "rule_id").agg(
-        F.max("rule_name").alias("rule_name"),
-        *add_up("alerts", "rfis", "rejects"),
-        F.count_distinct("client_id").alias("clients"),
-        F.max("is_cv").alias("is_cv"),
+        F.max("rule_name").alias("rule_name"), *add_up("alerts", "rfis", "rejects"), *extra
+    )
+
+
+def weekly_rule_clients(alerts: DataFrame, matched: MatchedHits) -> DataFrame:
+    """The exact number of ``clients`` behind each week's alerts and hits of a rule.
+
+    A placeholder id may be hit every week and stand on the payments of most clients. So weeks
+    travel as bits of one number, and a client of that id meets each rule once, not once a week.
+    """
+    first_week = period_start("week_start", days=7 * _WEEKS_PER_NUMBER)
+    place = F.datediff("week_start", first_week) / 7
+    as_bits = {"first_week": first_week, "weeks": single_bit(place)}
+    all_weeks = F.bit_or("weeks").alias("weeks")
+
+    hit_ids = matched.hits.withColumns(as_bits).groupBy("txn_id", "rule_id", "first_week")
+    owners = matched.payments.select("txn_id", "client_id").distinct()
+    hit_clients = salted_lookup(owners, hit_ids.agg(all_weeks), "txn_id", "inner", matched.payments)
+    return (
+        union_all(alerts.withColumns(as_bits), hit_clients)
+        .groupBy("rule_id", "first_week", "client_id")
+        .agg(all_weeks)
+        .groupBy("rule_id", "first_week", "weeks")
+        .agg(F.count("client_id").alias("clients"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_WEEKS_PER_NUMBER - 1))))
+        .where(F.getbit("weeks", "place") == 1)
+        .groupBy(F.date_add("first_week", F.col("place") * 7).alias("week_start"), "rule_id")
+        .agg(*add_up("clients"))
     )

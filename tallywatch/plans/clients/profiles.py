@@ -19,7 +19,7 @@ from tallywatch.operators.population import (
     tally_eligible,
     with_tiers,
 )
-from tallywatch.operators.ranking import accumulate
+from tallywatch.operators.ranking import Fold, accumulate
 from tallywatch.sources import Source, Warehouse
 
 _HOURS_PER_WEEK = 168
@@ -91,7 +91,7 @@ def client_alert_concentration(spark: SparkSession, source: Source) -> DataFrame
         tally_eligible(alerts, tables.excluded_accounts, ["client_id"], ["alerts"]),
         keys=[],
         order=[F.desc("alerts"), "client_id"],
-        folds={"client_rank": (F.sum, F.lit(1)), "cumulative_alerts": (F.sum, F.col("alerts"))},
+        folds={"client_rank": Fold(F.sum, F.lit(1)), "cumulative_alerts": Fold(F.sum, "alerts")},
     )
     so_far, total = F.col("cumulative_alerts"), F.col("final_cumulative_alerts")
     return ranked.select(

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallywatch.functions.dates import MICROS_PER_HOUR
 from tallywatch.functions.measures import add_up, counts_as, measure
 from tallywatch.functions.numbers import MONEY_TOTAL
-from tallywatch.operators.joins import lookup, split_heavy
+from tallywatch.operators.joins import salted_lookup, split_heavy
 from tallywatch.operators.population import require_present
-from tallywatch.operators.ranking import accumulate
+from tallywatch.operators.ranking import Fold, accumulate
 from tallywatch.sources import Source, Warehouse
 
 _DAY = 24 * MICROS_PER_HOUR
@@ -58,24 +58,22 @@ def _across_tasks(payments: DataFrame) -> DataFrame:
     instants = payments.groupBy("client_id", "at", "txn_ts").agg(*measure(*counts))
     moments = instants.selectExpr(
         "client_id",
-        f"""stack(4,
-            at,               txns,  amount_usd,  NULL,    NULL,
-            at + {_DAY},      -txns, -amount_usd, NULL,    NULL,
-            at + 1,           NULL,  NULL,        alerts,  txn_ts,
-            at + 1 + {_WEEK}, NULL,  NULL,        -alerts, NULL
-        ) AS (at, txns, amount_usd, alerts, passed_ts)""",
-    )
-    steps = moments.groupBy("client_id", "at").agg(
-        *add_up(*counts), F.max("passed_ts").alias("passed_ts")
-    )
+        f"""stack(3,
+            at,           txns,  amount_usd,  alerts,  txn_ts,
+            at + {_DAY},  -txns, -amount_usd, 0L,      NULL,
+            at + {_WEEK}, 0L,    NULL,        -alerts, NULL
+        ) AS (at, txns, amount_usd, alerts, txn_ts)""",
+    ).where("txns != 0 OR alerts != 0")
+    steps = moments.groupBy("client_id", "at").agg(*add_up(*counts), F.max("txn_ts").alias("txn_ts"))
     folds = {
-        "txns_24h": (F.sum, F.col("txns")),
-        "amount_24h": (F.sum, F.col("amount_usd")),
-        "alerts_7d": (F.sum, F.zeroifnull("alerts")),
-        "previous_ts": (F.max, F.col("passed_ts")),
+        "txns_24h": Fold(F.sum, "txns"),
+        "amount_24h": Fold(F.sum, "amount_usd"),
+        "alerts_7d": Fold(F.sum, "alerts", with_current=False),
+        "previous_ts": Fold(F.max, "txn_ts", with_current=False),
     }
-    figures = accumulate(steps, ["client_id"], ["at"], folds).select("client_id", "at", *folds)
-    return lookup(payments, figures, ["client_id", "at"])
+    figures = accumulate(steps, ["client_id"], ["at"], folds).where("txn_ts IS NOT NULL")
+    figures = figures.select("client_id", "at", *folds).fillna({"alerts_7d": 0})
+    return salted_lookup(payments, figures, ["client_id", "at"])
 
 
 def _report(payments: DataFrame) -> DataFrame:

@@ -9,12 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch import policy
-from tallywatch.functions.dates import DayRange, quarter_to_date, trailing_weeks
 from tallywatch.operators.joins import union_all
-from tallywatch.operators.rollup import rollup_for
-from tallywatch.operators.rule_events import match_hits
-from tallywatch.plans.dashboard import checks, payment_reports, rule_reports, sections, snapshot
-from tallywatch.session import side_by_side
+from tallywatch.plans.dashboard import checks, snapshot
+from tallywatch.plans.dashboard.assembly import compute_snapshot
 from tallywatch.sources import Source, VersionedFolder, Warehouse, materialize, scratch_folder
 from tallywatch.sources.stored import Version
 
@@ -121,51 +118,6 @@ def run_summary(
     return snapshot.summarise(compute_snapshot(tables, tables.previous_snapshot, as_of))
 
 
-def compute_snapshot(tables: Warehouse, previous: DataFrame, as_of: date) -> DataFrame:
-    """The checked ``(section, payload)`` rows of the dashboard as of a date.
-
-    The four payment reports share one rollup. The two rule reports share one parse of the
-    evaluation log and one join of its hits to the payments.
-    """
-    checks.require_targets(previous)
-    weeks, quarter = trailing_weeks(as_of), quarter_to_date(as_of)
-    periods = DayRange(policy.PERIOD_ANCHOR, as_of)
-    year = DayRange(policy.FRAUD_TREND_START, as_of)
-
-    def from_payments() -> tuple[DataFrame, DataFrame]:
-        rollup = materialize(rollup_for(tables, weeks, quarter, periods, year), "rollup")
-        core = materialize(payment_reports.weekly_core_from(rollup, weeks), "core")
-        checks.require_core_rows(core, weeks)
-        alert_trend = payment_reports.period_alert_trend_from(rollup, periods)
-        fraud_trend = payment_reports.fraud_trend_from(rollup, year)
-        funnel = payment_reports.amount_band_funnel_from(rollup, quarter)
-        return core, payloads(
-            monthlyTrend=sections.period_trend_rows(alert_trend),
-            weeklyAlert=sections.weekly_alert_rows(core),
-            fraudTrendFull=sections.fraud_trend_rows(fraud_trend),
-            amountBand=sections.amount_band_rows(funnel, as_of),
-        )
-
-    def payloads(**computed: DataFrame) -> DataFrame:
-        return materialize(snapshot.serialise(computed, as_of), "payloads")
-
-    def from_hits() -> DataFrame:
-        hits = rule_reports.weekly_verification_hits_from(tables, matched)
-        return payloads(
-            weeklySegment=sections.weekly_segment_rows(core, hits),
-            weeklyRfi=sections.weekly_rfi_rows(core, hits),
-        )
-
-    def from_rules() -> DataFrame:
-        top_rules = rule_reports.top_rules_from(tables, matched, weeks)
-        return payloads(topRulesByWeek=sections.top_rules_rows(top_rules))
-
-    (core, first), matched = side_by_side(tables.spark, from_payments, lambda: match_hits(tables, weeks))
-    rest = side_by_side(tables.spark, from_hits, from_rules)
-    rows = snapshot.build_snapshot(union_all(first, *rest), previous, as_of)
-    return materialize(rows.hint("rebalance"), "snapshot")
-
-
 def _last_published(
     tables: Warehouse, folder: VersionedFolder, location: str | None = None
 ) -> DataFrame:

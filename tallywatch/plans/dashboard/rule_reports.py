@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from tallywatch import policy
 from tallywatch.functions.dates import DayRange, trailing_weeks
-from tallywatch.operators.population import attach_tiers
+from tallywatch.functions.measures import add_up
+from tallywatch.operators.joins import salted_lookup, union_all
+from tallywatch.operators.population import segment_per_client, with_tiers
 from tallywatch.operators.ranking import top_k
 from tallywatch.operators.rule_events import (
     MatchedHits,
     match_hits,
     realtime_rule_events,
     verification_rule_events,
-    weekly_rule_stats,
+    weekly_rule_clients,
+    weekly_rule_totals,
 )
 from tallywatch.sources import Source, Warehouse
 
@@ -41,7 +44,8 @@ def weekly_verification_hits(
 
 def weekly_verification_hits_from(tables: Warehouse, matched: MatchedHits) -> DataFrame:
     """The rows of :func:`weekly_verification_hits` for hits that are already matched."""
-    payments = attach_tiers(matched.payments.where("is_monitored"), tables.client_segments)
+    segments = segment_per_client(tables.client_segments)
+    payments = with_tiers(salted_lookup(matched.payments.where("is_monitored"), segments, "client_id"))
     weekly = payments.groupBy("week_start", F.col("tier").alias("segment"))
     return weekly.agg(F.count_distinct("txn_id").alias("cv_hits"))
 
@@ -68,7 +72,9 @@ def top_rules_from(
 ) -> DataFrame:
     """The rows of :func:`top_rules` for hits that are already matched."""
     alerts = realtime_rule_events(tables.payments(days), tables.excluded_accounts)
-    weekly = weekly_rule_stats(alerts.unionByName(verification_rule_events(matched)))
+    clients = weekly_rule_clients(alerts, matched)
+    events = union_all(alerts, verification_rule_events(matched), clients).fillna({"clients": 0})
+    weekly = weekly_rule_totals(events, *add_up("clients"), F.max("is_cv").alias("is_cv"))
     # Each rule carries its one row per week through the cut, which saves joining them back on.
     series = weekly.groupBy("rule_id").agg(
         F.sum("alerts").alias("total"), F.collect_list(F.struct(*weekly.columns)).alias("weeks")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tallywatch import policy
 from tallywatch.functions.dates import DayRange, utc_day, week_start
 from tallywatch.functions.measures import add_up, counts_as, measure
-from tallywatch.operators.joins import lookup
-from tallywatch.operators.population import alerts_by_rule, attach_tiers, eligible, require_present
+from tallywatch.operators.population import alerts_by_rule, eligible_with_tiers, require_present
 from tallywatch.sources import Source, StoredTable, Warehouse, materialize, scratch_folder
 
 # A client sketch has 2^14 registers: at most 16 kB, for a standard error below 1%.
@@ -72,11 +71,10 @@ def approx_amount_percentiles(
 ) -> DataFrame:
     """Estimated amount percentiles by tier for alerted and other payments, to review band edges."""
     tables = Warehouse(spark, source)
-    payments = eligible(tables.payments(), tables.excluded_accounts)
+    payments = eligible_with_tiers(tables.payments(), tables.excluded_accounts, tables.client_segments)
     shares = [percentile / 100 for percentile in percentiles]
     return (
-        attach_tiers(payments, tables.client_segments)
-        .groupBy("tier", counts_as("alerts").alias("alerted"))
+        payments.groupBy("tier", counts_as("alerts").alias("alerted"))
         .agg(
             *measure("txns"),
             F.percentile_approx("amount_usd", shares, _RANK_ACCURACY).alias("amount_usd"),
@@ -102,7 +100,8 @@ def approx_heavy_alert_sources(
     counters = materialize(firings.groupBy("counter").count(), "alert-counters")
     total = counters.agg(F.sum("count")).scalar()
     is_heavy = F.col("count") * one_in >= total
-    candidates = lookup(firings, counters.where(is_heavy), "counter", "left_semi")
+    # This side has at most ``one_in`` rows, whatever the size of the data.
+    candidates = firings.join(F.broadcast(counters.where(is_heavy)), "counter", "left_semi")
     return (
         candidates.groupBy("client_id", "rule_id")
         .count()

@@ -10,7 +10,7 @@ from tallywatch.functions.measures import add_up, measure
 from tallywatch.functions.numbers import pct
 from tallywatch.operators.itemsets import grow, single_items
 from tallywatch.operators.joins import union_all
-from tallywatch.operators.population import attach_tiers, eligible, require_present
+from tallywatch.operators.population import eligible_with_tiers, require_present
 from tallywatch.plans.models.scoring import DEFAULT_SCORE_FROM
 from tallywatch.plans.models.traits import payment_traits
 from tallywatch.sources import Source, Warehouse, materialize
@@ -39,7 +39,7 @@ def missed_fraud_rule_mining(
     tables = Warehouse(spark, source)
     quiet = require_present(tables.payments(), "txn_ts").where("is_alert IS NOT TRUE")
     cells = (
-        attach_tiers(eligible(quiet, tables.excluded_accounts), tables.client_segments)
+        eligible_with_tiers(quiet, tables.excluded_accounts, tables.client_segments)
         .groupBy(
             payment_traits(hours_per_slot=6).alias("items"),
             (F.col("txn_ts") >= midnight(holdout_from)).alias("is_holdout"),

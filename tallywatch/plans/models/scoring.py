@@ -5,19 +5,20 @@ one weighted example, so the solver's iterations never touch the payments again.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch import policy
 from tallywatch.functions.dates import midnight, trailing_weeks
 from tallywatch.functions.measures import counts_as
 from tallywatch.functions.rules import fired_rules
-from tallywatch.operators.population import attach_tiers, eligible
+from tallywatch.operators.population import eligible_with_tiers
 from tallywatch.plans.models.traits import payment_traits
 from tallywatch.sources import Source, VersionedFolder, Warehouse, materialize, scratch_folder
 
@@ -30,6 +31,15 @@ _HASHED_TRAITS = 2**14
 _RIDGE = 4.0
 
 
+class _Target(NamedTuple):
+    """Which payments a model is about, what it may know of them and what it predicts."""
+
+    rows: Column
+    traits: Column
+    label: str
+    outcome: Column
+
+
 def fraud_risk_model(
     spark: SparkSession,
     source: Source,
@@ -43,10 +53,8 @@ def fraud_risk_model(
     The model learns from the earlier payments and is saved as a new version in ``output``. With
     ``train`` off, the last version saved there is used instead.
     """
-    examples = _eligible_with_segment(Warehouse(spark, source)).withColumns(
-        {"traits": payment_traits(hours_per_slot=2), "is_fraud": counts_as("frauds")}
-    )
-    return _train_and_score(examples, "is_fraud", score_from, train, output)
+    target = _Target(F.lit(True), payment_traits(hours_per_slot=2), "is_fraud", counts_as("frauds"))
+    return _train_and_score(Warehouse(spark, source), target, score_from, train, output)
 
 
 def alert_triage_model(
@@ -62,11 +70,10 @@ def alert_triage_model(
     Besides the payment's traits it uses the rules that fired. Training and saving work as in
     :func:`fraud_risk_model`.
     """
-    alerts = _eligible_with_segment(Warehouse(spark, source)).where("is_alert")
     rules = F.transform(F.sort_array(fired_rules()), lambda rule: F.concat(F.lit("rule="), rule))
     traits = F.concat(payment_traits(hours_per_slot=12), rules)
-    examples = alerts.withColumns({"traits": traits, "actioned": counts_as("actioned")})
-    return _train_and_score(examples, "actioned", score_from, train, output)
+    target = _Target(F.col("is_alert"), traits, "actioned", counts_as("actioned"))
+    return _train_and_score(Warehouse(spark, source), target, score_from, train, output)
 
 
 def fit(examples: DataFrame, label: str) -> PipelineModel:
@@ -95,22 +102,21 @@ def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     return PipelineModel.load(f"{latest.path}/model")
 
 
-def _eligible_with_segment(tables: Warehouse) -> DataFrame:
-    payments = eligible(tables.payments(), tables.excluded_accounts)
-    return attach_tiers(payments, tables.client_segments)
-
-
 def _train_and_score(
-    examples: DataFrame, label: str, score_from: date, train: bool, output: str | None
+    tables: Warehouse, target: _Target, score_from: date, train: bool, output: str | None
 ) -> DataFrame:
-    spark = examples.sparkSession
-    output = output or scratch_folder(spark, "model")
+    def examples(period: Column) -> DataFrame:
+        payments = tables.payments().where(target.rows & period)
+        payments = eligible_with_tiers(payments, tables.excluded_accounts, tables.client_segments)
+        return payments.withColumns({"traits": target.traits, target.label: target.outcome})
+
+    output = output or scratch_folder(tables.spark, "model")
     is_history = F.col("txn_ts") < midnight(score_from)
     if train:
-        model = fit(examples.where(is_history), label)
-        with VersionedFolder(spark, output).new_version(score_from.isoformat()) as version:
+        model = fit(examples(is_history), target.label)
+        with VersionedFolder(tables.spark, output).new_version(score_from.isoformat()) as version:
             model.save(f"{version.path}/model")
     else:
-        model = load_model(spark, output)
+        model = load_model(tables.spark, output)
     score = vector_to_array(F.col("probability"))[1].alias("score")
-    return model.transform(examples.where(~is_history)).select("txn_id", "txn_ts", label, score)
+    return model.transform(examples(~is_history)).select("txn_id", "txn_ts", target.label, score)

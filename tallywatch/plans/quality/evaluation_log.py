@@ -15,9 +15,9 @@ from tallywatch.operators.evaluations import (
     parse_payloads,
     read_messages,
 )
-from tallywatch.operators.joins import lookup, union_all
+from tallywatch.operators.joins import lookup, salted_lookup, union_all
 from tallywatch.operators.population import has_monitored_type, require_present
-from tallywatch.operators.ranking import accumulate
+from tallywatch.operators.ranking import Fold, accumulate
 from tallywatch.operators.rule_events import weekly_hits_by_id
 from tallywatch.sources import Source, Warehouse
 
@@ -72,7 +72,7 @@ def evaluation_latency(spark: SparkSession, source: Source) -> DataFrame:
     histogram = ids.groupBy(week_start("txn_ts"), delay.alias("delay")).agg(
         F.count("*").alias("txns")
     )
-    counted = accumulate(histogram, ["week_start"], ["delay"], {"place": (F.sum, F.col("txns"))})
+    counted = accumulate(histogram, ["week_start"], ["delay"], {"place": Fold(F.sum, "txns")})
     percentiles = (
         F.expr(f"min(delay) FILTER (WHERE place * 100 >= final_place * {share})").alias(f"p{share}_ms")
         for share in LATENCY_PERCENTILES
@@ -116,7 +116,7 @@ def hit_count_reconciliation(
     in_range = days.holds("txn_ts")
     reported_week = F.when(in_range & has_monitored_type(), week_start("txn_ts"))
     payments = (
-        lookup(tables.payments(), hits.select("txn_id"), "txn_id", "left_semi")
+        salted_lookup(tables.payments(), hits, "txn_id", "left_semi")
         .groupBy("txn_id")
         .agg(F.count_if(in_range).alias("in_range"), F.collect_set(reported_week).alias("weeks"))
     )

@@ -11,7 +11,7 @@ from tallywatch.functions.dates import (
 )
 from tallywatch.functions.measures import add_up, measure
 from tallywatch.functions.numbers import floor_div
-from tallywatch.operators.joins import lookup, union_all
+from tallywatch.operators.joins import salted_lookup, union_all
 from tallywatch.operators.population import require_present
 from tallywatch.sources import Source, Warehouse, materialize
 from tallywatch.sources.schemas import SCHEMAS, SCREENING_COLUMNS
@@ -100,7 +100,7 @@ def duplicate_txn_audit(spark: SparkSession, source: Source) -> DataFrame:
     payments = require_present(Warehouse(spark, source).payments(), "txn_id")
     repeated_ids = materialize(payments.groupBy("txn_id").count().where("count > 1"), "repeated-ids")
     variants = (
-        lookup(payments, repeated_ids, "txn_id", "left_semi")
+        salted_lookup(payments, repeated_ids, "txn_id", "left_semi")
         .groupBy(*SCREENING_COLUMNS)
         .agg(
             *measure("txns", "alerts"),

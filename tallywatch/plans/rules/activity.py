@@ -9,8 +9,8 @@ from tallywatch.functions.measures import add_up, measure
 from tallywatch.functions.numbers import pct
 from tallywatch.operators.joins import lookup
 from tallywatch.operators.population import alerts_by_rule, require_present
-from tallywatch.operators.ranking import accumulate
-from tallywatch.operators.rule_events import realtime_rule_events, weekly_rule_stats
+from tallywatch.operators.ranking import Fold, accumulate
+from tallywatch.operators.rule_events import realtime_rule_events, weekly_rule_totals
 from tallywatch.operators.series import days_before
 from tallywatch.operators.versions import active_versions
 from tallywatch.sources import Source, Warehouse
@@ -18,7 +18,8 @@ from tallywatch.sources import Source, Warehouse
 
 def rule_week_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly alerts, outcomes and clients of every rule key as stored, over the whole history."""
-    weekly = weekly_rule_stats(_dated_events(Warehouse(spark, source))).drop("is_cv")
+    events = _dated_events(Warehouse(spark, source))
+    weekly = weekly_rule_totals(events, F.count_distinct("client_id").alias("clients"))
     return weekly.withColumn("total_alerts", F.sum("alerts").over(Window.partitionBy("rule_id")))
 
 
@@ -31,7 +32,7 @@ def weekly_rule_ranking(
         events.groupBy("week_start", "rule_id").agg(*add_up("alerts")),
         keys=["week_start"],
         order=[F.desc("alerts"), "rule_id"],
-        folds={"week_rank": (F.sum, F.lit(1)), "volume": (F.sum, F.col("alerts"))},
+        folds={"week_rank": Fold(F.sum, F.lit(1)), "volume": Fold(F.sum, "alerts")},
     ).withColumn("week_rank", F.col("week_rank").cast("int"))
     week_before = days_before("rule_id", "week_start", 7)
     return ranked.select(

@@ -82,4 +82,4 @@ def amount_floor_backtest(
 
 
 def _eligible_alerts(tables: Warehouse) -> DataFrame:
-    return alerts_by_rule(eligible(tables.payments(), tables.excluded_accounts))
+    return alerts_by_rule(eligible(tables.payments().where("is_alert"), tables.excluded_accounts))

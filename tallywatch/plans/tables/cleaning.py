@@ -7,13 +7,8 @@ from tallywatch.functions.dates import period_start, utc_day, week_start
 from tallywatch.functions.labels import amount_band
 from tallywatch.functions.measures import measure
 from tallywatch.operators.evaluations import explode_results, parse_payloads, read_messages
-from tallywatch.operators.joins import lookup
-from tallywatch.operators.population import (
-    attach_tiers,
-    eligible,
-    has_monitored_type,
-    lacks_account,
-)
+from tallywatch.operators.joins import salted_lookup
+from tallywatch.operators.population import eligible_with_tiers, has_monitored_type, lacks_account
 from tallywatch.sources import Source, StoredTable, Warehouse, scratch_folder
 from tallywatch.sources.schemas import SCREENING_COLUMNS
 
@@ -35,15 +30,16 @@ def eligible_txns(spark: SparkSession, source: Source, *, output: str | None = N
     The table is partitioned by period, and each run replaces it.
     """
     tables = Warehouse(spark, source)
-    payments = eligible(tables.payments(), tables.excluded_accounts)
-    enriched = attach_tiers(payments, tables.client_segments).select(
+    payments = eligible_with_tiers(tables.payments(), tables.excluded_accounts, tables.client_segments)
+    enriched = payments.select(
         *SCREENING_COLUMNS,
         F.col("detailed_tier").alias("tier"),
         amount_band(),
         week_start("txn_ts"),
         period_start(utc_day("txn_ts")),
     )
-    table = StoredTable(spark, output or scratch_folder(spark, "eligible"), F.col("period_start"))
+    output = output or scratch_folder(spark, "eligible")
+    table = StoredTable(spark, output, F.col("period_start"), rebalance=False)
     table.replace(enriched)
     return table.read()
 
@@ -76,7 +72,7 @@ def with_exclusion_reason(payments: DataFrame, excluded: DataFrame) -> DataFrame
         .when(F.col("amount_usd").isNull(), "no_amount")
         .otherwise("eligible")
     )
-    flagged = lookup(payments, test_accounts, "account_id")
+    flagged = salted_lookup(payments, test_accounts, "account_id")
     return flagged.select(*payments.columns, reason.alias("reason"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import week_start
 from tallywatch.functions.numbers import MONEY_TOTAL
-from tallywatch.operators.joins import lookup, union_all
+from tallywatch.operators.joins import lookup, salted_lookup, union_all
 from tallywatch.operators.population import require_present, tally_eligible
 from tallywatch.operators.versions import latest_changes
 from tallywatch.sources import Source, StoredTable, Warehouse, scratch_folder
@@ -35,12 +35,11 @@ def apply_corrections(payments: DataFrame, corrections: DataFrame) -> DataFrame:
 
     ``origin`` tells whether a row was ``kept``, ``updated`` or ``inserted``.
     """
-    corrected_ids = corrections.select("txn_id")
-    kept = lookup(payments, corrected_ids, "txn_id", "left_anti").withColumn("origin", F.lit("kept"))
-    known_ids = lookup(payments.select("txn_id"), corrected_ids, "txn_id", "left_semi").distinct()
-    known_ids = known_ids.withColumn("origin", F.lit("updated"))
+    kept = salted_lookup(payments, corrections, "txn_id", "left_anti")
+    known_ids = salted_lookup(payments.select("txn_id"), corrections, "txn_id", "left_semi")
+    known_ids = known_ids.distinct().withColumn("origin", F.lit("updated"))
     changed = lookup(_replacements(corrections), known_ids, "txn_id").fillna({"origin": "inserted"})
-    return union_all(kept, changed).select(*PAYMENT_COLUMNS, "origin")
+    return union_all(kept, changed).fillna({"origin": "kept"}).select(*PAYMENT_COLUMNS, "origin")
 
 
 def report_restatement_diff(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,7 +50,7 @@ def report_restatement_diff(spark: SparkSession, source: Source) -> DataFrame:
     tables = Warehouse(spark, source)
     corrected_ids = tables.corrections.select("txn_id", F.lit("old").alias("only_on")).distinct()
     payments = union_all(
-        lookup(tables.payments(), corrected_ids, "txn_id"),
+        salted_lookup(tables.payments(), corrected_ids, "txn_id"),
         _replacements(tables.corrections).withColumn("only_on", F.lit("new")),
     )
     parts = tally_eligible(

@@ -9,6 +9,7 @@ from tallywatch import policy
 from tallywatch.functions.dates import utc_day
 from tallywatch.functions.labels import amount_band, display_order
 from tallywatch.functions.measures import add_up
+from tallywatch.functions.numbers import single_bit
 from tallywatch.operators.population import (
     attach_tiers,
     exclude_accounts,
@@ -74,7 +75,7 @@ def _distinct_clients(tables: Warehouse, payments: DataFrame) -> DataFrame:
 def _cell_bit() -> Column:
     band = display_order("band", policy.BANDS) - 1
     txn_type = display_order("txn_type", policy.MONITORED_TYPES) - 1
-    return F.call_function("shiftleft", F.lit(1), band * len(policy.MONITORED_TYPES) + txn_type)
+    return single_bit(band * len(policy.MONITORED_TYPES) + txn_type)
 
 
 def _selections() -> Column:

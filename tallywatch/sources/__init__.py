@@ -1,7 +1,7 @@
 """Reading the warehouse and storing results."""
 
 from tallywatch.sources.schemas import SchemaError
-from tallywatch.sources.scratch import materialize, scratch_folder
+from tallywatch.sources.scratch import materialize, scratch_folder, temporary_tables
 from tallywatch.sources.stored import StoredTable, VersionedFolder
 from tallywatch.sources.warehouse import Source, Warehouse
 
@@ -13,4 +13,5 @@ __all__ = [
     "Warehouse",
     "materialize",
     "scratch_folder",
+    "temporary_tables",
 ]

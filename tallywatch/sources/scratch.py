@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywatch.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch tables written so far within the innermost ``temporary_tables`` block.
+_written: ContextVar[list[str]] = ContextVar("written")
+
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A path that nothing uses yet, below this application's part of the shared folder."""
@@ -22,9 +30,27 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, name)
     rows.write.parquet(path)
+    _written.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that :func:`materialize` wrote within it.
+
+    A job's result may read such tables, so store or collect it inside the block. Outside any
+    block they are left to the shared folder's retention, as Spark's own checkpoints are.
+    """
+    paths: list[str] = []
+    outer = _written.set(paths)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for path in paths:
+            Files(spark, path).remove_own(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

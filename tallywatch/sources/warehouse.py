@@ -98,6 +98,13 @@ class Warehouse:
             location = f"{location[:-1]}[{location[-1]}]"
         return schemas.conform(reader.load(location), name)
 
+    def so_far(self, name: str) -> DataFrame:
+        """The rows that a streamed table has by now, which may be none at all."""
+        location = self._location(name)
+        if isinstance(location, DataFrame) or location.startswith(CATALOG_PREFIX):
+            return self.table(name)
+        return self.spark.read.format(_file_format(location)).schema(schemas.ddl(name)).load(location)
+
     def _location(self, name: str) -> str | DataFrame:
         if name not in self._source:
             raise schemas.SchemaError(f"table {name}: no location is given")

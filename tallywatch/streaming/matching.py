@@ -9,9 +9,9 @@ from tallywatch import policy
 from tallywatch.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, period_start, utc_day
 from tallywatch.functions.numbers import floor_div
 from tallywatch.operators.evaluations import rule_hits
-from tallywatch.operators.joins import lookup, union_all
+from tallywatch.operators.joins import salted_lookup, union_all
 from tallywatch.operators.population import require_present
-from tallywatch.sources import Source, StoredTable, Warehouse, scratch_folder
+from tallywatch.sources import Source, StoredTable, Warehouse, materialize, scratch_folder
 from tallywatch.streaming.runner import run_stream
 
 MATCH_SCHEMA = """
@@ -88,17 +88,12 @@ def match_hits_to_payments(hits: DataFrame, payments: DataFrame) -> DataFrame:
     block_length = _MAX_DELAY + _MAX_LEAD
     hit_at, paid_at = F.unix_micros("eval_ts"), F.unix_micros("txn_ts")
     first_block = floor_div(paid_at - _MAX_LEAD, block_length)
-    offers = (
-        lookup(payments, hits.select("txn_id"), "txn_id", "left_semi")
-        .withColumnRenamed("txn_id", "payment_id")
-        .withColumn("block", F.explode(F.array(first_block, first_block + 1)))
-    )
-    is_match = (
-        (F.col("txn_id") == F.col("payment_id"))
-        & (floor_div(hit_at, block_length) == F.col("block"))
-        & (hit_at - paid_at).between(-_MAX_LEAD, _MAX_DELAY)
-    )
-    return hits.join(offers, is_match, "left").drop("payment_id", "block")
+    offers = payments.withColumn("block", F.explode(F.array(first_block, first_block + 1)))
+    wanted = hits.withColumn("block", floor_div(hit_at, block_length))
+    pairs = salted_lookup(offers, wanted, ["txn_id", "block"], "inner").drop("block")
+    matched = materialize(pairs.where((hit_at - paid_at).between(-_MAX_LEAD, _MAX_DELAY)), "matched")
+    # An outer join could spread the hot ids of only one side; an inner and an anti join, of both.
+    return union_all(salted_lookup(hits, matched, ["eval_ts", "txn_id"], "left_anti"), matched)
 
 
 def _periods(side: str, partitions: list[str]) -> set[date]:

@@ -1,10 +1,17 @@
-"""Driving a stream into a stored table."""
+"""Running a stream into a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallywatch.sources import StoredTable
+from tallywatch.operators.joins import fits_broadcast
+from tallywatch.sources import StoredTable, temporary_tables
+
+# State partitions for sums whose number the calendar bounds. Each partition writes its own files
+# in every batch, so a cluster's usual thousands would cost far more than the sums themselves.
+_FEW_PARTITIONS = 4
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def run_stream(
@@ -13,28 +20,47 @@ def run_stream(
     output: str,
     every: str | None,
     mode: str = "append",
+    partitions: int | None = None,
 ) -> None:
     """Hand each micro-batch to ``write_batch`` together with a label that names it.
 
     After a stop, Spark offers the last batch again under the same label. A writer that is not
     idempotent by itself skips the batch if its table already carries that label.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    settings = rows.sparkSession.conf
+
+    def write(batch: DataFrame, number: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            write_batch(batch, f"batch-{number}")
+
+    writer = (
         rows.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: write_batch(batch, f"batch-{number}"))
+        .foreachBatch(write)
         .option("checkpointLocation", f"{output}/checkpoint")
-        .trigger(**trigger)
-        .start()
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
+    # A query copies the session's settings as it starts, so the session gets its own back at once.
+    usual = settings.get(_PARTITIONS_SETTING)
+    settings.set(_PARTITIONS_SETTING, partitions or usual)
+    try:
+        query = writer.start()
+    finally:
+        settings.set(_PARTITIONS_SETTING, usual)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def keep_current(totals: DataFrame, output: str, every: str | None) -> DataFrame:
-    """Replace ``<output>/table`` by the streaming aggregate after each batch; return the table."""
+def keep_current(
+    totals: DataFrame, output: str, every: str | None, lookups: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Replace ``<output>/table`` by a small streaming aggregate after each batch; return it.
+
+    If one of the ``lookups`` that the stream joins is too large to broadcast, whole batches are
+    shuffled and the stream keeps the session's number of partitions.
+    """
     table = StoredTable(totals.sparkSession, f"{output}/table", schema=totals.schema)
-    run_stream(totals, table.replace, output, every, mode="complete")
+    partitions = _FEW_PARTITIONS if all(map(fits_broadcast, lookups)) else None
+    run_stream(totals, table.replace, output, every, "complete", partitions)
     return table.read()

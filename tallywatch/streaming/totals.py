@@ -9,8 +9,8 @@ from tallywatch.functions.measures import add_up, measure
 from tallywatch.functions.numbers import pct
 from tallywatch.operators.evaluations import hits_on_verifying_rules
 from tallywatch.operators.population import (
-    attach_tiers,
     eligible,
+    eligible_with_tiers,
     has_monitored_type,
     require_present,
 )
@@ -34,11 +34,12 @@ def stream_weekly_core(
     """Keep weekly outcome counts of eligible payments by reporting tier current."""
     tables = Warehouse(spark, source)
     arriving = require_present(tables.stream("screened_txns", files_per_batch), "txn_ts")
-    payments = attach_tiers(eligible(arriving, tables.excluded_accounts), tables.client_segments)
+    lookups = tables.excluded_accounts, tables.client_segments
+    payments = eligible_with_tiers(arriving, *lookups, like=tables.so_far("screened_txns"))
     weekly = payments.groupBy(week_start("txn_ts"), "tier").agg(
         *measure("txns", "alerts", "rfis", "rejects", "adj_alerts", "fraud_txns", "total_amt")
     )
-    return keep_current(weekly, output or scratch_folder(spark, "weekly-core"), every)
+    return keep_current(weekly, output or scratch_folder(spark, "weekly-core"), every, lookups)
 
 
 def stream_alert_rate_monitor(
@@ -89,7 +90,8 @@ def stream_verification_hits(
         F.count("*").alias("hits"),
         F.max("eval_ts").alias("last_hit"),
     )
-    return keep_current(weekly, output or scratch_folder(spark, "verification-hits"), every)
+    output = output or scratch_folder(spark, "verification-hits")
+    return keep_current(weekly, output, every, [tables.rule_versions])
 
 
 def stream_rule_leaderboard(
@@ -117,7 +119,8 @@ def stream_rule_leaderboard(
         table.replace(leaders.select("rule_id", "rule_rank", *counts, "clients"), label)
 
     arriving = tables.stream("screened_txns", files_per_batch)
-    alerts = eligible(arriving.where("is_alert AND rule_key IS NOT NULL"), tables.excluded_accounts)
+    alerts = arriving.where("is_alert AND rule_key IS NOT NULL")
+    alerts = eligible(alerts, tables.excluded_accounts, tables.so_far("screened_txns"))
     sums = alerts.groupBy(F.col("rule_key").alias("rule_id"), "client_id").agg(*measure(*counts))
     run_stream(sums, replace_leaderboard, output, every, mode="complete")
     return table.read()

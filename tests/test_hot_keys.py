@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallywatch import jobs
 from tallywatch.definitions import sql_for
 from tallywatch.operators import graph
-from tallywatch.operators.joins import lookup
-from tallywatch.operators.ranking import accumulate
+from tallywatch.operators.joins import lookup, salted_lookup
+from tallywatch.operators.ranking import Fold, accumulate
 from tests.builders import accounts, alert, payment
 from tests.compare import assert_matches_sql, plan_of, rows
 
@@ -43,6 +43,17 @@ def test_a_hot_key_is_split_even_against_an_aggregated_side(spark, configure):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("hot_key", ["7", "-1", "NULL"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_mass_of_copies_is_spread_without_changing_the_join(spark, configure, how, hot_key):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(6_000, numPartitions=8).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key")
+    labels = spark.range(1_000).selectExpr("id AS key", "id * 2 AS label")
+    joined = salted_lookup(facts, labels, "key", how)
+    assert rows(joined) == rows(facts.join(labels, "key", how))
+    assert max(rows(joined.groupBy(F.spark_partition_id()).count(), "count")) < (2_000,)
+
+
 def test_only_a_side_within_the_limit_is_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
     facts = spark.range(10**9)
@@ -59,7 +70,7 @@ def test_running_aggregates_carry_across_slices(spark, large_scale_plans):
         spark.createDataFrame(rng.sample(table, len(table)), "key string, place int, value int"),
         keys=["key"],
         order=["place"],
-        folds={"total": (F.sum, F.col("value")), "peak": (F.max, F.col("value"))},
+        folds={"total": Fold(F.sum, "value"), "peak": Fold(F.max, "value")},
     )
     assert set(rows(folded)) == {
         (key, place, *figures, sum(values), max(values))

@@ -107,6 +107,24 @@ def test_a_repeated_payment_doubles_hits_only_in_the_top_rules(spark, warehouse)
     assert rows(jobs.top_rules(spark, source), "alerts", "clients") == [(2, 1)]
 
 
+def test_a_shared_id_brings_all_its_clients_and_an_unknown_id_none(spark, warehouse):
+    times = ["2025-11-24", "2025-12-01", "2026-08-17"]
+    source = warehouse(
+        screened_txns=[alert("shared", "2026-08-17", "V1", client_id=c) for c in ("C1", "C2", None)],
+        rule_evaluations=[
+            evaluation("unknown", "2026-08-10", result("V1")),
+            *(evaluation("shared", time, result("V1")) for time in times),
+        ],
+        rule_versions=VERIFYING,
+    )
+    assert rows(jobs.top_rules(spark, source, weeks=100), "week_start", "alerts", "clients") == [
+        (date(2025, 11, 24), 3, 2),
+        (date(2025, 12, 1), 3, 2),
+        (AUG_10, 1, 0),
+        (AUG_17, 6, 2),
+    ]
+
+
 def test_alerts_and_hits_of_one_rule_merge_and_ties_go_to_the_smaller_id(spark, warehouse):
     source = warehouse(
         screened_txns=[alert(rule_key=key) for key in ("V1", "B", "A")],

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallywatch import jobs
 from tallywatch.functions.dates import DayRange, utc_day
+from tallywatch.session import side_by_side
 from tallywatch.sources import (
     SchemaError,
     StoredTable,
@@ -17,6 +19,7 @@ from tallywatch.sources import (
     Warehouse,
     materialize,
     scratch_folder,
+    temporary_tables,
 )
 from tests.compare import plan_of, rows
 
@@ -74,6 +77,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_block_removes_only_the_scratch_tables_written_within_it(spark):
+    def write() -> Path:
+        (file,) = materialize(numbers(spark, 1).repartition(1), "example").inputFiles()
+        return Path(urlparse(file).path)
+
+    outside = write()
+    with temporary_tables(spark):
+        inside = [write(), *side_by_side(spark, write, write)]
+        assert all(file.exists() for file in inside)
+    assert outside.exists() and not any(file.exists() for file in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
