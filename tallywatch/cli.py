@@ -71,7 +71,7 @@ def _add_job(commands, job: Callable) -> None:
     )
     parser.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
     parser.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
-    parser.add_argument("--show", default=40, type=int, metavar="ROWS", help="rows to print instead")
+    parser.add_argument("--show", default=40, type=int, metavar="ROWS", help="or print this many")
     for option in _options_of(job):
         parser.add_argument(f"--{option.name.replace('_', '-')}", **_argument_for(option))
     parser.set_defaults(command=_run_job, job=job)
@@ -110,8 +110,8 @@ def _table_location(text: str) -> tuple[str, str]:
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     source = (locations_in(arguments.source) if arguments.source else {}) | dict(arguments.table)
-    options = {option.name: getattr(arguments, option.name) for option in _options_of(arguments.job)}
-    result = arguments.job(spark, source, **options)
+    names = [option.name for option in _options_of(arguments.job)]
+    result = arguments.job(spark, source, **{name: getattr(arguments, name) for name in names})
     if arguments.save:
         result.write.save(arguments.save, arguments.format, header=True, ignoreNullFields=False)
     else:

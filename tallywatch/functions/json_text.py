@@ -48,7 +48,7 @@ def json_string(text: ColumnOrName) -> Column:
 
 
 def json_number(value: ColumnOrName, number_type: str = "double") -> Column:
-    """The number in a variant. Numeric text keeps its quotes and so gives null, as does the rest."""
+    """The number in a variant; null for all else, even numeric text, which keeps its quotes."""
     return F.to_json(value).try_cast(number_type)
 
 

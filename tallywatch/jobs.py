@@ -17,7 +17,12 @@ from tallywatch.plans.dashboard.payment_reports import (
     period_alert_trend,
     weekly_core,
 )
-from tallywatch.plans.dashboard.refresh import dashboard_refresh, refresh_and_publish, run_summary
+from tallywatch.plans.dashboard.refresh import (
+    dashboard_refresh,
+    refresh_and_publish,
+    run_summary,
+    snapshot_diff,
+)
 from tallywatch.plans.dashboard.rule_reports import top_rules, weekly_verification_hits
 from tallywatch.plans.dashboard.sections import (
     amount_band_section,
@@ -41,6 +46,7 @@ from tallywatch.plans.models.forecast import alert_volume_forecast
 from tallywatch.plans.models.peers import client_behaviour_clusters, client_tier_inference
 from tallywatch.plans.models.rule_mining import missed_fraud_rule_mining
 from tallywatch.plans.models.scoring import alert_triage_model, fraud_risk_model
+from tallywatch.plans.quality.consistency import outcome_flag_audit, unlisted_rule_audit
 from tallywatch.plans.quality.evaluation_log import (
     evaluation_coverage,
     evaluation_latency,
@@ -120,6 +126,7 @@ __all__ = [
     "amount_band_section",
     "publish_checks",
     "run_summary",
+    "snapshot_diff",
     # Tables
     "eligible_txns",
     "eligibility_waterfall",
@@ -137,6 +144,8 @@ __all__ = [
     "evaluation_coverage",
     "hit_count_reconciliation",
     "evaluation_latency",
+    "outcome_flag_audit",
+    "unlisted_rule_audit",
     # Rules
     "current_rule_versions",
     "verification_rules",

@@ -53,7 +53,7 @@ def nearest_origin(
     are searched by joins, a few hops at a time. That uses up their links, until the rest falls
     apart into small components, so a long tail on a large component takes no pass per hop.
     """
-    frontier = origins.select("client_id", F.lit(0).alias("hops"), origins.client_id.alias("origin"))
+    frontier = origins.selectExpr("client_id", "0 AS hops", "client_id AS origin")
     reached = [frontier]
     while True:
         labelled = lookup(links, connected_components(links), "client_id", "inner")
@@ -70,7 +70,7 @@ def nearest_origin(
 
 
 def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each ``node`` to a ``root``: the lowest-ranked node it reaches within a batch of edges."""
+    """Map each ``node`` to a ``root``: the lowest-ranked node it reaches in a batch of edges."""
 
     def merge_batches(batches):
         for batch in batches:
@@ -115,8 +115,12 @@ def _advance(links: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFram
     entered = lookup(links, frontier, "client_id", "inner").groupBy("account_id").agg(nearest)
     onward = lookup(links, frontier, "client_id", "left_anti")
     onward = materialize(lookup(onward, entered, "account_id"), "links")
-    found = onward.where("nearest IS NOT NULL").groupBy("client_id").agg(F.min("nearest").alias("n"))
-    found = found.select("client_id", (F.col("n.hops") + 1).alias("hops"), "n.origin")
+    found = (
+        onward.where("nearest IS NOT NULL")
+        .groupBy("client_id")
+        .agg(F.min("nearest").alias("nearest"))
+        .selectExpr("client_id", "nearest.hops + 1 AS hops", "nearest.origin")
+    )
     return onward.where("nearest IS NULL").drop("nearest"), materialize(found, "frontier")
 
 
@@ -147,4 +151,5 @@ def _search_within_tasks(links: DataFrame, max_links: int) -> DataFrame:
     cores = links.sparkSession.sparkContext.defaultParallelism
     batches = max(cores, links.count() // max_links)
     batched = links.withColumn("batch", F.pmod(F.xxhash64("component"), F.lit(batches)))
-    return batched.groupBy("batch").applyInArrow(search, "client_id string, hops int, origin string")
+    found = links.select("client_id", "hops", "origin").schema
+    return batched.groupBy("batch").applyInArrow(search, found)

@@ -82,7 +82,8 @@ def split_heavy(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, Da
     heavy = materialize(sizes.where(F.col("count") > max_rows).select(key), "heavy-keys")
     if heavy.isEmpty():
         return rows, None
-    return salted_lookup(rows, heavy, key, "left_anti"), salted_lookup(rows, heavy, key, "left_semi")
+    light = salted_lookup(rows, heavy, key, "left_anti")
+    return light, salted_lookup(rows, heavy, key, "left_semi")
 
 
 def union_all(*parts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywatch.functions.measures import measure
 from tallywatch.operators.joins import lookup, split_heavy, union_all
 from tallywatch.sources import Source, Warehouse, materialize
 
@@ -51,7 +52,7 @@ def _trim_within_rows(amounts: DataFrame, min_txns: int) -> DataFrame:
 
     return (
         amounts.groupBy("client_id")
-        .agg(F.count("*").alias("txns"), F.sort_array(F.collect_list("amount_usd")).alias("amounts"))
+        .agg(*measure("txns"), F.sort_array(F.collect_list("amount_usd")).alias("amounts"))
         .where(F.col("txns") >= min_txns)
         .withColumn("trimmed", trim(F.transform("amounts", lambda amount: F.log(amount))))
         .selectExpr(

@@ -64,7 +64,9 @@ def _across_tasks(payments: DataFrame) -> DataFrame:
             at + {_WEEK}, 0L,    NULL,        -alerts, NULL
         ) AS (at, txns, amount_usd, alerts, txn_ts)""",
     ).where("txns != 0 OR alerts != 0")
-    steps = moments.groupBy("client_id", "at").agg(*add_up(*counts), F.max("txn_ts").alias("txn_ts"))
+    steps = moments.groupBy("client_id", "at").agg(
+        *add_up(*counts), F.max("txn_ts").alias("txn_ts")
+    )
     folds = {
         "txns_24h": Fold(F.sum, "txns"),
         "amount_24h": Fold(F.sum, "amount_usd"),

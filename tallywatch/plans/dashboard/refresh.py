@@ -47,7 +47,7 @@ def dashboard_refresh(
     """
     tables = Warehouse(spark, source)
     folder = VersionedFolder(spark, output or scratch_folder(spark, "dashboard"))
-    fresh = compute_snapshot(tables, _last_published(tables, folder, previous), as_of)
+    fresh = compute_snapshot(tables, _previous_snapshot(tables, previous, folder), as_of)
     version = _write(fresh, folder, as_of)
     return snapshot.snapshot_values(snapshot.read_snapshot(spark, version))
 
@@ -87,7 +87,7 @@ def publish(spark: SparkSession, source: Source, *, as_of: date, output: str) ->
     either the stopped run's version is invisible, or the rerun finds nothing to change.
     """
     tables, folder = Warehouse(spark, source), VersionedFolder(spark, output)
-    published = _last_published(tables, folder)
+    published = _previous_snapshot(tables, None, folder)
     fresh = compute_snapshot(tables, published, as_of)
     changes = materialize(snapshot.section_changes(published, fresh), "section-changes")
     if changes.where("changed").isEmpty():
@@ -118,12 +118,29 @@ def run_summary(
     return snapshot.summarise(compute_snapshot(tables, tables.previous_snapshot, as_of))
 
 
-def _last_published(
-    tables: Warehouse, folder: VersionedFolder, location: str | None = None
+def snapshot_diff(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = policy.DEFAULT_AS_OF,
+    previous: str | None = None,
+) -> DataFrame:
+    """Dry-run a refresh: the rows that it would take off the dashboard and put on it.
+
+    Rows are compared by their values, not their places, so a week that has only moved is not
+    listed and a past week that late data has restated shows up on both sides.
+    """
+    tables = Warehouse(spark, source)
+    published = _previous_snapshot(tables, previous)
+    return snapshot.row_changes(published, compute_snapshot(tables, published, as_of))
+
+
+def _previous_snapshot(
+    tables: Warehouse, location: str | None, folder: VersionedFolder | None = None
 ) -> DataFrame:
     if location is not None:
         return Warehouse(tables.spark, {"previous_snapshot": location}).previous_snapshot
-    latest = folder.latest()
+    latest = folder.latest() if folder else None
     return snapshot.read_snapshot(tables.spark, latest) if latest else tables.previous_snapshot
 
 

@@ -45,8 +45,8 @@ def weekly_verification_hits(
 def weekly_verification_hits_from(tables: Warehouse, matched: MatchedHits) -> DataFrame:
     """The rows of :func:`weekly_verification_hits` for hits that are already matched."""
     segments = segment_per_client(tables.client_segments)
-    payments = with_tiers(salted_lookup(matched.payments.where("is_monitored"), segments, "client_id"))
-    weekly = payments.groupBy("week_start", F.col("tier").alias("segment"))
+    payments = salted_lookup(matched.payments.where("is_monitored"), segments, "client_id")
+    weekly = with_tiers(payments).groupBy("week_start", F.col("tier").alias("segment"))
     return weekly.agg(F.count_distinct("txn_id").alias("cv_hits"))
 
 

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tallywatch import policy
 from tallywatch.functions import ColumnOrName
-from tallywatch.functions.dates import quarter_label, week_label
+from tallywatch.functions.dates import quarter_label, trailing_weeks, week_label
 from tallywatch.functions.labels import display_order
 from tallywatch.functions.measures import add_up
 from tallywatch.functions.numbers import pct_or_zero
 from tallywatch.operators.ranking import number_rows
+from tallywatch.operators.rollup import rollup_for
+from tallywatch.operators.rule_events import match_hits
 from tallywatch.operators.series import pivot_segments
 from tallywatch.plans.dashboard.payment_reports import (
     FUNNEL_COUNTS,
@@ -23,9 +25,10 @@ from tallywatch.plans.dashboard.payment_reports import (
     fraud_trend,
     period_alert_trend,
     weekly_core,
+    weekly_core_from,
 )
-from tallywatch.plans.dashboard.rule_reports import top_rules, weekly_verification_hits
-from tallywatch.sources import Source
+from tallywatch.plans.dashboard.rule_reports import top_rules, weekly_verification_hits_from
+from tallywatch.sources import Source, Warehouse
 
 # The prefix of each segment's columns in a wide weekly row.
 _TIER_PREFIXES = {"ENT_T1": "ent_", "T24": "sme_"}
@@ -57,10 +60,7 @@ def weekly_segment_section(
     spark: SparkSession, source: Source, *, as_of: date = policy.DEFAULT_AS_OF
 ) -> DataFrame:
     """One row per week with enterprise and small-business figures side by side."""
-    return weekly_segment_rows(
-        weekly_core(spark, source, as_of=as_of),
-        weekly_verification_hits(spark, source, as_of=as_of),
-    )
+    return weekly_segment_rows(*_core_and_hits(Warehouse(spark, source), as_of))
 
 
 def weekly_segment_rows(core: DataFrame, hits: DataFrame) -> DataFrame:
@@ -82,10 +82,7 @@ def weekly_rfi_section(
     spark: SparkSession, source: Source, *, as_of: date = policy.DEFAULT_AS_OF
 ) -> DataFrame:
     """One row per week with information requests as a share of alerts, and verification hits."""
-    return weekly_rfi_rows(
-        weekly_core(spark, source, as_of=as_of),
-        weekly_verification_hits(spark, source, as_of=as_of),
-    )
+    return weekly_rfi_rows(*_core_and_hits(Warehouse(spark, source), as_of))
 
 
 def weekly_rfi_rows(core: DataFrame, hits: DataFrame) -> DataFrame:
@@ -196,7 +193,7 @@ def amount_band_rows(funnel: DataFrame, as_of: date) -> DataFrame:
 
 
 def nest_bands(rows: DataFrame, as_of: date) -> DataFrame:
-    """One row of ``period`` and ``segments``, each of which has a ``name`` and its band ``rows``."""
+    """One row of ``period`` and ``segments``, each with a ``name`` and its band ``rows``."""
     labels = rows.groupBy(F.col("seg_label").alias("name")).agg(
         in_ordinal_order("band", *FUNNEL_COUNTS, *FUNNEL_RATES).alias("rows"),
         F.min("ordinal").alias("ordinal"),
@@ -217,6 +214,12 @@ def align_by_week(figures: DataFrame, hits: DataFrame) -> DataFrame:
     return figures.join(hits, "week_start", "left").fillna(0)
 
 
+def _core_and_hits(tables: Warehouse, as_of: date) -> tuple[DataFrame, DataFrame]:
+    days = trailing_weeks(as_of)
+    core = weekly_core_from(rollup_for(tables, days), days)
+    return core, weekly_verification_hits_from(tables, match_hits(tables, days))
+
+
 def _time_series(rows: DataFrame, *columns: ColumnOrName, unit: str = "week") -> DataFrame:
     start = f"{unit}_start"
     label = week_label(start).alias(f"{unit}_label")

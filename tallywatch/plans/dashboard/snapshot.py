@@ -40,6 +40,7 @@ _STAMP = "lastUpdated"
 _NESTED = "amountBand"
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _ROWS = "array<map<string, variant>>"
+_LABELS = f"array<struct<name: variant, rows: {_ROWS}>>"
 
 
 def serialise(computed: Mapping[str, DataFrame], as_of: date) -> DataFrame:
@@ -119,6 +120,20 @@ def section_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each section's rows, as JSON ``entry``, that only the ``old`` or ``new`` ``side`` has."""
+    before, after = (
+        rows.select("section", F.explode(_rows()).alias("row")).select(
+            "section", F.to_json("row").alias("entry")
+        )
+        for rows in (one_per_section(old), new)
+    )
+    return union_all(
+        before.exceptAll(after).select("section", F.lit("old").alias("side"), "entry"),
+        after.exceptAll(before).select("section", F.lit("new").alias("side"), "entry"),
+    )
+
+
 def summarise(snapshot: DataFrame) -> DataFrame:
     """Each computed section's rows, the first and last date that it shows, and its rules."""
     rows = snapshot.where(~F.col("section").isin(_STAMP, *CURATED)).withColumn("rows", _rows())
@@ -158,7 +173,7 @@ def _single_value(value: Column) -> Column:
 
 def _unnest_bands(content: Column) -> Column:
     period = F.try_variant_get(content, "$.period", "variant")
-    labels = F.try_variant_get(content, "$.segments", f"array<struct<name: variant, rows: {_ROWS}>>")
+    labels = F.try_variant_get(content, "$.segments", _LABELS)
 
     def band_rows(label: Column) -> Column:
         shared = F.create_map(F.lit("seg_label"), label["name"], F.lit("period_label"), period)

@@ -11,7 +11,9 @@ from tallywatch.operators.ranking import top_per_group
 from tallywatch.sources import Source, Warehouse
 
 
-def review_sample(spark: SparkSession, source: Source, *, size: int = 20, seed: int = 0) -> DataFrame:
+def review_sample(
+    spark: SparkSession, source: Source, *, size: int = 20, seed: int = 0
+) -> DataFrame:
     """Draw ``size`` payments without an alert from each week and band, to see what rules miss.
 
     The ids with the smallest seeded hashes are drawn. Every id of a stratum is equally likely,

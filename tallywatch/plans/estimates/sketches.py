@@ -22,7 +22,7 @@ _COUNTERS_PER_HEAVY_PAIR = 32
 
 
 def approx_rule_clients(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated distinct alerted clients per rule, for each week and, merged from those, ``ALL``."""
+    """Estimated distinct alerted clients per rule, for each week and for ``ALL`` weeks merged."""
     alerts = alerts_by_rule(require_present(Warehouse(spark, source).payments(), "txn_ts"))
     weekly = alerts.groupBy("rule_id", week_start("txn_ts")).agg(
         *measure("alerts"), _client_sketch().alias("clients")
@@ -48,7 +48,7 @@ def approx_rolling_clients(
         payments.groupBy(utc_day("txn_ts").alias("txn_day")).agg(
             *measure("txns"),
             _client_sketch().alias("active_clients"),
-            _client_sketch(F.col("is_alert")).alias("alerted_clients"),
+            _client_sketch("is_alert").alias("alerted_clients"),
         )
     )
     return (
@@ -71,7 +71,9 @@ def approx_amount_percentiles(
 ) -> DataFrame:
     """Estimated amount percentiles by tier for alerted and other payments, to review band edges."""
     tables = Warehouse(spark, source)
-    payments = eligible_with_tiers(tables.payments(), tables.excluded_accounts, tables.client_segments)
+    payments = eligible_with_tiers(
+        tables.payments(), tables.excluded_accounts, tables.client_segments
+    )
     shares = [percentile / 100 for percentile in percentiles]
     return (
         payments.groupBy("tier", counts_as("alerts").alias("alerted"))
@@ -111,10 +113,10 @@ def approx_heavy_alert_sources(
     )
 
 
-def _client_sketch(condition: Column | None = None) -> Column:
+def _client_sketch(condition: str = "true") -> Column:
     # Sketches skip empty text, which is a client id like any other; a prefix keeps it in.
     client = F.concat(F.lit("c"), "client_id")
-    return F.hll_sketch_agg(client if condition is None else F.when(condition, client), _SKETCH_BITS)
+    return F.hll_sketch_agg(F.when(F.expr(condition), client), _SKETCH_BITS)
 
 
 def _merged_estimate(sketches: str) -> Column:

@@ -13,11 +13,16 @@ from tallywatch.operators.series import days_before
 from tallywatch.sources import Source, Warehouse, materialize
 
 _ASPECTS = ("volume", "amount", "mix")
-_TYPE_SHARES = tuple(f"{txn_type.lower()}_share" for txn_type in policy.MONITORED_TYPES)
+_TYPE_SHARES = {f"{txn_type.lower()}_share": txn_type for txn_type in policy.MONITORED_TYPES}
 
-# Each weekly feature, and the variance that a history is granted on top of its own. Without it,
-# the slightest change after a few identical weeks would be infinitely surprising.
-_VARIANCE_FLOORS = {"volume": 0.25, "amount": 0.25, **dict.fromkeys(_TYPE_SHARES, 0.04)}
+# Each weekly feature, and the variance granted to it on top of that of its history: a fixed part,
+# and a part that is divided by the week's payments. Without them, the slightest change after a
+# few equal weeks, or one odd payment in a quiet week, would outrank every real anomaly.
+_ALLOWANCES = {
+    "volume": (0.1, 0.25),
+    "amount": (0.1, 2.0),
+    **dict.fromkeys(_TYPE_SHARES, (0.01, 0.25)),
+}
 
 # The active weeks after which a client's own history weighs as much as that of its peers.
 _WEEKS_TO_EQUAL_WEIGHT = 2
@@ -35,17 +40,18 @@ def client_week_anomalies(
     history weighing more as it grows, and ``main_factor`` names the aspect that adds most.
     """
     weeks = materialize(_client_weeks(Warehouse(spark, source)), "client-weeks")
-    powers = {"weeks": F.lit(1)}
-    for name in _VARIANCE_FLOORS:
-        powers |= {name: F.col(name), f"{name}_squared": F.col(name) * F.col(name)}
-
-    def history_of(key: str, side: str, values: dict[str, Column]) -> list[Column]:
-        before = days_before(key, "week_start", 7 * history_weeks)
-        return [F.sum(value).over(before).alias(f"{side}_{name}") for name, value in values.items()]
-
-    tiers = weeks.groupBy("tier", "week_start").agg(*(F.sum(v).alias(n) for n, v in powers.items()))
-    peers = tiers.select("tier", "week_start", *history_of("tier", "peer", {n: tiers[n] for n in powers}))
-    own = weeks.select("*", *history_of("client_id", "own", powers))
+    terms = {"weeks": F.lit(1)}
+    for name in _ALLOWANCES:
+        terms |= {name: F.col(name), f"{name}_squared": F.col(name) * F.col(name)}
+    weeks = weeks.withColumns(terms)
+
+    def history(key: str, side: str) -> list[Column]:
+        earlier = days_before(key, "week_start", 7 * history_weeks)
+        return [F.sum(name).over(earlier).alias(f"{side}_{name}") for name in terms]
+
+    tiers = weeks.groupBy("tier", "week_start").agg(*(F.sum(name).alias(name) for name in terms))
+    peers = materialize(tiers.select("tier", "week_start", *history("tier", "peer")), "peers")
+    own = weeks.select("*", *history("client_id", "own"))
     compared = lookup(own, peers, ["tier", "week_start"]).select(
         "client_id",
         "week_start",
@@ -70,7 +76,7 @@ def _client_weeks(tables: Warehouse) -> DataFrame:
             F.avg(log_size("amount_usd")).alias("amount"),
             *(
                 F.avg((F.col("txn_type") == txn_type).cast("int")).alias(share)
-                for txn_type, share in zip(policy.MONITORED_TYPES, _TYPE_SHARES)
+                for share, txn_type in _TYPE_SHARES.items()
             ),
         )
     )
@@ -81,7 +87,8 @@ def _departures(side: str) -> list[Column]:
     def z_score(name: str) -> Column:
         mean = F.col(f"{side}_{name}") / F.col(f"{side}_weeks")
         variance = F.col(f"{side}_{name}_squared") / F.col(f"{side}_weeks") - mean * mean
-        return (F.col(name) - mean) / F.sqrt(variance + _VARIANCE_FLOORS[name])
+        fixed, per_payment = _ALLOWANCES[name]
+        return (F.col(name) - mean) / F.sqrt(variance + fixed + per_payment / F.col("txns"))
 
     mix = F.sqrt(sum(z_score(share) ** 2 for share in _TYPE_SHARES) / len(_TYPE_SHARES))
     scores = (z_score("volume"), z_score("amount"), mix)
@@ -90,17 +97,12 @@ def _departures(side: str) -> list[Column]:
 
 def _with_score(compared: DataFrame) -> DataFrame:
     own_weight = F.col("history_weeks") / (F.col("history_weeks") + _WEEKS_TO_EQUAL_WEIGHT)
-    surprises = {
-        aspect: own_weight * F.zeroifnull(f"own_{aspect}_z") ** 2
+    surprises = [
+        own_weight * F.zeroifnull(f"own_{aspect}_z") ** 2
         + (1 - own_weight) * F.zeroifnull(f"peer_{aspect}_z") ** 2
         for aspect in _ASPECTS
-    }
-    largest = F.greatest(
-        *(F.struct(v.alias("size"), F.lit(aspect).alias("aspect")) for aspect, v in surprises.items())
-    )
-    return compared.withColumns(
-        {
-            "score": F.sqrt(sum(surprises.values()) / len(_ASPECTS)),
-            "main_factor": F.when(largest["size"] > 0, largest["aspect"]),
-        }
-    )
+    ]
+    largest = F.array_position(F.array(*surprises), F.greatest(*surprises)).cast("int")
+    scored = compared.withColumn("score", F.sqrt(sum(surprises) / len(_ASPECTS)))
+    main_factor = F.when(scored.score > 0, F.element_at(F.lit(list(_ASPECTS)), largest))
+    return scored.withColumn("main_factor", main_factor)

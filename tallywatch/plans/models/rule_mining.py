@@ -18,6 +18,10 @@ from tallywatch.sources import Source, Warehouse, materialize
 # Standard deviations of a 95% confidence interval.
 _CONFIDENCE = 1.96
 
+# The least that a rule must catch, and how many times likelier fraud must be where it fires.
+_MIN_FRAUDS = 2
+_MIN_LIFT = 2
+
 
 def missed_fraud_rule_mining(
     spark: SparkSession,
@@ -26,46 +30,60 @@ def missed_fraud_rule_mining(
     holdout_from: date = DEFAULT_SCORE_FROM,
     rules: int = 10,
     max_conditions: int = 3,
-    min_frauds: int = 3,
-    min_lift: float = 1.5,
+    alert_budget_pct: float = 5.0,
 ) -> DataFrame:
     """Propose up to ``rules`` short rules that would have caught fraud which raised no alert.
 
     A rule is a conjunction such as ``type=DEPOSIT AND hours=00-06``. Rules are picked one by one
-    from payments before ``holdout_from``, each for the best assured precision on the payments
-    that earlier picks leave. Its figures count only those payments, so they add up down the list.
-    The ``holdout_`` figures come from the later payments and tell whether a rule holds up.
-    """
-    tables = Warehouse(spark, source)
-    quiet = require_present(tables.payments(), "txn_ts").where("is_alert IS NOT TRUE")
-    cells = (
-        eligible_with_tiers(quiet, tables.excluded_accounts, tables.client_segments)
-        .groupBy(
-            payment_traits(hours_per_slot=6).alias("items"),
-            (F.col("txn_ts") >= midnight(holdout_from)).alias("is_holdout"),
-        )
-        .agg(*measure("txns", "frauds"))
-    )
-    cells = materialize(cells, "trait-cells")
+    from unalerted payments before ``holdout_from``, each for the best assured precision on those
+    that earlier picks leave. Together they alert on at most ``alert_budget_pct`` of them.
 
-    picked, uncovered = [], cells.where("NOT is_holdout")
-    base_rate = uncovered.agg(F.try_divide(F.sum("frauds"), F.sum("txns"))).first()[0] or 0.0
-    is_useful = F.col("frauds") >= F.greatest(F.lit(min_frauds), F.col("txns") * base_rate * min_lift)
+    A rule's figures count only what it adds, so they can be summed down the list. The
+    ``holdout_`` figures come from the later payments and tell whether the rule holds up.
+    """
+    cells = _cells(Warehouse(spark, source), holdout_from)
+    history = cells.where("NOT is_holdout")
+    txns, frauds = history.agg(*add_up("txns", "frauds")).fillna(0).first()
+    least_precision = _MIN_LIFT * frauds / max(txns, 1)
+    is_useful = F.col("frauds") >= F.greatest(F.lit(_MIN_FRAUDS), F.col("txns") * least_precision)
+    by_merit = [-_assured_precision(), F.size("combination"), "combination"]
+
+    conjunctions = _conjunctions(history, max_conditions)
+    picked, budget = [], txns * alert_budget_pct / 100
     for _ in range(rules):
-        candidates = _candidates(uncovered, max_conditions).where(is_useful)
-        best = candidates.orderBy(-_assured_precision(), F.size("combination"), "combination").first()
+        best = (
+            conjunctions.where(_first_match(picked) == 0)
+            .groupBy("combination")
+            .agg(*add_up("txns", "frauds"))
+            .where(is_useful & (F.col("txns") <= budget))
+            .orderBy(*by_merit)
+            .first()
+        )
         if best is None:
             break
         picked.append(best.combination)
-        uncovered = cells.where("NOT is_holdout").where(_first_match(picked) == 0)
+        budget -= best.txns
     return _report(cells, picked)
 
 
-def _candidates(cells: DataFrame, max_conditions: int) -> DataFrame:
+def _cells(tables: Warehouse, holdout_from: date) -> DataFrame:
+    """Unalerted payments counted by their traits. The search reads only these few hundred rows."""
+    quiet = require_present(tables.payments(), "txn_ts").where("is_alert IS NOT TRUE")
+    is_holdout = F.col("txn_ts") >= midnight(holdout_from)
+    cells = (
+        eligible_with_tiers(quiet, tables.excluded_accounts, tables.client_segments)
+        .groupBy(payment_traits().alias("items"), is_holdout.alias("is_holdout"))
+        .agg(*measure("txns", "frauds"))
+    )
+    return materialize(cells, "trait-cells")
+
+
+def _conjunctions(cells: DataFrame, max_conditions: int) -> DataFrame:
+    """One row per cell and ``combination`` of conditions that it meets."""
     sizes = [single_items(cells)]
     while len(sizes) < max_conditions:
         sizes.append(grow(sizes[-1]))
-    return union_all(*sizes).groupBy("combination").agg(*add_up("txns", "frauds"))
+    return materialize(union_all(*sizes), "conjunctions")
 
 
 def _assured_precision() -> Column:
@@ -81,8 +99,8 @@ def _as_array(picked: list[list[str]]) -> Column:
 
 def _first_match(picked: list[list[str]]) -> Column:
     """The number of the first picked rule whose conditions a cell meets; 0 if there is none."""
-    matches = F.transform(_as_array(picked), lambda rule: F.size(F.array_except(rule, "items")) == 0)
-    return F.array_position(matches, True).cast("int")
+    unmet = F.transform(_as_array(picked), lambda rule: F.size(F.array_except(rule, "items")))
+    return F.array_position(unmet, 0).cast("int")
 
 
 def _report(cells: DataFrame, picked: list[list[str]]) -> DataFrame:
@@ -106,4 +124,4 @@ def _report(cells: DataFrame, picked: list[list[str]]) -> DataFrame:
             F.try_divide(pct(frauds, txns), pct(all_frauds, all_txns)).alias(f"{prefix}lift"),
         ]
     rule = F.array_join(F.get(_as_array(picked), F.col("pick") - 1), " AND ")
-    return per_pick.select("pick", rule.alias("rule"), *figures).where("pick > 0")
+    return per_pick.select("pick", rule.alias("rule"), *figures).where("pick > 0").orderBy("pick")

@@ -53,7 +53,7 @@ def fraud_risk_model(
     The model learns from the earlier payments and is saved as a new version in ``output``. With
     ``train`` off, the last version saved there is used instead.
     """
-    target = _Target(F.lit(True), payment_traits(hours_per_slot=2), "is_fraud", counts_as("frauds"))
+    target = _Target(F.lit(True), payment_traits(), "is_fraud", counts_as("frauds"))
     return _train_and_score(Warehouse(spark, source), target, score_from, train, output)
 
 
@@ -71,7 +71,7 @@ def alert_triage_model(
     :func:`fraud_risk_model`.
     """
     rules = F.transform(F.sort_array(fired_rules()), lambda rule: F.concat(F.lit("rule="), rule))
-    traits = F.concat(payment_traits(hours_per_slot=12), rules)
+    traits = F.concat(payment_traits(), rules)
     target = _Target(F.col("is_alert"), traits, "actioned", counts_as("actioned"))
     return _train_and_score(Warehouse(spark, source), target, score_from, train, output)
 

@@ -4,15 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallywatch import policy
-from tallywatch.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from tallywatch.functions.dates import SECONDS_PER_DAY
 from tallywatch.functions.labels import amount_band
 
+# Equal parts of the UTC day.
+_HOURS = ["00-06", "06-12", "12-18", "18-24"]
 
-def payment_traits(hours_per_slot: int) -> Column:
-    """An array such as ``[type=DEPOSIT, segment=T4 SME, hours=00-06, amount=0-10k]``.
 
-    It needs the client's ``segment`` and uses no flag, rule or finding. Each trait has few
-    values, so any number of payments reduces to a small table of distinct arrays.
+def payment_traits() -> Column:
+    """An array such as ``[type=DEPOSIT, tier=T24, segment=T4 SME, hours=00-06, amount=0-10k]``.
+
+    It uses no flag, rule or finding. Each trait has few values, so any number of payments reduces
+    to a small table of distinct arrays.
     """
     segment = F.col("segment")
     known_segment = (
@@ -20,12 +23,12 @@ def payment_traits(hours_per_slot: int) -> Column:
         .when(segment.isin(policy.T1_SEGMENT, *policy.T24_SEGMENTS), segment)
         .otherwise("other")
     )
-    hour = F.pmod(F.unix_seconds("txn_ts"), F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR
-    slots = [f"{start:02d}-{start + hours_per_slot:02d}" for start in range(0, 24, hours_per_slot)]
+    second = F.pmod(F.unix_seconds("txn_ts"), F.lit(SECONDS_PER_DAY))
     traits = {
         "type": F.col("txn_type"),
+        "tier": F.col("tier"),
         "segment": known_segment,
-        "hours": F.get(F.lit(slots), (hour / hours_per_slot).cast("int")),
+        "hours": F.get(F.lit(_HOURS), (second * len(_HOURS) / SECONDS_PER_DAY).cast("int")),
         "amount": amount_band(),
     }
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))

@@ -74,7 +74,7 @@ def evaluation_latency(spark: SparkSession, source: Source) -> DataFrame:
     )
     counted = accumulate(histogram, ["week_start"], ["delay"], {"place": Fold(F.sum, "txns")})
     percentiles = (
-        F.expr(f"min(delay) FILTER (WHERE place * 100 >= final_place * {share})").alias(f"p{share}_ms")
+        F.expr(f"min(delay) FILTER (WHERE place * 100 >= final_place * {share}) AS p{share}_ms")
         for share in LATENCY_PERCENTILES
     )
     return counted.groupBy("week_start").agg(

@@ -98,9 +98,9 @@ def duplicate_txn_audit(spark: SparkSession, source: Source) -> DataFrame:
     times differ, and ``copy`` if nothing does. Whole rows are compared only for repeated ids.
     """
     payments = require_present(Warehouse(spark, source).payments(), "txn_id")
-    repeated_ids = materialize(payments.groupBy("txn_id").count().where("count > 1"), "repeated-ids")
+    repeated = materialize(payments.groupBy("txn_id").count().where("count > 1"), "repeated-ids")
     variants = (
-        salted_lookup(payments, repeated_ids, "txn_id", "left_semi")
+        salted_lookup(payments, repeated, "txn_id", "left_semi")
         .groupBy(*SCREENING_COLUMNS)
         .agg(
             *measure("txns", "alerts"),

@@ -1 +1 @@
-"""Jobs for those who own the screening rules: what is live, what fires and what is worth keeping."""
+"""Jobs about the screening rules: what is live, what fires and what is worth keeping."""

@@ -44,7 +44,7 @@ def weekly_report_backfill(
 
 def _mondays(first: date, last: date) -> list[date]:
     if first.weekday() != 0 or last < first:
-        raise ValueError(f"report dates start on a Monday and run forward, unlike {first} to {last}")
+        raise ValueError(f"report dates must run forward from a Monday, not {first} to {last}")
     return [first + timedelta(days=days) for days in range(0, (last - first).days + 1, 7)]
 
 

@@ -30,7 +30,9 @@ def eligible_txns(spark: SparkSession, source: Source, *, output: str | None = N
     The table is partitioned by period, and each run replaces it.
     """
     tables = Warehouse(spark, source)
-    payments = eligible_with_tiers(tables.payments(), tables.excluded_accounts, tables.client_segments)
+    payments = eligible_with_tiers(
+        tables.payments(), tables.excluded_accounts, tables.client_segments
+    )
     enriched = payments.select(
         *SCREENING_COLUMNS,
         F.col("detailed_tier").alias("tier"),

@@ -75,4 +75,5 @@ def _replacements(corrections: DataFrame) -> DataFrame:
 
 def _figures_on(side: str) -> Column:
     counts = F.coalesce("only_on", F.lit(side)) == side
-    return F.struct(*(F.sum(F.when(counts, F.col(name))).alias(name) for name in _FIGURES)).alias(side)
+    figures = (F.sum(F.when(counts, F.col(name))).alias(name) for name in _FIGURES)
+    return F.struct(*figures).alias(side)

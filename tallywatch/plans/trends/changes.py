@@ -79,9 +79,8 @@ def alert_change_drivers(spark: SparkSession, source: Source, *, top: int = 5) -
         .agg(F.count("*").alias("alerts"))
     )
     weekly = materialize(weekly, "weekly-alerts")
-    next_week = F.date_add("week_start", 7)
-    carried = weekly.withColumn("week_start", next_week).withColumnRenamed("alerts", "previous_alerts")
-    both = union_all(weekly, carried).fillna(0)
+    carried = weekly.withColumn("week_start", F.date_add("week_start", 7))
+    both = union_all(weekly, carried.withColumnRenamed("alerts", "previous_alerts")).fillna(0)
     judged_weeks = (
         both.groupBy("week_start")
         .agg(*add_up("alerts", "previous_alerts"))

@@ -47,13 +47,13 @@ def target_attainment(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables, measures = Warehouse(spark, source), ["txns", "adj_alerts"]
     weekly = weekly_by_tier(tables, tables.payments(), measures)
-    section = tables.previous_snapshot.where("section = 'targets'").agg(F.max("payload").alias("text"))
-    targets = F.try_variant_get(json_value("text"), "$.alertRate", "map<string, variant>")
+    section = tables.previous_snapshot.where("section = 'targets'")
+    targets = F.try_variant_get(json_value(F.max("payload")), "$.alertRate", "map<string, variant>")
     rates = (
         with_subtotal(weekly, ["week_start"], "tier", measures)
         .where(F.col("tier").isin(*AUDIENCES))
         .replace(AUDIENCES, subset="tier")
-        .withColumn("target", section.select(targets).scalar()[F.col("tier")])
+        .withColumn("target", section.agg(targets).scalar()[F.col("tier")])
     )
     rate, target = pct("adj_alerts", "txns"), json_number("target")
     allowed = json_number("target", "decimal(22,18)") * F.col("txns").cast("decimal(15,0)")

@@ -8,6 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    "spark.app.name": "tallywatch",
     "spark.ui.enabled": "false",
     # Results do not depend on the zone; this only makes printed timestamps read as UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -29,7 +30,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Cluster size and memory are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("tallywatch").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -38,8 +39,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     Returns their results in order. The steps stay in the caller's job group and context.
     """
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        started = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        started = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in started]

@@ -103,7 +103,7 @@ class Warehouse:
         location = self._location(name)
         if isinstance(location, DataFrame) or location.startswith(CATALOG_PREFIX):
             return self.table(name)
-        return self.spark.read.format(_file_format(location)).schema(schemas.ddl(name)).load(location)
+        return self.spark.read.load(location, _file_format(location), schemas.ddl(name))
 
     def _location(self, name: str) -> str | DataFrame:
         if name not in self._source:
@@ -118,7 +118,7 @@ class Warehouse:
         try:
             if location.startswith(CATALOG_PREFIX):
                 return self.spark.table(location.removeprefix(CATALOG_PREFIX))
-            return self.spark.read.format(_file_format(location)).load(location)
+            return self.spark.read.load(location, _file_format(location))
         except AnalysisException as problem:
             raise schemas.SchemaError(f"table {name}: {problem.getMessage()}") from problem
 

@@ -88,7 +88,8 @@ def stream_corrections_upsert(
 
     def upsert(batch: DataFrame, label: str) -> None:
         touched = table.partitions_of(batch)
-        table.replace_partitions(latest_changes(batch.unionByName(table.read(touched))), touched, label)
+        newest = latest_changes(batch.unionByName(table.read(touched)))
+        table.replace_partitions(newest, touched, label)
 
     run_stream(changes, upsert, output, every)
     return table.read().where("is_deleted IS NOT TRUE").select(*CORRECTED_COLUMNS)

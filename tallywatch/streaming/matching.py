@@ -54,7 +54,8 @@ def stream_hit_txn_match(
 
     side = F.when(F.col("eval_ts").isNotNull(), "hits").otherwise("payments")
     period = period_start(utc_day(F.coalesce("eval_ts", "txn_ts")), days=partition_days)
-    arrivals = StoredTable(spark, f"{output}/arrivals", F.concat_ws("_", side, period), rebalance=False)
+    by_side = F.concat_ws("_", side, period)
+    arrivals = StoredTable(spark, f"{output}/arrivals", by_side, rebalance=False)
     matches = StoredTable(spark, f"{output}/table", period, schema=MATCH_SCHEMA)
 
     def logged(side: str, periods: set[date]) -> DataFrame:
@@ -91,7 +92,8 @@ def match_hits_to_payments(hits: DataFrame, payments: DataFrame) -> DataFrame:
     offers = payments.withColumn("block", F.explode(F.array(first_block, first_block + 1)))
     wanted = hits.withColumn("block", floor_div(hit_at, block_length))
     pairs = salted_lookup(offers, wanted, ["txn_id", "block"], "inner").drop("block")
-    matched = materialize(pairs.where((hit_at - paid_at).between(-_MAX_LEAD, _MAX_DELAY)), "matched")
+    is_close = (hit_at - paid_at).between(-_MAX_LEAD, _MAX_DELAY)
+    matched = materialize(pairs.where(is_close), "matched")
     # An outer join could spread the hot ids of only one side; an inner and an anti join, of both.
     return union_all(salted_lookup(hits, matched, ["eval_ts", "txn_id"], "left_anti"), matched)
 

@@ -113,7 +113,8 @@ def stream_rule_leaderboard(
     table = StoredTable(spark, f"{output}/table", schema=LEADERBOARD_SCHEMA)
 
     def replace_leaderboard(pairs: DataFrame, label: str) -> None:
-        totals = pairs.groupBy("rule_id").agg(*add_up(*counts), F.count("client_id").alias("clients"))
+        clients = F.count("client_id").alias("clients")
+        totals = pairs.groupBy("rule_id").agg(*add_up(*counts), clients)
         order = [F.desc("alerts"), "rule_id"]
         leaders = number_rows(top_k(totals, order, rules), *order, name="rule_rank")
         table.replace(leaders.select("rule_id", "rule_rank", *counts, "clients"), label)

@@ -28,6 +28,7 @@ EDGE_DAYS = [
     "2026-08-17",
     "2026-08-19",
 ]
+TYPES = [None, "deposit", "REFUND", *["DEPOSIT", "PAYMENT", "DIRECT_DEBIT"] * 5]
 AMOUNTS = [None, 0, -0.5, -20000, 0.5, 99.9999, 100, 9999.9999, 10000, 100000, 1000000]
 SEGMENTS = [None, "", "Enterprise", "Non-Enterprise", "enterprise", "T1 SME", "T1 SME ", "T3 SME"]
 ACTIONS = ["ACCEPT", "ACCEPT", "VERIFY", "NOTIFY", "THREE_FACTOR_AUTH_ACTION", "verify"]
@@ -118,13 +119,14 @@ def _payment(rng: Random, ids: int) -> dict:
     place = CLIENTS.index(client or "")
     # Neighbouring clients now and then share an account, which makes chains of links.
     account = f"A{place + (place % 9 > 0 and rng.random() < 0.2)}"
-    fired = rng.choices([*RULES, " R1", "R2 ", "", rng.choice(RARE_RULES)], k=rng.choice([1, 1, 2, 6]))
+    spellings = [*RULES, " R1", "R2 ", "", rng.choice(RARE_RULES)]
+    fired = rng.choices(spellings, k=rng.choice([1, 1, 2, 6]))
     rule_key = None if rng.random() < 0.1 else ",".join(fired)
     usual_amount = round(rng.lognormvariate(7, 0.5), 4)
     return {
         "txn_id": rng.choice([None, "hot", *(f"t{rng.randrange(2 * ids)}" for _ in range(20))]),
         "txn_ts": _time(rng),
-        "txn_type": rng.choice([None, "deposit", "REFUND", *["DEPOSIT", "PAYMENT", "DIRECT_DEBIT"] * 5]),
+        "txn_type": rng.choice(TYPES),
         "account_id": None if rng.random() < 0.04 else account,
         "client_id": client,
         "amount_usd": rng.choice(AMOUNTS) if rng.random() < 0.2 else usual_amount,
@@ -151,7 +153,8 @@ def _evaluation(rng: Random, payment: dict) -> dict:
     body = json.loads(evaluation(txn_id, eval_ts, *results)["payload"])
     text = json.dumps({**body, "elapsedMs": rng.choice(ELAPSED)}, indent=rng.choice([None, 2]))
     cut_off = text[: rng.randrange(len(text))]
-    return {"eval_ts": eval_ts, "payload": rng.choice([rng.choice(ODD_PAYLOADS), cut_off, *[text] * 8])}
+    payload = rng.choice([rng.choice(ODD_PAYLOADS), cut_off, *[text] * 8])
+    return {"eval_ts": eval_ts, "payload": payload}
 
 
 def _rule_version(rng: Random) -> dict:

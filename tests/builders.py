@@ -47,7 +47,8 @@ def result(rule_id: str, hit=True) -> dict:
 
 
 def evaluation(txn_id, eval_ts, *results) -> dict:
-    return {"eval_ts": eval_ts, "payload": json.dumps({"transactionId": txn_id, "results": results})}
+    payload = json.dumps({"transactionId": txn_id, "results": results})
+    return {"eval_ts": eval_ts, "payload": payload}
 
 
 def rule_version(rule_id, created_at, *types: str, **changes) -> dict:

@@ -1,13 +1,13 @@
 """Comparing a job's result with SQL or with expected rows."""
 
 import math
-from contextlib import redirect_stdout
+from collections.abc import Callable
 from datetime import datetime
-from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tallywatch.definitions import expand
 from tallywatch.sources.schemas import SCHEMAS
@@ -24,9 +24,21 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as ``explain`` prints it; after an action, the one that ran."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(frame._jdf.queryExecution(), "formatted")
+
+
+def plans_of(job: Callable[[], DataFrame]) -> tuple[DataFrame, str]:
+    """A job's result, and the plans of that result and of all tables written on the way to it."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        result = job()
+    return result, "\n\n".join([*plans, plan_of(result)])
 
 
 def run_sql(folder: str | Path, statement: str) -> duckdb.DuckDBPyRelation:
@@ -34,7 +46,8 @@ def run_sql(folder: str | Path, statement: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(folder) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(table)
     return connection.sql(expand(statement))
 
 

@@ -63,9 +63,10 @@ def test_rolling_clients_and_any_other_range(spark, source, tmp_path):
 
 def test_percentiles_are_amounts_near_their_rank(spark, source):
     statement = """
-        SELECT tier, is_alert IS TRUE, list_sort(list(amount_usd)) FROM {{tiered_payments}} GROUP BY ALL
+        SELECT tier, is_alert IS TRUE, list_sort(list(amount_usd))
+        FROM {{tiered_payments}} GROUP BY ALL
     """
-    groups = {(tier, alerted): found for tier, alerted, found in run_sql(source, statement).fetchall()}
+    groups = {row[:2]: row[2] for row in run_sql(source, statement).fetchall()}
     estimates = rows(jobs.approx_amount_percentiles(spark, source))
     assert len(estimates) == 5 * len(groups)
     for tier, alerted, pct, txns, amount in estimates:
@@ -79,7 +80,8 @@ def test_percentiles_are_amounts_near_their_rank(spark, source):
 def test_light_pairs_that_share_a_counter_with_heavy_ones_stay_out(spark, warehouse):
     light = [alert(client_id=f"C{number}") for number in range(701)]
     heavy = [alert(client_id="big", rule_key="R1, R2")] * 100 + [alert(client_id="almost")] * 99
-    found = jobs.approx_heavy_alert_sources(spark, warehouse(screened_txns=light + heavy), one_in=10)
+    source = warehouse(screened_txns=light + heavy)
+    found = jobs.approx_heavy_alert_sources(spark, source, one_in=10)
     assert rows(found) == [("big", "R1", 100, 1000), ("big", "R2", 100, 1000)]
 
 

@@ -119,8 +119,8 @@ def test_lenient_integers(spark):
 
 
 def test_rule_keys_split_into_distinct_trimmed_ids(spark):
-    keys = ["R2, R1,R2,,r1 ", "", None]
-    assert evaluate(spark, "rule_key string", keys, rules.fired_rules()) == [["R2", "R1", "r1"], [], []]
+    found = evaluate(spark, "rule_key string", ["R2, R1,R2,,r1 ", "", None], rules.fired_rules())
+    assert found == [["R2", "R1", "r1"], [], []]
 
 
 def test_which_actions_verify(spark):
@@ -143,7 +143,7 @@ def test_only_one_complete_object_is_readable(spark):
         '{"a": true, "b": "no list"}': '{"a":"true"}',
         '{"b": [3, {"c": "x"}]}': '{"b":[null,{"c":"x"}]}',
     }
-    expected |= dict.fromkeys(['{"a":"1"', '{"a":"1"} x', '{"a":"1"}}', "{'a':1}", "[{}]", "", None])
+    expected |= dict.fromkeys(['{"a":1', '{"a":1} x', '{"a":1}}', "{'a':1}", "[{}]", "", None])
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
     parsed = json_text.json_object("text", "struct<a: string, b: array<struct<c: string>>>")
     found = texts.select(parsed.alias("value")).select(F.to_json("value")).collect()
@@ -151,7 +151,8 @@ def test_only_one_complete_object_is_readable(spark):
 
 
 def test_canonical_json_ignores_layout_only(spark):
-    texts = ['{"b": [1.0, "é"], "a": null}', '{"a":null,\n"b":[1,"\\u00e9"]}', '{"b":[1,"é"]}', "a: 1"]
+    texts = ['{"b": [1.0, "é"], "a": null}', '{"a":null,\n"b":[1,"\\u00e9"]}', '{"b":[1,"é"]}']
+    texts.append("a: 1")
     first, second, third, other = evaluate(spark, "t string", texts, json_text.canonical_json("t"))
     assert first == second != third and other == "a: 1"
 

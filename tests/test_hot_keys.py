@@ -36,7 +36,8 @@ def test_a_hot_key_is_split_even_against_an_aggregated_side(spark, configure):
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    facts = spark.range(90_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid()")
+    ids = spark.range(90_000, numPartitions=6)
+    facts = ids.selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid()")
     labels = spark.range(100).groupBy(F.col("id").alias("key")).count()
     joined = lookup(facts, labels, "key")
     assert joined.toArrow().num_rows == 90_000
@@ -100,7 +101,8 @@ def test_outliers_are_trimmed_in_turn_and_equal_amounts_never(spark, warehouse,
 def test_a_long_chain_takes_few_passes(spark, warehouse, large_scale_plans):
     crowd = [payment(client_id=f"crowd{number}", account_id="hub") for number in range(200)]
     bridges = [alert(client_id=c, account_id=a) for c in ("a0", "crowd0") for a in ("test", None)]
-    source = warehouse(screened_txns=chain("a", 600) + crowd + bridges, excluded_accounts=accounts("test"))
+    payments = chain("a", 600) + crowd + bridges
+    source = warehouse(screened_txns=payments, excluded_accounts=accounts("test"))
     with patch.object(graph, "_contract", wraps=graph._contract) as passes:
         groups = jobs.linked_client_groups(spark, source)
     assert passes.call_count <= 12

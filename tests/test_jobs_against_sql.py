@@ -4,13 +4,16 @@ import pytest
 
 from tallywatch import jobs
 from tallywatch.definitions import has_sql, sql_for
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plans_of
 
 STATED = [name for name in jobs.__all__ if has_sql(name)]
 
 # These refuse to run without payments and targets, which their own tests cover.
 GATED = ("dashboard_refresh", "run_summary")
 
+# Cross joins in their two forms, and Python called row by row.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def matching_rows(spark, name, folder) -> int:
     return assert_matches_sql(getattr(jobs, name)(spark, folder), folder, sql_for(name))
@@ -23,7 +26,9 @@ def test_on_generated_tables(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_tables_with_large_scale_plans(spark, awkward, large_scale_plans, name):
-    assert matching_rows(spark, name, awkward) > 0
+    result, plan = plans_of(lambda: getattr(jobs, name)(spark, awkward))
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert assert_matches_sql(result, awkward, sql_for(name)) > 0
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name not in GATED])

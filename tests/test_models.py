@@ -1,6 +1,6 @@
 """Models, judged on data that they did not learn from and on planted patterns."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from random import Random
 
 import numpy as np
@@ -76,7 +76,7 @@ def test_triage_scores_rank_and_are_calibrated(spark, data_dir):
 
 
 def test_a_saved_model_scores_alike_without_history_or_outcomes(spark, warehouse, tmp_path):
-    history = [alert(txn_ts="2026-01-05", rule_key=key, is_rfi=key == "sharp") for key in ("sharp", "blunt")]
+    history = [alert("h1", "2026-01-05", "sharp", is_rfi=True), alert("h2", "2026-01-05", "blunt")]
     later = [alert(key, rule_key=key) for key in ("sharp", "unseen", "blunt")]
     source = warehouse(screened_txns=history * 30 + later)
     trained = dict(rows(jobs.alert_triage_model(spark, source, output=tmp_path), "txn_id", "score"))
@@ -89,7 +89,7 @@ def test_a_saved_model_scores_alike_without_history_or_outcomes(spark, warehouse
 
 def test_the_forecast_beats_a_flat_one(spark, data_dir):
     days = as_pandas(jobs.alert_volume_forecast(spark, data_dir / "sf0.1"))
-    errors = {name: (days[name] - days.actual).abs().sum() for name in ("forecast", "flat_baseline")}
+    errors = days[["forecast", "flat_baseline"]].sub(days.actual, axis=0).abs().sum()
     assert errors["forecast"] <= 0.9 * errors["flat_baseline"]
 
 
@@ -115,7 +115,10 @@ def test_the_forecast_covers_all_days_with_their_actual_counts(spark, awkward, e
 def test_the_forecast_follows_weekdays_and_ignores_misfires_and_the_future(spark, warehouse):
     days = [datetime(2026, 7, 22) - timedelta(back) for back in range(1, 113)]
     weekdays = [day for day in days if day.weekday() < 5]
-    history = [payment(txn_ts=day, is_alert=n < 2 or day == days[7]) for day in weekdays for n in range(10)]
+    misfire = days[7]
+    history = [
+        payment(txn_ts=day, is_alert=n < 2 or day == misfire) for day in weekdays for n in range(10)
+    ]
     for future in ([], [alert(txn_ts="2026-07-22")] * 50):
         result = jobs.alert_volume_forecast(spark, warehouse(screened_txns=history + future))
         for day, forecast in rows(result.where("txn_type = 'DEPOSIT'"), "txn_day", "forecast"):
@@ -144,18 +147,18 @@ def test_six_clusters_explain_much_of_the_spread(spark, data_dir, size):
 
 
 def test_tiers_are_recognised_in_held_out_clients(spark, data_dir):
-    clients = as_pandas(jobs.client_tier_inference(spark, data_dir / "sf0.01")).query("tier != 'OTH'")
+    scored = jobs.client_tier_inference(spark, data_dir / "sf0.01")
+    clients = as_pandas(scored.where("tier != 'OTH'"))
     assert area_under_roc(clients.tier == "ENT_T1", clients.score) >= 0.75
 
 
 def test_a_clients_own_tier_has_no_say_in_its_score(spark, warehouse):
     payments = [payment(client_id=f"C{n}", amount_usd=2**n) for n in range(24)]
     others = [(f"C{n}", "T1 SME" if n > 12 else "T3 SME") for n in range(1, 24)]
-    scores = [
-        dict(rows(jobs.client_tier_inference(spark, source), "client_id", "score"))
-        for own in ("T3 SME", "Enterprise")
-        for source in [warehouse(screened_txns=payments, client_segments=segments(("C0", own), *others))]
-    ]
+    scores = []
+    for own in ("T3 SME", "Enterprise"):
+        source = warehouse(screened_txns=payments, client_segments=segments(("C0", own), *others))
+        scores.append(dict(rows(jobs.client_tier_inference(spark, source), "client_id", "score")))
     assert scores[0]["C0"] == pytest.approx(scores[1]["C0"], abs=1e-9)
     assert scores[0] != pytest.approx(scores[1], abs=1e-3)
 
@@ -166,12 +169,13 @@ def test_planted_anomalies_score_highest_and_name_their_cause(spark, warehouse):
     for client in ["volume", "amount", "mix", *(f"C{number}" for number in range(20))]:
         for week in (odd_week - timedelta(weeks=back) for back in range(10)):
             oddity = client if week == odd_week else None
+            types = ["DIRECT_DEBIT"] if oddity == "mix" else ["DEPOSIT", "PAYMENT"]
             payments += [
                 payment(
                     txn_ts=week,
                     client_id=client,
                     amount_usd=round(rng.lognormvariate(11 if oddity == "amount" else 6, 1), 2),
-                    txn_type="DIRECT_DEBIT" if oddity == "mix" else rng.choice(["DEPOSIT", "PAYMENT"]),
+                    txn_type=rng.choice(types),
                 )
                 for _ in range(200 if oddity == "volume" else rng.randint(8, 14))
             ]
@@ -197,6 +201,7 @@ def test_a_planted_pattern_of_missed_fraud_becomes_the_only_rule(spark, warehous
     already_caught = [alert(txn_ts="2026-02-03 20:00", fraud_flag=1)] * 50
     source = warehouse(screened_txns=payments + already_caught + [payment(txn_ts=None)])
     figures = (10, 40, 25.0, 100.0, pytest.approx(6.0))
-    assert rows(jobs.missed_fraud_rule_mining(spark, source, holdout_from=date(2026, 6, 1))) == [
-        (1, "type=PAYMENT AND hours=00-06", *figures, *figures)
-    ]
+    proposed = jobs.missed_fraud_rule_mining(spark, source, alert_budget_pct=100)
+    assert rows(proposed) == [(1, "type=PAYMENT AND hours=00-06", *figures, *figures)]
+    # The rule alerts on a sixth of the payments, which a smaller budget cannot afford.
+    assert rows(jobs.missed_fraud_rule_mining(spark, source, alert_budget_pct=16)) == []

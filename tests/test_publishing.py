@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
@@ -108,10 +109,37 @@ def test_a_stopped_run_is_invisible_and_its_rerun_publishes_once(spark, warehous
     assert folder.latest() == edited and document(edited)["takeaways"] == ["Queue is shorter"]
 
 
+def test_a_dry_run_lists_exactly_the_rows_that_differ(spark, warehouse, tmp_path):
+    def entries() -> list[tuple]:
+        flat, written = defaultdict(dict), jobs.dashboard_refresh(spark, source, output=tmp_path)
+        for *row, field, number, text in rows(written):
+            flat[tuple(row)][field] = text if number is None else number
+        return [(section, values) for (section, _), values in flat.items()]
+
+    source = warehouse(**WORKED_CASE)
+    old = entries()
+    previous = f"{VersionedFolder(spark, tmp_path).latest().path}/sections"
+    deliver(source, "screened_txns", [payment("late", "2026-06-03")])
+    new = entries()
+
+    found = rows(jobs.snapshot_diff(spark, source, previous=previous))
+    expected = [(section, "new", values) for section, values in new if (section, values) not in old]
+    assert len(expected) == 5 and all(entry in new for entry in old)
+    assert [(section, side, json.loads(entry)) for section, side, entry in found] == expected
+
+
 def test_layout_is_no_change_but_a_missing_section_is(spark):
-    old = [("weeklyAlert", '[ {"b": 2.0, "a": 1} ]'), ("weeklyAlert", "[ ]"), ("weeklyRfi", "[1]")]
+    old = [
+        ("weeklyAlert", '[ {"b": 2.0, "a": 1} ]'),
+        ("weeklyAlert", "[ ]"),
+        ("weeklyRfi", '[{"a":1}]'),
+    ]
     new = [("weeklyAlert", '[{"a":1,"b":2}]'), ("weeklyRfi", "[]"), ("monthlyTrend", "[]")]
-    tables = (spark.createDataFrame(side, "section string, payload string") for side in (old, new))
+    tables = [spark.createDataFrame(side, "section string, payload string") for side in (old, new)]
+    assert rows(snapshot.row_changes(*tables).where("section LIKE 'weekly%'")) == [
+        ("weeklyFraud", "old", '{"value":null}'),
+        ("weeklyRfi", "old", '{"a":1}'),
+    ]
     assert rows(snapshot.section_changes(*tables)) == [
         ("monthlyTrend", 0, True),
         ("weeklyAlert", 1, False),

@@ -90,7 +90,9 @@ def test_ranges_hold_their_start_but_not_the_report_date(spark, warehouse):
     assert rows(report, "week_start", "txns") == [(date(2026, 5, 25), 1), (AUG_10, 1)]
 
 
-@pytest.mark.parametrize(("listed", "counted"), [([], 3), ([None], 3), (["AX", None], 1), (["ax"], 2)])
+@pytest.mark.parametrize(
+    ("listed", "counted"), [([], 3), ([None], 3), (["AX", None], 1), (["ax"], 2)]
+)
 def test_a_missing_account_counts_only_without_test_accounts(spark, warehouse, listed, counted):
     payments = [payment(account_id=account) for account in ("A", "AX", None)]
     source = warehouse(screened_txns=payments, excluded_accounts=accounts(*listed))
@@ -109,8 +111,9 @@ def test_a_repeated_payment_doubles_hits_only_in_the_top_rules(spark, warehouse)
 
 def test_a_shared_id_brings_all_its_clients_and_an_unknown_id_none(spark, warehouse):
     times = ["2025-11-24", "2025-12-01", "2026-08-17"]
+    clients = ["C1", "C2", None]
     source = warehouse(
-        screened_txns=[alert("shared", "2026-08-17", "V1", client_id=c) for c in ("C1", "C2", None)],
+        screened_txns=[alert("shared", "2026-08-17", "V1", client_id=c) for c in clients],
         rule_evaluations=[
             evaluation("unknown", "2026-08-10", result("V1")),
             *(evaluation("shared", time, result("V1")) for time in times),
@@ -163,7 +166,8 @@ def test_an_undefined_rate_is_null_in_the_report_and_zero_in_its_section(spark,
 
 
 def test_weekly_fraud_section_divides_rounded_dollars(spark, warehouse):
-    source = warehouse(screened_txns=[payment(amount_usd=0.5, fraud_flag=1), payment(amount_usd=1.5)])
+    payments = [payment(amount_usd=0.5, fraud_flag=1), payment(amount_usd=1.5)]
+    source = warehouse(screened_txns=payments)
     assert rows(jobs.weekly_fraud_section(spark, source), "fraud_rate") == [(50.0,)]
     assert rows(jobs.fraud_trend(spark, source), "fraud_rate") == [(25.0,)]
 

@@ -42,7 +42,8 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 def test_usable_types_are_converted(spark):
     stored = spark.sql("""
-        SELECT 7 AS profile_id, 12L AS rule_id, TIMESTAMP_NTZ '2026-03-08 02:30:00.000001' AS created_at,
+        SELECT 7 AS profile_id, 12L AS rule_id,
+            TIMESTAMP_NTZ '2026-03-08 02:30:00.000001' AS created_at,
             'transaction' AS checkpoint, 1Y AS status, 'ignored' AS extra,
             array(named_struct('type', 'VERIFY'), named_struct('type', 'ACCEPT')) AS actions
     """)

@@ -55,7 +55,7 @@ def test_a_hit_waits_for_its_payment(spark, warehouse, tmp_path):
     assert rows(matches, "txn_id", "client_id") == [("t1", None)]
 
     times = {"edge": "2026-08-05", "too early": "2026-08-04 23:59:59", "after": "2026-08-12 00:01"}
-    deliver(source, "screened_txns", [payment("t1", at, client_id=who) for who, at in times.items()])
+    deliver(source, "screened_txns", [payment("t1", at, client_id=c) for c, at in times.items()])
     matches = jobs.stream_hit_txn_match(spark, source, output=tmp_path)
     assert rows(matches, "txn_id", "client_id") == [("t1", "after"), ("t1", "edge")]
 

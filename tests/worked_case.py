@@ -12,11 +12,12 @@ from tests.builders import (
 )
 
 LOOSE_TEXT = "[\n  { week: 'Oct 13', note: \"↓\" },\n]"
+REJECTED_FRAUD = {"is_reject": True, "fraud_flag": 1}
 
 WORKED_CASE = {
     "screened_txns": [
         alert("t1", "2026-08-10 00:00:00", client_id="C1", amount_usd=9999.99, is_rfi=True),
-        alert("t2", "2026-08-16 23:59:59", client_id="C2", amount_usd=10000, is_reject=True, fraud_flag=1),
+        alert("t2", "2026-08-16 23:59:59", client_id="C2", amount_usd=10000, **REJECTED_FRAUD),
         alert("t3", rule_key="R1,R2", client_id="C3", amount_usd=100000, is_reject=None),
         payment("t4", client_id="C4", amount_usd=1000000),
         # None of the following is both eligible and in range.
