@@ -109,7 +109,8 @@ def hits_on_verifying_rules(evaluations: DataFrame, versions: DataFrame) -> Data
 
 def _may_hold_a_hit(rows: DataFrame, text: str) -> DataFrame:
     """Skip texts that cannot say ``true``. That is most of them, and costs less than parsing."""
-    return rows.where(F.col(text).contains("true") | F.col(text).rlike(_ESCAPED_ASCII))
+    has_escapes = F.col(text).contains("\\u00") & F.col(text).rlike(_ESCAPED_ASCII)
+    return rows.where(F.col(text).contains("true") | has_escapes)
 
 
 def _use_all_cores(evaluations: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.operators.joins import lookup, split_heavy, union_all
-from tallywatch.sources import materialize
+from tallywatch.sources import materialize, temporary_tables
 
 # The largest group, in links, that one task searches by itself.
 MAX_LINKS_PER_TASK = 200_000
@@ -30,18 +30,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first_clients = links.groupBy("account_id").agg(F.min("client_id").alias("b"))
     spokes = lookup(links, first_clients, "account_id", "inner")
-    edges = materialize(spokes.select(F.col("client_id").alias("a"), "b").where("a != b"), "edges")
-
-    merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_nearby(edges, seed=len(merges)), "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
-
-    # Going back from the last and smallest pass keeps every join as small as its own pass.
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = materialize(_relabel(earlier, "root", labels), "labels")
-    return labels.select(F.col("node").alias("client_id"), F.col("root").alias("component"))
+    with temporary_tables(links.sparkSession) as keep:
+        edges = materialize(spokes.selectExpr("client_id AS a", "b").where("a != b"), "edges")
+        merges = []
+        while not merges or not edges.isEmpty():
+            merges.append(materialize(_merge_nearby(edges, seed=len(merges)), "merges"))
+            edges = materialize(_contract(edges, merges[-1]), "edges")
+
+        # Going back from the last and smallest pass keeps every join as small as its own pass.
+        labels = merges.pop()
+        for earlier in reversed(merges):
+            labels = _relabel(earlier, "root", labels)
+        return keep(labels.selectExpr("node AS client_id", "root AS component"), "components")
 
 
 def nearest_origin(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.sources import materialize
@@ -27,7 +27,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join aggregated ``rows`` to a side of any size.
+    """Join ``rows``, as a rule already aggregated, to a side of any size.
 
     A side that passes the size check is broadcast. Any other is shuffled, and adaptive execution
     splits what skew is left in ``rows``. Spark only does that if each side reaches the join
@@ -56,14 +56,11 @@ def salted_lookup(
     """
     on, like = _as_list(on), rows if like is None else like
     if how in ("left_semi", "left_anti"):
-        other = other.select(*on)
-        other = other if fits_broadcast(other) else other.distinct()
+        other = other.select(*on).distinct()
     if fits_broadcast(other) or like.isStreaming:
         return lookup(rows, other, on, how)
 
-    key = F.xxhash64(*on)
-    sampled = like.select(*on).sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
-    is_hot = key.isin([row[0] for row in sampled.orderBy(F.desc("count")).take(_SALTED_KEYS)])
+    is_hot = _has_frequent_key(like, on)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A row's partition is the same when a lost task is run again, unlike a random number.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -91,5 +88,13 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def _has_frequent_key(rows: DataFrame, on: list[str]) -> Column:
+    """Keys are compared by their hash, so that null and compound keys need no special case."""
+    key = F.xxhash64(*on)
+    sampled = rows.select(*on).sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
+    frequent = sampled.where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS)
+    return key.isin([row[0] for row in frequent])
+
+
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

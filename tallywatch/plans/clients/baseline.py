@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.functions.measures import measure
-from tallywatch.operators.joins import lookup, split_heavy, union_all
+from tallywatch.operators.joins import salted_lookup, split_heavy, union_all
 from tallywatch.sources import Source, Warehouse, materialize
 
 # How many standard deviations a log amount may lie from its client's mean.
@@ -80,7 +80,7 @@ def _trim_by_passes(amounts: DataFrame) -> DataFrame:
         unsettled = clients.where(~is_settled)
         if unsettled.isEmpty():
             return union_all(*settled)
-        kept = lookup(amounts, unsettled, "client_id", "inner").where(is_usual("amount_usd"))
+        kept = salted_lookup(amounts, unsettled, "client_id", "inner").where(is_usual("amount_usd"))
         clients = _describe(kept.where("amount_usd BETWEEN usual_min AND usual_max"), "txns")
 
 

@@ -15,25 +15,26 @@ from tallywatch.operators.rollup import rollup_for
 from tallywatch.operators.rule_events import MatchedHits, match_hits
 from tallywatch.plans.dashboard import checks, payment_reports, rule_reports, sections, snapshot
 from tallywatch.session import side_by_side
-from tallywatch.sources import Warehouse, materialize
+from tallywatch.sources import Warehouse, materialize, temporary_tables
 
 
 def compute_snapshot(tables: Warehouse, previous: DataFrame, as_of: date) -> DataFrame:
     """The ``(section, payload)`` rows of the dashboard as of a date, if both checks pass."""
     checks.require_targets(previous)
-    (core, payment_sections), matched = side_by_side(
-        tables.spark,
-        lambda: _payment_sections(tables, as_of),
-        lambda: match_hits(tables, trailing_weeks(as_of)),
-    )
-    hit_sections, rule_section = side_by_side(
-        tables.spark,
-        lambda: _hit_sections(tables, core, matched, as_of),
-        lambda: _rule_section(tables, matched, as_of),
-    )
-    computed = union_all(payment_sections, hit_sections, rule_section)
-    rows = snapshot.build_snapshot(computed, previous, as_of)
-    return materialize(rows.hint("rebalance"), "snapshot")
+    with temporary_tables(tables.spark) as keep:
+        (core, payment_sections), matched = side_by_side(
+            tables.spark,
+            lambda: _payment_sections(tables, as_of),
+            lambda: match_hits(tables, trailing_weeks(as_of)),
+        )
+        hit_sections, rule_section = side_by_side(
+            tables.spark,
+            lambda: _hit_sections(tables, core, matched, as_of),
+            lambda: _rule_section(tables, matched, as_of),
+        )
+        computed = union_all(payment_sections, hit_sections, rule_section)
+        rows = snapshot.build_snapshot(computed, previous, as_of)
+        return keep(rows.hint("rebalance"), "snapshot")
 
 
 def _payment_sections(tables: Warehouse, as_of: date) -> tuple[DataFrame, DataFrame]:

@@ -59,7 +59,11 @@ def refresh_and_publish(
     report_dates: Sequence[date] = DEFAULT_SCHEDULE,
     output: str | None = None,
 ) -> DataFrame:
-    """Run :func:`publish` for each report date in turn; return what each run did per section."""
+    """Refresh the dashboard for each report date, and publish a version if something changed.
+
+    Each run starts from the version last published in ``output``. The result tells, per run and
+    section, what changed and whether the run published.
+    """
     output = output or scratch_folder(spark, "dashboard")
     runs, versions = [], 0
     for number, as_of in enumerate(report_dates, start=1):
@@ -147,9 +151,7 @@ def _previous_snapshot(
 def _write(fresh: DataFrame, folder: VersionedFolder, as_of: date) -> Version:
     version = snapshot.write_snapshot(fresh, folder, as_of.isoformat())
     log.info("wrote %s", version.path)
-    for section in snapshot.summarise(fresh).collect():
-        log.info(
-            "%(section)s: %(entries)s rows, %(first_start)s to %(last_start)s, %(rules)s rules",
-            section.asDict(),
-        )
+    for name, entries, first, last, rules in snapshot.summarise(fresh).take(len(snapshot.SECTIONS)):
+        facts = [f"{entries} rows", first and f"{first} to {last}", rules and f"{rules} rules"]
+        log.info("%s: %s", name, ", ".join(filter(None, facts)))
     return version

@@ -15,7 +15,7 @@ from tallywatch.sources import Source, StoredTable, Warehouse, materialize, scra
 _SKETCH_BITS = 14
 
 # A percentile's rank is off by at most one row in this many.
-_RANK_ACCURACY = 10_000
+_RANK_ACCURACY = 2_000
 
 # Shared counters per pair that can reach the heavy-hitter threshold.
 _COUNTERS_PER_HEAVY_PAIR = 32
@@ -75,8 +75,10 @@ def approx_amount_percentiles(
         tables.payments(), tables.excluded_accounts, tables.client_segments
     )
     shares = [percentile / 100 for percentile in percentiles]
+    # One task merges all summaries of a group, so their number follows the cores, not the files.
     return (
-        payments.groupBy("tier", counts_as("alerts").alias("alerted"))
+        payments.coalesce(4 * spark.sparkContext.defaultParallelism)
+        .groupBy("tier", counts_as("alerts").alias("alerted"))
         .agg(
             *measure("txns"),
             F.percentile_approx("amount_usd", shares, _RANK_ACCURACY).alias("amount_usd"),

@@ -112,6 +112,7 @@ def _report(cells: DataFrame, picked: list[list[str]]) -> DataFrame:
             for name in ("frauds", "txns")
         )
     )
+    # The window holds one row per pick, and one for the payments that no pick covers.
     figures, all_picks = [], Window.partitionBy()
     for prefix in periods:
         frauds, txns = F.col(f"{prefix}frauds"), F.col(f"{prefix}txns")

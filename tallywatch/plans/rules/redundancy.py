@@ -19,11 +19,12 @@ def rule_overlap_pairs(spark: SparkSession, source: Source) -> DataFrame:
 
     Hits are not joined to each other. Pairs come from each distinct set of rules, once, however
     many payments or repeated evaluations have that set; every such pair is part of the result.
+    The rules of a large set are spread over tasks before they are paired.
     """
     members = single_items(baskets_per_payment(rule_hits(Warehouse(spark, source).evaluations())))
     sizes = members.groupBy("item").agg(F.sum("weight"))
     pairs = (
-        grow(members)
+        grow(members.hint("rebalance"))
         .groupBy(F.col("combination")[0].alias("rule_a"), F.col("item").alias("rule_b"))
         .agg(F.sum("weight").alias("txns_both"))
     )
@@ -110,6 +111,7 @@ def greedy_rule_cover(
         F.sum("weight").alias("rule_frauds"),
         F.sum(F.when(F.col("rule_id") == first_catch, F.col("weight"))).alias("new_frauds"),
     )
+    # The window holds one row per pick.
     return (
         per_pick.where("pick > 0")
         .withColumn("covered_frauds", F.sum("new_frauds").over(Window.orderBy("pick")))

@@ -11,7 +11,14 @@ from tallywatch.functions.measures import add_up
 from tallywatch.operators.joins import lookup
 from tallywatch.operators.population import require_present, tally_eligible
 from tallywatch.operators.rollup import daily_rollup
-from tallywatch.sources import Source, StoredTable, Warehouse, scratch_folder
+from tallywatch.sources import (
+    Source,
+    StoredTable,
+    Warehouse,
+    materialize,
+    scratch_folder,
+    temporary_tables,
+)
 
 
 def daily_outcome_rollup(
@@ -88,7 +95,8 @@ class IncrementalRollup:
         months = self._totals.partitions_of(dated)
         # A run that stopped between the two writes has done the first already.
         if self._by_client.last_label() != str(load):
-            self._by_client.append(self._client_rows(load, dated, excluded, months), str(load))
+            with temporary_tables(payments.sparkSession):
+                self._by_client.append(self._client_rows(load, dated, excluded, months), str(load))
 
         rows = self._by_client.read(months).where(F.col("last_load") == load).drop("client_id")
         if load > 0:
@@ -107,7 +115,10 @@ class IncrementalRollup:
         rows = tally_eligible(payments, excluded, keys, additive)
         is_first = F.col("client_id").isNotNull()
         if load > 0:
-            counted = self._by_client.read(months).where("clients = 1")
+            # History is first narrowed to the load's own keys, so a small load shuffles none of it.
+            rows = materialize(rows, "load")
+            history = self._by_client.read(months).where("clients = 1")
+            counted = lookup(history, rows.select(*keys), keys, "left_semi")
             rows = lookup(rows, counted.select(*keys, F.lit(True).alias("counted")), keys)
             is_first &= F.col("counted").isNull()
         return rows.select(

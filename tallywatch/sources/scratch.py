@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,29 +29,35 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     Unlike a cache, this cuts the lineage, survives the loss of executors and tells the planner
     the true size of the rows, which decides whether a later join may broadcast them.
     """
-    path = scratch_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
-    _written.get([]).append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_table(rows, name, _written.get([]))
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Remove, when the block ends, the tables that :func:`materialize` wrote within it.
 
-    A job's result may read such tables, so store or collect it inside the block. Outside any
-    block they are left to the shared folder's retention, as Spark's own checkpoints are.
+    A result may read such tables, so store or collect it inside the block, or pass it to the
+    yielded function, a ``materialize`` whose table outlasts the block. Outside any block, tables
+    are left to the shared folder's retention, as Spark's own checkpoints are.
     """
+    keep = partial(_write_table, paths=_written.get([]))
     paths: list[str] = []
     outer = _written.set(paths)
     try:
-        yield
+        yield keep
     finally:
         _written.reset(outer)
         for path in paths:
             Files(spark, path).remove_own(path)
 
 
+def _write_table(rows: DataFrame, name: str, paths: list[str]) -> DataFrame:
+    path = scratch_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    paths.append(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

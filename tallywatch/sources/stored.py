@@ -52,7 +52,7 @@ class VersionedFolder:
         """The complete versions, newest first."""
         for name in reversed(self._files.names_in(self.root)):
             marker = f"{self.root}/{name}/{_MARKER}"
-            if self._files.exists(marker):
+            if name[:1].isdigit() and self._files.exists(marker):
                 yield Version(self.root, name, json.loads(self._files.read_text(marker)))
 
     def latest(self) -> Version | None:
@@ -112,7 +112,7 @@ class StoredTable:
         )
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` belong to."""
+        """The partitions that ``rows`` belong to; only their names leave the executors."""
         return sorted(row[0] for row in rows.select(self._partition).distinct().collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:

@@ -87,7 +87,8 @@ class Warehouse:
         location = self._location(name)
         if isinstance(location, DataFrame):
             return schemas.conform(location, name)
-        reader = self.spark.readStream
+        # By default Spark skips a file that arrives with a timestamp over a week old.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if location.startswith(CATALOG_PREFIX):

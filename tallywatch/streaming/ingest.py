@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywatch import policy
 from tallywatch.functions.dates import period_start, utc_day
-from tallywatch.operators.joins import lookup
+from tallywatch.operators.joins import salted_lookup
 from tallywatch.operators.population import require_present
 from tallywatch.operators.versions import latest_changes
 from tallywatch.sources import Source, StoredTable, Warehouse, scratch_folder
@@ -58,8 +58,9 @@ def stream_txn_ingest(
         if clean.last_label() != label:
             records = require_present(batch, "txn_id", "txn_ts").select(*SCREENING_COLUMNS)
             nearby = clean.read(clean.partitions_of(records))
-            same_id = lookup(nearby, records.select("txn_id"), "txn_id", "left_semi")
-            clean.append(records.subtract(same_id), label)
+            same_id = salted_lookup(nearby, records, "txn_id", "left_semi")
+            # Copies are merged before the comparison, which would send them all to one task.
+            clean.append(records.distinct().subtract(same_id), label)
 
     run_stream(arriving, land, output, every)
     return clean.read()

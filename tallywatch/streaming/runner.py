@@ -1,8 +1,10 @@
 """Running a stream into a stored table."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.operators.joins import fits_broadcast
 from tallywatch.sources import StoredTable, temporary_tables
@@ -12,6 +14,7 @@ from tallywatch.sources import StoredTable, temporary_tables
 _FEW_PARTITIONS = 4
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_starting = Lock()
 
 
 def run_stream(
@@ -27,7 +30,6 @@ def run_stream(
     After a stop, Spark offers the last batch again under the same label. A writer that is not
     idempotent by itself skips the batch if its table already carries that label.
     """
-    settings = rows.sparkSession.conf
 
     def write(batch: DataFrame, number: int) -> None:
         with temporary_tables(batch.sparkSession):
@@ -39,13 +41,7 @@ def run_stream(
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    # A query copies the session's settings as it starts, so the session gets its own back at once.
-    usual = settings.get(_PARTITIONS_SETTING)
-    settings.set(_PARTITIONS_SETTING, partitions or usual)
-    try:
-        query = writer.start()
-    finally:
-        settings.set(_PARTITIONS_SETTING, usual)
+    query = _start(writer, rows.sparkSession, partitions)
     try:
         query.awaitTermination()
     finally:
@@ -64,3 +60,14 @@ def keep_current(
     partitions = _FEW_PARTITIONS if all(map(fits_broadcast, lookups)) else None
     run_stream(totals, table.replace, output, every, "complete", partitions)
     return table.read()
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession, partitions: int | None) -> StreamingQuery:
+    """A query copies the settings as it starts, so the session gets its own value back at once."""
+    with _starting:
+        usual = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)

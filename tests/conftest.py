@@ -1,6 +1,7 @@
 """The session and the warehouses that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tallywatch.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import write_warehouse
+from tests.plans import LARGE_SCALE_SETTINGS, changed_settings, record_writes
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +27,8 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    with record_writes():
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -55,29 +58,10 @@ def warehouse(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def large_scale_plans(configure):
-    """Makes small data take the paths of large data: no broadcasts, many tasks, small batches."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "16",
-        }
-    )
+    configure(LARGE_SCALE_SETTINGS)

@@ -14,7 +14,8 @@ from tallywatch.operators import graph
 from tallywatch.operators.joins import lookup, salted_lookup
 from tallywatch.operators.ranking import Fold, accumulate
 from tests.builders import accounts, alert, payment
-from tests.compare import assert_matches_sql, plan_of, rows
+from tests.compare import assert_matches_sql, rows
+from tests.plans import plan_of
 
 
 def chain(name: str, length: int) -> list[dict]:

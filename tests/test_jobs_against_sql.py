@@ -1,10 +1,13 @@
 """Every job whose result SQL can state returns exactly that, on all kinds of input."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallywatch import jobs
 from tallywatch.definitions import has_sql, sql_for
-from tests.compare import assert_matches_sql, plans_of
+from tests.compare import assert_matches_sql
+from tests.plans import LARGE_SCALE_SETTINGS, changed_settings, plan_of, recorded_plans
 
 STATED = [name for name in jobs.__all__ if has_sql(name)]
 
@@ -15,22 +18,51 @@ GATED = ("dashboard_refresh", "run_summary")
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def matching_rows(spark, name, folder) -> int:
-    return assert_matches_sql(getattr(jobs, name)(spark, folder), folder, sql_for(name))
+def compare_selected(request, spark, folder) -> dict[str, Future]:
+    """Run the comparisons of all selected tests that use the requesting fixture, several at once.
+
+    On small tables a job mostly waits for planning, so this takes a third of the time.
+    """
+
+    def matching_rows(name: str) -> int:
+        with recorded_plans() as plans:
+            result = getattr(jobs, name)(spark, folder)
+        plans.append(plan_of(result))
+        assert not [operator for operator in UNSCALABLE if operator in "".join(plans)]
+        return assert_matches_sql(result, folder, sql_for(name))
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(matching_rows, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_generated(request, spark, data_dir):
+    return compare_selected(request, spark, data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward):
+    with changed_settings(spark, LARGE_SCALE_SETTINGS):
+        return compare_selected(request, spark, awkward)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty):
+    return compare_selected(request, spark, empty)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_generated_tables(spark, data_dir, name):
-    assert matching_rows(spark, name, data_dir / "sf0.01") > 0
+def test_on_generated_tables(on_generated, name):
+    assert on_generated[name].result() > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_large_scale_plans(spark, awkward, large_scale_plans, name):
-    result, plan = plans_of(lambda: getattr(jobs, name)(spark, awkward))
-    assert not [operator for operator in UNSCALABLE if operator in plan]
-    assert assert_matches_sql(result, awkward, sql_for(name)) > 0
+def test_on_awkward_tables_with_large_scale_plans(on_awkward, name):
+    assert on_awkward[name].result() > 0
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name not in GATED])
-def test_on_empty_tables(spark, empty, name):
-    matching_rows(spark, name, empty)
+def test_on_empty_tables(on_empty, name):
+    on_empty[name].result()

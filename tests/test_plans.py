@@ -5,7 +5,13 @@ import re
 import pytest
 
 from tallywatch import jobs
-from tests.compare import plans_of
+from tests.plans import plan_of, recorded_plans
+
+
+def all_plans(spark, source, name: str) -> str:
+    with recorded_plans() as plans:
+        result = getattr(jobs, name)(spark, source)
+    return "\n\n".join([*plans, plan_of(result)])
 
 
 def scans(plan: str, table: str) -> list[str]:
@@ -20,20 +26,20 @@ def nodes(plan: str, kind: str) -> list[str]:
     "name", ["weekly_core", "top_rules", "period_alert_trend", "fraud_trend", "amount_band_funnel"]
 )
 def test_the_report_range_reaches_every_scan_of_payments(spark, awkward, name):
-    found = scans(plans_of(lambda: getattr(jobs, name)(spark, awkward))[1], "screened_txns")
+    found = scans(all_plans(spark, awkward, name), "screened_txns")
     assert found
     for scan in found:
         assert "GreaterThanOrEqual(txn_ts," in scan and "LessThan(txn_ts," in scan
 
 
 def test_a_report_reads_only_the_columns_that_it_uses(spark, awkward):
-    (scan,) = scans(plans_of(lambda: jobs.fraud_trend(spark, awkward))[1], "screened_txns")
+    (scan,) = scans(all_plans(spark, awkward, "fraud_trend"), "screened_txns")
     read = re.findall(r"(\w+):", scan.partition("ReadSchema:")[2])
     assert read == ["txn_ts", "txn_type", "account_id", "client_id", "amount_usd", "fraud_flag"]
 
 
 def test_a_refresh_reads_and_parses_the_log_once(spark, awkward):
-    _, plan = plans_of(lambda: jobs.dashboard_refresh(spark, awkward))
+    plan = all_plans(spark, awkward, "dashboard_refresh")
     (scan,) = scans(plan, "rule_evaluations")
     assert "GreaterThanOrEqual(eval_ts," in scan
     # Once for payloads and once for the messages within them.
@@ -43,7 +49,7 @@ def test_a_refresh_reads_and_parses_the_log_once(spark, awkward):
 def test_without_broadcasts_a_report_shuffles_sums_and_never_payments(
     spark, awkward, large_scale_plans
 ):
-    _, plan = plans_of(lambda: jobs.weekly_core(spark, awkward))
+    plan = all_plans(spark, awkward, "weekly_core")
     shuffles = nodes(plan, "Exchange")
     assert shuffles and "Broadcast" not in plan
     assert not any("amount_usd" in shuffle or "txn_ts" in shuffle for shuffle in shuffles)
@@ -51,5 +57,5 @@ def test_without_broadcasts_a_report_shuffles_sums_and_never_payments(
 
 @pytest.mark.parametrize("name", ["rule_top_clients", "alert_change_drivers", "review_sample"])
 def test_a_groups_top_rows_are_cut_before_the_shuffle(spark, awkward, name):
-    _, plan = plans_of(lambda: getattr(jobs, name)(spark, awkward))
+    plan = all_plans(spark, awkward, name)
     assert any("Partial" in node for node in nodes(plan, "WindowGroupLimit"))

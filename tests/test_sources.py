@@ -21,7 +21,8 @@ from tallywatch.sources import (
     scratch_folder,
     temporary_tables,
 )
-from tests.compare import plan_of, rows
+from tests.compare import rows
+from tests.plans import plan_of
 
 
 def numbers(spark, *values):
