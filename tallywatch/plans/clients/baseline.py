@@ -42,9 +42,11 @@ def _trim_within_rows(amounts: DataFrame, min_txns: int) -> DataFrame:
         def settle(values):
             below = 0
             for trims in count():
+                if values[0] == values[-1]:
+                    return below, len(values), values[0], 0.0, trims
                 mean, deviation = values.mean(), values.std(ddof=1)
                 usual = np.flatnonzero(np.abs(values - mean) <= _LIMIT * deviation)
-                if len(usual) == len(values) or values[0] == values[-1]:
+                if len(usual) == len(values):
                     return below, len(values), mean, deviation, trims
                 values, below = values[usual], below + usual[0]
 

@@ -89,7 +89,11 @@ def fit(examples: DataFrame, label: str) -> PipelineModel:
     total = training.agg(F.sum("weight")).first()[0]
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASHED_TRAITS)
     regression = LogisticRegression(
-        weightCol="weight", regParam=_RIDGE / total, standardization=False, tol=1e-5
+        weightCol="weight",
+        rawPredictionCol="",
+        regParam=_RIDGE / total,
+        standardization=False,
+        tol=1e-5,
     )
     return Pipeline(stages=[hashing, regression]).fit(training)
 

@@ -83,14 +83,14 @@ def stream_hit_txn_match(
 def match_hits_to_payments(hits: DataFrame, payments: DataFrame) -> DataFrame:
     """Each hit with every payment row of its id that is close enough in time, or with nulls.
 
-    The join key includes a block of time as long as the matching window. A payment is offered
-    to the two blocks that it can reach, so an id that is reused for months is not one group.
+    The join key includes a block of time as long as the matching window. A hit looks into the two
+    blocks that it can reach, so an id that is reused for months is not one group.
     """
     block_length = _MAX_DELAY + _MAX_LEAD
     hit_at, paid_at = F.unix_micros("eval_ts"), F.unix_micros("txn_ts")
-    first_block = floor_div(paid_at - _MAX_LEAD, block_length)
-    offers = payments.withColumn("block", F.explode(F.array(first_block, first_block + 1)))
-    wanted = hits.withColumn("block", floor_div(hit_at, block_length))
+    first_block = floor_div(hit_at - _MAX_DELAY, block_length)
+    wanted = hits.withColumn("block", F.explode(F.array(first_block, first_block + 1)))
+    offers = payments.withColumn("block", floor_div(paid_at, block_length))
     pairs = salted_lookup(offers, wanted, ["txn_id", "block"], "inner").drop("block")
     is_close = (hit_at - paid_at).between(-_MAX_LEAD, _MAX_DELAY)
     matched = materialize(pairs.where(is_close), "matched")

@@ -82,7 +82,10 @@ def deliver(folder: Path, table: str, records: list[dict]) -> None:
     }
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), files / f"{len(list(files.iterdir())):03d}.parquet")
+    name = f"{len(list(files.iterdir())):03d}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.table(columns), files / f"_{name}")
+    (files / f"_{name}").rename(files / name)
 
 
 def _typed(value, kind: str):

@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallywatch.definitions import expand
 from tallywatch.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
@@ -27,7 +26,7 @@ def run_sql(folder: str | Path, statement: str) -> duckdb.DuckDBPyRelation:
         path = Path(folder) / f"{table}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(table)
-    return connection.sql(expand(statement))
+    return connection.sql(statement)
 
 
 def assert_matches_sql(frame: DataFrame, folder: str | Path, statement: str) -> int:

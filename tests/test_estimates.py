@@ -3,11 +3,12 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from tallywatch import jobs
+from tallywatch.definitions import sql_for
 from tallywatch.functions.dates import DayRange
 from tallywatch.plans.estimates.sketches import clients_within
 from tallywatch.sources import StoredTable
@@ -24,49 +25,32 @@ def near(count: int):
     return pytest.approx(count, rel=0.03)
 
 
+def exact(source, name: str) -> list[tuple]:
+    return sorted(run_sql(source, sql_for(name)).fetchall())
+
+
 def test_clients_per_rule(spark, source):
-    exact = run_sql(
-        source,
-        """
-        SELECT rule_id, coalesce(week_start::VARCHAR, 'ALL'), count(*), count(DISTINCT client_id)
-        FROM (SELECT *, unnest(rules) AS rule_id FROM {{payments}})
-        WHERE is_alert AND txn_ts IS NOT NULL
-        GROUP BY rule_id, ROLLUP (week_start)
-        """,
-    )
-    expected = [(*figures, near(clients)) for *figures, clients in sorted(exact.fetchall())]
-    assert rows(jobs.approx_rule_clients(spark, source)) == expected
-
-
-def test_rolling_clients_and_any_other_range(spark, source, tmp_path):
-    counts = "count(*), count(DISTINCT client_id), count(DISTINCT client_id) FILTER (is_alert)"
-    known = "(FROM {{payments}} WHERE client_id IS NOT NULL)"
-    exact = run_sql(
-        source,
-        f"""
-        SELECT last_day, {counts}
-        FROM (SELECT DISTINCT txn_day AS last_day FROM {known})
-        JOIN {known} ON txn_day BETWEEN last_day - 27 AND last_day
-        GROUP BY last_day ORDER BY last_day
-        """,
-    )
-    assert rows(jobs.approx_rolling_clients(spark, source, output=tmp_path)) == [
-        (day, txns, near(active), near(alerted)) for day, txns, active, alerted in exact.fetchall()
+    assert rows(jobs.approx_rule_clients(spark, source)) == [
+        (*figures, near(clients)) for *figures, clients in exact(source, "exact_rule_clients")
     ]
 
-    statement = f"SELECT {counts} FROM {known} WHERE year(txn_day) = 2026"
-    [(txns, active, alerted)] = run_sql(source, statement).fetchall()
-    year = DayRange(date(2026, 1, 1), date(2027, 1, 1))
-    summaries = StoredTable(spark, tmp_path).read()
-    assert rows(clients_within(summaries, year)) == [(txns, near(active), near(alerted))]
+
+def test_rolling_clients_and_ranges_from_the_stored_summaries(spark, source, tmp_path):
+    expected = {
+        day: (txns, near(active), near(alerted))
+        for day, txns, active, alerted in exact(source, "exact_rolling_clients")
+    }
+    rolling = jobs.approx_rolling_clients(spark, source, output=tmp_path)
+    assert rows(rolling) == [(day, *figures) for day, figures in expected.items()]
+
+    summaries, july = StoredTable(spark, tmp_path).read(), date(2026, 7, 1)
+    days = DayRange(july - timedelta(27), july + timedelta(1))
+    assert rows(clients_within(summaries, days)) == [expected[july]]
+    assert rows(clients_within(summaries, DayRange(july, july))) == [(0, 0, 0)]
 
 
 def test_percentiles_are_amounts_near_their_rank(spark, source):
-    statement = """
-        SELECT tier, is_alert IS TRUE, list_sort(list(amount_usd))
-        FROM {{tiered_payments}} GROUP BY ALL
-    """
-    groups = {row[:2]: row[2] for row in run_sql(source, statement).fetchall()}
+    groups = {row[:2]: row[2] for row in exact(source, "sorted_amounts")}
     estimates = rows(jobs.approx_amount_percentiles(spark, source))
     assert len(estimates) == 5 * len(groups)
     for tier, alerted, pct, txns, amount in estimates:
@@ -86,11 +70,7 @@ def test_light_pairs_that_share_a_counter_with_heavy_ones_stay_out(spark, wareho
 
 
 def test_a_sample_has_the_right_size_and_members(spark, source):
-    statement = """
-        SELECT week_start, band, list(DISTINCT txn_id) FROM {{eligible_payments}}
-        WHERE NOT is_alert AND txn_id IS NOT NULL AND txn_ts IS NOT NULL GROUP BY ALL
-    """
-    strata = {(week, band): set(ids) for week, band, ids in run_sql(source, statement).fetchall()}
+    strata = {(week, band): set(ids) for week, band, ids in exact(source, "sample_strata")}
     sample = rows(jobs.review_sample(spark, source))
     assert len(set(sample)) == len(sample)
     assert Counter(row[:2] for row in sample) == {k: min(20, len(v)) for k, v in strata.items()}

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tallywatch import jobs
+from tallywatch.definitions import sql_for
 from tests.builders import alert, payment, segments
 from tests.compare import assert_matches_sql, rows
 
@@ -19,20 +20,11 @@ MODELS = [
     "missed_fraud_rule_mining",
 ]
 
-# For each scoring job, the rows that it must score.
+# For each scoring job, the statement of the rows that it must score.
 SCORED_ROWS = {
-    "fraud_risk_model": """
-        SELECT txn_id, txn_ts, is_fraud FROM {{eligible_payments}} WHERE txn_ts >= '2026-05-25'
-    """,
-    "alert_triage_model": """
-        SELECT txn_id, txn_ts, (is_rfi OR is_reject) IS TRUE AS actioned
-        FROM {{eligible_payments}} WHERE is_alert AND txn_ts >= '2026-05-25'
-    """,
-    "client_tier_inference": """
-        SELECT client_id, coalesce(tier, 'OTH') AS tier, count(*) AS txns
-        FROM screened_txns LEFT JOIN {{client_tiers}} USING (client_id)
-        WHERE client_id IS NOT NULL GROUP BY ALL
-    """,
+    "fraud_risk_model": "payments_to_score",
+    "alert_triage_model": "alerts_to_score",
+    "client_tier_inference": "clients_to_score",
 }
 
 
@@ -48,7 +40,7 @@ def as_pandas(frame) -> pd.DataFrame:
 @pytest.mark.parametrize("name", SCORED_ROWS)
 def test_every_row_gets_a_probability(spark, awkward, name):
     scored = getattr(jobs, name)(spark, awkward)
-    assert assert_matches_sql(scored.drop("score"), awkward, SCORED_ROWS[name]) > 0
+    assert assert_matches_sql(scored.drop("score"), awkward, sql_for(SCORED_ROWS[name])) > 0
     assert all(0 <= score <= 1 for (score,) in rows(scored, "score"))
 
 
@@ -94,18 +86,7 @@ def test_the_forecast_beats_a_flat_one(spark, data_dir):
 
 
 def test_the_forecast_covers_all_days_with_their_actual_counts(spark, awkward, empty):
-    statement = """
-        SELECT t.txn_type, d AS txn_day,
-            count(*) FILTER (p.txn_day = d) AS actual,
-            count(*) FILTER (p.txn_day BETWEEN '2026-06-24' AND '2026-07-21') / 28 AS flat_baseline
-        FROM (
-            SELECT unnest(['DEPOSIT', 'PAYMENT', 'DIRECT_DEBIT']) AS txn_type,
-                DATE '2026-07-22' + n::INT AS d
-            FROM range(28) days (n)
-        ) t
-        LEFT JOIN {{eligible_payments}} p ON p.txn_type = t.txn_type AND is_alert
-        GROUP BY 1, 2
-    """
+    statement = sql_for("days_to_forecast")
     for source in (awkward, empty):
         days = jobs.alert_volume_forecast(spark, source)
         assert assert_matches_sql(days.drop("forecast"), source, statement) == 84
@@ -126,14 +107,8 @@ def test_the_forecast_follows_weekdays_and_ignores_misfires_and_the_future(spark
 
 
 def test_cluster_features(spark, awkward):
-    statement = """
-        SELECT client_id, ln(count(*)) AS log_txns, avg(ln(1 + abs(amount_usd))) AS log_amount,
-            avg((txn_type = 'DEPOSIT')::INT) AS deposit_share,
-            avg((is_alert IS TRUE)::INT) AS alert_share
-        FROM {{eligible_payments}} WHERE client_id IS NOT NULL GROUP BY ALL
-    """
     clients = jobs.client_behaviour_clusters(spark, awkward)
-    assert_matches_sql(clients.drop("cluster_id"), awkward, statement)
+    assert_matches_sql(clients.drop("cluster_id"), awkward, sql_for("client_features"))
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the arrival order, and across stops."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -36,6 +38,40 @@ def test_shuffled_arrivals_and_stops_lose_and_double_nothing(spark, warehouse, t
     assert assert_matches_sql(run(), source, sql_for(name)) > 0
 
 
+@pytest.mark.parametrize("name", ["stream_hit_txn_match", "stream_alert_bursts"])
+def test_batches_reach_across_partitions_of_one_day(spark, warehouse, tmp_path, name):
+    source = warehouse(screened_txns=[alert("t1", "2026-08-04 23:59"), alert("t2", "2026-08-12")])
+    deliver(source, "screened_txns", [alert("t3", "2026-08-05 23:59")])
+    deliver(source, "screened_txns", [alert("t4", "2026-08-04 23:59")])
+    hits = [evaluation(f"t{n}", "2026-08-11 23:59", result("R1")) for n in range(1, 5)]
+    deliver(source, "rule_evaluations", hits)
+    table = getattr(jobs, name)(spark, source, partition_days=1, output=tmp_path, files_per_batch=1)
+    assert assert_matches_sql(table, source, sql_for(name)) > 0
+
+
+def test_a_polling_stream_picks_up_new_files(spark, warehouse, tmp_path):
+    source, table = warehouse(screened_txns=[alert()]), StoredTable(spark, tmp_path / "table")
+
+    def wait_for(label: str) -> None:
+        deadline = monotonic() + 120
+        while table.last_label() != label:
+            assert not running.done() and monotonic() < deadline
+            sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = jobs.stream_rule_leaderboard
+        running = pool.submit(job, spark, source, output=tmp_path, every="1 second")
+        try:
+            wait_for("batch-0")
+            deliver(source, "screened_txns", [alert(client_id="other")])
+            wait_for("batch-1")
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows(running.result()) == [("R1", 1, 2, 0, 0, 2)]
+
+
 def test_a_late_alert_joins_two_bursts(spark, warehouse, tmp_path):
     times = ["2026-08-09 12:00", "2026-08-11 12:00", "2026-08-12 12:00:00.000001"]
     source = warehouse(screened_txns=[alert(txn_ts=time) for time in times])
