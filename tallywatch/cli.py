@@ -16,11 +16,15 @@ from tallywatch.plans.dashboard.checks import PublishBlocked
 from tallywatch.plans.dashboard.refresh import curate
 from tallywatch.session import build_session
 from tallywatch.sources import SchemaError, temporary_tables
+from tallywatch.sources.formats import save
 from tallywatch.sources.schemas import SCHEMAS
 from tallywatch.sources.warehouse import locations_in
 
 log = logging.getLogger("tallywatch")
 
+# In the library these default to scratch space or to a fixed date, which no schedule should get.
+_ALWAYS_REQUIRED = ("output", "first", "last", "first_day", "score_from", "holdout_from")
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status: 1 if a source or a publishing check fails."""
@@ -69,8 +73,11 @@ def _add_job(commands, job: Callable) -> None:
         metavar="NAME=LOCATION",
         help="read one table from another path, or from table:<catalog name>",
     )
-    parser.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
+    parser.add_argument(
+        "--save",
+        metavar="FOLDER",
+        help="write the result to this new folder, as Parquet unless named .orc, .json or .csv",
+    )
     parser.add_argument("--show", default=40, type=int, metavar="ROWS", help="or print this many")
     for option in _options_of(job):
         parser.add_argument(f"--{option.name.replace('_', '-')}", **_argument_for(option))
@@ -86,6 +93,8 @@ def _argument_for(option: inspect.Parameter) -> dict:
     """How to parse an option, going by its annotation. Report dates default to today."""
     today = datetime.now(timezone.utc).date()
     default = {"as_of": today, "report_dates": [today]}.get(option.name, option.default)
+    if option.name in _ALWAYS_REQUIRED:
+        default = option.empty
     settings = {"required": True} if default is option.empty else {"default": default}
 
     kind, container = option.annotation, typing.get_origin(option.annotation)
@@ -113,7 +122,7 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     names = [option.name for option in _options_of(arguments.job)]
     result = arguments.job(spark, source, **{name: getattr(arguments, name) for name in names})
     if arguments.save:
-        result.write.save(arguments.save, arguments.format, header=True, ignoreNullFields=False)
+        save(result, arguments.save)
     else:
         result.show(arguments.show, truncate=60)
 

@@ -35,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges = []
         while not merges or not edges.isEmpty():
             merges.append(materialize(_merge_nearby(edges, seed=len(merges)), "merges"))
-            edges = materialize(_contract(edges, merges[-1]), "edges")
+            edges = materialize(_between_roots(edges, merges[-1]), "edges")
 
         # Going back from the last and smallest pass keeps every join as small as its own pass.
         labels = merges.pop()
@@ -97,10 +97,10 @@ def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min(F.struct("rank", "root"))["root"].alias("root"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    between_roots = _relabel(_relabel(edges, "a", merge), "b", merge).where("a != b")
+def _between_roots(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    moved = _relabel(_relabel(edges, "a", merge), "b", merge).where("a != b")
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return between_roots.select(*ends).distinct()
+    return moved.select(*ends).distinct()
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -26,7 +26,11 @@ _HOURS_PER_WEEK = 168
 
 
 def client_tiers(spark: SparkSession, source: Source) -> DataFrame:
-    """Each client's one segment and tier, and whether its commercial records disagree on it."""
+    """Each client's one segment and tier, and whether its commercial records disagree on it.
+
+    Reports use the bytewise greatest segment. ``tiers_disagree`` marks the clients for which that
+    choice matters, since their records lead to more than one detailed tier.
+    """
     record_tier = F.when(F.col("segment").isNotNull(), detailed_tier("segment"))
     clients = segment_per_client(
         Warehouse(spark, source).client_segments,
@@ -39,7 +43,10 @@ def client_tiers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def client_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """One profile per client: tier, activity, outcomes and the rule key that alerts on it most."""
+    """One profile per client: tier, activity, outcomes and the rule key that alerts on it most.
+
+    It covers the client's eligible payments of all dates, as the starting point of a case review.
+    """
     tables = Warehouse(spark, source)
     payments = require_present(tables.payments(), "client_id")
     outcomes = ["alerts", "rfis", "rejects", "frauds", "amount_usd"]
@@ -105,7 +112,11 @@ def client_alert_concentration(spark: SparkSession, source: Source) -> DataFrame
 
 
 def client_cohort_rates(spark: SparkSession, source: Source) -> DataFrame:
-    """Activity, alerts and fraud of clients by the period of their first payment and by age."""
+    """Activity, alerts and fraud of clients by the period of their first payment and by age.
+
+    Periods last 28 days and ``period_age`` counts them from 0, which shows whether new clients are
+    riskier than settled ones. The earliest cohort also holds all who joined before the data begins.
+    """
     tables, counts = Warehouse(spark, source), ["txns", "alerts", "frauds"]
     periods = tally_eligible(
         require_present(tables.payments(), "client_id", "txn_ts"),

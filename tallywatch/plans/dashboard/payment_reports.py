@@ -77,7 +77,11 @@ def period_alert_trend(
     as_of: date = policy.DEFAULT_AS_OF,
     anchor: date = policy.PERIOD_ANCHOR,
 ) -> DataFrame:
-    """The percentage of payments alerted but not rejected, in 28-day periods from ``anchor``."""
+    """The percentage of payments alerted but not rejected, in 28-day periods from ``anchor``.
+
+    ``overall`` covers all eligible payments, ``enterprise`` tier ``ENT_T1`` and ``sme`` tier
+    ``T24``; a tier without payments is null. The last period may be incomplete.
+    """
     days = DayRange(anchor, as_of)
     report = period_alert_trend_from(rollup_for(Warehouse(spark, source), days), days)
     return report.orderBy("period_start")
@@ -99,7 +103,11 @@ def fraud_trend(
     as_of: date = policy.DEFAULT_AS_OF,
     start: date = policy.FRAUD_TREND_START,
 ) -> DataFrame:
-    """The weekly percentage of dollars found fraudulent since ``start``, by customer tier."""
+    """The weekly percentage of dollars found fraudulent since ``start``, by customer tier.
+
+    Rates divide unrounded sums of eligible payments, negative amounts included, and are null where
+    the divisor is 0. The start is fixed and does not roll over with the year.
+    """
     days = DayRange(start, as_of)
     return fraud_trend_from(rollup_for(Warehouse(spark, source), days), days).orderBy("week_start")
 

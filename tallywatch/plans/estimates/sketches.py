@@ -22,7 +22,11 @@ _COUNTERS_PER_HEAVY_PAIR = 32
 
 
 def approx_rule_clients(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated distinct alerted clients per rule, for each week and for ``ALL`` weeks merged."""
+    """Estimated distinct alerted clients per rule, for each week and for ``ALL`` weeks merged.
+
+    It covers dated alerts of any type. ``alerts`` is exact, and clients come from HyperLogLog
+    sketches with a standard error below 1%, so no rule's clients are ever shuffled.
+    """
     alerts = alerts_by_rule(require_present(Warehouse(spark, source).payments(), "txn_ts"))
     weekly = alerts.groupBy("rule_id", week_start("txn_ts")).agg(
         *measure("alerts"), _client_sketch().alias("clients")
@@ -69,7 +73,11 @@ def clients_within(summaries: DataFrame, days: DayRange) -> DataFrame:
 def approx_amount_percentiles(
     spark: SparkSession, source: Source, *, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimated amount percentiles by tier for alerted and other payments, to review band edges."""
+    """Estimated amount percentiles by tier for alerted and other payments, to review band edges.
+
+    Each is an amount that occurs among the group's eligible payments, to 15 digits, and its rank is
+    off by at most 0.05% of the group.
+    """
     tables = Warehouse(spark, source)
     payments = eligible_with_tiers(
         tables.payments(), tables.excluded_accounts, tables.client_segments

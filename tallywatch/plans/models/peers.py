@@ -20,7 +20,11 @@ from tallywatch.sources import Source, Warehouse, materialize
 def client_behaviour_clusters(
     spark: SparkSession, source: Source, *, clusters: int = 6, seed: int = 0
 ) -> DataFrame:
-    """Sort clients into peer groups by k-means on volume, payment size, deposits and alerts."""
+    """Sort clients into peer groups by k-means on volume, payment size, deposits and alerts.
+
+    The four features come from eligible payments and are standardised to weigh equally. Cluster
+    numbers mean nothing by themselves and may change with the data or the ``seed``.
+    """
     tables = Warehouse(spark, source)
     payments = eligible(require_present(tables.payments(), "client_id"), tables.excluded_accounts)
     features = {

@@ -25,7 +25,12 @@ LATENCY_PERCENTILES = (50, 95, 99)
 
 
 def payload_health(spark: SparkSession, source: Source) -> DataFrame:
-    """Per day of the log: what the reports silently skip, the hits and the engine time spent."""
+    """Per day of the log: what the reports silently skip, the hits and the engine time spent.
+
+    A payload is ``unreadable``, and a result's message bad, unless it is one complete JSON object.
+    A rise in either means that hits are being lost. ``elapsed_ms`` counts text that is no number as
+    0. Evaluations without a time share one row.
+    """
     parsed = parse_payloads(Warehouse(spark, source).evaluations())
     rows = read_messages(explode_results(parsed, keep_empty=True))
     is_result, is_readable = F.col("slot").isNotNull(), F.col("is_readable")
@@ -45,7 +50,11 @@ def payload_health(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def evaluation_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Weekly counts of payment ids that are in both tables, only screened or only evaluated."""
+    """Weekly counts of payment ids that are in both tables, only screened or only evaluated.
+
+    ``not_evaluated`` ids escaped the rule engine, and ``unknown_txn`` ids were evaluated but never
+    loaded. An id belongs to the week of its earliest payment row, or else evaluation.
+    """
     is_unknown = F.col("txn_rows") == 0
     coverage = (
         F.when(is_unknown, "unknown_txn")

@@ -75,7 +75,11 @@ def _as_text(name: str, declared: str) -> Column:
 
 
 def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """How late each week's payments were loaded, which tells how long its figures keep moving."""
+    """How late each week's payments were loaded, which tells how long its figures keep moving.
+
+    It covers all rows with both times, eligible or not. ``over_*`` count lags above an hour, a day
+    and a week; ``after_close`` counts rows that were loaded only after their week had ended.
+    """
     payments = require_present(Warehouse(spark, source).payments(), "txn_ts", "loaded_at")
     lag = floor_div(F.unix_micros("loaded_at") - F.unix_micros("txn_ts"), MICROS_PER_SECOND)
     arrivals = payments.select(week_start("txn_ts"), lag.alias("lag"), "loaded_at", "is_alert")

@@ -17,7 +17,11 @@ from tallywatch.sources import Source, Warehouse
 
 
 def rule_week_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Weekly alerts, outcomes and clients of every rule key as stored, over the whole history."""
+    """Weekly alerts, outcomes and clients of every rule key as stored, over the whole history.
+
+    It is the top-rule report without its cut, its range and its verification hits. ``total_alerts``
+    sums a key's eligible alerts over all weeks.
+    """
     events = _dated_events(Warehouse(spark, source))
     weekly = weekly_rule_totals(events, F.count_distinct("client_id").alias("clients"))
     return weekly.withColumn("total_alerts", F.sum("alerts").over(Window.partitionBy("rule_id")))
@@ -26,7 +30,11 @@ def rule_week_stats(spark: SparkSession, source: Source) -> DataFrame:
 def weekly_rule_ranking(
     spark: SparkSession, source: Source, *, rules: int = policy.TOP_RULES
 ) -> DataFrame:
-    """Each week's top rule keys with their rank of the week before, however low that was."""
+    """Each week's top rule keys with their rank of the week before, however low that was.
+
+    This shows the movers and newcomers that one list for the whole range hides. A key without
+    eligible alerts in the week before has no ``previous_rank``; ties go to the smaller key.
+    """
     events = _dated_events(Warehouse(spark, source))
     ranked = accumulate(
         events.groupBy("week_start", "rule_id").agg(*add_up("alerts")),

@@ -9,7 +9,11 @@ from tallywatch.sources import Source, Warehouse
 
 
 def current_rule_versions(spark: SparkSession, source: Source) -> DataFrame:
-    """The version in force of every rule in every profile, with its action types."""
+    """The version in force of every rule in every profile, with its action types.
+
+    That is the newest active version, and ``versions`` counts the active ones. An undated version
+    is the oldest; of two made at once, the one with the greater actions text wins.
+    """
     return current_versions(Warehouse(spark, source).rule_versions).select(
         "profile_id",
         "rule_id",
@@ -21,7 +25,10 @@ def current_rule_versions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def verification_rules(spark: SparkSession, source: Source) -> DataFrame:
-    """The rules that accept a payment but demand a follow-up, and in how many profiles."""
+    """The rules that accept a payment but demand a follow-up, and in how many profiles.
+
+    One verifying profile is enough for all of a rule's hits to count in the hit reports.
+    """
     return verifying_rules(Warehouse(spark, source).rule_versions)
 
 

@@ -24,7 +24,10 @@ from tallywatch.sources import Source, Warehouse
 def verification_hits(
     spark: SparkSession, source: Source, *, as_of: date = policy.DEFAULT_AS_OF
 ) -> DataFrame:
-    """Every hit on a verification rule in the weekly reports' range, repeats included."""
+    """Every hit on a verification rule in the weekly reports' range, repeats included.
+
+    These are the rows behind the two rule reports, for tracing one of their figures.
+    """
     tables = Warehouse(spark, source)
     return hits_on_verifying_rules(tables.evaluations(trailing_weeks(as_of)), tables.rule_versions)
 
@@ -113,7 +116,11 @@ def _verification_spans(versions: DataFrame) -> DataFrame:
 def dormant_rules(
     spark: SparkSession, source: Source, *, as_of: date = policy.DEFAULT_AS_OF
 ) -> DataFrame:
-    """Active rules that neither alerted nor hit in the weekly reports' range: ones to retire."""
+    """Active rules that neither alerted nor hit in the weekly reports' range: ones to retire.
+
+    ``last_alert`` and ``last_hit`` look at all of history before ``as_of`` and at payments of any
+    type. Both are null for a rule that has never fired.
+    """
     tables, days = Warehouse(spark, source), trailing_weeks(as_of)
     alerts = alerts_by_rule(tables.payments().where(F.col("txn_ts") < midnight(days.end)))
     hits = rule_hits(tables.evaluations().where(F.col("eval_ts") < midnight(days.end)))

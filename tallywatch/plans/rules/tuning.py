@@ -16,7 +16,12 @@ DEFAULT_FLOORS = (100, 1_000, 10_000, 100_000)
 
 
 def rule_effectiveness(spark: SparkSession, source: Source) -> DataFrame:
-    """Each rule's alerts, what they led to, and the fraud that no other rule caught."""
+    """Each rule's alerts, what they led to, and the fraud that no other rule caught.
+
+    An eligible alert counts for every rule that it names, and as ``sole`` if it names no other.
+    ``action_pct`` is the share that led to a request or rejection. A rule with many alerts, a low
+    share and no sole frauds costs more than it finds.
+    """
     rules = (
         _eligible_alerts(Warehouse(spark, source))
         .groupBy("rule_id")
@@ -34,7 +39,11 @@ def rule_effectiveness(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rule_top_clients(spark: SparkSession, source: Source, *, clients: int = 5) -> DataFrame:
-    """The ``clients`` behind most of each rule's alerts, to spot rules that one client sets off."""
+    """The ``clients`` behind most of each rule's alerts, to spot rules that one client sets off.
+
+    ``share_pct`` is a client's part of the rule's eligible alerts that have a client.
+    ``rule_alerts`` and ``rule_clients`` are the rule's totals before the cut.
+    """
     alerts = require_present(_eligible_alerts(Warehouse(spark, source)), "client_id")
     pairs = alerts.groupBy("rule_id", "client_id").agg(*measure("alerts", "frauds"))
     pairs = materialize(pairs, "rule-clients")

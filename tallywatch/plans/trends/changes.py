@@ -21,7 +21,11 @@ CHANGE_DIMENSIONS = ("client_id", "rule_key", "txn_type")
 def week_over_week_trend(
     spark: SparkSession, source: Source, *, rolling_weeks: int = 4
 ) -> DataFrame:
-    """A weekly series without gaps of each tier's adjusted alert rate, its change and its trend."""
+    """A weekly series without gaps of each tier's adjusted alert rate, its change and its trend.
+
+    ``change_pts`` is in percentage points against the week before. ``rolling_rate`` divides the
+    counts of the last ``rolling_weeks``, so a quiet week weighs less. An empty week has no rate.
+    """
     tables, counts = Warehouse(spark, source), ["txns", "adj_alerts"]
     weekly = weekly_by_tier(tables, tables.payments(), counts)
     series = fill_weeks(fill_values(weekly, "tier", policy.REPORTING_TIERS, counts), "tier", counts)

@@ -28,7 +28,11 @@ def weekly_by_tier(tables: Warehouse, payments: DataFrame, measures: list[str])
 
 
 def weekly_fraud_recall(spark: SparkSession, source: Source) -> DataFrame:
-    """The weekly share of confirmed fraud, in payments and in dollars, that raised an alert."""
+    """The weekly share of confirmed fraud, in payments and in dollars, that raised an alert.
+
+    It covers eligible payments by reporting tier and for ``ALL``. An unknown flag counts as a miss.
+    The dashboard's own recall section is curated by hand and may be defined otherwise.
+    """
     tables = Warehouse(spark, source)
     measures = ["frauds", "alerts", "rejects", "fraud_amt", "alerted_amt"]
     weekly = weekly_by_tier(tables, tables.payments().where(IS_FRAUD), measures)

@@ -117,16 +117,15 @@ class StoredTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones."""
-        latest = self._folder.latest()
-        if latest is None and self._schema is None:
-            raise FileNotFoundError(f"no table has been written to {self._folder.root}")
-        schema = StructType.fromJson(latest.notes["schema"]) if latest else self._schema
-        contents = latest.notes["partitions"] if latest else {}
-        wanted = contents if partitions is None else set(partitions) & set(contents)
-        paths = [f"{latest.root}/{folder}" for name in sorted(wanted) for folder in contents[name]]
-        rows = self._spark.read.schema(schema).parquet(*paths)
-        # A limit of 0 lets the planner drop the joins and unions that these rows take part in.
-        return rows if paths else rows.limit(0)
+        return self._read(partitions)
+
+    def read_last_write(self, partitions: Iterable[str]) -> DataFrame:
+        """The rows that the last write brought to the named partitions."""
+        return self._read(partitions, from_last_write=True)
+
+    def read_earlier_writes(self, partitions: Iterable[str]) -> DataFrame:
+        """All other current rows of the named partitions."""
+        return self._read(partitions, from_last_write=False)
 
     def replace(self, rows: DataFrame, label: str = "full") -> None:
         """Make ``rows`` the whole table."""
@@ -144,6 +143,22 @@ class StoredTable:
         latest = self._folder.latest()
         return latest.notes["partitions"] if latest else {}
 
+    def _read(self, names: Iterable[str] | None, from_last_write: bool | None = None) -> DataFrame:
+        latest = self._folder.latest()
+        if latest is None and self._schema is None:
+            raise FileNotFoundError(f"no table has been written to {self._folder.root}")
+        schema = StructType.fromJson(latest.notes["schema"]) if latest else self._schema
+        contents = latest.notes["partitions"] if latest else {}
+        paths = [
+            f"{latest.root}/{folder}"
+            for name in sorted(contents if names is None else set(names))
+            for folder in contents.get(name, [])
+            if from_last_write in (None, folder.startswith(latest.name))
+        ]
+        rows = self._spark.read.schema(schema).parquet(*paths)
+        # A limit of 0 lets the planner drop the joins and unions that these rows take part in.
+        return rows if paths else rows.limit(0)
+
     def _write(self, rows: DataFrame, label: str, kept: dict[str, list[str]]) -> None:
         with self._folder.new_version(label) as version:
             for name, folder in self._write_files(rows, version).items():

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywatch.functions.dates import DayRange
 from tallywatch.sources import schemas
 from tallywatch.sources.files import Files
+from tallywatch.sources.formats import format_of, has_own_schema
 
 Source = str | os.PathLike | Mapping[str, str | DataFrame]
 
@@ -32,8 +33,8 @@ class Warehouse:
     """Where a job finds its input.
 
     ``source`` is a folder holding ``<table>.parquet`` for each table, or a mapping from table
-    names to a Parquet path, a path ending in ``.orc``, ``table:<catalog name>`` or a DataFrame.
-    Only the tables that a job uses have to exist.
+    names to a path, ``table:<catalog name>`` or a DataFrame. A path is Parquet unless it ends in
+    ``.orc``, ``.json`` or ``.csv``. Only the tables that a job uses have to exist.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
@@ -93,18 +94,18 @@ class Warehouse:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if location.startswith(CATALOG_PREFIX):
             return schemas.conform(reader.table(location.removeprefix(CATALOG_PREFIX)), name)
-        reader = reader.format(_file_format(location)).schema(schemas.ddl(name))
+        settings = {**format_of(location), "schema": schemas.ddl(name)}
         if Files(self.spark, location).is_file(location):
             # A stream takes folders and patterns only, so a lone file is named by a pattern.
             location = f"{location[:-1]}[{location[-1]}]"
-        return schemas.conform(reader.load(location), name)
+        return schemas.conform(reader.load(location, **settings), name)
 
     def so_far(self, name: str) -> DataFrame:
         """The rows that a streamed table has by now, which may be none at all."""
         location = self._location(name)
         if isinstance(location, DataFrame) or location.startswith(CATALOG_PREFIX):
             return self.table(name)
-        return self.spark.read.load(location, _file_format(location), schemas.ddl(name))
+        return self.spark.read.load(location, schema=schemas.ddl(name), **format_of(location))
 
     def _location(self, name: str) -> str | DataFrame:
         if name not in self._source:
@@ -119,10 +120,7 @@ class Warehouse:
         try:
             if location.startswith(CATALOG_PREFIX):
                 return self.spark.table(location.removeprefix(CATALOG_PREFIX))
-            return self.spark.read.load(location, _file_format(location))
+            declared = None if has_own_schema(location) else schemas.ddl(name)
+            return self.spark.read.load(location, schema=declared, **format_of(location))
         except AnalysisException as problem:
             raise schemas.SchemaError(f"table {name}: {problem.getMessage()}") from problem
-
-
-def _file_format(path: str) -> str:
-    return "orc" if path.rstrip("/").endswith(".orc") else "parquet"

@@ -40,9 +40,8 @@ def stream_hit_txn_match(
 ) -> DataFrame:
     """Keep a table of every rule hit with its payment, or with nulls while there is none.
 
-    Spark's own outer join of two streams needs a watermark and would drop late rows. Here both
-    sides are logged by period in ``<output>/arrivals``, and each batch joins them again for the
-    periods that its rows can reach. The table is thus exact after every batch.
+    A hit matches each payment row of its id from a week before it to a minute after it. Either
+    side may arrive first, and the table is exact after every batch.
     """
     tables, output = Warehouse(spark, source), output or scratch_folder(spark, "hit-matches")
     hits = rule_hits(tables.stream("rule_evaluations", files_per_batch))
@@ -51,37 +50,69 @@ def stream_hit_txn_match(
         require_present(hits, "eval_ts", "txn_id").select(*_COLUMNS["hits"]),
         require_present(payments, "txn_ts", "txn_id").select(*_COLUMNS["payments"]),
     )
+    join = _LoggedJoin(spark, output, partition_days)
+    run_stream(arriving, join.add_batch, output, every)
+    return join.matches.read()
 
-    side = F.when(F.col("eval_ts").isNotNull(), "hits").otherwise("payments")
-    period = period_start(utc_day(F.coalesce("eval_ts", "txn_ts")), days=partition_days)
-    by_side = F.concat_ws("_", side, period)
-    arrivals = StoredTable(spark, f"{output}/arrivals", by_side, rebalance=False)
-    matches = StoredTable(spark, f"{output}/table", period, schema=MATCH_SCHEMA)
-
-    def logged(side: str, periods: set[date]) -> DataFrame:
-        return arrivals.read(f"{side}_{start}" for start in periods).select(*_COLUMNS[side])
-
-    def within_reach(side: str, periods: set[date]) -> set[date]:
-        reach = timedelta(days=partition_days, microseconds=_MAX_DELAY)
-        stored = _periods(side, arrivals.partitions())
-        return {start for start in stored if any(abs(start - other) < reach for other in periods)}
-
-    def match_batch(batch: DataFrame, label: str) -> None:
-        if arrivals.last_label() != label:
-            arrivals.append(batch, label)
-        new = arrivals.last_partitions()
-        periods = _periods("hits", new) | within_reach("hits", _periods("payments", new))
-        joined = match_hits_to_payments(
-            logged("hits", periods), logged("payments", within_reach("payments", periods))
-        )
-        matches.replace_partitions(joined, map(str, periods), label)
 
-    run_stream(arriving, match_batch, output, every)
-    return matches.read()
+class _LoggedJoin:
+    """An outer join of two streams. Spark's own needs a watermark and would drop late rows.
 
+    Both sides are logged by period. A batch's hits are joined to all payments within their reach,
+    and its payments to the earlier hits within theirs, which finds each pair exactly once.
+    """
 
-def match_hits_to_payments(hits: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each hit with every payment row of its id that is close enough in time, or with nulls.
+    def __init__(self, spark: SparkSession, output: str, partition_days: int):
+        side = F.when(F.col("eval_ts").isNotNull(), "hits").otherwise("payments")
+        period = period_start(utc_day(F.coalesce("eval_ts", "txn_ts")), days=partition_days)
+        by_side = F.concat_ws("_", side, period)
+        self._log = StoredTable(spark, f"{output}/arrivals", by_side, rebalance=False)
+        self._reach = timedelta(days=partition_days, microseconds=_MAX_DELAY)
+        self.matches = StoredTable(spark, f"{output}/table", period, schema=MATCH_SCHEMA)
+
+    def add_batch(self, batch: DataFrame, label: str) -> None:
+        if self.matches.last_label() == label:
+            return
+        if self._log.last_label() != label:
+            self._log.append(batch, label)
+
+        new_hits, new_payments = self._new("hits"), self._new("payments")
+        pairs = union_all(
+            _pairs(new_hits, union_all(new_payments, self._earlier("payments", near="hits"))),
+            _pairs(self._earlier("hits", near="payments"), new_payments),
+        )
+        pairs = materialize(pairs, "pairs")
+
+        periods = self.matches.partitions_of(union_all(new_hits, pairs))
+        rows = union_all(self.matches.read(periods), new_hits)
+        waiting, matched = rows.where("txn_ts IS NULL"), rows.where("txn_ts IS NOT NULL")
+        still_waiting = salted_lookup(waiting, pairs, ["eval_ts", "txn_id"], "left_anti")
+        self.matches.replace_partitions(union_all(matched, still_waiting, pairs), periods, label)
+
+    def _new(self, side: str) -> DataFrame:
+        return self._log.read_last_write(self._periods(side)).select(*_COLUMNS[side])
+
+    def _earlier(self, side: str, near: str) -> DataFrame:
+        """The rows of one side from earlier batches that the other side's new rows can reach."""
+        new = self._periods(near, self._log.last_partitions()).values()
+        names = [
+            name
+            for name, start in self._periods(side).items()
+            if any(abs(start - other) < self._reach for other in new)
+        ]
+        return self._log.read_earlier_writes(names).select(*_COLUMNS[side])
+
+    def _periods(self, side: str, names: list[str] | None = None) -> dict[str, date]:
+        prefix = f"{side}_"
+        return {
+            name: date.fromisoformat(name.removeprefix(prefix))
+            for name in (self._log.partitions() if names is None else names)
+            if name.startswith(prefix)
+        }
+
+
+def _pairs(hits: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each hit with every payment row that matches it.
 
     The join key includes a block of time as long as the matching window. A hit looks into the two
     blocks that it can reach, so an id that is reused for months is not one group.
@@ -91,13 +122,5 @@ def match_hits_to_payments(hits: DataFrame, payments: DataFrame) -> DataFrame:
     first_block = floor_div(hit_at - _MAX_DELAY, block_length)
     wanted = hits.withColumn("block", F.explode(F.array(first_block, first_block + 1)))
     offers = payments.withColumn("block", floor_div(paid_at, block_length))
-    pairs = salted_lookup(offers, wanted, ["txn_id", "block"], "inner").drop("block")
-    is_close = (hit_at - paid_at).between(-_MAX_LEAD, _MAX_DELAY)
-    matched = materialize(pairs.where(is_close), "matched")
-    # An outer join could spread the hot ids of only one side; an inner and an anti join, of both.
-    return union_all(salted_lookup(hits, matched, ["eval_ts", "txn_id"], "left_anti"), matched)
-
-
-def _periods(side: str, partitions: list[str]) -> set[date]:
-    names = (name.partition("_") for name in partitions)
-    return {date.fromisoformat(start) for found, _, start in names if found == side}
+    same_block = salted_lookup(offers, wanted, ["txn_id", "block"], "inner").drop("block")
+    return same_block.where((hit_at - paid_at).between(-_MAX_LEAD, _MAX_DELAY))

@@ -31,7 +31,10 @@ def stream_weekly_core(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep weekly outcome counts of eligible payments by reporting tier current."""
+    """Keep weekly outcome counts of eligible payments by reporting tier current.
+
+    A late payment counts in its own week. It gets the tier that its client has when it arrives.
+    """
     tables = Warehouse(spark, source)
     arriving = require_present(tables.stream("screened_txns", files_per_batch), "txn_ts")
     lookups = tables.excluded_accounts, tables.client_segments
@@ -81,7 +84,10 @@ def stream_verification_hits(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep weekly hits per verification rule current. Unreadable payloads are passed over."""
+    """Keep weekly hits per verification rule current. Unreadable payloads are passed over.
+
+    A late hit counts in its own week. The rule history is read when the stream starts.
+    """
     tables = Warehouse(spark, source)
     arriving = require_present(tables.stream("rule_evaluations", files_per_batch), "eval_ts")
     hits = hits_on_verifying_rules(arriving, tables.rule_versions)

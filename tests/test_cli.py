@@ -21,10 +21,16 @@ def test_every_job_has_a_command_with_help(capsys):
         assert "--source" in capsys.readouterr().out
 
 
+def test_a_job_that_stores_something_must_be_told_where(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.build_parser().parse_args(["refresh_and_publish", "--source", "warehouse"])
+    assert "required: --output" in capsys.readouterr().err
+
+
 def test_options_reach_the_job_and_the_result_is_saved(spark, warehouse, tmp_path):
-    source, saved = warehouse(**WORKED_CASE), tmp_path / "floors"
+    source, saved = warehouse(**WORKED_CASE), tmp_path / "floors.json"
     no_test_accounts = f"excluded_accounts={warehouse()}/excluded_accounts.parquet"
-    options = ["--table", no_test_accounts, "--floors", 10, 60, "--save", saved, "--format", "json"]
+    options = ["--table", no_test_accounts, "--floors", 10, 60, "--save", saved]
     assert run(spark, "amount_floor_backtest", "--source", source, *options) == 0
     lines = [line for file in saved.glob("part-*") for line in file.read_text().splitlines()]
     found = {(r["rule_id"], r["floor_usd"]): r["alerts_saved"] for r in map(json.loads, lines)}

@@ -104,7 +104,7 @@ def test_a_long_chain_takes_few_passes(spark, warehouse, large_scale_plans):
     bridges = [alert(client_id=c, account_id=a) for c in ("a0", "crowd0") for a in ("test", None)]
     payments = chain("a", 600) + crowd + bridges
     source = warehouse(screened_txns=payments, excluded_accounts=accounts("test"))
-    with patch.object(graph, "_contract", wraps=graph._contract) as passes:
+    with patch.object(graph, "_merge_nearby", wraps=graph._merge_nearby) as passes:
         groups = jobs.linked_client_groups(spark, source)
     assert passes.call_count <= 12
     assert set(rows(groups.drop("client_id"))) == {("a0", 600, 2, 0), ("crowd0", 200, 2, 0)}

@@ -21,6 +21,7 @@ from tallywatch.sources import (
     scratch_folder,
     temporary_tables,
 )
+from tallywatch.sources.formats import FILE_OPTIONS, save
 from tests.compare import rows
 from tests.plans import plan_of
 
@@ -65,6 +66,21 @@ def test_tables_may_lie_in_different_places(spark, awkward, tmp_path):
     assert rows(jobs.weekly_core(spark, scattered)) == rows(jobs.weekly_core(spark, awkward))
 
 
+@pytest.mark.parametrize("table", ["screened_txns", "rule_evaluations"])
+@pytest.mark.parametrize("file_format", FILE_OPTIONS)
+def test_every_format_gives_back_what_was_saved(spark, awkward, tmp_path, file_format, table):
+    original, path = Warehouse(spark, awkward).table(table), f"{tmp_path}/rows.{file_format}"
+    save(original, path)
+    assert rows(Warehouse(spark, {table: path}).table(table)) == rows(original)
+
+
+def test_a_malformed_text_file_is_an_error_rather_than_nulls(spark, tmp_path):
+    # Deliberately broken input, made up for this test.
+    (tmp_path / "segments.json").write_text('{"client_id": "C1", "segm')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        jobs.client_tiers(spark, {"client_segments": tmp_path / "segments.json"}).collect()
+
+
 def test_a_date_partition_is_pruned(spark, awkward, tmp_path):
     days, path = DayRange(date(2026, 8, 10), date(2026, 8, 17)), str(tmp_path / "payments")
     august = Warehouse(spark, awkward).payments(DayRange(date(2026, 8, 1), date(2026, 8, 20)))
@@ -117,6 +133,8 @@ def test_partitions_are_replaced_and_appended_separately(spark, tmp_path):
     assert rows(table.read()) == [(3,), (4,), (11,), (21,)]
     assert rows(table.read(["1", "9"])) == [(11,), (21,)]
     assert table.last_partitions() == ["1", "4"]
+    assert rows(table.read_last_write(["1", "3"])) == [(21,)]
+    assert rows(table.read_earlier_writes(["1", "4"])) == [(11,)]
     assert (table.last_label(), table.read(["3"]).inputFiles()) == ("third", untouched)
 
 
