@@ -1,8 +1,8 @@
 """Groups and distances among clients that share accounts.
 
-Links are ``(client_id, account_id)`` rows. An account is never expanded into pairs of clients,
-and the number of passes does not follow the length of a chain. The two helpers that run inside
-tasks are nested functions, so executors need not have this package installed.
+Links are ``(client_id, account_id)`` rows. An account is never expanded into pairs of clients.
+The two helpers that run inside tasks are nested functions, so executors need not have this package
+installed.
 """
 
 from collections import defaultdict
@@ -51,7 +51,8 @@ def nearest_origin(
 
     Components of at most ``max_links`` links are searched to the end within tasks. Larger ones
     are searched by joins, a few hops at a time. That uses up their links, until the rest falls
-    apart into small components, so a long tail on a large component takes no pass per hop.
+    apart into small components, so a long tail on a large component takes no pass per hop. Only a
+    stretch without origins that is itself longer than ``max_links`` does.
     """
     frontier = origins.selectExpr("client_id", "0 AS hops", "client_id AS origin")
     reached = [frontier]

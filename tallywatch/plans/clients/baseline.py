@@ -16,7 +16,7 @@ _LIMIT = 3
 
 
 def client_amount_baseline(
-    spark: SparkSession, source: Source, *, min_txns: int = 20, max_rows_per_task: int = 50_000
+    spark: SparkSession, source: Source, *, min_txns: int = 20, max_rows_per_task: int = 200_000
 ) -> DataFrame:
     """Trim each client's outlying amounts until none is left, as a base for its own thresholds.
 

@@ -16,7 +16,7 @@ _WEEK = 7 * _DAY
 
 
 def client_velocity(
-    spark: SparkSession, source: Source, *, max_rows_per_task: int = 100_000
+    spark: SparkSession, source: Source, *, max_rows_per_task: int = 500_000
 ) -> DataFrame:
     """Give every payment its client's trailing activity, the evidence for tuning velocity rules.
 

@@ -2,7 +2,8 @@ WITH fields AS (
     SELECT section, entry, unnest(json_keys(entry)) AS field FROM {{section_rows}}
 ),
 curated AS (
-    SELECT unnest(['weeklyFraud', 'fraudRecall', 'targets', 'takeaways', 'nextInitiatives']) AS section
+    SELECT unnest(['weeklyFraud', 'fraudRecall', 'targets', 'takeaways', 'nextInitiatives'])
+        AS section
 )
 SELECT section, (entry ->> 'ordinal')::INT AS ordinal, field,
     CASE WHEN json_type(entry, field) IN ('BIGINT', 'UBIGINT', 'DOUBLE')

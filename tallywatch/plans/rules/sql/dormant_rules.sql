@@ -5,7 +5,10 @@ WITH alerted AS (
     GROUP BY ALL
 ),
 hit AS (
-    SELECT rule_id, max(eval_ts) AS last_hit FROM {{rule_hits}} WHERE eval_ts < '2026-08-19' GROUP BY ALL
+    SELECT rule_id, max(eval_ts) AS last_hit
+    FROM {{rule_hits}}
+    WHERE eval_ts < '2026-08-19'
+    GROUP BY ALL
 )
 SELECT *
 FROM (SELECT rule_id, min(created_at) AS first_active FROM {{active_versions}} GROUP BY ALL) active

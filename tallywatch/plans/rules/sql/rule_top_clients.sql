@@ -1,5 +1,6 @@
 SELECT rule_id, client_id,
-    (row_number() OVER (PARTITION BY rule_id ORDER BY count(*) DESC, client_id))::INT AS client_rank,
+    (row_number() OVER (PARTITION BY rule_id ORDER BY count(*) DESC, client_id))::INT
+        AS client_rank,
     count(*) AS alerts,
     count(*) FILTER (is_fraud) AS frauds,
     (sum(count(*)) OVER (PARTITION BY rule_id))::BIGINT AS rule_alerts,

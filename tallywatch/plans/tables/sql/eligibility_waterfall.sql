@@ -2,7 +2,8 @@ WITH judged AS (
     SELECT *,
         CASE
             WHEN txn_ts IS NULL THEN 'no_time'
-            WHEN coalesce(txn_type, '') NOT IN ('DEPOSIT', 'PAYMENT', 'DIRECT_DEBIT') THEN 'other_type'
+            WHEN coalesce(txn_type, '') NOT IN ('DEPOSIT', 'PAYMENT', 'DIRECT_DEBIT')
+                THEN 'other_type'
             WHEN account_id IS NULL AND (SELECT count(account_id) FROM excluded_accounts) > 0
                 THEN 'no_account'
             WHEN account_id IN (SELECT account_id FROM excluded_accounts) THEN 'test_account'

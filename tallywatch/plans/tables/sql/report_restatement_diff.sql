@@ -13,7 +13,7 @@ figures AS (
     FROM both_tables
     WHERE txn_ts IS NOT NULL AND client_id IS NOT NULL AND amount_usd IS NOT NULL
         AND txn_type IN ('DEPOSIT', 'PAYMENT', 'DIRECT_DEBIT')
-        AND account_id NOT IN (SELECT account_id FROM excluded_accounts WHERE account_id IS NOT NULL)
+        AND account_id != ALL (FROM excluded_accounts WHERE account_id IS NOT NULL)
     GROUP BY ALL
 )
 SELECT *

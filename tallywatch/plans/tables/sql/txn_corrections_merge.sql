@@ -5,6 +5,6 @@ FROM {{payments}} p
 ANTI JOIN changes USING (txn_id)
 UNION ALL BY NAME
 SELECT * EXCLUDE (change_id, is_deleted),
-    CASE WHEN txn_id IN (SELECT txn_id FROM screened_txns) THEN 'updated' ELSE 'inserted' END AS origin
+    if(txn_id IN (SELECT txn_id FROM screened_txns), 'updated', 'inserted') AS origin
 FROM changes
 WHERE is_deleted IS NOT TRUE

@@ -5,7 +5,8 @@ WITH bands AS (
         txns / count(*) AS weight,
         coalesce(100 * alerts / nullif(txns, 0), 0) AS rate
     FROM (
-        SELECT *, unnest(['0-10k', '10k-100k', '100k-1m', '1m+']) AS listed FROM {{eligible_payments}}
+        SELECT *, unnest(['0-10k', '10k-100k', '100k-1m', '1m+']) AS listed
+        FROM {{eligible_payments}}
     ) p
     GROUP BY week_start, listed
 )

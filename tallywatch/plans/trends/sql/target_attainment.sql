@@ -3,8 +3,9 @@ WITH weekly AS (
         count(*) AS txns,
         count(*) FILTER (is_alert AND NOT is_reject) AS adj_alerts
     FROM {{tiered_payments}} p
-    JOIN (VALUES ('overall', NULL), ('enterprise', 'ENT_T1'), ('sme', 'T24')) a (audience, only_tier)
-        ON tier = coalesce(only_tier, tier)
+    JOIN (
+        VALUES ('overall', NULL), ('enterprise', 'ENT_T1'), ('sme', 'T24')
+    ) a (audience, only_tier) ON tier = coalesce(only_tier, tier)
     WHERE txn_ts IS NOT NULL
     GROUP BY ALL
 ),

@@ -2,7 +2,7 @@
 
 Rows can be months late and must still count, so no job sets a watermark. Jobs whose state is a
 table of sums keep it in Spark's state store. Jobs that must remember single rows keep them in
-time-partitioned Parquet tables instead, and read only the partitions that a batch reaches.
+partitioned Parquet tables instead, and read only the partitions that a batch reaches.
 
 Every job stores its progress in ``<output>/checkpoint`` and resumes from there. It stops once it
 has caught up, unless ``every`` gives an interval at which to keep polling.

@@ -8,7 +8,7 @@ from tallywatch.functions.dates import MICROS_PER_HOUR, period_start, utc_day
 from tallywatch.functions.measures import add_up, measure
 from tallywatch.operators.population import require_present
 from tallywatch.sources import Source, StoredTable, Warehouse, scratch_folder
-from tallywatch.streaming.runner import run_stream
+from tallywatch.streaming.runner import pin_layout, run_stream
 
 # The longest pause within a burst, in microseconds.
 _MAX_PAUSE = 24 * MICROS_PER_HOUR
@@ -33,6 +33,7 @@ def stream_alert_bursts(
     arriving = Warehouse(spark, source).stream("screened_txns", files_per_batch)
     alerts = require_present(arriving, "client_id", "txn_ts").where("is_alert")
     output = output or scratch_folder(spark, "bursts")
+    pin_layout(spark, output, partition_days=partition_days)
     table = StoredTable(
         spark,
         f"{output}/table",

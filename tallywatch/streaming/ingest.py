@@ -10,7 +10,7 @@ from tallywatch.operators.population import require_present
 from tallywatch.operators.versions import latest_changes
 from tallywatch.sources import Source, StoredTable, Warehouse, scratch_folder
 from tallywatch.sources.schemas import SCREENING_COLUMNS
-from tallywatch.streaming.runner import run_stream
+from tallywatch.streaming.runner import pin_layout, run_stream
 
 CORRECTED_COLUMNS = (
     "txn_id",
@@ -44,6 +44,7 @@ def stream_txn_ingest(
     arriving = Warehouse(spark, source).stream("screened_txns", files_per_batch)
     arriving = arriving.withColumn("reason", reason)
     output = output or scratch_folder(spark, "ingest")
+    pin_layout(spark, output, partition_days=partition_days)
     quarantine = StoredTable(spark, f"{output}/quarantine")
     clean = StoredTable(
         spark,
@@ -78,12 +79,13 @@ def stream_corrections_upsert(
     """Keep the newest state of every corrected payment; return those that are not withdrawn.
 
     Withdrawals stay in the stored table, so that an older change arriving later cannot revive
-    the payment. The table is split by a hash of the id into ``buckets``, a number that must stay
-    the same for its life, and a batch rewrites only the buckets of its own ids.
+    the payment. The table is split by a hash of the id into ``buckets``, and a batch rewrites only
+    the buckets of its own ids.
     """
     arriving = Warehouse(spark, source).stream("txn_corrections", files_per_batch)
     changes = require_present(arriving, "txn_id").select(*CORRECTED_COLUMNS, "is_deleted")
     output = output or scratch_folder(spark, "corrections")
+    pin_layout(spark, output, buckets=buckets)
     bucket = F.pmod(F.xxhash64("txn_id"), F.lit(buckets))
     table = StoredTable(spark, f"{output}/table", partition_by=bucket, schema=changes.schema)
 

@@ -12,7 +12,7 @@ from tallywatch.operators.evaluations import rule_hits
 from tallywatch.operators.joins import salted_lookup, union_all
 from tallywatch.operators.population import require_present
 from tallywatch.sources import Source, StoredTable, Warehouse, materialize, scratch_folder
-from tallywatch.streaming.runner import run_stream
+from tallywatch.streaming.runner import pin_layout, run_stream
 
 MATCH_SCHEMA = """
     eval_ts timestamp, txn_id string, rule_id string,
@@ -50,6 +50,7 @@ def stream_hit_txn_match(
         require_present(hits, "eval_ts", "txn_id").select(*_COLUMNS["hits"]),
         require_present(payments, "txn_ts", "txn_id").select(*_COLUMNS["payments"]),
     )
+    pin_layout(spark, output, partition_days=partition_days)
     join = _LoggedJoin(spark, output, partition_days)
     run_stream(arriving, join.add_batch, output, every)
     return join.matches.read()

@@ -1,5 +1,6 @@
 """Running a stream into a stored table."""
 
+import json
 from collections.abc import Callable, Sequence
 from threading import Lock
 
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallywatch.operators.joins import fits_broadcast
 from tallywatch.sources import StoredTable, temporary_tables
+from tallywatch.sources.files import Files
 
 # State partitions for sums whose number the calendar bounds. Each partition writes its own files
 # in every batch, so a cluster's usual thousands would cost far more than the sums themselves.
@@ -62,6 +64,18 @@ def keep_current(
     return table.read()
 
 
+def pin_layout(spark: SparkSession, output: str, **layout: int) -> None:
+    """Record how an output is partitioned, and refuse to continue it in any other way.
+
+    Under another layout, a batch would look for earlier rows in the wrong partitions.
+    """
+    files, path = Files(spark, str(output)), f"{output}/layout.json"
+    if not files.exists(path):
+        files.create_text(path, json.dumps(layout))
+    elif (pinned := json.loads(files.read_text(path))) != layout:
+        raise ValueError(f"{output} was started with {pinned} and cannot continue with {layout}")
+
+
 def _start(writer: DataStreamWriter, spark: SparkSession, partitions: int | None) -> StreamingQuery:
     """A query copies the settings as it starts, so the session gets its own value back at once."""
     with _starting:

@@ -1,6 +1,7 @@
 WITH alerted AS (
     SELECT *,
-        txn_ts > lag(txn_ts) OVER (PARTITION BY client_id ORDER BY txn_ts) + INTERVAL 24 HOUR AS is_new
+        txn_ts > lag(txn_ts) OVER (PARTITION BY client_id ORDER BY txn_ts) + INTERVAL 24 HOUR
+            AS is_new
     FROM {{payments}}
     WHERE is_alert AND client_id IS NOT NULL AND txn_ts IS NOT NULL
 ),

@@ -56,6 +56,16 @@ def test_a_mass_of_copies_is_spread_without_changing_the_join(spark, configure,
     assert max(rows(joined.groupBy(F.spark_partition_id()).count(), "count")) < (2_000,)
 
 
+@pytest.mark.parametrize("name", ["client_alert_concentration", "rule_effectiveness"])
+def test_lost_shuffle_outputs_are_recomputed_alike(spark, awkward, large_scale_plans, name):
+    result = getattr(jobs, name)(spark, awkward)
+    before = sorted(result.collect())
+    # What Spark does on losing an executor: it forgets all shuffle outputs kept there.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
+
+
 def test_only_a_side_within_the_limit_is_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
     facts = spark.range(10**9)

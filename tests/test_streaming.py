@@ -72,6 +72,12 @@ def test_a_polling_stream_picks_up_new_files(spark, warehouse, tmp_path):
     assert rows(running.result()) == [("R1", 1, 2, 0, 0, 2)]
 
 
+def test_an_output_cannot_change_its_partitioning(spark, empty, tmp_path):
+    jobs.stream_corrections_upsert(spark, empty, buckets=2, output=tmp_path)
+    with pytest.raises(ValueError, match="cannot continue"):
+        jobs.stream_corrections_upsert(spark, empty, buckets=3, output=tmp_path)
+
+
 def test_a_late_alert_joins_two_bursts(spark, warehouse, tmp_path):
     times = ["2026-08-09 12:00", "2026-08-11 12:00", "2026-08-12 12:00:00.000001"]
     source = warehouse(screened_txns=[alert(txn_ts=time) for time in times])
