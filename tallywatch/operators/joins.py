@@ -12,6 +12,9 @@ from tallywatch.sources import materialize
 _SALTED_KEYS = 100
 _SAMPLE_SHARE = 0.01
 
+# Sampling this many rows of a key at the size limit tells its size to within a few percent.
+_SAMPLED_ROWS_AT_LIMIT = 1_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the size of ``rows``, which rests on the sizes of their files."""
@@ -69,18 +72,22 @@ def salted_lookup(
     return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def split_heavy(rows: DataFrame, key: str, max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """Part the rows of keys with at most ``max_rows`` rows from those of heavier keys.
+def split_heavy(
+    rows: DataFrame, on: str | Sequence[str], max_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """Part the rows of keys with up to about ``max_rows`` rows from those of heavier keys.
 
     A light key can be handled within one task; heavy ones need a plan that spreads them. The
-    second part is ``None`` if no key is heavy.
+    second part is ``None`` if no key is heavy. Keys are weighed in a sample, so one near the limit
+    may fall on either side, but every row is in exactly one part.
     """
-    sizes = rows.groupBy(key).count()
-    heavy = materialize(sizes.where(F.col("count") > max_rows).select(key), "heavy-keys")
+    on, share = _as_list(on), min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
+    sizes = rows.select(*on).sample(share, seed=0).groupBy(*on).count()
+    heavy = materialize(sizes.where(F.col("count") > max_rows * share).select(*on), "heavy-keys")
     if heavy.isEmpty():
         return rows, None
-    light = salted_lookup(rows, heavy, key, "left_anti")
-    return light, salted_lookup(rows, heavy, key, "left_semi")
+    light = salted_lookup(rows, heavy, on, "left_anti")
+    return light, salted_lookup(rows, heavy, on, "left_semi")
 
 
 def union_all(*parts: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Ranks and running totals that never sort a large group within one task."""
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatch.functions import ColumnOrName, as_column
@@ -11,14 +10,6 @@ from tallywatch.operators.joins import union_all
 from tallywatch.sources import materialize
 
 
-class Fold(NamedTuple):
-    """A running ``F.sum``, ``F.min`` or ``F.max`` of ``value``, with or without the current row."""
-
-    aggregate: Callable[[ColumnOrName], Column]
-    value: ColumnOrName
-    with_current: bool = True
-
-
 def number_rows(rows: DataFrame, *order: ColumnOrName, name: str = "ordinal") -> DataFrame:
     """Number rows from 1. Only for finished reports, whose size the calendar or a limit bounds."""
     return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)))
@@ -40,43 +31,39 @@ def top_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def accumulate(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], folds: Mapping[str, Fold]
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **values: ColumnOrName
 ) -> DataFrame:
-    """Add running aggregates within groups of any size; without ``keys``, over all rows.
+    """Add running sums within groups of any size; without ``keys``, over all rows.
 
-    Each of ``folds`` gives a column that runs along ``order``, which must be unique within a
-    group, and a second one, prefixed ``final_``, that covers the whole group.
+    Each of ``values`` gives a column summed along ``order``, which must be unique within a group,
+    and a second one, prefixed ``final_``, summed over the whole group. Summing 1 gives a rank.
 
-    Groups are cut into ordered slices of even size, and each slice is folded on its own. It is
-    led by one extra row, which carries the aggregates of the slices before it.
+    Groups are cut into ordered slices of even size, and each slice is summed on its own. It is
+    led by one extra row, which carries the sums of the slices before it.
     """
-    valued = rows.withColumns({name: as_column(fold.value) for name, fold in folds.items()})
+    valued = rows.withColumns({name: as_column(value) for name, value in values.items()})
     ordered = valued.repartitionByRange(*keys, *order)
     # Slice bounds come from a sample, so they are fixed by writing before being used twice.
     sliced = materialize(ordered.withColumn("_slice", F.spark_partition_id()), "slices")
 
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(F.desc_nulls_last("_is_lead"), *order)
-    columns = {}
-    for name, fold in folds.items():
-        so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0 if fold.with_current else -1)
-        columns[name] = fold.aggregate(name).over(so_far)
-    for name in folds:
-        columns[f"final_{name}"] = F.first(f"final_{name}").over(in_slice)
-    folded = union_all(sliced, _lead_rows(sliced, keys, folds)).withColumns(columns)
-    return folded.where("_is_lead IS NULL").drop("_slice", "_is_lead")
+    so_far = (
+        Window.partitionBy(*keys, "_slice")
+        .orderBy(F.desc_nulls_last("_is_lead"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = {name: F.sum(name).over(so_far) for name in values}
+    finals = {f"final_{name}": F.first(f"final_{name}").over(so_far) for name in values}
+    summed = union_all(sliced, _lead_rows(sliced, keys, list(values))).withColumns(running | finals)
+    return summed.where("_is_lead IS NULL").drop("_slice", "_is_lead")
 
 
-def _lead_rows(sliced: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    aggregates = {name: fold.aggregate(name) for name, fold in folds.items()}
-    totals = sliced.groupBy(*keys, "_slice").agg(*(a.alias(name) for name, a in aggregates.items()))
+def _lead_rows(sliced: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
     group = Window.partitionBy(*keys).orderBy("_slice")
     earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return totals.select(
-        *keys,
-        "_slice",
+    return sliced.groupBy(*keys, "_slice").agg(
         F.lit(True).alias("_is_lead"),
-        *(a.over(earlier_slices).alias(name) for name, a in aggregates.items()),
-        *(a.over(all_slices).alias(f"final_{name}") for name, a in aggregates.items()),
+        *(F.sum(F.sum(name)).over(earlier_slices).alias(name) for name in names),
+        *(F.sum(F.sum(name)).over(all_slices).alias(f"final_{name}") for name in names),
     )

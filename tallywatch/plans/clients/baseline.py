@@ -25,11 +25,11 @@ def client_amount_baseline(
     """
     amounts = Warehouse(spark, source).payments().select("client_id", "amount_usd")
     amounts = amounts.where("client_id IS NOT NULL AND amount_usd > 0")
-    light, heavy = split_heavy(amounts, "client_id", max(max_rows_per_task, min_txns))
+    light, heavy = split_heavy(amounts, "client_id", max_rows_per_task)
     baselines = _trim_within_rows(light, min_txns)
     if heavy is not None:
         baselines = union_all(baselines, _trim_by_passes(materialize(heavy, "heavy-amounts")))
-    return baselines.select(
+    return baselines.where(F.col("txns") >= min_txns).select(
         "client_id", "txns", "kept", "log_mean", "log_sd", "usual_min", "usual_max", "rounds"
     )
 

@@ -19,7 +19,7 @@ from tallywatch.operators.population import (
     tally_eligible,
     with_tiers,
 )
-from tallywatch.operators.ranking import Fold, accumulate
+from tallywatch.operators.ranking import running_totals
 from tallywatch.sources import Source, Warehouse
 
 _HOURS_PER_WEEK = 168
@@ -94,11 +94,12 @@ def client_alert_concentration(spark: SparkSession, source: Source) -> DataFrame
     """
     tables = Warehouse(spark, source)
     alerts = require_present(tables.payments(), "client_id").where("is_alert")
-    ranked = accumulate(
+    ranked = running_totals(
         tally_eligible(alerts, tables.excluded_accounts, ["client_id"], ["alerts"]),
         keys=[],
         order=[F.desc("alerts"), "client_id"],
-        folds={"client_rank": Fold(F.sum, F.lit(1)), "cumulative_alerts": Fold(F.sum, "alerts")},
+        client_rank=F.lit(1),
+        cumulative_alerts="alerts",
     )
     so_far, total = F.col("cumulative_alerts"), F.col("final_cumulative_alerts")
     return ranked.select(

@@ -4,19 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywatch.functions.dates import MICROS_PER_HOUR
-from tallywatch.functions.measures import add_up, counts_as, measure
-from tallywatch.functions.numbers import MONEY_TOTAL
-from tallywatch.operators.joins import salted_lookup, split_heavy
+from tallywatch.functions.measures import add_up, counts_as
+from tallywatch.functions.numbers import MONEY_TOTAL, floor_div
+from tallywatch.operators.joins import salted_lookup, split_heavy, union_all
 from tallywatch.operators.population import require_present
-from tallywatch.operators.ranking import Fold, accumulate
-from tallywatch.sources import Source, Warehouse
+from tallywatch.sources import Source, Warehouse, materialize
 
 _DAY = 24 * MICROS_PER_HOUR
 _WEEK = 7 * _DAY
 
+# A heavy client's history is cut into slices of this many microseconds: ten minutes.
+_SLICE = MICROS_PER_HOUR // 6
+
+_WEIGHTS = ("txns", "amount_usd", "alerts")
+_FIGURES = ("txns_24h", "amount_24h", "alerts_7d", "previous_ts")
+
 
 def client_velocity(
-    spark: SparkSession, source: Source, *, max_rows_per_task: int = 500_000
+    spark: SparkSession, source: Source, *, max_rows_per_task: int = 200_000
 ) -> DataFrame:
     """Give every payment its client's trailing activity, the evidence for tuning velocity rules.
 
@@ -24,62 +29,87 @@ def client_velocity(
     ``alerts_7d`` and ``previous_ts`` look strictly before it. Clients with more than
     ``max_rows_per_task`` payments get the same figures from a plan that spreads them.
     """
-    payments = require_present(Warehouse(spark, source).payments(), "client_id", "txn_ts")
-    payments = payments.withColumn("at", F.unix_micros("txn_ts"))
+    payments = require_present(Warehouse(spark, source).payments(), "client_id", "txn_ts").select(
+        "txn_id",
+        "client_id",
+        "txn_ts",
+        F.unix_micros("txn_ts").alias("at"),
+        F.lit(1).alias("txns"),
+        "amount_usd",
+        counts_as("alerts").cast("int").alias("alerts"),
+    )
     light, heavy = split_heavy(payments, "client_id", max_rows_per_task)
-    result = _report(_within_one_window(light))
-    return result if heavy is None else result.union(_report(_across_tasks(heavy)))
+    result = _within_one_window(light)
+    if heavy is not None:
+        result = union_all(result, _across_tasks(heavy, max_rows_per_task))
+    result = result.withColumn("amount_24h", F.col("amount_24h").cast(MONEY_TOTAL))
+    return result.select("txn_id", "client_id", "txn_ts", *_FIGURES)
 
 
 def _within_one_window(payments: DataFrame) -> DataFrame:
     """Take differences of running sums; Spark would add up a sliding frame anew for each row."""
-    by_time = Window.partitionBy("client_id").orderBy("at")
+    client = Window.partitionBy("client_id").orderBy("at")
 
-    def up_to(offset: int) -> WindowSpec:
-        return by_time.rangeBetween(Window.unboundedPreceding, offset)
-
-    def between(value: Column, after: int, through: int) -> Column:
-        total = F.sum(value)
-        return F.zeroifnull(total.over(up_to(through))) - F.zeroifnull(total.over(up_to(after)))
+    def between(weight: str, after: int, through: int) -> Column:
+        return _sum_up_to(weight, client, through) - _sum_up_to(weight, client, after)
 
     return payments.withColumns(
         {
-            "txns_24h": between(F.lit(1), -_DAY, 0),
-            "amount_24h": between(F.col("amount_usd"), -_DAY, 0),
-            "alerts_7d": between(counts_as("alerts").cast("int"), -_WEEK - 1, -1),
-            "previous_ts": F.max("txn_ts").over(up_to(-1)),
+            "txns_24h": between("txns", -_DAY, 0),
+            "amount_24h": between("amount_usd", -_DAY, 0),
+            "alerts_7d": between("alerts", -_WEEK - 1, -1),
+            "previous_ts": F.max("txn_ts").over(_up_to(client, -1)),
         }
     )
 
 
-def _across_tasks(payments: DataFrame) -> DataFrame:
-    """Turn each instant into the moments at which it enters and leaves the figures; sum those."""
-    counts = ["txns", "amount_usd", "alerts"]
-    instants = payments.groupBy("client_id", "at", "txn_ts").agg(*measure(*counts))
-    moments = instants.selectExpr(
+def _across_tasks(payments: DataFrame, max_rows: int) -> DataFrame:
+    """Slices cannot part a mass of rows at one instant, so one weighted row stands in for it."""
+    spread, crowded = split_heavy(payments, ["client_id", "at"], max_rows)
+    if crowded is None:
+        return _in_slices(spread)
+    stand_ins = crowded.groupBy("client_id", "at", "txn_ts").agg(*add_up(*_WEIGHTS))
+    rows = _in_slices(union_all(spread, stand_ins)).withColumn("stands_in", F.col("txns") > 1)
+    rows = materialize(rows.drop("slice", *_WEIGHTS), "velocity")
+    figures = materialize(rows.where("stands_in").select("client_id", "at", *_FIGURES), "instants")
+    crowded = salted_lookup(crowded, figures, ["client_id", "at"])
+    return union_all(rows.where("NOT stands_in"), crowded)
+
+
+def _in_slices(payments: DataFrame) -> DataFrame:
+    """Add the moments at which payments leave the figures, which makes those plain running sums.
+
+    Each slice is then summed on its own, led by one undated row that carries all earlier slices.
+    """
+    moments = payments.selectExpr(
         "client_id",
         f"""stack(3,
-            at,           txns,  amount_usd,  alerts,  txn_ts,
-            at + {_DAY},  -txns, -amount_usd, 0L,      NULL,
-            at + {_WEEK}, 0L,    NULL,        -alerts, NULL
-        ) AS (at, txns, amount_usd, alerts, txn_ts)""",
-    ).where("txns != 0 OR alerts != 0")
-    steps = moments.groupBy("client_id", "at").agg(
-        *add_up(*counts), F.max("txn_ts").alias("txn_ts")
+            at,           txns,  amount_usd,  alerts,  txn_ts, txn_id,
+            at + {_DAY},  -txns, -amount_usd, NULL,    NULL,   NULL,
+            at + {_WEEK}, NULL,  NULL,        -alerts, NULL,   NULL
+        ) AS (at, txns, amount_usd, alerts, txn_ts, txn_id)""",
+    )
+    moments = moments.where("txns != 0 OR alerts != 0")
+    moments = moments.withColumn("slice", floor_div(F.col("at"), _SLICE))
+
+    earlier = _up_to(Window.partitionBy("client_id").orderBy("slice"), -1)
+    leads = moments.groupBy("client_id", "slice").agg(
+        *(F.sum(F.sum(weight)).over(earlier).alias(weight) for weight in _WEIGHTS),
+        F.max(F.max("txn_ts")).over(earlier).alias("txn_ts"),
     )
-    folds = {
-        "txns_24h": Fold(F.sum, "txns"),
-        "amount_24h": Fold(F.sum, "amount_usd"),
-        "alerts_7d": Fold(F.sum, "alerts", with_current=False),
-        "previous_ts": Fold(F.max, "txn_ts", with_current=False),
+    in_slice = Window.partitionBy("client_id", "slice").orderBy(F.asc_nulls_first("at"))
+    figures = {
+        "txns_24h": _sum_up_to("txns", in_slice, 0),
+        "amount_24h": _sum_up_to("amount_usd", in_slice, 0),
+        "alerts_7d": _sum_up_to("alerts", in_slice, -1),
+        "previous_ts": F.max("txn_ts").over(_up_to(in_slice, -1)),
     }
-    figures = accumulate(steps, ["client_id"], ["at"], folds).where("txn_ts IS NOT NULL")
-    figures = figures.select("client_id", "at", *folds).fillna({"alerts_7d": 0})
-    return salted_lookup(payments, figures, ["client_id", "at"])
+    return require_present(union_all(moments, leads).withColumns(figures), "at", "txn_ts")
 
 
-def _report(payments: DataFrame) -> DataFrame:
-    amount = F.col("amount_24h").cast(MONEY_TOTAL)
-    return payments.select(
-        "txn_id", "client_id", "txn_ts", "txns_24h", amount, "alerts_7d", "previous_ts"
-    )
+def _up_to(ordered: WindowSpec, offset: int) -> WindowSpec:
+    return ordered.rangeBetween(Window.unboundedPreceding, offset)
+
+
+def _sum_up_to(weight: str, ordered: WindowSpec, offset: int) -> Column:
+    return F.zeroifnull(F.sum(weight).over(_up_to(ordered, offset)))

@@ -17,7 +17,7 @@ from tallywatch.operators.evaluations import (
 )
 from tallywatch.operators.joins import lookup, salted_lookup, union_all
 from tallywatch.operators.population import has_monitored_type, require_present
-from tallywatch.operators.ranking import Fold, accumulate
+from tallywatch.operators.ranking import running_totals
 from tallywatch.operators.rule_events import weekly_hits_by_id
 from tallywatch.sources import Source, Warehouse
 
@@ -81,7 +81,7 @@ def evaluation_latency(spark: SparkSession, source: Source) -> DataFrame:
     histogram = ids.groupBy(week_start("txn_ts"), delay.alias("delay")).agg(
         F.count("*").alias("txns")
     )
-    counted = accumulate(histogram, ["week_start"], ["delay"], {"place": Fold(F.sum, "txns")})
+    counted = running_totals(histogram, ["week_start"], ["delay"], place="txns")
     percentiles = (
         F.expr(f"min(delay) FILTER (WHERE place * 100 >= final_place * {share}) AS p{share}_ms")
         for share in LATENCY_PERCENTILES

@@ -9,7 +9,7 @@ from tallywatch.functions.measures import add_up, measure
 from tallywatch.functions.numbers import pct
 from tallywatch.operators.joins import lookup
 from tallywatch.operators.population import alerts_by_rule, require_present
-from tallywatch.operators.ranking import Fold, accumulate
+from tallywatch.operators.ranking import running_totals
 from tallywatch.operators.rule_events import realtime_rule_events, weekly_rule_totals
 from tallywatch.operators.series import days_before
 from tallywatch.operators.versions import active_versions
@@ -36,11 +36,12 @@ def weekly_rule_ranking(
     eligible alerts in the week before has no ``previous_rank``; ties go to the smaller key.
     """
     events = _dated_events(Warehouse(spark, source))
-    ranked = accumulate(
+    ranked = running_totals(
         events.groupBy("week_start", "rule_id").agg(*add_up("alerts")),
         keys=["week_start"],
         order=[F.desc("alerts"), "rule_id"],
-        folds={"week_rank": Fold(F.sum, F.lit(1)), "volume": Fold(F.sum, "alerts")},
+        week_rank=F.lit(1),
+        volume="alerts",
     ).withColumn("week_rank", F.col("week_rank").cast("int"))
     week_before = days_before("rule_id", "week_start", 7)
     return ranked.select(

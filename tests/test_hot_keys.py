@@ -1,7 +1,7 @@
 """The plans for hot keys, large groups and long chains give the same answers as the plain ones."""
 
 from collections import defaultdict
-from itertools import accumulate as running
+from itertools import accumulate
 from random import Random
 from unittest.mock import patch
 
@@ -12,7 +12,7 @@ from tallywatch import jobs
 from tallywatch.definitions import sql_for
 from tallywatch.operators import graph
 from tallywatch.operators.joins import lookup, salted_lookup
-from tallywatch.operators.ranking import Fold, accumulate
+from tallywatch.operators.ranking import running_totals
 from tests.builders import accounts, alert, payment
 from tests.compare import assert_matches_sql, rows
 from tests.plans import plan_of
@@ -73,27 +73,31 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, configure):
     assert "Broadcast" not in plan_of(lookup(facts, spark.range(10**6), "id"))
 
 
-def test_running_aggregates_carry_across_slices(spark, large_scale_plans):
+def test_running_totals_carry_across_slices(spark, large_scale_plans):
     rng, groups = Random(1), defaultdict(list)
     for _ in range(300):
         groups[rng.choice(["hot"] * 8 + ["cold", None])].append(rng.randint(-9, 99))
     table = [(key, *entry) for key, values in groups.items() for entry in enumerate(values)]
-    folded = accumulate(
+    folded = running_totals(
         spark.createDataFrame(rng.sample(table, len(table)), "key string, place int, value int"),
         keys=["key"],
         order=["place"],
-        folds={"total": Fold(F.sum, "value"), "peak": Fold(F.max, "value")},
+        total="value",
+        rank=F.lit(1),
     )
     assert set(rows(folded)) == {
-        (key, place, *figures, sum(values), max(values))
+        (key, place, value, total, place + 1, sum(values), len(values))
         for key, values in groups.items()
-        for place, figures in enumerate(zip(values, running(values), running(values, max)))
+        for place, (value, total) in enumerate(zip(values, accumulate(values)))
     }
 
 
-@pytest.mark.parametrize("name", ["client_velocity", "client_amount_baseline"])
-def test_heavy_clients_get_the_same_figures(spark, awkward, large_scale_plans, name):
-    spread = getattr(jobs, name)(spark, awkward, max_rows_per_task=25)
+@pytest.mark.parametrize(
+    ("name", "limit"),
+    [("client_velocity", 25), ("client_velocity", 3), ("client_amount_baseline", 25)],
+)
+def test_heavy_clients_get_the_same_figures(spark, awkward, large_scale_plans, name, limit):
+    spread = getattr(jobs, name)(spark, awkward, max_rows_per_task=limit)
     assert assert_matches_sql(spread, awkward, sql_for(name)) > 0
 
 
