@@ -92,7 +92,8 @@ def _options_of(job: Callable) -> list[inspect.Parameter]:
 def _argument_for(option: inspect.Parameter) -> dict:
     """How to parse an option, going by its annotation. Report dates default to today."""
     today = datetime.now(timezone.utc).date()
-    default = {"as_of": today, "report_dates": [today]}.get(option.name, option.default)
+    run_dates = {"as_of": today, "report_dates": [today], "cutoffs": [today]}
+    default = run_dates.get(option.name, option.default)
     if option.name in _ALWAYS_REQUIRED:
         default = option.empty
     settings = {"required": True} if default is option.empty else {"default": default}

@@ -1,12 +1,13 @@
 """Stored daily totals: rebuilt in full, or kept current load by load."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch.functions.dates import midnight, utc_day
+from tallywatch import policy
+from tallywatch.functions.dates import midnight, monday_of, utc_day
 from tallywatch.functions.measures import add_up
 from tallywatch.operators.joins import lookup
 from tallywatch.operators.population import require_present, tally_eligible
@@ -20,6 +21,11 @@ from tallywatch.sources import (
     temporary_tables,
 )
 
+_MONDAYS = [monday_of(policy.DEFAULT_AS_OF) - timedelta(weeks=back) for back in (2, 1, 0)]
+
+# A weekly schedule in small: three loads, one of all that is left, and a late retry of the third.
+DEFAULT_CUTOFFS = (*_MONDAYS, date.max, _MONDAYS[-1])
+
 
 def daily_outcome_rollup(
     spark: SparkSession, source: Source, *, output: str | None = None
@@ -34,37 +40,31 @@ def daily_outcome_rollup(
 
 
 def incremental_rollup_refresh(
-    spark: SparkSession, source: Source, *, cutoffs: Sequence[date], output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
+    output: str | None = None,
 ) -> DataFrame:
-    """Merge the loads that the rollup in ``output`` has not seen yet, and return the rollup.
+    """Merge newly loaded rows, late ones included, into stored daily totals; return the totals.
 
-    Load ``n`` holds the rows that reached the warehouse before ``cutoffs[n]`` and belong to no
-    earlier load. Later runs repeat the cutoffs so far and add the ones that have passed since.
+    Each cutoff closes one load: the rows that reached the warehouse before it and after the last
+    cutoff merged. A schedule passes the day of its run, and a cutoff that the table has already
+    reached changes nothing. ``date.max`` takes all that is left and so closes the table.
     """
     tables = Warehouse(spark, source)
     rollup = IncrementalRollup(spark, output or scratch_folder(spark, "incremental-rollup"))
-    *closed_loads, _still_arriving = split_into_loads(tables.payments(), cutoffs)
-    for load, payments in enumerate(closed_loads):
-        rollup.merge(load, payments, tables.excluded_accounts)
-    return rollup.read()
-
-
-def split_into_loads(payments: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:
-    """The rows loaded before each cutoff, then the rest. Rows without a load time come first."""
-    if list(cutoffs) != sorted(cutoffs):
-        raise ValueError("cutoffs must be in ascending order")
-    loads, loaded_at = [], F.col("loaded_at")
     for cutoff in cutoffs:
-        loads.append(payments.where(loaded_at.isNull() | (loaded_at < midnight(cutoff))))
-        payments = payments.where(loaded_at >= midnight(cutoff))
-    return [*loads, payments]
+        rollup.merge(tables.payments(), tables.excluded_accounts, cutoff)
+    return rollup.read()
 
 
 class IncrementalRollup:
-    """Totals of eligible payments by day and type that take in numbered loads, each once.
+    """Totals of eligible payments by day and type that take in each load once.
 
     Distinct clients do not add up across loads. So a second table records what each load brought
-    per client, and whether that was the client's first payment of the day and type.
+    per client, and whether that was the client's first payment of the day and type. Both tables'
+    writes are labelled with the load's cutoff.
     """
 
     _KEYS = ("txn_day", "txn_type")
@@ -76,54 +76,54 @@ class IncrementalRollup:
         self._totals = StoredTable(spark, f"{path}/totals", month)
 
     def read(self) -> DataFrame:
-        """The current totals, each with the ``last_load`` that added to it."""
+        """The current totals, each with the ``last_load`` that added to it, counted from 0."""
         return self._totals.read()
 
-    def next_load(self) -> int:
-        """The number of the first load that has not been merged."""
-        last = self._totals.last_label()
-        return 0 if last is None else int(last) + 1
-
-    def merge(self, load: int, payments: DataFrame, excluded: DataFrame) -> bool:
-        """Add a load to the days that it touches, however old. False if it was merged before."""
-        if load < self.next_load():
-            return False
-        if load > self.next_load():
-            raise ValueError(f"load {load} was offered before load {self.next_load()}")
-
-        dated = require_present(payments, "txn_ts").withColumn("txn_day", utc_day("txn_ts"))
-        months = self._totals.partitions_of(dated)
-        # A run that stopped between the two writes has done the first already.
-        if self._by_client.last_label() != str(load):
+    def merge(self, payments: DataFrame, excluded: DataFrame, cutoff: date) -> None:
+        """Add the rows loaded since the last cutoff and before this one to the days they touch."""
+        self._update_totals()
+        label = self._by_client.last_label()
+        reached = date.fromisoformat(label) if label else None
+        if reached is None or reached < cutoff:
             with temporary_tables(payments.sparkSession):
-                self._by_client.append(self._client_rows(load, dated, excluded, months), str(load))
+                rows = self._per_client(_loaded_between(payments, reached, cutoff), excluded)
+                self._by_client.append(rows, cutoff.isoformat())
+            self._update_totals()
 
-        rows = self._by_client.read(months).where(F.col("last_load") == load).drop("client_id")
-        if load > 0:
-            rows = rows.unionByName(self._totals.read(months))
-        merged = rows.groupBy(*self._KEYS).agg(
-            *add_up(*self._MEASURES), F.max("last_load").alias("last_load")
-        )
-        self._totals.replace_partitions(merged, months, str(load))
-        return True
-
-    def _client_rows(
-        self, load: int, payments: DataFrame, excluded: DataFrame, months: list[str]
-    ) -> DataFrame:
-        keys = [*self._KEYS, "client_id"]
+    def _per_client(self, payments: DataFrame, excluded: DataFrame) -> DataFrame:
+        keys, load = [*self._KEYS, "client_id"], self._by_client.writes()
         additive = [name for name in self._MEASURES if name != "clients"]
-        rows = tally_eligible(payments, excluded, keys, additive)
+        dated = require_present(payments, "txn_ts").withColumn("txn_day", utc_day("txn_ts"))
+        rows = tally_eligible(dated, excluded, keys, additive)
         is_first = F.col("client_id").isNotNull()
         if load > 0:
             # History is first narrowed to the load's own keys, so a small load shuffles none of it.
             rows = materialize(rows, "load")
-            history = self._by_client.read(months).where("clients = 1")
-            counted = lookup(history, rows.select(*keys), keys, "left_semi")
+            history = self._by_client.read(self._by_client.partitions_of(rows))
+            counted = lookup(history.where("clients = 1"), rows.select(*keys), keys, "left_semi")
             rows = lookup(rows, counted.select(*keys, F.lit(True).alias("counted")), keys)
             is_first &= F.col("counted").isNull()
-        return rows.select(
-            *keys,
-            *additive,
-            is_first.cast("bigint").alias("clients"),
-            F.lit(load).alias("last_load"),
+        marks = {"clients": is_first.cast("bigint"), "last_load": F.lit(load)}
+        return rows.withColumns(marks).select(*keys, *self._MEASURES, "last_load")
+
+    def _update_totals(self) -> None:
+        """Add the last recorded load unless the totals have it; a stopped run may have left it."""
+        label, done = self._by_client.last_label(), self._totals.last_label()
+        if label == done:
+            return
+        months = self._by_client.last_partitions()
+        rows = self._by_client.read_last_write(months).drop("client_id")
+        if done is not None:
+            rows = rows.unionByName(self._totals.read(months))
+        merged = rows.groupBy(*self._KEYS).agg(
+            *add_up(*self._MEASURES), F.max("last_load").alias("last_load")
         )
+        self._totals.replace_partitions(merged, months, label)
+
+
+def _loaded_between(payments: DataFrame, since: date | None, cutoff: date) -> DataFrame:
+    """Rows without a load time belong to the first load."""
+    loaded_at = F.col("loaded_at")
+    if cutoff != date.max:
+        payments = payments.where(loaded_at.isNull() | (loaded_at < midnight(cutoff)))
+    return payments if since is None else payments.where(loaded_at >= midnight(since))

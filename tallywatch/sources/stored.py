@@ -93,6 +93,11 @@ class StoredTable:
         self._schema = schema
         self._own_versions: list[Version] = []
 
+    def writes(self) -> int:
+        """How many writes the table has had."""
+        latest = self._folder.latest()
+        return latest.number if latest else 0
+
     def last_label(self) -> str | None:
         """The label of the last write, if there was one."""
         latest = self._folder.latest()
