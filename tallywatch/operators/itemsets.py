@@ -13,7 +13,7 @@ from tallywatch.sources import materialize
 def distinct_baskets(rows: DataFrame, items: Column) -> DataFrame:
     """Each distinct, non-empty set of ``items``, sorted, with the ``weight`` of rows having it."""
     baskets = rows.groupBy(F.sort_array(items).alias("items")).agg(F.count("*").alias("weight"))
-    return materialize(baskets.where(F.size("items") > 0), "baskets")
+    return materialize(baskets, "baskets").where(F.size("items") > 0)
 
 
 def baskets_per_payment(matches: DataFrame) -> DataFrame:

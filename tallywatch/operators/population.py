@@ -62,9 +62,10 @@ def eligible_with_tiers(
 def alerts_by_rule(payments: DataFrame) -> DataFrame:
     """One row per alert and ``rule_id`` that it names. ``is_sole`` says that it names no other."""
     alerts = payments.where("is_alert AND rule_key IS NOT NULL").withColumn("rules", fired_rules())
-    return alerts.select(
-        "*", (F.size("rules") == 1).alias("is_sole"), F.explode("rules").alias("rule_id")
-    )
+    # From a plain explode Spark infers a filter that splits each key again, within the scan.
+    rule_id = F.explode_outer("rules").alias("rule_id")
+    rows = alerts.select("*", (F.size("rules") == 1).alias("is_sole"), rule_id)
+    return require_present(rows, "rule_id")
 
 
 def segment_per_client(segments: DataFrame, *extra: Column) -> DataFrame:

@@ -39,6 +39,11 @@ def rollup_for(tables: Warehouse, *ranges: DayRange) -> DataFrame:
     return _rollup(tables, tables.payments(spanning(*ranges)), first_day)
 
 
+def within(rollup: DataFrame, days: DayRange) -> DataFrame:
+    """The part of a wider rollup that lies in a range."""
+    return rollup.where(days.holds_day("txn_day"))
+
+
 def _rollup(tables: Warehouse, payments: DataFrame, day: Column) -> DataFrame:
     totals = tally_eligible(
         payments,

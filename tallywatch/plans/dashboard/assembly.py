@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tallywatch import policy
 from tallywatch.functions.dates import DayRange, quarter_to_date, trailing_weeks
 from tallywatch.operators.joins import union_all
-from tallywatch.operators.rollup import rollup_for
+from tallywatch.operators.rollup import rollup_for, within
 from tallywatch.operators.rule_events import MatchedHits, match_hits
 from tallywatch.plans.dashboard import checks, payment_reports, rule_reports, sections, snapshot
 from tallywatch.session import side_by_side
@@ -44,11 +44,11 @@ def _payment_sections(tables: Warehouse, as_of: date) -> tuple[DataFrame, DataFr
     year = DayRange(policy.FRAUD_TREND_START, as_of)
     rollup = materialize(rollup_for(tables, weeks, quarter, periods, year), "rollup")
 
-    core = materialize(payment_reports.weekly_core_from(rollup, weeks), "core")
+    core = materialize(payment_reports.weekly_core_from(within(rollup, weeks)), "core")
     checks.require_core_rows(core, weeks)
-    alert_trend = payment_reports.period_alert_trend_from(rollup, periods)
-    fraud_trend = payment_reports.fraud_trend_from(rollup, year)
-    funnel = payment_reports.amount_band_funnel_from(rollup, quarter)
+    alert_trend = payment_reports.period_alert_trend_from(within(rollup, periods))
+    fraud_trend = payment_reports.fraud_trend_from(within(rollup, year))
+    funnel = payment_reports.amount_band_funnel_from(within(rollup, quarter))
     return core, _payloads(
         as_of,
         monthlyTrend=sections.period_trend_rows(alert_trend),

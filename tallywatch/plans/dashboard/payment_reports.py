@@ -1,7 +1,7 @@
 """The four reports on payment outcomes.
 
-Each is a view of the additive rollup. The ``*_from`` functions accept any rollup that covers
-their range: one shared by a whole refresh, or the stored daily table.
+Each is a view of the additive rollup. The ``*_from`` functions take the rollup of their range,
+which may be cut from one that a whole refresh shares or from the stored daily table.
 """
 
 from datetime import date
@@ -18,6 +18,7 @@ from tallywatch.operators.rollup import rollup_for
 from tallywatch.operators.series import with_subtotal
 from tallywatch.sources import Source, Warehouse
 
+# The columns of the core report, in order.
 CORE_MEASURES = (
     "txns",
     "alerts",
@@ -55,14 +56,13 @@ def weekly_core(
 
     Segment ``ALL`` includes the clients of tier ``OTH``, which has no row of its own.
     """
-    days = trailing_weeks(as_of, weeks)
-    report = weekly_core_from(rollup_for(Warehouse(spark, source), days), days)
-    return report.orderBy("week_start", "segment")
+    rollup = rollup_for(Warehouse(spark, source), trailing_weeks(as_of, weeks))
+    return weekly_core_from(rollup).orderBy("week_start", "segment")
 
 
-def weekly_core_from(rollup: DataFrame, days: DayRange) -> DataFrame:
-    """The rows of :func:`weekly_core` for ``days``."""
-    totals = with_subtotal(_within(rollup, days), ["week_start"], "segment", CORE_MEASURES)
+def weekly_core_from(rollup: DataFrame) -> DataFrame:
+    """The rows of :func:`weekly_core`."""
+    totals = with_subtotal(_labelled(rollup), ["week_start"], "segment", CORE_MEASURES)
     return totals.where("segment != 'OTH'").select(
         "week_start",
         "segment",
@@ -82,17 +82,16 @@ def period_alert_trend(
     ``overall`` covers all eligible payments, ``enterprise`` tier ``ENT_T1`` and ``sme`` tier
     ``T24``; a tier without payments is null. The last period may be incomplete.
     """
-    days = DayRange(anchor, as_of)
-    report = period_alert_trend_from(rollup_for(Warehouse(spark, source), days), days)
-    return report.orderBy("period_start")
+    rollup = rollup_for(Warehouse(spark, source), DayRange(anchor, as_of))
+    return period_alert_trend_from(rollup, anchor).orderBy("period_start")
 
 
-def period_alert_trend_from(rollup: DataFrame, days: DayRange) -> DataFrame:
-    """The rows of :func:`period_alert_trend` for ``days``, whose first day anchors the periods."""
-    if days.start.weekday() != 0:
-        raise ValueError(f"periods consist of whole weeks, but {days.start} is not a Monday")
+def period_alert_trend_from(rollup: DataFrame, anchor: date = policy.PERIOD_ANCHOR) -> DataFrame:
+    """The rows of :func:`period_alert_trend`."""
+    if anchor.weekday() != 0:
+        raise ValueError(f"periods consist of whole weeks, but {anchor} is not a Monday")
     rates = _rates_by_tier("adj_alerts", "txns", 3, names=("overall", "enterprise", "sme"))
-    periods = _within(rollup, days).groupBy(period_start("txn_day", days.start))
+    periods = _labelled(rollup).groupBy(period_start("txn_day", anchor))
     return periods.agg(*add_up("txns"), *rates)
 
 
@@ -108,15 +107,15 @@ def fraud_trend(
     Rates divide unrounded sums of eligible payments, negative amounts included, and are null where
     the divisor is 0. The start is fixed and does not roll over with the year.
     """
-    days = DayRange(start, as_of)
-    return fraud_trend_from(rollup_for(Warehouse(spark, source), days), days).orderBy("week_start")
+    rollup = rollup_for(Warehouse(spark, source), DayRange(start, as_of))
+    return fraud_trend_from(rollup).orderBy("week_start")
 
 
-def fraud_trend_from(rollup: DataFrame, days: DayRange) -> DataFrame:
-    """The rows of :func:`fraud_trend` for ``days``. The first and last week may be partial."""
+def fraud_trend_from(rollup: DataFrame) -> DataFrame:
+    """The rows of :func:`fraud_trend`. The first and last week may be partial."""
     names = ("fraud_rate", "ent_fraud_rate", "sme_fraud_rate")
     rates = _rates_by_tier("fraud_amt", "total_amt", 4, names)
-    return _within(rollup, days).groupBy("week_start").agg(*rates)
+    return _labelled(rollup).groupBy("week_start").agg(*rates)
 
 
 def amount_band_funnel(
@@ -126,21 +125,20 @@ def amount_band_funnel(
 
     Labels overlap, so their rows must not be added up. Band ``ALL`` is a label's subtotal.
     """
-    days = quarter_to_date(as_of)
-    report = amount_band_funnel_from(rollup_for(Warehouse(spark, source), days), days)
-    return report.orderBy("seg_label", "band")
+    rollup = rollup_for(Warehouse(spark, source), quarter_to_date(as_of))
+    return amount_band_funnel_from(rollup).orderBy("seg_label", "band")
 
 
-def amount_band_funnel_from(rollup: DataFrame, days: DayRange) -> DataFrame:
-    """The rows of :func:`amount_band_funnel` for ``days``."""
-    labelled = _within(rollup, days).withColumn("seg_label", F.explode(funnel_labels("tier")))
+def amount_band_funnel_from(rollup: DataFrame) -> DataFrame:
+    """The rows of :func:`amount_band_funnel`."""
+    labelled = _labelled(rollup).withColumn("seg_label", F.explode(funnel_labels("tier")))
     totals = with_subtotal(labelled, ["seg_label"], "band", [*FUNNEL_COUNTS, "actioned"])
     rates = (pct_or_null(*ratio).alias(name) for name, ratio in FUNNEL_RATES.items())
     return totals.select("seg_label", "band", *FUNNEL_COUNTS, *rates)
 
 
-def _within(rollup: DataFrame, days: DayRange) -> DataFrame:
-    return rollup.where(days.holds_day("txn_day")).withColumns(
+def _labelled(rollup: DataFrame) -> DataFrame:
+    return rollup.withColumns(
         {"week_start": F.trunc("txn_day", "week"), "segment": reporting_tier("tier")}
     )
 

@@ -216,7 +216,7 @@ def align_by_week(figures: DataFrame, hits: DataFrame) -> DataFrame:
 
 def _core_and_hits(tables: Warehouse, as_of: date) -> tuple[DataFrame, DataFrame]:
     days = trailing_weeks(as_of)
-    core = weekly_core_from(rollup_for(tables, days), days)
+    core = weekly_core_from(rollup_for(tables, days))
     return core, weekly_verification_hits_from(tables, match_hits(tables, days))
 
 

@@ -29,7 +29,11 @@ _WEEKS_TO_EQUAL_WEIGHT = 2
 
 
 def client_week_anomalies(
-    spark: SparkSession, source: Source, *, history_weeks: int = policy.TRAILING_WEEKS
+    spark: SparkSession,
+    source: Source,
+    *,
+    history_weeks: int = policy.TRAILING_WEEKS,
+    threshold: float = 2.0,
 ) -> DataFrame:
     """Score each active week of each client by how far it departs from earlier weeks.
 
@@ -38,6 +42,7 @@ def client_week_anomalies(
     ``history_weeks``, and from those of its ``peer`` clients in the same tier. Either is null
     without such weeks. ``score`` is the root mean square of all six, with the client's own
     history weighing more as it grows, and ``main_factor`` names the aspect that adds most.
+    ``is_anomaly`` marks the weeks whose score reaches ``threshold``.
     """
     weeks = materialize(_client_weeks(Warehouse(spark, source)), "client-weeks")
     terms = {"weeks": F.lit(1)}
@@ -62,7 +67,7 @@ def client_week_anomalies(
         *_departures("own"),
         *_departures("peer"),
     )
-    return _with_score(compared)
+    return _with_score(compared).withColumn("is_anomaly", F.col("score") >= threshold)
 
 
 def _client_weeks(tables: Warehouse) -> DataFrame:

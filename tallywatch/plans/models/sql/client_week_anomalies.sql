@@ -46,6 +46,7 @@ SELECT client_id, week_start, tier, txns, amount_usd, history_weeks,
     max(peer) FILTER (aspect = 'amount') AS peer_amount_z,
     max(peer) FILTER (aspect = 'mix') AS peer_mix_z,
     sqrt(avg(surprise)) AS score,
-    arg_max(aspect, surprise) FILTER (surprise > 0) AS main_factor
+    arg_max(aspect, surprise) FILTER (surprise > 0) AS main_factor,
+    sqrt(avg(surprise)) >= 2 AS is_anomaly
 FROM aspects
 GROUP BY ALL

@@ -144,6 +144,12 @@ class StoredTable:
         """Add ``rows`` to the table."""
         self._write(rows, label, kept=self._contents())
 
+    def compact(self, max_writes: int = 32) -> None:
+        """Rewrite each partition that more than ``max_writes`` appends have left in small files."""
+        crowded = [name for name, found in self._contents().items() if len(found) > max_writes]
+        if crowded:
+            self.replace_partitions(self.read(crowded), crowded, self.last_label())
+
     def _contents(self) -> dict[str, list[str]]:
         latest = self._folder.latest()
         return latest.notes["partitions"] if latest else {}

@@ -62,6 +62,8 @@ def stream_txn_ingest(
             same_id = salted_lookup(nearby, records, "txn_id", "left_semi")
             # Copies are merged before the comparison, which would send them all to one task.
             clean.append(records.distinct().subtract(same_id), label)
+        quarantine.compact()
+        clean.compact()
 
     run_stream(arriving, land, output, every)
     return clean.read()

@@ -89,6 +89,7 @@ class _LoggedJoin:
         waiting, matched = rows.where("txn_ts IS NULL"), rows.where("txn_ts IS NOT NULL")
         still_waiting = salted_lookup(waiting, pairs, ["eval_ts", "txn_id"], "left_anti")
         self.matches.replace_partitions(union_all(matched, still_waiting, pairs), periods, label)
+        self._log.compact()
 
     def _new(self, side: str) -> DataFrame:
         return self._log.read_last_write(self._periods(side)).select(*_COLUMNS[side])

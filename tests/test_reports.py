@@ -6,7 +6,7 @@ import pytest
 
 from tallywatch import jobs
 from tallywatch.functions.dates import DayRange, quarter_to_date, trailing_weeks
-from tallywatch.operators.rollup import rollup_for
+from tallywatch.operators.rollup import rollup_for, within
 from tallywatch.plans.dashboard import payment_reports
 from tallywatch.sources import Warehouse
 from tests.builders import (
@@ -183,5 +183,5 @@ def test_reports_from_a_shared_or_stored_rollup_equal_those_from_their_own(spark
     tables = Warehouse(spark, awkward)
     stored, shared = jobs.daily_outcome_rollup(spark, awkward), rollup_for(tables, *ranges.values())
     for report, days in ranges.items():
-        own = rows(report(rollup_for(tables, days), days))
-        assert own and rows(report(stored, days)) == own == rows(report(shared, days))
+        own = rows(report(rollup_for(tables, days)))
+        assert own and all(rows(report(within(wide, days))) == own for wide in (stored, shared))

@@ -107,8 +107,9 @@ def test_a_block_removes_only_the_scratch_tables_written_within_it(spark):
     assert outside.exists() and not any(file.exists() for file in inside)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "example")
 
@@ -138,6 +139,16 @@ def test_partitions_are_replaced_and_appended_separately(spark, tmp_path):
     assert (table.last_label(), table.read(["3"]).inputFiles()) == ("third", untouched)
 
 
+def test_compaction_rewrites_only_crowded_partitions_and_keeps_the_label(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, partition_by=F.col("n") % 10)
+    for value in (1, 11, 2, 21):
+        table.append(numbers(spark, value), f"load-{value}")
+    untouched = table.read(["2"]).inputFiles()
+    table.compact(max_writes=2)
+    assert (rows(table.read()), table.last_label()) == ([(1,), (2,), (11,), (21,)], "load-21")
+    assert len(table.read(["1"]).inputFiles()) == 1 and table.read(["2"]).inputFiles() == untouched
+
+
 def test_a_writer_frees_only_its_own_old_versions(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     StoredTable(spark, tmp_path).replace(numbers(spark, 0), "earlier-run")

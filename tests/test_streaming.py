@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partialmethod
 from time import monotonic, sleep
 
 import pytest
@@ -19,6 +20,12 @@ STREAMS = [name for name in jobs.__all__ if name.startswith("stream_")]
 STREAMED_TABLES = ("screened_txns", "rule_evaluations", "txn_corrections")
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    """Makes a few batches enough for appended tables to be compacted on the way."""
+    monkeypatch.setattr(StoredTable, "compact", partialmethod(StoredTable.compact, max_writes=1))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_arrivals_and_stops_lose_and_double_nothing(spark, warehouse, tmp_path, name):
     tables = awkward_tables(seed=11, size=600)
