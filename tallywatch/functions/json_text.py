@@ -1,7 +1,8 @@
 """Strict reading of JSON text that may be cut off, followed by junk or not JSON at all.
 
 Spark's parsers stop after the first value and ignore the rest. To notice what follows, a text is
-parsed inside an envelope whose last field is only reached if the text is exactly one value.
+parsed inside an envelope, as the content of a list: it is one complete value only if the list has
+one element and the field after the list is reached.
 """
 
 from pyspark.sql import Column
@@ -22,7 +23,7 @@ def json_object(text: ColumnOrName, schema: str) -> Column:
     the text is parsed once however often the struct is used.
     """
     envelope = _envelope(text)
-    layout = f"struct<value: {schema}, closed: boolean, misfit: string>"
+    layout = f"struct<list: array<{schema}>, closed: boolean, misfit: string>"
     lenient = F.try_variant_get(F.try_parse_json(envelope), "$", layout)
     readings = F.transform(
         F.array(F.from_json(envelope, layout, _STRICT)),
@@ -34,7 +35,8 @@ def json_object(text: ColumnOrName, schema: str) -> Column:
 def json_value(text: ColumnOrName) -> Column:
     """The text as a variant if it is exactly one JSON value of any kind, else null."""
     parsed = F.try_parse_json(_envelope(text))
-    return _contents(F.try_variant_get(parsed, "$", "struct<value: variant, closed: boolean>"))
+    layout = "struct<list: array<variant>, closed: boolean>"
+    return _contents(F.try_variant_get(parsed, "$", layout))
 
 
 def canonical_json(text: ColumnOrName) -> Column:
@@ -53,8 +55,8 @@ def json_number(value: ColumnOrName, number_type: str = "double") -> Column:
 
 
 def _envelope(text: ColumnOrName) -> Column:
-    return F.concat(F.lit('{"value":'), as_column(text), F.lit(',"closed":true}'))
+    return F.concat(F.lit('{"list":['), as_column(text), F.lit('],"closed":true}'))
 
 
 def _contents(envelope: Column) -> Column:
-    return F.when(envelope["closed"], envelope["value"])
+    return F.when(envelope["closed"] & (F.size(envelope["list"]) == 1), F.get(envelope["list"], 0))

@@ -144,6 +144,7 @@ def test_only_one_complete_object_is_readable(spark):
         '{"b": [3, {"c": "x"}]}': '{"b":[null,{"c":"x"}]}',
     }
     expected |= dict.fromkeys(['{"a":1', '{"a":1} x', '{"a":1}}', "{'a':1}", "[{}]", "", None])
+    expected |= dict.fromkeys(['{"a":1},"b":[]', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1},', "null"])
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
     parsed = json_text.json_object("text", "struct<a: string, b: array<struct<c: string>>>")
     found = texts.select(parsed.alias("value")).select(F.to_json("value")).collect()

@@ -128,6 +128,14 @@ def test_a_dry_run_lists_exactly_the_rows_that_differ(spark, warehouse, tmp_path
     assert [(section, side, json.loads(entry)) for section, side, entry in found] == expected
 
 
+def test_no_curated_text_can_break_out_of_its_section(spark):
+    # Deliberately broken texts, made up for this test.
+    texts = ['"a", "targets": "b"', "1}", "", "[1] // note", "NaN"]
+    sections = dict(zip(snapshot.CURATED, texts))
+    table = spark.createDataFrame(list(sections.items()), "section string, payload string")
+    assert json.loads(snapshot.as_document(table).first().document) == sections
+
+
 def test_layout_is_no_change_but_a_missing_section_is(spark):
     old = [
         ("weeklyAlert", '[ {"b": 2.0, "a": 1} ]'),
