@@ -38,7 +38,19 @@ def alert_volume_forecast(
             "past_alerts": F.when(day < 0, F.col("alerts")),
         }
     )
+    recent_alerts = F.when(series.day >= -HORIZON_DAYS, series.past_alerts)
+    result = _with_forecast(series).select(
+        "txn_type",
+        "txn_day",
+        F.col("alerts").alias("actual"),
+        F.avg(recent_alerts).over(Window.partitionBy("txn_type")).alias("flat_baseline"),
+        "forecast",
+    )
+    return result.where(F.col("txn_day") >= first_day)
 
+
+def _with_forecast(series: DataFrame) -> DataFrame:
+    """Fit and apply the model in windows over the series, which has one row per type and day."""
     of_type = Window.partitionBy("txn_type")
     of_week = Window.partitionBy("txn_type", F.floor(series.day / 7))
     of_weekday = Window.partitionBy("txn_type", F.weekday("txn_day"))
@@ -55,14 +67,7 @@ def alert_volume_forecast(
     growth = F.regr_slope("week_txns", "midweek").over(of_type)
     rate = F.median("week_rate").over(of_type)
     forecast = (level + growth * weeks.day) * weeks.weekday_share * rate
-    recent_alerts = F.when(weeks.day >= -HORIZON_DAYS, weeks.past_alerts)
-    return weeks.select(
-        "txn_type",
-        "txn_day",
-        weeks.alerts.alias("actual"),
-        F.avg(recent_alerts).over(of_type).alias("flat_baseline"),
-        F.greatest(forecast, F.lit(0.0)).alias("forecast"),
-    ).where(F.col("txn_day") >= first_day)
+    return weeks.withColumn("forecast", F.greatest(forecast, F.lit(0.0)))
 
 
 def _daily_series(tables: Warehouse, days: DayRange) -> DataFrame:
