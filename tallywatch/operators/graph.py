@@ -23,15 +23,20 @@ _HOPS_BETWEEN_SPLITS = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """A ``component`` label for each ``client_id`` that shares an account with another client.
+    """A ``component`` label for each ``client_id`` that shares an account with another client."""
+    first_clients = links.groupBy("account_id").agg(F.min("client_id").alias("b"))
+    spokes = lookup(links, first_clients, "account_id", "inner").selectExpr("client_id AS a", "b")
+    return label_components(spokes).withColumnRenamed("node", "client_id")
+
+
+def label_components(edges: DataFrame) -> DataFrame:
+    """A ``component`` label, one of its nodes, for each ``node`` that an edge ``(a, b)`` joins.
 
     Each pass merges every node into a randomly ranked node nearby, which shrinks the graph by a
     constant factor in expectation (Bögeholz, Brand and Todor, 2020).
     """
-    first_clients = links.groupBy("account_id").agg(F.min("client_id").alias("b"))
-    spokes = lookup(links, first_clients, "account_id", "inner")
-    with temporary_tables(links.sparkSession) as keep:
-        edges = materialize(spokes.selectExpr("client_id AS a", "b").where("a != b"), "edges")
+    with temporary_tables(edges.sparkSession) as keep:
+        edges = materialize(edges.where("a != b"), "edges")
         merges = []
         while not merges or not edges.isEmpty():
             merges.append(materialize(_merge_nearby(edges, seed=len(merges)), "merges"))
@@ -41,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = merges.pop()
         for earlier in reversed(merges):
             labels = _relabel(earlier, "root", labels)
-        return keep(labels.selectExpr("node AS client_id", "root AS component"), "components")
+        return keep(labels.selectExpr("node", "root AS component"), "components")
 
 
 def nearest_origin(
@@ -94,7 +99,8 @@ def _merge_nearby(edges: DataFrame, seed: int) -> DataFrame:
             )
 
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
-    offers = ranked.mapInArrow(merge_batches, "node string, rank bigint, root string")
+    kind = dict(edges.dtypes)["a"]
+    offers = ranked.mapInArrow(merge_batches, f"node {kind}, rank bigint, root {kind}")
     return offers.groupBy("node").agg(F.min(F.struct("rank", "root"))["root"].alias("root"))
 
 

@@ -13,6 +13,14 @@ from tallywatch.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Parquet writers and readers buffer thousands of rows, too many if one can be megabytes long.
+_WIDE_ROW_OPTIONS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+    "parquet.enable.dictionary": "false",
+}
+
 # The scratch tables written so far within the innermost ``temporary_tables`` block.
 _written: ContextVar[list[str]] = ContextVar("written")
 
@@ -23,13 +31,14 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{_shared_folder(spark)}/tallywatch-{application}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, wide_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     Unlike a cache, this cuts the lineage, survives the loss of executors and tells the planner
     the true size of the rows, which decides whether a later join may broadcast them.
+    ``wide_rows`` stores them in small row groups, which bounds the memory of writers and readers.
     """
-    return _write_table(rows, name, _written.get([]))
+    return _write_table(rows, name, _written.get([]), wide_rows)
 
 
 @contextmanager
@@ -51,9 +60,11 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str],
             Files(spark, path).remove_own(path)
 
 
-def _write_table(rows: DataFrame, name: str, paths: list[str]) -> DataFrame:
+def _write_table(
+    rows: DataFrame, name: str, paths: list[str], wide_rows: bool = False
+) -> DataFrame:
     path = scratch_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.options(**(_WIDE_ROW_OPTIONS if wide_rows else {})).parquet(path)
     paths.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
