@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallywatch.operators.joins import lookup
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def read_table(spark: SparkSession, folder: str | os.PathLike, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder."""
@@ -34,6 +36,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return texts_of(docs, row_key().alias("row_key"))
 
 
+def corpus_order(*then: str) -> Column:
+    """A struct that orders keyed rows by ``doc_id``, nulls last, and breaks ties by ``row_key``."""
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key", *then)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join stored ``findings``, at most one per ``row_key``, to each whole row as a struct ``doc``.
 

@@ -5,13 +5,38 @@ The folder holds ``documents.parquet`` (doc_id, text) and, for the jobs that nee
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallywatch.llm.documents import read_table
+from tallywatch.llm.class_model import score_texts, train_class_model
+from tallywatch.llm.decontamination import flag_contaminated
+from tallywatch.llm.documents import in_fold, read_table
+from tallywatch.llm.jaccard_join import link_documents
+from tallywatch.llm.line_dedup import dedup_lines
+from tallywatch.llm.neighbour_voting import fit_neighbour_model, score_quality
 from tallywatch.llm.packing import pack_documents
+from tallywatch.llm.quality_rules import judge_documents, learn_quality_rules
+from tallywatch.llm.surrogates import replace_entities
 from tallywatch.llm.token_archive import read_archive, write_archive
 from tallywatch.llm.tokenizing import DocumentTokenizer
 from tallywatch.sources import scratch_folder
 
+# Makes trial runs repeatable. It is no secret, so a real corpus needs a key of its own.
+TRIAL_KEY = "trial key"
+
+
+def neighbour_vote_quality(spark: SparkSession, corpus: str, cutoff: float = 0.3) -> DataFrame:
+    """Score every document's quality. The labels of one fifth, marked ``held_out``, are not used."""
+    docs, held_out = read_table(spark, corpus, "documents"), in_fold(5, 0)
+    model = fit_neighbour_model(docs, read_table(spark, corpus, "labels").where(~held_out))
+    predicted = (F.col("score") >= cutoff).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def template_decontamination(spark: SparkSession, corpus: str) -> DataFrame:
+    """Flag the documents that hold a benchmark item, as written or with other parameters."""
+    docs, benchmark = (read_table(spark, corpus, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)
+
 
 def rans_token_archive(
     spark: SparkSession, corpus: str, output: str | None = None, tokenizer_file: str | None = None
@@ -23,6 +48,45 @@ def rans_token_archive(
     return read_archive(spark, folder, with_ids=False)
 
 
+def size_aware_jaccard_join(spark: SparkSession, corpus: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of at least 0.8."""
+    return link_documents(read_table(spark, corpus, "documents")).drop("is_first", "row_key")
+
+
+def class_bigram_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Score every document by a model of all but one seventh of them, which is ``held_out``."""
+    docs, held_out = read_table(spark, corpus, "documents"), in_fold(7, 2)
+    model = train_class_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def pii_surrogates(spark: SparkSession, corpus: str, key: str = TRIAL_KEY) -> DataFrame:
+    """Replace the personal data and credentials in every document by stand-ins."""
+    return replace_entities(read_table(spark, corpus, "documents"), key)
+
+
+def decision_list_rules(spark: SparkSession, corpus: str) -> DataFrame:
+    """Learn quality rules from the labels, and tell for every document whether it is kept."""
+    docs = read_table(spark, corpus, "documents")
+    rules = learn_quality_rules(docs, read_table(spark, corpus, "labels"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judge_documents(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def similar_line_dedup(spark: SparkSession, corpus: str) -> DataFrame:
+    """Remove each line whose words have a Jaccard similarity of 0.8 or more to an earlier line's."""
+    return dedup_lines(read_table(spark, corpus, "documents"))
+
+
 def best_two_fit_packing(
     spark: SparkSession, corpus: str, tokenizer_file: str | None = None
 ) -> DataFrame:

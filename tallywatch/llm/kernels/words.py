@@ -35,9 +35,8 @@ class Words:
         return Ragged(self.hashes, np.searchsorted(self.starts, bounds)), lines_per_text
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Ragged:
+def shingle_sets(words: Ragged, width: int) -> Ragged:
     """Each text's distinct runs of ``width`` words; all its words as one if it has fewer."""
-    words = Words(texts).by_text()
     starting_at = np.zeros(len(words.values), np.uint64)
     windows = hash_windows(words.values, width)
     starting_at[: len(windows)] = windows
