@@ -92,7 +92,7 @@ class Encoder:
         merge, bounds = self._tokenizer.model.tokenize, spans.offsets.tolist()
         ids, ends = array("I"), [0]
         for place, (start, end) in enumerate(zip(bounds, bounds[1:])):
-            if is_word[place]:
+            if is_word[place] and self._opens_word is not None:
                 ids.fromlist([token.id for token in merge(spelled[start:end])])
             else:
                 text = raw[place].as_py().decode(errors="replace")
