@@ -2,19 +2,26 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatch.sources import materialize
 
-# A salted join spreads this many of the most frequent keys, as found in this share of the rows.
-_SALTED_KEYS = 100
+# A salted join spreads each key that would fill this part of a task, going by a sample.
+_HOT_PART_OF_TASK = 0.25
 _SAMPLE_SHARE = 0.01
 
+# A stream cannot be sampled, so each of its keys is spread over up to this many tasks.
+_STREAM_SALTS = 16
+
 # Sampling this many rows of a key at the size limit tells its size to within a few percent.
 _SAMPLED_ROWS_AT_LIMIT = 1_000
 
+# The hot keys found so far in each DataFrame that is still in use, by their columns.
+_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, list[int]]] = WeakKeyDictionary()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the size of ``rows``, which rests on the sizes of their files."""
@@ -51,7 +58,7 @@ def salted_lookup(
     """Like :func:`lookup`, for raw ``rows`` of which one key may hold any share.
 
     Adaptive execution goes by compressed bytes, so it overlooks a mass of copies, and streams
-    do without it. If ``other`` cannot be broadcast, the most frequent keys are therefore spread
+    do without it. If ``other`` cannot be broadcast, keys with a large share are therefore spread
     over all tasks, and their few rows in ``other`` are repeated for each. Those keys come from a
     sample of ``rows``, or of ``like`` if that is cheaper; the sample never affects the result.
 
@@ -60,18 +67,35 @@ def salted_lookup(
     on, like = _as_list(on), rows if like is None else like
     if how in ("left_semi", "left_anti"):
         other = other.select(*on).distinct()
-    if fits_broadcast(other) or like.isStreaming:
+    if fits_broadcast(other):
         return lookup(rows, other, on, how)
 
-    is_hot = _has_frequent_key(like, on)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.lit(min(_tasks(rows), _STREAM_SALTS)) if like.isStreaming else _salts_for(like, on)
     # A row's partition is the same when a lost task is run again, unlike a random number.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted, repeated = rows.withColumn("_salt", salt), other.withColumn("_salt", every_salt)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of two sides of any size, either of which may have hot keys.
+
+    A key that is hot on one side is spread there by a hash of the row, and repeated on the other.
+    """
+    on = list(on)
+    if fits_broadcast(left) or fits_broadcast(right):
+        return lookup(*sorted([left, right], key=estimated_bytes, reverse=True), on, "inner")
+    left_salts = _salts_for(left, on)
+    right_salts = F.when(left_salts > 1, 1).otherwise(_salts_for(right, on))
+
+    def salted(rows: DataFrame, own: Column, facing: Column) -> DataFrame:
+        rows = rows.withColumn("_salt", F.pmod(F.hash("*"), own))
+        return rows.withColumn("_salt", F.explode(F.sequence("_salt", F.col("_salt") + facing - 1)))
+
+    sides = salted(left, left_salts, right_salts), salted(right, right_salts, left_salts)
+    return lookup(*sides, [*on, "_salt"], "inner").drop("_salt")
+
+
 def split_heavy(
     rows: DataFrame, on: str | Sequence[str], max_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -95,12 +119,24 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _has_frequent_key(rows: DataFrame, on: list[str]) -> Column:
-    """Keys are compared by their hash, so that null and compound keys need no special case."""
-    key = F.xxhash64(*on)
-    sampled = rows.select(*on).sample(_SAMPLE_SHARE, seed=0).groupBy(key).count()
-    frequent = sampled.where("count > 1").orderBy(F.desc("count")).take(_SALTED_KEYS)
-    return key.isin([row[0] for row in frequent])
+def _salts_for(rows: DataFrame, on: list[str]) -> Column:
+    """Over how many tasks to spread a row's key: all if it is hot in ``rows``, else one.
+
+    Keys are compared by their hash, so that null and compound keys need no special case.
+    """
+    key, most = F.xxhash64(*on), int(_tasks(rows) / _HOT_PART_OF_TASK)
+    known = _hot_keys.setdefault(rows, {})
+    if (most, *on) not in known:
+        sampled = rows.select(*on).sample(_SAMPLE_SHARE, seed=0).select(key.alias("key"))
+        repeated = sampled.rollup("key").count().where("count > 1")
+        counts = dict(repeated.orderBy(F.desc("count"), "key").take(most + 1))
+        total = counts.pop(None, 0)
+        known[(most, *on)] = [hashed for hashed, count in counts.items() if count * most >= total]
+    return F.when(key.isin(known[(most, *on)]), _tasks(rows)).otherwise(1)
+
+
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _as_list(on: str | Sequence[str]) -> list[str]:

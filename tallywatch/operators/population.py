@@ -44,7 +44,7 @@ def exclude_accounts(totals: DataFrame, excluded: DataFrame) -> DataFrame:
 def eligible(payments: DataFrame, excluded: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The payments that reports count: monitored, with an amount, not on a test account.
 
-    For a stream, ``like`` gives stored payments from which to learn the hot accounts.
+    Calls on several parts of a table can name it as ``like``, and its hot keys are found once.
     """
     candidates = monitored(payments).where(~lacks_account(excluded))
     return salted_lookup(candidates, excluded, "account_id", "left_anti", like)

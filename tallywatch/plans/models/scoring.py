@@ -109,9 +109,11 @@ def load_model(spark: SparkSession, folder: str) -> PipelineModel:
 def _train_and_score(
     tables: Warehouse, target: _Target, score_from: date, train: bool, output: str | None
 ) -> DataFrame:
+    rows = tables.payments().where(target.rows)
+    lookups = tables.excluded_accounts, tables.client_segments
+
     def examples(period: Column) -> DataFrame:
-        payments = tables.payments().where(target.rows & period)
-        payments = eligible_with_tiers(payments, tables.excluded_accounts, tables.client_segments)
+        payments = eligible_with_tiers(rows.where(period), *lookups, like=rows)
         return payments.withColumns({"traits": target.traits, target.label: target.outcome})
 
     output = output or scratch_folder(tables.spark, "model")
