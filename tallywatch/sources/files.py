@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever file system Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Files:
     """The file system that holds ``location``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -23,6 +26,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size_of(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def qualified(self, path: str) -> str:
         """The path with its scheme and host, so that it means the same on every machine."""
         return self._system.makeQualified(self._path(path)).toString()
@@ -51,6 +58,17 @@ class Files:
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
 
+    def keep_text(self, path: str, text: str) -> None:
+        """Make a small file hold ``text``. It is moved into place, so readers never see a part."""
+        if self.exists(path) and self.read_text(path) == text:
+            return
+        draft = f"{path}.{uuid.uuid4().hex}"
+        self.create_text(draft, text)
+        rename = self._hadoop.fs.Options.Rename
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        self._hadoop.fs.FileUtil.rename(self._system, self._path(draft), self._path(path), options)
+
     def remove_own(self, folder: str) -> None:
         """Remove a folder. Only for uniquely named ones that the caller made in this run."""
         self._system.delete(self._path(folder), True)

@@ -6,7 +6,7 @@ marker file is added as the last step. An output may have many readers but one w
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -75,6 +75,9 @@ class StoredTable:
     With ``rebalance``, a shuffle gives small partitions one file each and large ones many. A
     write's ``label`` names the load or batch, so that a resumed job can tell what is done. Given
     a ``schema``, the table reads as empty until its first write.
+
+    With ``merge``, writers append changes instead of rewriting rows. That function reduces any
+    selection of the rows to their net effect, and is applied on reading and on compacting.
     """
 
     def __init__(
@@ -84,6 +87,7 @@ class StoredTable:
         partition_by: Column | None = None,
         rebalance: bool = True,
         schema: StructType | str | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
@@ -91,6 +95,7 @@ class StoredTable:
         self._partition = None if partition_by is None else partition_by.cast("string")
         self._rebalance = rebalance
         self._schema = schema
+        self._merge = merge
         self._own_versions: list[Version] = []
 
     def writes(self) -> int:
@@ -103,6 +108,11 @@ class StoredTable:
         latest = self._folder.latest()
         return latest.label if latest else None
 
+    def progress(self) -> dict:
+        """What the last write noted about how far its job had come."""
+        latest = self._folder.latest()
+        return latest.notes.get("progress", {}) if latest else {}
+
     def partitions(self) -> list[str]:
         """The partitions written so far, including those that were replaced by no rows."""
         return sorted(self._contents())
@@ -122,7 +132,7 @@ class StoredTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the named ones."""
-        return self._read(partitions)
+        return self._merge(self._read(partitions))
 
     def read_last_write(self, partitions: Iterable[str]) -> DataFrame:
         """The rows that the last write brought to the named partitions."""
@@ -140,15 +150,32 @@ class StoredTable:
         """Make ``rows`` the whole content of ``partitions`` and leave the others as they are."""
         self._write(rows, label, kept=self._contents() | {name: [] for name in partitions})
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows`` to the table."""
-        self._write(rows, label, kept=self._contents())
+    def append(self, rows: DataFrame, label: str, **progress) -> None:
+        """Add ``rows`` to the table, and note ``progress`` in the same step."""
+        self._write(rows, label, self._contents(), **progress)
 
     def compact(self, max_writes: int = 32) -> None:
-        """Rewrite each partition that more than ``max_writes`` appends have left in small files."""
-        crowded = [name for name, found in self._contents().items() if len(found) > max_writes]
-        if crowded:
-            self.replace_partitions(self.read(crowded), crowded, self.last_label())
+        """Join the small writes of each partition that has had more than ``max_writes``.
+
+        A write is left alone until the smaller ones add up to half its size, so a row is rewritten
+        only a logarithmic number of times.
+        """
+        contents, small = self._contents(), set()
+        for folders in contents.values():
+            if len(folders) > max_writes:
+                small.update(self._small_among(folders))
+        if small:
+            kept = {name: [f for f in found if f not in small] for name, found in contents.items()}
+            rows = self._merge(self._read_folders(self._folder.latest(), sorted(small)))
+            self._write(rows.hint("rebalance"), self.last_label(), kept, **self.progress())
+
+    def _small_among(self, folders: list[str]) -> list[str]:
+        sized = sorted((self._files.size_of(f"{self._folder.root}/{f}"), f) for f in folders)
+        count = smaller = 0
+        for place, (size, _) in enumerate(sized, start=1):
+            count = place if size <= 2 * smaller else count
+            smaller += size
+        return [folder for _, folder in sized[:count]]
 
     def _contents(self) -> dict[str, list[str]]:
         latest = self._folder.latest()
@@ -156,25 +183,29 @@ class StoredTable:
 
     def _read(self, names: Iterable[str] | None, from_last_write: bool | None = None) -> DataFrame:
         latest = self._folder.latest()
-        if latest is None and self._schema is None:
-            raise FileNotFoundError(f"no table has been written to {self._folder.root}")
-        schema = StructType.fromJson(latest.notes["schema"]) if latest else self._schema
         contents = latest.notes["partitions"] if latest else {}
-        paths = [
-            f"{latest.root}/{folder}"
+        folders = [
+            folder
             for name in sorted(contents if names is None else set(names))
             for folder in contents.get(name, [])
             if from_last_write in (None, folder.startswith(latest.name))
         ]
+        return self._read_folders(latest, folders)
+
+    def _read_folders(self, latest: Version | None, folders: list[str]) -> DataFrame:
+        if latest is None and self._schema is None:
+            raise FileNotFoundError(f"no table has been written to {self._folder.root}")
+        schema = StructType.fromJson(latest.notes["schema"]) if latest else self._schema
+        paths = [f"{self._folder.root}/{folder}" for folder in folders]
         rows = self._spark.read.schema(schema).parquet(*paths)
         # A limit of 0 lets the planner drop the joins and unions that these rows take part in.
         return rows if paths else rows.limit(0)
 
-    def _write(self, rows: DataFrame, label: str, kept: dict[str, list[str]]) -> None:
+    def _write(self, rows: DataFrame, label: str, kept: dict[str, list[str]], **progress) -> None:
         with self._folder.new_version(label) as version:
             for name, folder in self._write_files(rows, version).items():
                 kept.setdefault(name, []).append(folder)
-            version.notes.update(schema=rows.schema.jsonValue(), partitions=kept)
+            version.notes.update(schema=rows.schema.jsonValue(), partitions=kept, progress=progress)
         self._own_versions.append(version)
         self._drop_superseded()
 

@@ -164,3 +164,14 @@ def test_an_unwritten_table_is_empty_only_if_it_has_a_schema(spark, tmp_path):
     assert rows(StoredTable(spark, tmp_path, schema="n int").read()) == []
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path).read()
+
+
+def test_compaction_leaves_a_large_write_alone(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.append(spark.range(50_000, numPartitions=1), "large")
+    (large,) = table.read().inputFiles()
+    for number in range(3):
+        table.append(spark.range(1, numPartitions=1), f"small-{number}")
+    table.compact(max_writes=2)
+    files = table.read().inputFiles()
+    assert len(files) == 2 and large in files and table.read().count() == 50_003
