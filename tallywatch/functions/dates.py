@@ -27,6 +27,11 @@ class DayRange:
         timestamp = as_column(timestamp)
         return (timestamp >= midnight(self.start)) & (timestamp < midnight(self.end))
 
+    def holds_without_zone(self, timestamp: ColumnOrName) -> Column:
+        """The same test for a column of UTC times that are stored without their zone."""
+        start, end = (F.lit(day).cast("timestamp_ntz") for day in (self.start, self.end))
+        return (as_column(timestamp) >= start) & (as_column(timestamp) < end)
+
     def holds_day(self, day: ColumnOrName) -> Column:
         """The same test for a date column."""
         day = as_column(day)

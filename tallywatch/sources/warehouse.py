@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallywatch.functions.dates import DayRange
 from tallywatch.sources import schemas
@@ -81,10 +82,16 @@ class Warehouse:
         event_time, partition = _TIME_COLUMNS[name]
         if partition in rows.columns:
             rows = rows.where(during.holds_day(partition))
+        if dict(rows.dtypes).get(event_time) == "timestamp_ntz":
+            # Only a filter on the stored column, before its conversion, reaches the scan.
+            return schemas.conform(rows.where(during.holds_without_zone(event_time)), name)
         return schemas.conform(rows, name).where(during.holds(event_time))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that it has and will get."""
+        """A table as a stream of the files that it has and will get.
+
+        The files that it has by now are checked like a table's, and later ones must be like them.
+        """
         location = self._location(name)
         if isinstance(location, DataFrame):
             return schemas.conform(location, name)
@@ -94,18 +101,20 @@ class Warehouse:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if location.startswith(CATALOG_PREFIX):
             return schemas.conform(reader.table(location.removeprefix(CATALOG_PREFIX)), name)
-        settings = {**format_of(location), "schema": schemas.ddl(name)}
+        settings = {**format_of(location), "schema": self._stream_schema(name, location)}
         if Files(self.spark, location).is_file(location):
             # A stream takes folders and patterns only, so a lone file is named by a pattern.
             location = f"{location[:-1]}[{location[-1]}]"
         return schemas.conform(reader.load(location, **settings), name)
 
-    def so_far(self, name: str) -> DataFrame:
-        """The rows that a streamed table has by now, which may be none at all."""
-        location = self._location(name)
-        if isinstance(location, DataFrame) or location.startswith(CATALOG_PREFIX):
-            return self.table(name)
-        return self.spark.read.load(location, schema=schemas.ddl(name), **format_of(location))
+    def _stream_schema(self, name: str, location: str) -> StructType | str:
+        if has_own_schema(location):
+            try:
+                return self.spark.read.load(location, **format_of(location)).schema
+            except AnalysisException as problem:
+                if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise schemas.SchemaError(f"table {name}: {problem.getMessage()}") from problem
+        return schemas.ddl(name)
 
     def _location(self, name: str) -> str | DataFrame:
         if name not in self._source:

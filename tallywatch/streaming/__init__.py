@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as new source files arrive.
 
-Rows can be months late and must still count, so no job sets a watermark. Jobs whose state is a
-table of sums keep it in Spark's state store. Jobs that must remember single rows keep them in
-partitioned Parquet tables instead, and read only the partitions that a batch reaches.
+Rows can be months late and must still count, so no job sets a watermark. What a batch writes
+follows the batch and not the history: sums are added to a table that the calendar or the rule keys
+bound, and single rows are only ever appended.
 
 Every job stores its progress in ``<output>/checkpoint`` and resumes from there. It stops once it
 has caught up, unless ``every`` gives an interval at which to keep polling.

@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallywatch import policy
-from tallywatch.functions.dates import MICROS_PER_HOUR, period_start, utc_day
+from tallywatch.functions.dates import MICROS_PER_HOUR, utc_day
 from tallywatch.functions.measures import add_up, measure
 from tallywatch.operators.population import require_present
 from tallywatch.sources import Source, StoredTable, Warehouse, scratch_folder
-from tallywatch.streaming.runner import pin_layout, run_stream
+from tallywatch.streaming.runner import run_stream
+
+BURST_SCHEMA = """
+    client_id string, first_alert timestamp, last_alert timestamp,
+    alerts bigint, rfis bigint, rejects bigint, amount_usd decimal(28,4)
+"""
 
 # The longest pause within a burst, in microseconds.
 _MAX_PAUSE = 24 * MICROS_PER_HOUR
@@ -20,39 +24,32 @@ def stream_alert_bursts(
     spark: SparkSession,
     source: Source,
     *,
-    partition_days: int = policy.PERIOD_DAYS,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a table of bursts: runs of a client's alerts at most 24 hours apart, one case each.
 
-    A late alert may extend a stored burst or join two. The table is partitioned by when bursts
-    end, and those that ended over a day before a batch's earliest alert are left alone.
+    A late alert may extend a burst or join two. So a batch only appends its own bursts, and
+    :func:`read_bursts` joins those that touch.
     """
     arriving = Warehouse(spark, source).stream("screened_txns", files_per_batch)
     alerts = require_present(arriving, "client_id", "txn_ts").where("is_alert")
     output = output or scratch_folder(spark, "bursts")
-    pin_layout(spark, output, partition_days=partition_days)
-    table = StoredTable(
-        spark,
-        f"{output}/table",
-        partition_by=period_start(utc_day("last_alert"), days=partition_days),
-        schema=daily_bursts(alerts).schema,
-    )
+    table = _bursts_table(spark, output)
+
+    def add(batch: DataFrame, label: str) -> None:
+        if table.last_label() != label:
+            table.append(join_bursts(daily_bursts(batch)), label)
+        table.compact()
 
-    def merge_batch(batch: DataFrame, label: str) -> None:
-        if table.last_label() == label:
-            return
-        day_before = F.date_sub(utc_day(F.min("txn_ts")), 1)
-        earliest = batch.agg(period_start(day_before, days=partition_days)).first()[0]
-        if earliest is not None:
-            reachable = [name for name in table.partitions() if name >= earliest.isoformat()]
-            pieces = daily_bursts(batch).unionByName(table.read(reachable))
-            table.replace_partitions(join_bursts(pieces), reachable, label)
+    run_stream(alerts, add, output, every)
+    return read_bursts(spark, output)
 
-    run_stream(alerts, merge_batch, output, every)
-    return table.read()
+
+def read_bursts(spark: SparkSession, output: str) -> DataFrame:
+    """The current bursts in the ``output`` of :func:`stream_alert_bursts`."""
+    return _bursts_table(spark, output).read()
 
 
 def daily_bursts(alerts: DataFrame) -> DataFrame:
@@ -74,5 +71,9 @@ def join_bursts(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _bursts_table(spark: SparkSession, output: str) -> StoredTable:
+    return StoredTable(spark, f"{output}/table", schema=BURST_SCHEMA, merge=join_bursts)
+
+
 def _span(start: str, end: str) -> list[Column]:
     return [F.min(start).alias("first_alert"), F.max(end).alias("last_alert")]

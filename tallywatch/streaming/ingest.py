@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch import policy
 from tallywatch.functions.dates import period_start, utc_day
-from tallywatch.operators.joins import salted_lookup
+from tallywatch.operators.joins import lookup
 from tallywatch.operators.population import require_present
 from tallywatch.operators.versions import latest_changes
-from tallywatch.sources import Source, StoredTable, Warehouse, scratch_folder
-from tallywatch.sources.schemas import SCREENING_COLUMNS
+from tallywatch.sources import Source, StoredTable, Warehouse, materialize, scratch_folder
+from tallywatch.sources.schemas import SCHEMAS, SCREENING_COLUMNS
 from tallywatch.streaming.runner import pin_layout, run_stream
 
 CORRECTED_COLUMNS = (
@@ -23,22 +22,23 @@ CORRECTED_COLUMNS = (
     "is_reject",
     "fraud_flag",
 )
+_CHANGE_COLUMNS = (*CORRECTED_COLUMNS, "is_deleted")
 
 
 def stream_txn_ingest(
     spark: SparkSession,
     source: Source,
     *,
-    partition_days: int = policy.PERIOD_DAYS,
+    partition_days: int = 7,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append arriving payments to ``<output>/table``, each record once however often it comes.
 
-    Deliveries of a record differ in nothing but their load time. They share a partition, so only
-    the batch's partitions are searched for earlier ones. Rows without an id or a time go to
-    ``<output>/quarantine`` with their ``reason``.
+    Deliveries of a record differ in nothing but their load time. They share a partition and a
+    ``digest``, so the search for earlier ones reads only that column of the batch's partitions.
+    Rows without an id or a time go to ``<output>/quarantine`` with their ``reason``.
     """
     reason = F.when(F.isnull("txn_id"), "no_txn_id").when(F.isnull("txn_ts"), "no_time")
     arriving = Warehouse(spark, source).stream("screened_txns", files_per_batch)
@@ -50,51 +50,64 @@ def stream_txn_ingest(
         spark,
         f"{output}/table",
         partition_by=period_start(utc_day("txn_ts"), days=partition_days),
-        schema=arriving.select(*SCREENING_COLUMNS).schema,
+        schema=_records(arriving).schema,
     )
 
     def land(batch: DataFrame, label: str) -> None:
         if quarantine.last_label() != label:
             quarantine.append(batch.where("txn_id IS NULL OR txn_ts IS NULL"), label)
         if clean.last_label() != label:
-            records = require_present(batch, "txn_id", "txn_ts").select(*SCREENING_COLUMNS)
-            nearby = clean.read(clean.partitions_of(records))
-            same_id = salted_lookup(nearby, records, "txn_id", "left_semi")
-            # Copies are merged before the comparison, which would send them all to one task.
-            clean.append(records.distinct().subtract(same_id), label)
+            records = materialize(_records(batch).distinct(), "records")
+            nearby = clean.read(clean.partitions_of(records)).select("digest")
+            known = lookup(nearby, records.select("digest"), "digest", "left_semi")
+            clean.append(lookup(records, known, "digest", "left_anti"), label)
         quarantine.compact()
         clean.compact()
 
     run_stream(arriving, land, output, every)
-    return clean.read()
+    return clean.read().drop("digest")
+
+
+def _records(payments: DataFrame) -> DataFrame:
+    """The valid rows' screening columns, and a SHA-256 of them all."""
+    others = [name for name in SCREENING_COLUMNS if name != "txn_ts"]
+    content = F.to_json(F.struct(F.unix_micros("txn_ts").alias("txn_ts"), *others))
+    digest = F.unhex(F.sha2(content, 256)).alias("digest")
+    return require_present(payments, "txn_id", "txn_ts").select(digest, *SCREENING_COLUMNS)
 
 
 def stream_corrections_upsert(
     spark: SparkSession,
     source: Source,
     *,
-    buckets: int = 16,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the newest state of every corrected payment; return those that are not withdrawn.
 
-    Withdrawals stay in the stored table, so that an older change arriving later cannot revive
-    the payment. The table is split by a hash of the id into ``buckets``, and a batch rewrites only
-    the buckets of its own ids.
+    A batch appends its newest change of each payment, and :func:`read_corrected` picks the newest
+    of all. Withdrawals stay stored, so that an older change arriving later cannot revive a payment.
     """
     arriving = Warehouse(spark, source).stream("txn_corrections", files_per_batch)
-    changes = require_present(arriving, "txn_id").select(*CORRECTED_COLUMNS, "is_deleted")
     output = output or scratch_folder(spark, "corrections")
-    pin_layout(spark, output, buckets=buckets)
-    bucket = F.pmod(F.xxhash64("txn_id"), F.lit(buckets))
-    table = StoredTable(spark, f"{output}/table", partition_by=bucket, schema=changes.schema)
+    table = _changes_table(spark, output)
 
     def upsert(batch: DataFrame, label: str) -> None:
-        touched = table.partitions_of(batch)
-        newest = latest_changes(batch.unionByName(table.read(touched)))
-        table.replace_partitions(newest, touched, label)
+        if table.last_label() != label:
+            table.append(latest_changes(batch), label)
+        table.compact()
+
+    run_stream(arriving.select(*_CHANGE_COLUMNS), upsert, output, every)
+    return read_corrected(spark, output)
+
+
+def read_corrected(spark: SparkSession, output: str) -> DataFrame:
+    """The current payments in the ``output`` of :func:`stream_corrections_upsert`."""
+    newest = _changes_table(spark, output).read()
+    return newest.where("is_deleted IS NOT TRUE").select(*CORRECTED_COLUMNS)
+
 
-    run_stream(changes, upsert, output, every)
-    return table.read().where("is_deleted IS NOT TRUE").select(*CORRECTED_COLUMNS)
+def _changes_table(spark: SparkSession, output: str) -> StoredTable:
+    schema = ", ".join(f"{name} {SCHEMAS['txn_corrections'][name]}" for name in _CHANGE_COLUMNS)
+    return StoredTable(spark, f"{output}/table", schema=schema, merge=latest_changes)

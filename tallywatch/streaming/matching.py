@@ -5,18 +5,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatch import policy
 from tallywatch.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, period_start, utc_day
 from tallywatch.functions.numbers import floor_div
 from tallywatch.operators.evaluations import rule_hits
-from tallywatch.operators.joins import salted_lookup, union_all
+from tallywatch.operators.joins import salted_join, salted_lookup, union_all
 from tallywatch.operators.population import require_present
 from tallywatch.sources import Source, StoredTable, Warehouse, materialize, scratch_folder
 from tallywatch.streaming.runner import pin_layout, run_stream
 
 MATCH_SCHEMA = """
     eval_ts timestamp, txn_id string, rule_id string,
-    txn_ts timestamp, client_id string, amount_usd decimal(18,4)
+    txn_ts timestamp, client_id string, amount_usd decimal(18,4), ends_wait boolean
 """
 
 _COLUMNS = {
@@ -33,7 +32,7 @@ def stream_hit_txn_match(
     spark: SparkSession,
     source: Source,
     *,
-    partition_days: int = policy.PERIOD_DAYS,
+    partition_days: int = 7,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
@@ -53,14 +52,28 @@ def stream_hit_txn_match(
     pin_layout(spark, output, partition_days=partition_days)
     join = _LoggedJoin(spark, output, partition_days)
     run_stream(arriving, join.add_batch, output, every)
-    return join.matches.read()
+    return read_matches(spark, output)
+
+
+def read_matches(spark: SparkSession, output: str) -> DataFrame:
+    """The current rows in the ``output`` of :func:`stream_hit_txn_match`."""
+    rows = _matches_table(spark, output).read()
+    waited, ended = rows.where("txn_ts IS NULL"), rows.where("ends_wait")
+    waiting = salted_lookup(waited, ended, ["eval_ts", "txn_id"], "left_anti")
+    return union_all(waiting, rows.where("txn_ts IS NOT NULL")).drop("ends_wait")
+
+
+def _matches_table(spark: SparkSession, output: str) -> StoredTable:
+    """Pairs, and hits that had no payment when they came. A later pair ``ends_wait`` for those."""
+    return StoredTable(spark, f"{output}/table", schema=MATCH_SCHEMA)
 
 
 class _LoggedJoin:
     """An outer join of two streams. Spark's own needs a watermark and would drop late rows.
 
     Both sides are logged by period. A batch's hits are joined to all payments within their reach,
-    and its payments to the earlier hits within theirs, which finds each pair exactly once.
+    and its payments to the earlier hits within theirs, which finds each pair exactly once. Pairs
+    never change, so a batch only appends.
     """
 
     def __init__(self, spark: SparkSession, output: str, partition_days: int):
@@ -69,26 +82,22 @@ class _LoggedJoin:
         by_side = F.concat_ws("_", side, period)
         self._log = StoredTable(spark, f"{output}/arrivals", by_side, rebalance=False)
         self._reach = timedelta(days=partition_days, microseconds=_MAX_DELAY)
-        self.matches = StoredTable(spark, f"{output}/table", period, schema=MATCH_SCHEMA)
+        self._matches = _matches_table(spark, output)
 
     def add_batch(self, batch: DataFrame, label: str) -> None:
-        if self.matches.last_label() == label:
+        if self._matches.last_label() == label:
             return
         if self._log.last_label() != label:
             self._log.append(batch, label)
 
         new_hits, new_payments = self._new("hits"), self._new("payments")
-        pairs = union_all(
-            _pairs(new_hits, union_all(new_payments, self._earlier("payments", near="hits"))),
-            _pairs(self._earlier("hits", near="payments"), new_payments),
-        )
-        pairs = materialize(pairs, "pairs")
-
-        periods = self.matches.partitions_of(union_all(new_hits, pairs))
-        rows = union_all(self.matches.read(periods), new_hits)
-        waiting, matched = rows.where("txn_ts IS NULL"), rows.where("txn_ts IS NOT NULL")
-        still_waiting = salted_lookup(waiting, pairs, ["eval_ts", "txn_id"], "left_anti")
-        self.matches.replace_partitions(union_all(matched, still_waiting, pairs), periods, label)
+        prompt = _pairs(new_hits, union_all(new_payments, self._earlier("payments", near="hits")))
+        late = _pairs(self._earlier("hits", near="payments"), new_payments)
+        prompt = materialize(prompt, "pairs")
+        waiting = salted_lookup(new_hits, prompt, ["eval_ts", "txn_id"], "left_anti")
+        rows = union_all(waiting, prompt, late.withColumn("ends_wait", F.lit(True)))
+        self._matches.append(rows, label)
+        self._matches.compact()
         self._log.compact()
 
     def _new(self, side: str) -> DataFrame:
@@ -124,5 +133,5 @@ def _pairs(hits: DataFrame, payments: DataFrame) -> DataFrame:
     first_block = floor_div(hit_at - _MAX_DELAY, block_length)
     wanted = hits.withColumn("block", F.explode(F.array(first_block, first_block + 1)))
     offers = payments.withColumn("block", floor_div(paid_at, block_length))
-    same_block = salted_lookup(offers, wanted, ["txn_id", "block"], "inner").drop("block")
+    same_block = salted_join(wanted, offers, ["txn_id", "block"]).drop("block")
     return same_block.where((hit_at - paid_at).between(-_MAX_LEAD, _MAX_DELAY))

@@ -1,22 +1,16 @@
 """Running a stream into a stored table."""
 
 import json
-from collections.abc import Callable, Sequence
-from threading import Lock
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallywatch.operators.joins import fits_broadcast
 from tallywatch.sources import StoredTable, temporary_tables
 from tallywatch.sources.files import Files
 
-# State partitions for sums whose number the calendar bounds. Each partition writes its own files
-# in every batch, so a cluster's usual thousands would cost far more than the sums themselves.
-_FEW_PARTITIONS = 4
+Step = Callable[[DataFrame], DataFrame]
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_starting = Lock()
+_PLANNING_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")
 
 
 def run_stream(
@@ -25,42 +19,54 @@ def run_stream(
     output: str,
     every: str | None,
     mode: str = "append",
-    partitions: int | None = None,
 ) -> None:
     """Hand each micro-batch to ``write_batch`` together with a label that names it.
 
     After a stop, Spark offers the last batch again under the same label. A writer that is not
-    idempotent by itself skips the batch if its table already carries that label.
+    idempotent by itself skips the batch if its table already carries that label. ``mode`` is
+    ``append`` for ``rows`` that Spark keeps no state for, and ``update`` for an aggregate.
     """
+    settings = {name: rows.sparkSession.conf.get(name) for name in _PLANNING_SETTINGS}
 
     def write(batch: DataFrame, number: int) -> None:
+        # Spark would plan a batch with the settings of the stream's first run, for its state.
+        if mode == "append":
+            for name, value in settings.items():
+                batch.sparkSession.conf.set(name, value)
         with temporary_tables(batch.sparkSession):
             write_batch(batch, f"batch-{number}")
 
-    writer = (
+    query = (
         rows.writeStream.outputMode(mode)
         .foreachBatch(write)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        .start()
     )
-    query = _start(writer, rows.sparkSession, partitions)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def keep_current(
-    totals: DataFrame, output: str, every: str | None, lookups: Sequence[DataFrame] = ()
+def keep_totals(
+    rows: DataFrame, tally: Step, combine: Step, output: str, every: str | None
 ) -> DataFrame:
-    """Replace ``<output>/table`` by a small streaming aggregate after each batch; return it.
+    """Keep the small table ``<output>/table`` of sums over a stream current, and return it.
 
-    If one of the ``lookups`` that the stream joins is too large to broadcast, whole batches are
-    shuffled and the stream keeps the session's number of partitions.
+    ``tally`` sums one batch and ``combine`` merges such sums. Each batch is planned on its own, as
+    an ordinary job, so it gets the partitions and joins that suit it and today's lookup tables.
     """
-    table = StoredTable(totals.sparkSession, f"{output}/table", schema=totals.schema)
-    partitions = _FEW_PARTITIONS if all(map(fits_broadcast, lookups)) else None
-    run_stream(totals, table.replace, output, every, "complete", partitions)
+    spark = rows.sparkSession
+    schema = combine(tally(spark.createDataFrame([], rows.schema))).schema
+    table = StoredTable(spark, f"{output}/table", schema=schema)
+
+    def add(batch: DataFrame, label: str) -> None:
+        if table.last_label() != label:
+            sums = tally(batch)
+            table.replace(combine(sums.unionByName(table.read().select(sums.columns))), label)
+
+    run_stream(rows, add, output, every)
     return table.read()
 
 
@@ -74,14 +80,3 @@ def pin_layout(spark: SparkSession, output: str, **layout: int) -> None:
         files.create_text(path, json.dumps(layout))
     elif (pinned := json.loads(files.read_text(path))) != layout:
         raise ValueError(f"{output} was started with {pinned} and cannot continue with {layout}")
-
-
-def _start(writer: DataStreamWriter, spark: SparkSession, partitions: int | None) -> StreamingQuery:
-    """A query copies the settings as it starts, so the session gets its own value back at once."""
-    with _starting:
-        usual = spark.conf.get(_PARTITIONS_SETTING)
-        spark.conf.set(_PARTITIONS_SETTING, partitions or usual)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, usual)

@@ -1,4 +1,4 @@
-"""Streams that keep sums current. Each batch is summed before it reaches the state store."""
+"""Streams that keep sums current. Each batch is summed on its own and added once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +8,16 @@ from tallywatch.functions.dates import week_start
 from tallywatch.functions.measures import add_up, measure
 from tallywatch.functions.numbers import pct
 from tallywatch.operators.evaluations import hits_on_verifying_rules
+from tallywatch.operators.joins import union_all
 from tallywatch.operators.population import (
     eligible,
-    eligible_with_tiers,
     has_monitored_type,
     require_present,
+    tally_eligible,
 )
 from tallywatch.operators.ranking import number_rows, top_k
-from tallywatch.sources import Source, StoredTable, Warehouse, scratch_folder
-from tallywatch.streaming.runner import keep_current, run_stream
+from tallywatch.sources import Source, StoredTable, Warehouse, materialize, scratch_folder
+from tallywatch.streaming.runner import keep_totals, run_stream
 
 LEADERBOARD_SCHEMA = (
     "rule_id string, rule_rank int, alerts bigint, rfis bigint, rejects bigint, clients bigint"
@@ -37,12 +38,17 @@ def stream_weekly_core(
     """
     tables = Warehouse(spark, source)
     arriving = require_present(tables.stream("screened_txns", files_per_batch), "txn_ts")
-    lookups = tables.excluded_accounts, tables.client_segments
-    payments = eligible_with_tiers(arriving, *lookups, like=tables.so_far("screened_txns"))
-    weekly = payments.groupBy(week_start("txn_ts"), "tier").agg(
-        *measure("txns", "alerts", "rfis", "rejects", "adj_alerts", "fraud_txns", "total_amt")
-    )
-    return keep_current(weekly, output or scratch_folder(spark, "weekly-core"), every, lookups)
+    names = ["txns", "alerts", "rfis", "rejects", "adj_alerts", "fraud_txns", "total_amt"]
+
+    def tally(batch: DataFrame) -> DataFrame:
+        keys = [week_start("txn_ts")]
+        return tally_eligible(batch, tables.excluded_accounts, keys, names, tables.client_segments)
+
+    def combine(sums: DataFrame) -> DataFrame:
+        return sums.groupBy("week_start", "tier").agg(*add_up(*names))
+
+    output = output or scratch_folder(spark, "weekly-core")
+    return keep_totals(arriving, tally, combine, output, every)
 
 
 def stream_alert_rate_monitor(
@@ -60,20 +66,21 @@ def stream_alert_rate_monitor(
     ``breach`` marks windows with enough payments and too many alerts, as when a rule misfires.
     """
     arriving = Warehouse(spark, source).stream("screened_txns", files_per_batch)
-    windows = (
-        require_present(arriving, "txn_ts")
-        .where(has_monitored_type())
-        .groupBy(F.window("txn_ts", "24 hours", "6 hours"), "txn_type")
-        .agg(*measure("txns", "alerts", "rejects"))
-    )
-    breach = (windows.txns >= min_txns) & (windows.alerts * 100 > windows.txns * max_alert_pct)
-    rates = windows.select(
-        F.col("window.start").alias("window_start"),
-        *windows.drop("window").columns,
-        pct("alerts", "txns").alias("alert_pct"),
-        breach.alias("breach"),
-    )
-    return keep_current(rates, output or scratch_folder(spark, "alert-rates"), every)
+    payments = require_present(arriving, "txn_ts").where(has_monitored_type())
+    names, txns, alerts = ["txns", "alerts", "rejects"], F.col("txns"), F.col("alerts")
+
+    def tally(batch: DataFrame) -> DataFrame:
+        windows = batch.groupBy(F.window("txn_ts", "24 hours", "6 hours"), "txn_type")
+        sums = windows.agg(*measure(*names))
+        return sums.selectExpr("window.start AS window_start", "txn_type", *names)
+
+    def combine(sums: DataFrame) -> DataFrame:
+        breach = (txns >= min_txns) & (alerts * 100 > txns * max_alert_pct)
+        windows = sums.groupBy("window_start", "txn_type").agg(*add_up(*names))
+        return windows.withColumns({"alert_pct": pct(alerts, txns), "breach": breach})
+
+    output = output or scratch_folder(spark, "alert-rates")
+    return keep_totals(payments, tally, combine, output, every)
 
 
 def stream_verification_hits(
@@ -90,14 +97,18 @@ def stream_verification_hits(
     """
     tables = Warehouse(spark, source)
     arriving = require_present(tables.stream("rule_evaluations", files_per_batch), "eval_ts")
-    hits = hits_on_verifying_rules(arriving, tables.rule_versions)
-    weekly = hits.groupBy(week_start("eval_ts"), "rule_id").agg(
-        F.max("rule_name").alias("rule_name"),
-        F.count("*").alias("hits"),
-        F.max("eval_ts").alias("last_hit"),
-    )
+
+    def tally(batch: DataFrame) -> DataFrame:
+        hits = hits_on_verifying_rules(batch, tables.rule_versions)
+        single = F.lit(1).alias("hits"), F.col("eval_ts").alias("last_hit")
+        return hits.select(week_start("eval_ts"), "rule_id", "rule_name", *single)
+
+    def combine(sums: DataFrame) -> DataFrame:
+        name, last_hit = F.max("rule_name").alias("rule_name"), F.max("last_hit").alias("last_hit")
+        return sums.groupBy("week_start", "rule_id").agg(name, *add_up("hits"), last_hit)
+
     output = output or scratch_folder(spark, "verification-hits")
-    return keep_current(weekly, output, every, [tables.rule_versions])
+    return keep_totals(arriving, tally, combine, output, every)
 
 
 def stream_rule_leaderboard(
@@ -111,23 +122,38 @@ def stream_rule_leaderboard(
 ) -> DataFrame:
     """Keep the rule keys with most alerts, and their exact client counts, current.
 
-    The state holds sums per rule and client for all rules, so one that enters the list late
-    brings its full counts, and a hot rule is spread over its clients.
+    ``<output>/rules`` holds the sums of all rule keys, so one that enters the list late brings its
+    full counts. Spark's state store remembers each key's clients, and a batch looks up only its own.
     """
-    tables, counts = Warehouse(spark, source), ["alerts", "rfis", "rejects"]
+    tables, counts = Warehouse(spark, source), ["alerts", "rfis", "rejects", "clients"]
     output = output or scratch_folder(spark, "leaderboard")
     table = StoredTable(spark, f"{output}/table", schema=LEADERBOARD_SCHEMA)
-
-    def replace_leaderboard(pairs: DataFrame, label: str) -> None:
-        clients = F.count("client_id").alias("clients")
-        totals = pairs.groupBy("rule_id").agg(*add_up(*counts), clients)
+    totals = StoredTable(spark, f"{output}/rules", schema=table.read().drop("rule_rank").schema)
+
+    def add(batch: DataFrame, label: str) -> None:
+        # A batch that is offered again must still be read, or Spark would not store its state.
+        sums = batch.groupBy("rule_id").agg(*measure(*counts[:-1]), F.count("new").alias("clients"))
+        sums = materialize(sums, "rule-sums")
+        if totals.last_label() != label:
+            both = sums.unionByName(totals.read())
+            totals.replace(both.groupBy("rule_id").agg(*add_up(*counts)), label)
         order = [F.desc("alerts"), "rule_id"]
-        leaders = number_rows(top_k(totals, order, rules), *order, name="rule_rank")
-        table.replace(leaders.select("rule_id", "rule_rank", *counts, "clients"), label)
+        leaders = number_rows(top_k(totals.read(), order, rules), *order, name="rule_rank")
+        table.replace(leaders.select("rule_id", "rule_rank", *counts), label)
 
     arriving = tables.stream("screened_txns", files_per_batch)
-    alerts = arriving.where("is_alert AND rule_key IS NOT NULL")
-    alerts = eligible(alerts, tables.excluded_accounts, tables.so_far("screened_txns"))
-    sums = alerts.groupBy(F.col("rule_key").alias("rule_id"), "client_id").agg(*measure(*counts))
-    run_stream(sums, replace_leaderboard, output, every, mode="complete")
+    alerts = eligible(arriving.where("is_alert AND rule_key IS NOT NULL"), tables.excluded_accounts)
+    alerts = alerts.selectExpr("rule_key rule_id", "client_id", "is_alert", "is_rfi", "is_reject")
+    run_stream(union_all(alerts, _new_clients(alerts)), add, output, every, mode="update")
     return table.read()
+
+
+def _new_clients(alerts: DataFrame) -> DataFrame:
+    """A row for each rule and ``new`` client, in the batch that first brings the two together.
+
+    Unlike dropping duplicates, an aggregate collapses a hot pair before the shuffle. In a stream,
+    the current time is that of the batch, and stays the same if the batch is run again.
+    """
+    stamped = require_present(alerts, "client_id").withColumn("batch", F.current_timestamp())
+    seen = stamped.groupBy("rule_id", "client_id").agg(F.min("batch"), F.max("batch"))
+    return seen.where(seen["min(batch)"] == seen["max(batch)"]).selectExpr("rule_id", "client_id new")

@@ -17,6 +17,9 @@ LARGE_SCALE_SETTINGS = {
 
 _recording: ContextVar[list[str]] = ContextVar("recording")
 
+# Recordings that also cover the threads on which Spark runs a stream's batches.
+_shared_recordings: list[list[str]] = []
+
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
@@ -38,14 +41,18 @@ def plan_of(frame: DataFrame) -> str:
 
 
 @contextmanager
-def recorded_plans() -> Iterator[list[str]]:
+def recorded_plans(all_threads: bool = False) -> Iterator[list[str]]:
     """Gather the plans of the tables that are written within the block."""
     plans: list[str] = []
     outer = _recording.set(plans)
+    if all_threads:
+        _shared_recordings.append(plans)
     try:
         yield plans
     finally:
         _recording.reset(outer)
+        if all_threads:
+            _shared_recordings.pop()
 
 
 def record_writes():
@@ -53,7 +60,7 @@ def record_writes():
     write = DataFrameWriter.parquet
 
     def recording(writer, path):
-        if (plans := _recording.get(None)) is not None:
+        if (plans := _recording.get(next(iter(_shared_recordings), None))) is not None:
             plans.append(plan_of(writer._df))
         write(writer, path)
 

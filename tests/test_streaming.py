@@ -1,20 +1,25 @@
 """Streams give the batch answer whatever the arrival order, and across stops."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partialmethod
 from time import monotonic, sleep
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallywatch import jobs
 from tallywatch.definitions import sql_for
-from tallywatch.sources import StoredTable
+from tallywatch.sources import SchemaError, StoredTable
+from tallywatch.sources.schemas import SCHEMAS
+from tallywatch.streaming import runner
 from tests.awkward import awkward_tables
 from tests.builders import alert, deliver, evaluation, payment, result
 from tests.compare import assert_matches_sql, rows
 from tests.faults import stop_after_commit, stop_before_commit
+from tests.plans import recorded_plans
 
 STREAMS = [name for name in jobs.__all__ if name.startswith("stream_")]
 STREAMED_TABLES = ("screened_txns", "rule_evaluations", "txn_corrections")
@@ -45,14 +50,16 @@ def test_shuffled_arrivals_and_stops_lose_and_double_nothing(spark, warehouse, t
     assert assert_matches_sql(run(), source, sql_for(name)) > 0
 
 
-@pytest.mark.parametrize("name", ["stream_hit_txn_match", "stream_alert_bursts"])
-def test_batches_reach_across_partitions_of_one_day(spark, warehouse, tmp_path, name):
+@pytest.mark.parametrize(
+    ("name", "layout"), [("stream_hit_txn_match", {"partition_days": 1}), ("stream_alert_bursts", {})]
+)
+def test_batches_reach_across_days(spark, warehouse, tmp_path, name, layout):
     source = warehouse(screened_txns=[alert("t1", "2026-08-04 23:59"), alert("t2", "2026-08-12")])
     deliver(source, "screened_txns", [alert("t3", "2026-08-05 23:59")])
     deliver(source, "screened_txns", [alert("t4", "2026-08-04 23:59")])
     hits = [evaluation(f"t{n}", "2026-08-11 23:59", result("R1")) for n in range(1, 5)]
     deliver(source, "rule_evaluations", hits)
-    table = getattr(jobs, name)(spark, source, partition_days=1, output=tmp_path, files_per_batch=1)
+    table = getattr(jobs, name)(spark, source, output=tmp_path, files_per_batch=1, **layout)
     assert assert_matches_sql(table, source, sql_for(name)) > 0
 
 
@@ -80,9 +87,9 @@ def test_a_polling_stream_picks_up_new_files(spark, warehouse, tmp_path):
 
 
 def test_an_output_cannot_change_its_partitioning(spark, empty, tmp_path):
-    jobs.stream_corrections_upsert(spark, empty, buckets=2, output=tmp_path)
+    jobs.stream_txn_ingest(spark, empty, partition_days=2, output=tmp_path)
     with pytest.raises(ValueError, match="cannot continue"):
-        jobs.stream_corrections_upsert(spark, empty, buckets=3, output=tmp_path)
+        jobs.stream_txn_ingest(spark, empty, partition_days=3, output=tmp_path)
 
 
 def test_a_late_alert_joins_two_bursts(spark, warehouse, tmp_path):
@@ -125,3 +132,81 @@ def test_ingest_drops_redeliveries_and_quarantines_with_a_reason(spark, warehous
     assert rows(clean, "txn_id", "is_alert") == [("t1", False), ("t1", True)]
     quarantine = StoredTable(spark, tmp_path / "quarantine").read()
     assert rows(quarantine, "txn_id", "reason") == [(None, "no_txn_id"), ("t2", "no_time")]
+
+
+@pytest.fixture
+def generated(data_dir, tmp_path_factory):
+    """A generated warehouse to which more files can be delivered."""
+    folder = tmp_path_factory.mktemp("generated")
+    for name in (f"{table}.parquet" for table in SCHEMAS):
+        (folder / name).mkdir()
+        (folder / name / "000.parquet").symlink_to(data_dir / "sf0.01" / name)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_corrections_upsert", "stream_alert_bursts", "stream_hit_txn_match", "stream_txn_ingest"],
+)
+def test_a_late_row_writes_a_few_rows_and_reads_no_wide_history(
+    spark, generated, tmp_path, configure, monkeypatch, name
+):
+    # Compaction keeps its usual pace here; after every batch, it would rewrite tiny partitions.
+    monkeypatch.undo()
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    getattr(jobs, name)(spark, generated, output=tmp_path)
+    stored = set(tmp_path.rglob("*.parquet"))
+    late = alert("late", "2025-12-03", change_id=10**9)
+    deliver(generated, "screened_txns", [late])
+    deliver(generated, "txn_corrections", [late])
+    deliver(generated, "rule_evaluations", [evaluation("late", "2025-12-04", result("R1"))])
+
+    with recorded_plans(all_threads=True) as plans:
+        table = getattr(jobs, name)(spark, generated, output=tmp_path)
+    written = set(tmp_path.rglob("*.parquet")) - stored
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in written) <= 3
+    history = [node for plan in plans for node in plan.split("\n\n") if f"{tmp_path}/table" in node]
+    assert all("ReadSchema: struct<digest:binary>" in scan for scan in history)
+    assert bool(history) == (name == "stream_txn_ingest")
+    assert_matches_sql(table, generated, sql_for(name))
+
+
+def test_the_leaderboard_handles_only_the_pairs_of_a_batch(spark, warehouse, tmp_path, monkeypatch):
+    source = warehouse(screened_txns=[alert(client_id=f"C{number}") for number in range(50)])
+    jobs.stream_rule_leaderboard(spark, source, output=tmp_path)
+    sizes = []
+
+    def counting(stream, write, *others, **options):
+        def count_and_write(batch, label):
+            sizes.append(batch.count())
+            write(batch, label)
+
+        runner.run_stream(stream, count_and_write, *others, **options)
+
+    monkeypatch.setattr("tallywatch.streaming.totals.run_stream", counting)
+    deliver(source, "screened_txns", [alert(client_id="C1"), alert(client_id="new")])
+    leaders = jobs.stream_rule_leaderboard(spark, source, output=tmp_path)
+    assert sizes == [3] and rows(leaders) == [("R1", 1, 52, 0, 0, 51)]
+
+
+def test_resumed_totals_follow_the_new_settings_and_shuffle_no_payments(
+    spark, warehouse, tmp_path, configure
+):
+    source = warehouse(screened_txns=[payment()])
+    jobs.stream_weekly_core(spark, source, output=tmp_path)
+    deliver(source, "screened_txns", [payment()])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "11"})
+    with recorded_plans(all_threads=True) as plans:
+        assert rows(jobs.stream_weekly_core(spark, source, output=tmp_path), "txns") == [(2,)]
+    shuffles = [node for node in plans[0].split("\n\n") if "hashpartitioning" in node]
+    assert {count for node in shuffles for count in re.findall(r", (\d+)\), ENSURE", node)} == {"11"}
+    assert not any("amount_usd" in node for node in shuffles)
+
+
+def test_a_stream_refuses_files_that_lack_a_column_but_may_start_on_none(spark, awkward, tmp_path):
+    source = {"screened_txns": tmp_path}
+    assert rows(jobs.stream_alert_rate_monitor(spark, source)) == []
+    payments = pq.read_table(awkward / "screened_txns.parquet")
+    pq.write_table(payments.drop_columns("is_alert"), tmp_path / "000.parquet")
+    with pytest.raises(SchemaError, match="is_alert is missing"):
+        jobs.stream_alert_rate_monitor(spark, source)
