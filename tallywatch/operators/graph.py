@@ -5,8 +5,6 @@ The two helpers that run inside tasks are nested functions, so executors need no
 installed.
 """
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,6 +52,7 @@ def nearest_origin(
 ) -> DataFrame:
     """For each client connected to one of ``origins``: the ``hops`` to it and the least ``origin``.
 
+    Accounts of one client and components without an origin lead nowhere and are dropped first.
     Components of at most ``max_links`` links are searched to the end within tasks. Larger ones
     are searched by joins, a few hops at a time. That uses up their links, until the rest falls
     apart into small components, so a long tail on a large component takes no pass per hop. Only a
@@ -61,8 +60,13 @@ def nearest_origin(
     """
     frontier = origins.selectExpr("client_id", "0 AS hops", "client_id AS origin")
     reached = [frontier]
+    shared = links.groupBy("account_id").count().where("count > 1")
+    links = materialize(lookup(links, shared, "account_id", "left_semi"), "shared-links")
     while True:
-        labelled = lookup(links, connected_components(links), "client_id", "inner")
+        members = connected_components(links)
+        entered = lookup(members, frontier, "client_id", "left_semi").select("component").distinct()
+        members = materialize(lookup(members, entered, "component", "left_semi"), "members")
+        labelled = lookup(links, members, "client_id", "inner")
         small, large = split_heavy(labelled, "component", max_links)
         reached.append(_search_within_tasks(lookup(small, frontier, "client_id"), max_links))
         if large is None:
@@ -132,28 +136,38 @@ def _advance(links: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def _search_within_tasks(links: DataFrame, max_links: int) -> DataFrame:
-    """Search small components breadth-first from their frontier clients, many at a time."""
+    """Search many small components at once, level by level from their frontier clients.
+
+    All of those are equally far from an origin.
+    """
 
     def search(table):
-        accounts_of, clients_of, known = defaultdict(list), defaultdict(list), {}
-        columns = table.select(["client_id", "account_id", "hops", "origin"]).to_pydict()
-        for client, account, hops, origin in zip(*columns.values()):
-            accounts_of[client].append(account)
-            clients_of[account].append(client)
-            if origin is not None:
-                known[client] = (hops, origin)
-
-        # The queue stays sorted by hops and origin, so the first visit is the best one.
-        queue, found = sorted(known, key=known.get), []
-        for client in queue:
-            hops, origin = known[client]
-            for account in accounts_of[client]:
-                for neighbour in clients_of.pop(account, ()):
-                    if neighbour not in known:
-                        known[neighbour] = (hops + 1, origin)
-                        queue.append(neighbour)
-                        found.append({"client_id": neighbour, "hops": hops + 1, "origin": origin})
-        return pa.Table.from_pylist(found, table.select(["client_id", "hops", "origin"]).schema)
+        clients, accounts = (
+            table[name].combine_chunks().dictionary_encode() for name in ("client_id", "account_id")
+        )
+        a, b = clients.indices.to_numpy(), accounts.indices.to_numpy() + len(clients.dictionary)
+        neighbours = np.append(b, a)[np.append(a, b).argsort()]
+        degrees = np.bincount(np.append(a, b))
+        ends = degrees.cumsum()
+
+        starts = table.append_column("node", clients.indices).drop_null().sort_by("origin")
+        frontier, firsts = np.unique(starts["node"].to_numpy(), return_index=True)
+        nearest, steps = np.full(len(degrees), len(starts)), np.zeros(len(degrees), np.int32)
+        nearest[frontier], step = firsts, 0
+        while len(frontier):
+            counts, step = degrees[frontier], step + 1
+            places = (ends[frontier] - counts.cumsum()).repeat(counts) + np.arange(counts.sum())
+            met, offers = neighbours[places], nearest[frontier].repeat(counts)
+            is_new = nearest[met] == len(starts)
+            np.minimum.at(nearest, met[is_new], offers[is_new])
+            frontier = np.unique(met[is_new])
+            steps[frontier] = step
+
+        found = np.flatnonzero(steps[: len(clients.dictionary)])
+        sources = starts.take(nearest[found])
+        hops = sources["hops"].to_numpy() + steps[found] // 2
+        columns = [clients.dictionary.take(found), hops, sources["origin"]]
+        return pa.table(columns, names=["client_id", "hops", "origin"])
 
     cores = links.sparkSession.sparkContext.defaultParallelism
     batches = max(cores, links.count() // max_links)

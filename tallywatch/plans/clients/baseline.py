@@ -11,8 +11,9 @@ from tallywatch.functions.measures import measure
 from tallywatch.operators.joins import salted_lookup, split_heavy, union_all
 from tallywatch.sources import Source, Warehouse, materialize
 
-# How many standard deviations a log amount may lie from its client's mean.
-_LIMIT = 3
+# How many standard deviations a log amount may lie from its client's mean. The allowance for
+# rounding keeps an amount that lies exactly on the limit, in whatever order the sums were taken.
+_LIMIT = 3 + 1e-9
 
 
 def client_amount_baseline(

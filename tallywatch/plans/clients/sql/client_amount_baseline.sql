@@ -7,7 +7,8 @@ WITH RECURSIVE trims AS (
     UNION ALL
     SELECT client_id, txns, usual, rounds + 1
     FROM (
-        SELECT *, [amount FOR amount IN amounts IF abs(ln(amount) - mean) <= 3 * deviation] AS usual
+        SELECT *,
+            [one FOR one IN amounts IF abs(ln(one) - mean) <= (3 + 1e-9) * deviation] AS usual
         FROM (
             SELECT *,
                 list_avg([ln(amount) FOR amount IN amounts]) AS mean,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallywatch import jobs
 from tallywatch.definitions import sql_for
 from tallywatch.operators import graph
-from tallywatch.operators.joins import lookup, salted_lookup
+from tallywatch.operators.joins import lookup, salted_join, salted_lookup
 from tallywatch.operators.ranking import running_totals
 from tests.builders import accounts, alert, payment
 from tests.compare import assert_matches_sql, rows
@@ -140,3 +140,34 @@ def test_distances_in_a_large_component_with_a_long_tail(spark, warehouse):
 def test_distances_found_by_joins_alone(spark, awkward):
     distances = jobs.fraud_link_distance(spark, awkward, max_links_per_task=1)
     assert_matches_sql(distances, awkward, sql_for("fraud_link_distance"))
+
+
+@pytest.mark.parametrize("max_rows_per_task", [5, 1_000])
+def test_amounts_exactly_three_deviations_out_are_kept(spark, warehouse, max_rows_per_task):
+    payments = [
+        payment(client_id=f"C{scale}", amount_usd=amount * scale)
+        for scale in range(1, 41)
+        for amount in [10] * 2 + [100] * 33 + [1_000] * 2
+    ]
+    source = warehouse(screened_txns=payments)
+    baselines = jobs.client_amount_baseline(spark, source, max_rows_per_task=max_rows_per_task)
+    assert rows(baselines, "kept", "rounds") == [(37, 0)] * 40
+
+
+def test_a_hot_key_on_either_side_of_a_join_is_spread(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    ids = spark.range(6_000, numPartitions=2)
+    hits = ids.selectExpr("if(id % 2 = 0, 1, id) AS key", "id AS hit")
+    payments = ids.selectExpr("if(id % 2 = 0, 3, id) AS key", "id AS payment")
+    joined = salted_join(hits, payments, ["key"])
+    assert rows(joined) == rows(hits.join(payments, "key"))
+    assert max(rows(joined.groupBy(F.spark_partition_id()).count(), "count")) < (2_500,)
+
+
+def test_only_shared_accounts_near_fraud_are_searched(spark, warehouse):
+    fraud = payment(client_id="near0", account_id="own", fraud_flag=1)
+    source = warehouse(screened_txns=[*chain("near", 4), *chain("far", 30), fraud])
+    with patch.object(graph, "_search_within_tasks", wraps=graph._search_within_tasks) as search:
+        assert jobs.fraud_link_distance(spark, source).count() == 4
+    searched = set(rows(search.call_args.args[0], "account_id"))
+    assert searched == {("near-1",), ("near-2",), ("near-3",)}
