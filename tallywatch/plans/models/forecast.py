@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallywatch import policy
-from tallywatch.functions.dates import DayRange, utc_day
+from tallywatch.functions.dates import midnight, period_start, utc_day
+from tallywatch.operators.joins import union_all
 from tallywatch.operators.population import tally_eligible
 from tallywatch.sources import Source, Warehouse
 
@@ -15,35 +16,30 @@ DEFAULT_FIRST_DAY = policy.DEFAULT_AS_OF - timedelta(days=HORIZON_DAYS)
 
 
 def alert_volume_forecast(
-    spark: SparkSession,
-    source: Source,
-    *,
-    first_day: date = DEFAULT_FIRST_DAY,
-    history_weeks: int = 16,
+    spark: SparkSession, source: Source, *, first_day: date = DEFAULT_FIRST_DAY
 ) -> DataFrame:
     """Forecast daily alerts per payment type for four weeks, next to what then happened.
 
     Payment volume is far steadier than alert volume, so the forecast is a linear trend of
-    payments, times the weekday's share of them, times an alert rate. That rate is the median
-    over past weeks, which ignores misfiring rules. Only days before ``first_day`` are learned
-    from; ``flat_baseline``, the mean of the last 28 of them, is the figure to beat.
+    payments, times a factor for the weekday, times an alert rate. That rate is the median over
+    past weeks, which ignores misfiring rules. The model learns from all days between the first
+    payment and ``first_day``, save whole weeks without any payment, which are gaps in the data.
+    ``flat_baseline``, the mean of the last 28 days, is the figure to beat.
     """
-    history_days = 7 * history_weeks
-    days = DayRange(first_day - timedelta(history_days), first_day + timedelta(HORIZON_DAYS))
     day = F.datediff("txn_day", F.lit(first_day))
-    series = _daily_series(Warehouse(spark, source), days).withColumns(
+    series = _daily_series(Warehouse(spark, source), first_day).withColumns(
         {
             "day": day,
             "past_txns": F.when(day < 0, F.col("txns")),
             "past_alerts": F.when(day < 0, F.col("alerts")),
         }
     )
-    recent_alerts = F.when(series.day >= -HORIZON_DAYS, series.past_alerts)
+    recent_alerts = F.sum(F.when(series.day.between(-HORIZON_DAYS, -1), series.alerts).otherwise(0))
     result = _with_forecast(series).select(
         "txn_type",
         "txn_day",
         F.col("alerts").alias("actual"),
-        F.avg(recent_alerts).over(Window.partitionBy("txn_type")).alias("flat_baseline"),
+        (recent_alerts.over(Window.partitionBy("txn_type")) / HORIZON_DAYS).alias("flat_baseline"),
         "forecast",
     )
     return result.where(F.col("txn_day") >= first_day)
@@ -54,32 +50,43 @@ def _with_forecast(series: DataFrame) -> DataFrame:
     of_type = Window.partitionBy("txn_type")
     of_week = Window.partitionBy("txn_type", F.floor(series.day / 7))
     of_weekday = Window.partitionBy("txn_type", F.weekday("txn_day"))
-    txns = F.sum("past_txns")
-    weeks = series.withColumns(
+    alerts, txns, daily_txns = F.sum("past_alerts"), F.sum("past_txns"), F.avg("past_txns")
+    factor = F.try_divide(daily_txns.over(of_weekday), daily_txns.over(of_type))
+    days = series.withColumns(
         {
-            "midweek": F.avg("day").over(of_week),
-            "week_txns": txns.over(of_week),
-            "week_rate": F.try_divide(F.sum("past_alerts").over(of_week), txns.over(of_week)),
-            "weekday_share": F.try_divide(txns.over(of_weekday), txns.over(of_type)),
+            "week_rate": F.try_divide(alerts.over(of_week), txns.over(of_week)),
+            "weekday_factor": F.coalesce(factor, F.lit(1.0)),
         }
     )
-    level = F.regr_intercept("week_txns", "midweek").over(of_type)
-    growth = F.regr_slope("week_txns", "midweek").over(of_type)
-    rate = F.median("week_rate").over(of_type)
-    forecast = (level + growth * weeks.day) * weeks.weekday_share * rate
-    return weeks.withColumn("forecast", F.greatest(forecast, F.lit(0.0)))
+    adjusted = F.try_divide("past_txns", "weekday_factor")
+    level = F.regr_intercept(adjusted, "day").over(of_type)
+    growth = F.regr_slope(adjusted, "day").over(of_type)
+    trend = F.coalesce(level + growth * days.day, daily_txns.over(of_type))
+    forecast = trend * days.weekday_factor * F.median("week_rate").over(of_type)
+    return days.withColumn("forecast", F.greatest(forecast, F.lit(0.0)))
 
 
-def _daily_series(tables: Warehouse, days: DayRange) -> DataFrame:
-    """Payments and alerts for every monitored type and day of the range, 0 where there are none."""
+def _daily_series(tables: Warehouse, first_day: date) -> DataFrame:
+    """Payments and alerts of every monitored type, on each day to learn from or forecast."""
     counts = tally_eligible(
-        tables.payments(days),
+        tables.payments().where(F.col("txn_ts") < midnight(first_day + timedelta(HORIZON_DAYS))),
         tables.excluded_accounts,
-        keys=["txn_type", utc_day("txn_ts").alias("txn_day")],
+        keys=[F.col("txn_type").alias("counted_type"), utc_day("txn_ts").alias("counted_day")],
         measures=["txns", "alerts"],
     )
-    calendar = tables.spark.range((days.end - days.start).days, numPartitions=1).select(
-        F.explode(F.lit(list(policy.MONITORED_TYPES))).alias("txn_type"),
-        F.date_add(F.lit(days.start), F.col("id").cast("int")).alias("txn_day"),
+    horizon = tables.spark.range(0, HORIZON_DAYS, 7, numPartitions=1).select(
+        F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("week")
+    )
+    is_own = "txn_type = counted_type AND txn_day = counted_day"
+    start = F.min(F.min("counted_day")).over(Window.partitionBy("txn_type"))
+    return (
+        union_all(counts.withColumn("week", period_start("counted_day", first_day, 7)), horizon)
+        .withColumn("txn_day", F.explode(F.sequence("week", F.date_add("week", 6))))
+        .withColumn("txn_type", F.explode(F.lit(list(policy.MONITORED_TYPES))))
+        .groupBy("txn_type", "txn_day")
+        .agg(
+            *(F.expr(f"sum(IF({is_own}, {name}, 0))").alias(name) for name in ("txns", "alerts")),
+            F.least(start, F.lit(first_day)).alias("start"),
+        )
+        .where("txn_day >= start")
     )
-    return calendar.join(counts, ["txn_type", "txn_day"], "left").fillna(0)

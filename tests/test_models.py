@@ -180,3 +180,21 @@ def test_a_planted_pattern_of_missed_fraud_becomes_the_only_rule(spark, warehous
     assert rows(proposed) == [(1, "type=PAYMENT AND hours=00-06", *figures, *figures)]
     # The rule alerts on a sixth of the payments, which a smaller budget cannot afford.
     assert rows(jobs.missed_fraud_rule_mining(spark, source, alert_budget_pct=16)) == []
+
+
+@pytest.mark.parametrize("days", [28, 10])
+def test_a_short_steady_history_is_forecast_as_steady(spark, warehouse, days):
+    times = [datetime(2026, 7, 22) - timedelta(back) for back in range(1, days + 1)]
+    history = [payment(txn_ts=time, is_alert=n < 3) for time in times for n in range(10)]
+    result = jobs.alert_volume_forecast(spark, warehouse(screened_txns=history))
+    assert rows(result.where("txn_type = 'DEPOSIT'"), "forecast") == [(pytest.approx(3),)] * 28
+
+
+def test_the_forecast_learns_from_all_earlier_weeks(spark, warehouse):
+    history = [
+        payment(txn_ts=datetime(2026, 7, 22) - timedelta(back), is_alert=n == 0 or back <= 7 * 16)
+        for back in range(1, 7 * 35 + 1)
+        for n in range(2)
+    ]
+    result = jobs.alert_volume_forecast(spark, warehouse(screened_txns=history))
+    assert rows(result.where("txn_type = 'DEPOSIT'"), "forecast") == [(pytest.approx(1),)] * 28
