@@ -1,42 +1,56 @@
 """Strict reading of JSON text that may be cut off, followed by junk or not JSON at all.
 
 Spark's parsers stop after the first value and ignore the rest. To notice what follows, a text is
-parsed inside an envelope, as the content of a list: it is one complete value only if the list has
-one element and the field after the list is reached.
+parsed inside an envelope, as the first element of a list: it is one complete value only if the list
+has two elements and the second is the seal. No text can forge that, since its name is random.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tallywatch.functions import ColumnOrName, as_column
 
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "misfit"}
+_SEAL = f"seal{secrets.token_hex(8)}"
+_STRICT = {"allowSingleQuotes": "false"}
+_NOTING_MISFITS = {**_STRICT, "columnNameOfCorruptRecord": "misfit"}
 
 
 def json_object(text: ColumnOrName, schema: str) -> Column:
     """The text as a struct of type ``schema``; null unless it is one complete JSON object.
 
-    A value of the wrong type reads as null and spares its neighbours. The fast parser cannot do
-    that, so the few texts that it rejects get a second reading as variants.
+    The schema's leaves are strings. A value of the wrong type reads as null and spares its
+    neighbours. The fast parser cannot do that, so the few texts that it rejects get a second
+    reading as variants. Variants in turn refuse repeated keys; such a text is read level by level.
 
     The result is a generator of exactly one row. Filters are not pushed below a generator, so
     the text is parsed once however often the struct is used.
     """
-    envelope = _envelope(text)
-    layout = f"struct<list: array<{schema}>, closed: boolean, misfit: string>"
-    lenient = F.try_variant_get(F.try_parse_json(envelope), "$", layout)
-    readings = F.transform(
-        F.array(F.from_json(envelope, layout, _STRICT)),
-        lambda fast: F.when(fast["misfit"].isNull(), fast).otherwise(lenient),
-    )
-    return F.explode(F.transform(readings, _contents))
+    kind, envelope = StructType.fromDDL(schema), _envelope(text)
+    fields = ", ".join(field.simpleString() for field in kind)
+    layout = f"struct<{_SEAL}: array<struct<{fields}, {_SEAL}: string>>, misfit: string>"
+
+    def settle(fast: Column) -> Column:
+        lenient = F.try_variant_get(F.try_parse_json(envelope), "$", layout)
+        slow = F.coalesce(lenient, _by_level(envelope, StructType.fromDDL(layout)))
+        return F.when(fast["misfit"].isNull(), fast).otherwise(slow)[_SEAL]
+
+    def contents(pair: Column) -> Column:
+        value = F.get(pair, 0)
+        is_whole = (F.size(pair) == 2) & F.get(pair, 1)[_SEAL].isNotNull() & value.isNotNull()
+        return F.when(is_whole, F.struct(*(value[name].alias(name) for name in kind.names)))
+
+    readings = F.transform(F.array(F.from_json(envelope, layout, _NOTING_MISFITS)), settle)
+    return F.explode(F.transform(readings, contents))
 
 
 def json_value(text: ColumnOrName) -> Column:
     """The text as a variant if it is exactly one JSON value of any kind, else null."""
     parsed = F.try_parse_json(_envelope(text))
-    layout = "struct<list: array<variant>, closed: boolean>"
-    return _contents(F.try_variant_get(parsed, "$", layout))
+    is_whole = F.try_variant_get(parsed, f"$.{_SEAL}[1].{_SEAL}", "boolean")
+    return F.when(is_whole, F.try_variant_get(parsed, f"$.{_SEAL}[0]", "variant"))
 
 
 def canonical_json(text: ColumnOrName) -> Column:
@@ -55,8 +69,20 @@ def json_number(value: ColumnOrName, number_type: str = "double") -> Column:
 
 
 def _envelope(text: ColumnOrName) -> Column:
-    return F.concat(F.lit('{"list":['), as_column(text), F.lit('],"closed":true}'))
+    return F.concat(F.lit(f'{{"{_SEAL}":['), as_column(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+
+def _by_level(text: Column, kind: DataType) -> Column:
+    """Read JSON one level at a time, with each member as text, which any value can be read as."""
+    if isinstance(kind, ArrayType):
+        members = F.from_json(text, "array<string>", _STRICT)
+        return F.transform(members, lambda member: _by_level(member, kind.elementType))
+    if not isinstance(kind, StructType):
+        return text
 
+    def typed(flat: Column) -> Column:
+        fields = (_by_level(flat[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(text.startswith("{"), F.struct(*fields))
 
-def _contents(envelope: Column) -> Column:
-    return F.when(envelope["closed"] & (F.size(envelope["list"]) == 1), F.get(envelope["list"], 0))
+    layout = ", ".join(f"{name} string" for name in kind.names)
+    return F.transform(F.array(F.from_json(text, layout, _STRICT)), typed)[0]
