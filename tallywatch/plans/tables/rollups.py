@@ -48,9 +48,9 @@ def incremental_rollup_refresh(
 ) -> DataFrame:
     """Merge newly loaded rows, late ones included, into stored daily totals; return the totals.
 
-    Each cutoff closes one load: the rows that reached the warehouse before it and after the last
-    cutoff merged. A schedule passes the day of its run, and a cutoff that the table has already
-    reached changes nothing. ``date.max`` takes all that is left and so closes the table.
+    Each cutoff closes one load: the rows that reached the warehouse before it and are not merged
+    yet. A schedule passes the day of its run, and ``date.max`` takes all that is there. A cutoff
+    that is offered again changes nothing, unless more rows have come.
     """
     tables = Warehouse(spark, source)
     rollup = IncrementalRollup(spark, output or scratch_folder(spark, "incremental-rollup"))
@@ -63,12 +63,15 @@ class IncrementalRollup:
     """Totals of eligible payments by day and type that take in each load once.
 
     Distinct clients do not add up across loads. So a second table records what each load brought
-    per client, and whether that was the client's first payment of the day and type. Both tables'
-    writes are labelled with the load's cutoff.
+    per client, and whether that was the client's first payment of the day and type. It also
+    notes the latest load time merged and how many source rows had come by then. If more such rows
+    turn up, without a load time or with an old one, the next load is the difference between the
+    source and the record. If fewer do, the source is no longer the one merged, which is an error.
     """
 
     _KEYS = ("txn_day", "txn_type")
     _MEASURES = ("txns", "alerts", "rfis", "rejects", "clients", "amount_usd")
+    _ADDITIVE = tuple(name for name in _MEASURES if name != "clients")
 
     def __init__(self, spark: SparkSession, path: str):
         month = F.trunc("txn_day", "month")
@@ -80,21 +83,48 @@ class IncrementalRollup:
         return self._totals.read()
 
     def merge(self, payments: DataFrame, excluded: DataFrame, cutoff: date) -> None:
-        """Add the rows loaded since the last cutoff and before this one to the days they touch."""
+        """Add the rows loaded before ``cutoff`` that are still missing to the days they touch."""
         self._update_totals()
-        label = self._by_client.last_label()
-        reached = date.fromisoformat(label) if label else None
-        if reached is None or reached < cutoff:
-            with temporary_tables(payments.sparkSession):
-                rows = self._per_client(_loaded_between(payments, reached, cutoff), excluded)
-                self._by_client.append(rows, cutoff.isoformat())
-            self._update_totals()
-
-    def _per_client(self, payments: DataFrame, excluded: DataFrame) -> DataFrame:
-        keys, load = [*self._KEYS, "client_id"], self._by_client.writes()
-        additive = [name for name in self._MEASURES if name != "clients"]
+        merged = self._by_client.progress() or {"cutoff": "", "through": None, "count": 0}
+        loaded_at = F.col("loaded_at")
+        is_new = loaded_at.isNotNull()
+        if merged["through"] is not None:
+            is_new &= loaded_at > F.timestamp_micros(F.lit(merged["through"]))
+        is_due = is_new if cutoff == date.max else is_new & (loaded_at < midnight(cutoff))
+        latest = F.max(F.when(is_due, F.unix_micros(loaded_at)))
+        old, due, through = payments.agg(F.count_if(~is_new), F.count_if(is_due), latest).first()
+        if old < merged["count"]:
+            raise ValueError(f"the source has lost {merged['count'] - old} rows that were merged")
+        if old + due == merged["count"] and cutoff.isoformat() <= merged["cutoff"]:
+            return
+
+        with temporary_tables(payments.sparkSession):
+            if old == merged["count"]:
+                load = self._sums(payments.where(is_due), excluded)
+            else:
+                load = self._not_recorded(self._sums(payments.where(~is_new | is_due), excluded))
+            self._by_client.append(
+                self._with_new_clients(load),
+                f"load-{self._by_client.writes()}",
+                cutoff=max(cutoff.isoformat(), merged["cutoff"]),
+                through=through if due else merged["through"],
+                count=old + due,
+            )
+        self._update_totals()
+
+    def _sums(self, payments: DataFrame, excluded: DataFrame) -> DataFrame:
         dated = require_present(payments, "txn_ts").withColumn("txn_day", utc_day("txn_ts"))
-        rows = tally_eligible(dated, excluded, keys, additive)
+        return tally_eligible(dated, excluded, [*self._KEYS, "client_id"], self._ADDITIVE)
+
+    def _not_recorded(self, sums: DataFrame) -> DataFrame:
+        if not self._by_client.writes():
+            return sums
+        recorded = self._by_client.read().withColumns({n: -F.col(n) for n in self._ADDITIVE})
+        both = sums.unionByName(recorded.select(sums.columns)).groupBy(*self._KEYS, "client_id")
+        return both.agg(*add_up(*self._ADDITIVE)).where("txns > 0")
+
+    def _with_new_clients(self, rows: DataFrame) -> DataFrame:
+        keys, load = [*self._KEYS, "client_id"], self._by_client.writes()
         is_first = F.col("client_id").isNotNull()
         if load > 0:
             # History is first narrowed to the load's own keys, so a small load shuffles none of it.
@@ -119,11 +149,3 @@ class IncrementalRollup:
             *add_up(*self._MEASURES), F.max("last_load").alias("last_load")
         )
         self._totals.replace_partitions(merged, months, label)
-
-
-def _loaded_between(payments: DataFrame, since: date | None, cutoff: date) -> DataFrame:
-    """Rows without a load time belong to the first load."""
-    loaded_at = F.col("loaded_at")
-    if cutoff != date.max:
-        payments = payments.where(loaded_at.isNull() | (loaded_at < midnight(cutoff)))
-    return payments if since is None else payments.where(loaded_at >= midnight(since))

@@ -126,3 +126,35 @@ def test_one_report_date_can_be_replaced(spark, warehouse, tmp_path):
     deliver(source, "screened_txns", [payment(txn_ts="2026-08-04")])
     jobs.weekly_report_backfill(spark, source, first=last, last=last, replace=True, output=tmp_path)
     assert rows(StoredTable(spark, tmp_path).read(), "as_of", "txns") == [(first, 1), (last, 2)]
+
+
+def test_taking_all_that_is_left_does_not_close_the_rollup(spark, warehouse, tmp_path):
+    def refresh(cutoff):
+        totals = jobs.incremental_rollup_refresh(spark, source, cutoffs=[cutoff], output=tmp_path)
+        return rows(totals, "txns", "clients", "amount_usd", "last_load")
+
+    source = warehouse(screened_txns=[payment(loaded_at="2026-08-20"), payment(loaded_at=None)])
+    assert refresh(date.max) == [(2, 1, 100, 0)]
+    deliver(source, "screened_txns", [payment(loaded_at="2026-08-25")])
+    assert refresh(date(2026, 9, 1)) == [(3, 1, 150, 1)]
+
+    stragglers = [payment(loaded_at=None, client_id="other"), payment(loaded_at="2026-08-01")]
+    deliver(source, "screened_txns", stragglers)
+    assert refresh(date(2026, 9, 1)) == refresh(date.max) == [(5, 2, 250, 2)]
+
+    source = warehouse(screened_txns=stragglers)
+    pytest.raises(ValueError, refresh, date.max).match("lost 3 rows")
+
+
+def test_only_complete_objects_are_readable_even_with_repeated_keys(spark, warehouse, tmp_path):
+    # Deliberately odd payloads, made up for this test.
+    forged = ['{"transactionId":"t1"}],"x":[1', '{"transactionId":"t1"}],"closed":true} junk']
+    forged.append('{"transactionId":"t1"},{}],"x":[1')
+    repeated = '{"transactionId":"t1","a":1,"a":2,"results":%s}'
+    whole = [repeated % '"none"', repeated % '[7,{"ruleId":"R1","b":1,"b":2}]']
+    source = warehouse(rule_evaluations=[{"payload": text} for text in forged + whole])
+    assert rows(jobs.payload_health(spark, source)) == [(None, 5, 3, 0, 1, 2, 2, 0, 0)]
+    flat = jobs.rule_results_flat(spark, source, output=tmp_path)
+    assert rows(flat, "txn_id", "slot", "outer_rule_id") == [("t1", 1, None), ("t1", 2, "R1")]
+    quarantine = StoredTable(spark, tmp_path).read(["quarantine"])
+    assert rows(quarantine, "payload") == sorted((text,) for text in forged)
