@@ -1,6 +1,7 @@
 """Distinct clients, percentiles and heavy hitters from summaries of bounded size."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,14 @@ from tallywatch.sources import Source, StoredTable, Warehouse, materialize, scra
 # A client sketch has 2^14 registers: at most 16 kB, for a standard error below 1%.
 _SKETCH_BITS = 14
 
-# A percentile's rank is off by at most one row in this many.
-_RANK_ACCURACY = 2_000
+# A quantile sketch of this size takes some 200 kB, and its ranks are off by about 0.04% at most.
+_QUANTILE_SKETCH_SIZE = 8_192
+
+# How many tasks share the merging of one group's sketches.
+_SKETCH_SALTS = 256
+
+# The least step of an amount. Sketching whole numbers of it keeps every digit.
+_AMOUNT_STEP = Decimal("0.0001")
 
 # Shared counters per pair that can reach the heavy-hitter threshold.
 _COUNTERS_PER_HEAVY_PAIR = 32
@@ -75,22 +82,26 @@ def approx_amount_percentiles(
 ) -> DataFrame:
     """Estimated amount percentiles by tier for alerted and other payments, to review band edges.
 
-    Each is an amount that occurs among the group's eligible payments, to 15 digits, and its rank is
-    off by at most 0.05% of the group.
+    Each is exactly an amount that occurs among the group's eligible payments. It comes from merged
+    KLL sketches, whose rank is rarely off by more than 0.04% of the group.
     """
     tables = Warehouse(spark, source)
     payments = eligible_with_tiers(
         tables.payments(), tables.excluded_accounts, tables.client_segments
     )
-    shares = [percentile / 100 for percentile in percentiles]
-    # One task merges all summaries of a group, so their number follows the cores, not the files.
+    steps = (F.col("amount_usd") * int(1 / _AMOUNT_STEP)).cast("bigint")
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    shares = F.lit([percentile / 100 for percentile in percentiles])
+    amounts = F.transform(
+        F.kll_sketch_get_quantile_bigint(merged, shares),
+        lambda count: (count * F.lit(_AMOUNT_STEP)).cast(payments.schema["amount_usd"].dataType),
+    )
     return (
-        payments.coalesce(4 * spark.sparkContext.defaultParallelism)
-        .groupBy("tier", counts_as("alerts").alias("alerted"))
-        .agg(
-            *measure("txns"),
-            F.percentile_approx("amount_usd", shares, _RANK_ACCURACY).alias("amount_usd"),
-        )
+        payments.withColumn("salt", F.spark_partition_id() % _SKETCH_SALTS)
+        .groupBy("tier", counts_as("alerts").alias("alerted"), "salt")
+        .agg(*measure("txns"), F.kll_sketch_agg_bigint(steps, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("tier", "alerted")
+        .agg(*add_up("txns"), amounts.alias("amount_usd"))
         .withColumn("pct", F.lit(list(percentiles)))
         .select("tier", "alerted", "txns", F.inline(F.arrays_zip("pct", "amount_usd")))
         .select("tier", "alerted", "pct", "txns", "amount_usd")

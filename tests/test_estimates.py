@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -14,6 +15,7 @@ from tallywatch.plans.estimates.sketches import clients_within
 from tallywatch.sources import StoredTable
 from tests.builders import alert, payment
 from tests.compare import rows, run_sql
+from tests.plans import plan_of
 
 
 @pytest.fixture(params=["awkward", "generated"])
@@ -87,3 +89,11 @@ def test_a_sample_depends_on_its_seed_but_not_on_order_or_repeats(spark, warehou
     assert rows(jobs.review_sample(spark, rearranged, size=100)) == sample
     assert rows(jobs.review_sample(spark, plain, size=100, seed=1)) != sample
     assert 35 <= sum(int(row[2][1:]) < 200 for row in sample) <= 65
+
+
+def test_percentiles_keep_every_digit_and_leave_the_scan_its_tasks(spark, warehouse):
+    amounts = ["-99999999999999.9999", "12345678901234.5678", "99999999999999.9999"]
+    source = warehouse(screened_txns=[payment(amount_usd=amount) for amount in amounts])
+    estimates = jobs.approx_amount_percentiles(spark, source, percentiles=[25, 50, 99])
+    assert rows(estimates, "pct", "amount_usd") == list(zip([25, 50, 99], map(Decimal, amounts)))
+    assert "Coalesce" not in plan_of(estimates)
