@@ -1,5 +1,6 @@
 """Real-time alerts and verification hits as one kind of event, and their weekly statistics."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -78,9 +79,9 @@ def verification_rule_events(matched: MatchedHits) -> DataFrame:
     )
 
 
-def weekly_rule_totals(events: DataFrame, *extra: Column) -> DataFrame:
+def weekly_rule_totals(events: DataFrame, *extra: Column, also_by: Sequence[str] = ()) -> DataFrame:
     """Events summed per week and rule, under the greatest name that the rule had that week."""
-    return events.groupBy("week_start", "rule_id").agg(
+    return events.groupBy("week_start", "rule_id", *also_by).agg(
         F.max("rule_name").alias("rule_name"), *add_up("alerts", "rfis", "rejects"), *extra
     )
 

@@ -23,7 +23,7 @@ from tallywatch.operators.rule_events import (
     weekly_rule_clients,
     weekly_rule_totals,
 )
-from tallywatch.sources import Source, Warehouse
+from tallywatch.sources import Source, Warehouse, materialize
 
 
 def weekly_verification_hits(
@@ -70,13 +70,18 @@ def top_rules(
 def top_rules_from(
     tables: Warehouse, matched: MatchedHits, days: DayRange, rules: int = policy.TOP_RULES
 ) -> DataFrame:
-    """The rows of :func:`top_rules` for hits that are already matched."""
+    """The rows of :func:`top_rules` for hits that are already matched.
+
+    Alerts are read once and summed per client. Clients are counted only for the rules that stay.
+    """
     alerts = realtime_rule_events(tables.payments(days), tables.excluded_accounts)
-    clients = weekly_rule_clients(alerts, matched)
-    events = union_all(alerts, verification_rule_events(matched), clients).fillna({"clients": 0})
-    weekly = weekly_rule_totals(events, *add_up("clients"), F.max("is_cv").alias("is_cv"))
-    # Each rule carries its one row per week through the cut, which saves joining them back on.
-    series = weekly.groupBy("rule_id").agg(
-        F.sum("alerts").alias("total"), F.collect_list(F.struct(*weekly.columns)).alias("weeks")
-    )
-    return top_k(series, [F.desc("total"), "rule_id"], rules).select(F.inline("weeks"))
+    alerts = materialize(weekly_rule_totals(alerts, also_by=["client_id", "is_cv"]), "alerts")
+    events = union_all(alerts, verification_rule_events(matched))
+    totals = events.groupBy("rule_id").agg(*add_up("alerts"))
+    top = top_k(totals, [F.desc("alerts"), "rule_id"], rules).collect()
+    is_top = F.col("rule_id").isin([row.rule_id for row in top])
+
+    top_hits = MatchedHits(matched.hits.where(is_top), matched.payments)
+    clients = weekly_rule_clients(alerts.where(is_top), top_hits)
+    rows = union_all(events.where(is_top), clients).fillna({"clients": 0})
+    return weekly_rule_totals(rows, *add_up("clients"), F.max("is_cv").alias("is_cv"))

@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from tallywatch import policy
 from tallywatch.functions.dates import utc_day
 from tallywatch.functions.labels import amount_band, display_order
-from tallywatch.functions.measures import add_up
+from tallywatch.functions.measures import add_up, measure
 from tallywatch.functions.numbers import single_bit
 from tallywatch.operators.population import (
     attach_tiers,
     exclude_accounts,
     monitored,
     require_present,
-    tally_eligible,
 )
 from tallywatch.operators.series import with_subtotal
-from tallywatch.sources import Source, Warehouse
+from tallywatch.sources import Source, Warehouse, materialize
 
 _DIMENSIONS = ["txn_month", "tier", "band", "txn_type"]
 _COUNTS = ["txns", "alerts", "rfis", "rejects"]
@@ -27,44 +26,35 @@ _COUNTS = ["txns", "alerts", "rfis", "rejects"]
 def outcome_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Outcomes and exact client counts by month, detailed tier, band and type, with all subtotals.
 
-    The sixteen groupings multiply only tables whose size the calendar bounds, never payments or
-    clients: sums are rolled up from the finest cells, and clients from patterns of cells.
+    Payments are read once and summed per client and cell. The sixteen groupings multiply only
+    tables whose size the calendar bounds, never payments or clients: sums are rolled up from the
+    finest cells, and clients from patterns of cells.
     """
-    tables = Warehouse(spark, source)
-    payments = require_present(tables.payments(), "txn_ts").withColumns(
-        {"month": F.trunc(utc_day("txn_ts"), "month"), "band": amount_band()}
-    )
-    cells = tally_eligible(
-        payments,
-        tables.excluded_accounts,
-        keys=["month", "band", "txn_type"],
-        measures=[*_COUNTS, "amount_usd"],
-        segments=tables.client_segments,
-        tier="detailed_tier",
+    tables, measures = Warehouse(spark, source), [*_COUNTS, "amount_usd"]
+    month = F.trunc(utc_day("txn_ts"), "month").alias("month")
+    accounts = (
+        monitored(require_present(tables.payments(), "txn_ts"))
+        .groupBy("account_id", "client_id", month, amount_band(), "txn_type")
+        .agg(*measure(*measures))
     )
-    sums = _labelled(cells).cube(*_DIMENSIONS).agg(*add_up(*_COUNTS, "amount_usd"))
-    cube = sums.fillna(policy.ALL).join(_distinct_clients(tables, payments), _DIMENSIONS, "left")
+    clients = exclude_accounts(accounts, tables.excluded_accounts).drop("account_id")
+    clients = attach_tiers(clients, tables.client_segments).drop("segment", "tier")
+    clients = materialize(clients, "client-cells")
+
+    cells = clients.groupBy("month", "detailed_tier", "band", "txn_type").agg(*add_up(*measures))
+    sums = _labelled(cells).cube(*_DIMENSIONS).agg(*add_up(*measures))
+    cube = sums.fillna(policy.ALL).join(_distinct_clients(clients), _DIMENSIONS, "left")
     return cube.fillna({"clients": 0}).select(*_DIMENSIONS, *_COUNTS, "clients", "amount_usd")
 
 
-def _distinct_clients(tables: Warehouse, payments: DataFrame) -> DataFrame:
+def _distinct_clients(clients: DataFrame) -> DataFrame:
     """Reduce a client's month to a bit per band and type, then count clients per bit pattern."""
-    used = F.bit_or("used").alias("used")
-    accounts = (
-        monitored(require_present(payments, "client_id"))
-        .withColumn("used", _cell_bit())
-        .groupBy("account_id", "client_id", "month")
-        .agg(used)
-    )
     # A null month stands for all months.
-    client_months = (
-        exclude_accounts(accounts, tables.excluded_accounts)
-        .withColumn("month", F.explode(F.array("month", F.lit(None))))
-        .groupBy("client_id", "month")
-        .agg(used)
-    )
     patterns = (
-        attach_tiers(client_months, tables.client_segments)
+        require_present(clients, "client_id")
+        .withColumn("month", F.explode(F.array("month", F.lit(None))))
+        .groupBy("client_id", "detailed_tier", "month")
+        .agg(F.bit_or(_cell_bit()).alias("used"))
         .groupBy("month", "detailed_tier", "used")
         .agg(F.count("*").alias("clients"))
     )

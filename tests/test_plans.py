@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallywatch import jobs
+from tallywatch.sources.warehouse import locations_in
 from tests.plans import plan_of, recorded_plans
 
 
@@ -43,7 +44,7 @@ def test_a_refresh_reads_and_parses_the_log_once(spark, awkward):
     (scan,) = scans(plan, "rule_evaluations")
     assert "GreaterThanOrEqual(eval_ts," in scan
     # Once for payloads and once for the messages within them.
-    assert plan.count("from_json(") == 2
+    assert plan.count("(columnNameOfCorruptRecord,misfit)") == 2
 
 
 def test_without_broadcasts_a_report_shuffles_sums_and_never_payments(
@@ -59,3 +60,19 @@ def test_without_broadcasts_a_report_shuffles_sums_and_never_payments(
 def test_a_groups_top_rows_are_cut_before_the_shuffle(spark, awkward, name):
     plan = all_plans(spark, awkward, name)
     assert any("Partial" in node for node in nodes(plan, "WindowGroupLimit"))
+
+
+@pytest.mark.parametrize(
+    ("name", "count"), [("outcome_cube", 1), ("top_rules", 2), ("dashboard_refresh", 3)]
+)
+def test_how_often_payments_are_scanned(spark, awkward, name, count):
+    assert len(scans(all_plans(spark, awkward, name), "screened_txns")) == count
+
+
+def test_the_range_reaches_a_scan_of_times_without_zone(spark, awkward, tmp_path):
+    payments = spark.read.parquet(f"{awkward}/screened_txns.parquet")
+    payments = payments.withColumn("txn_ts", payments.txn_ts.cast("timestamp_ntz"))
+    payments.write.parquet(f"{tmp_path}/plain")
+    source = {**locations_in(awkward), "screened_txns": f"{tmp_path}/plain"}
+    plan = all_plans(spark, source, "weekly_core")
+    assert "GreaterThanOrEqual(txn_ts,2026-05-25T00:00), LessThan(txn_ts,2026-08-19T00:00)" in plan
