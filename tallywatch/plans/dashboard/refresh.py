@@ -47,7 +47,7 @@ def dashboard_refresh(
     """
     tables = Warehouse(spark, source)
     folder = VersionedFolder(spark, output or scratch_folder(spark, "dashboard"))
-    fresh = compute_snapshot(tables, _previous_snapshot(tables, previous, folder), as_of)
+    fresh = compute_snapshot(tables, _previous_snapshot(tables, previous, output), as_of)
     version = _write(fresh, folder, as_of)
     return snapshot.snapshot_values(snapshot.read_snapshot(spark, version))
 
@@ -88,14 +88,16 @@ def publish(spark: SparkSession, source: Source, *, as_of: date, output: str) ->
     """Refresh the dashboard and add a version to ``output`` only if some section changed.
 
     The date stamp counts as a section. A rerun after a stop therefore publishes at most once:
-    either the stopped run's version is invisible, or the rerun finds nothing to change.
+    either the stopped run's version is invisible, or the rerun finds nothing to change. In that
+    case it only brings ``current.json`` up to date, if the stop came before that.
     """
     tables, folder = Warehouse(spark, source), VersionedFolder(spark, output)
-    published = _previous_snapshot(tables, None, folder)
+    published = _previous_snapshot(tables, None, output)
     fresh = compute_snapshot(tables, published, as_of)
     changes = materialize(snapshot.section_changes(published, fresh), "section-changes")
     if changes.where("changed").isEmpty():
         log.info("nothing changed as of %s; %s is left as it is", as_of, folder.root)
+        snapshot.expose_latest(spark, folder)
         return Publication(changes, None)
     return Publication(changes, _write(fresh, folder, as_of))
 
@@ -115,11 +117,19 @@ def curate(spark: SparkSession, output: str, section: str, text: str) -> Version
 
 
 def run_summary(
-    spark: SparkSession, source: Source, *, as_of: date = policy.DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = policy.DEFAULT_AS_OF,
+    published: str | None = None,
 ) -> DataFrame:
-    """Dry-run a refresh: the rows, date span and rules that each computed section would get."""
+    """Dry-run a refresh: the rows, date span and rules that each computed section would get.
+
+    It starts from the publication folder ``published`` if one is named, and never writes there.
+    """
     tables = Warehouse(spark, source)
-    return snapshot.summarise(compute_snapshot(tables, tables.previous_snapshot, as_of))
+    before = _previous_snapshot(tables, None, published)
+    return snapshot.summarise(compute_snapshot(tables, before, as_of))
 
 
 def snapshot_diff(
@@ -128,23 +138,23 @@ def snapshot_diff(
     *,
     as_of: date = policy.DEFAULT_AS_OF,
     previous: str | None = None,
+    published: str | None = None,
 ) -> DataFrame:
     """Dry-run a refresh: the rows that it would take off the dashboard and put on it.
 
     Rows are compared by their values, not their places, so a week that has only moved is not
-    listed and a past week that late data has restated shows up on both sides.
+    listed and a past week that late data has restated shows up on both sides. The dashboard is the
+    ``previous`` table, the last version in the folder ``published``, or the source's snapshot.
     """
     tables = Warehouse(spark, source)
-    published = _previous_snapshot(tables, previous)
-    return snapshot.row_changes(published, compute_snapshot(tables, published, as_of))
+    before = _previous_snapshot(tables, previous, published)
+    return snapshot.row_changes(before, compute_snapshot(tables, before, as_of))
 
 
-def _previous_snapshot(
-    tables: Warehouse, location: str | None, folder: VersionedFolder | None = None
-) -> DataFrame:
+def _previous_snapshot(tables: Warehouse, location: str | None, folder: str | None) -> DataFrame:
     if location is not None:
         return Warehouse(tables.spark, {"previous_snapshot": location}).previous_snapshot
-    latest = folder.latest() if folder else None
+    latest = VersionedFolder(tables.spark, folder).latest() if folder else None
     return snapshot.read_snapshot(tables.spark, latest) if latest else tables.previous_snapshot
 
 

@@ -15,6 +15,7 @@ from tallywatch.functions.json_text import canonical_json, json_number, json_str
 from tallywatch.functions.labels import display_order
 from tallywatch.operators.joins import union_all
 from tallywatch.plans.dashboard.sections import in_ordinal_order, nest_bands
+from tallywatch.sources.files import Files
 from tallywatch.sources.schemas import ddl
 from tallywatch.sources.stored import Version, VersionedFolder
 
@@ -36,6 +37,8 @@ SECTIONS = (
 )
 CURATED = ("weeklyFraud", "fraudRecall", "targets", "takeaways", "nextInitiatives")
 
+CURRENT_DOCUMENT = "current.json"
+
 _STAMP = "lastUpdated"
 _NESTED = "amountBand"
 _KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -88,9 +91,19 @@ def write_snapshot(snapshot: DataFrame, folder: VersionedFolder, label: str) ->
     with folder.new_version(label) as version:
         snapshot.write.parquet(f"{version.path}/sections")
         as_document(snapshot).write.text(f"{version.path}/document")
+    expose_latest(snapshot.sparkSession, folder)
     return version
 
 
+def expose_latest(spark: SparkSession, folder: VersionedFolder) -> None:
+    """Keep the latest document under a fixed name too, for readers that cannot list folders."""
+    if latest := folder.latest():
+        files, document = Files(spark, folder.root), f"{latest.path}/document"
+        parts = (name for name in files.names_in(document) if name.startswith("part-"))
+        text = "".join(files.read_text(f"{document}/{name}") for name in parts)
+        files.keep_text(f"{folder.root}/{CURRENT_DOCUMENT}", text)
+
+
 def read_snapshot(spark: SparkSession, version: Version) -> DataFrame:
     """The sections table of a written version."""
     return spark.read.schema(ddl("previous_snapshot")).parquet(f"{version.path}/sections")
@@ -121,11 +134,16 @@ def section_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each section's rows, as JSON ``entry``, that only the ``old`` or ``new`` ``side`` has."""
+    """Each section's rows, as JSON ``entry``, that only the ``old`` or ``new`` ``side`` has.
+
+    A section whose text cannot be read as rows is one entry, and an absent section has none.
+    """
+    as_text = _single_value(F.col("payload").cast("variant"))
+    entries = F.coalesce(F.when(json_value("payload").isNotNull(), _rows()), as_text)
     before, after = (
-        rows.select("section", F.explode(_rows()).alias("row")).select(
-            "section", F.to_json("row").alias("entry")
-        )
+        rows.where("payload IS NOT NULL")
+        .select("section", F.explode(entries).alias("row"))
+        .select("section", F.to_json("row").alias("entry"))
         for rows in (one_per_section(old), new)
     )
     return union_all(

@@ -14,7 +14,7 @@ from tallywatch.plans.dashboard.checks import PublishBlocked
 from tallywatch.sources import VersionedFolder
 from tests.builders import TARGETS, deliver, payment
 from tests.compare import rows
-from tests.faults import Stopped, stop_before_commit
+from tests.faults import Stopped, stop_after_commit, stop_before_commit
 from tests.worked_case import LOOSE_TEXT, WORKED_CASE
 
 AS_OF = date(2026, 8, 19)
@@ -53,6 +53,7 @@ def test_a_refresh_can_start_from_the_table_of_the_last(spark, warehouse, tmp_pa
     table = f"{VersionedFolder(spark, tmp_path).latest().path}/sections"
     without_snapshot = warehouse(**{**WORKED_CASE, "previous_snapshot": []})
     assert rows(jobs.dashboard_refresh(spark, without_snapshot, previous=table)) == first
+    assert jobs.run_summary(spark, without_snapshot, published=tmp_path).count() == 7
 
 
 @pytest.mark.parametrize(
@@ -120,9 +121,10 @@ def test_a_dry_run_lists_exactly_the_rows_that_differ(spark, warehouse, tmp_path
     old = entries()
     previous = f"{VersionedFolder(spark, tmp_path).latest().path}/sections"
     deliver(source, "screened_txns", [payment("late", "2026-06-03")])
+    found = rows(jobs.snapshot_diff(spark, source, published=tmp_path))
     new = entries()
 
-    found = rows(jobs.snapshot_diff(spark, source, previous=previous))
+    assert rows(jobs.snapshot_diff(spark, source, previous=previous)) == found
     expected = [(section, "new", values) for section, values in new if (section, values) not in old]
     assert len(expected) == 5 and all(entry in new for entry in old)
     assert [(section, side, json.loads(entry)) for section, side, entry in found] == expected
@@ -144,12 +146,32 @@ def test_layout_is_no_change_but_a_missing_section_is(spark):
     ]
     new = [("weeklyAlert", '[{"a":1,"b":2}]'), ("weeklyRfi", "[]"), ("monthlyTrend", "[]")]
     tables = [spark.createDataFrame(side, "section string, payload string") for side in (old, new)]
-    assert rows(snapshot.row_changes(*tables).where("section LIKE 'weekly%'")) == [
-        ("weeklyFraud", "old", '{"value":null}'),
-        ("weeklyRfi", "old", '{"a":1}'),
-    ]
+    assert rows(snapshot.row_changes(*tables)) == [("weeklyRfi", "old", '{"a":1}')]
     assert rows(snapshot.section_changes(*tables)) == [
         ("monthlyTrend", 0, True),
         ("weeklyAlert", 1, False),
         ("weeklyRfi", 0, True),
     ]
+
+
+def test_an_unreadable_section_is_taken_off_as_one_entry(spark):
+    loose = '[{ week: "Oct 13", txns: 5 }]'
+    old, new = (
+        spark.createDataFrame([("weeklyAlert", text)], "section string, payload string")
+        for text in (loose, "[]")
+    )
+    ((section, side, entry),) = rows(snapshot.row_changes(old, new))
+    assert (section, side, json.loads(entry)) == ("weeklyAlert", "old", {"value": loose})
+
+
+def test_a_fixed_path_follows_the_latest_document_even_after_a_stop(spark, warehouse, tmp_path):
+    def current() -> dict:
+        return json.loads((tmp_path / "current.json").read_text(encoding="utf-8"))
+
+    source = warehouse(**WORKED_CASE)
+    first = refresh.publish(spark, source, as_of=AS_OF, output=tmp_path).version
+    with stop_after_commit(tmp_path), pytest.raises(Stopped):
+        refresh.curate(spark, tmp_path, "takeaways", '["Edited"]')
+    assert current() == document(first)
+    assert refresh.publish(spark, source, as_of=AS_OF, output=tmp_path).version is None
+    assert current()["takeaways"] == ["Edited"]
