@@ -27,6 +27,9 @@ CHUNK_BYTES = 1 << 20
 # What a row counts for besides its text, which limits the rows in a chunk of short texts.
 _ROW_BYTES = 512
 
+# Spark's default of 64 MB is held several times over per task, outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
+
 SLICES_SCHEMA = "slice int, addends binary"
 _SLICE_LENGTH = 1 << 11
 
@@ -138,7 +141,9 @@ def release_shuffles(spark: SparkSession) -> None:
 
 
 def _prepare(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
-    """Make this package importable in tasks, and return a builder of their output batches."""
+    """Ready a session for this package's tasks, and return a builder of their output batches."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     if spark.sparkContext not in _supplied:
         path = f"{scratch_folder(spark, 'code')}.zip"
         Files(spark, path).create_bytes(path, _zipped_library())
