@@ -151,9 +151,8 @@ def _shared_parts(
     shared = tasks.map_buckets(postings, count, f"{_POSTINGS}, holders binary")
     sizes = sets.selectExpr(f"pmod(set_id, {buckets}) AS bucket", "set_id", "size", "copies")
     gathered = tasks.map_buckets(shared, partial(_gather, threshold), _CANDIDATES, beside=sizes)
-    candidates = materialize(gathered, "candidate-sets", wide_rows=True)
-    tasks.release_shuffles(texts.sparkSession)
-    return candidates
+    with tasks.releasing_shuffles(texts.sparkSession):
+        return materialize(gathered, "candidate-sets", wide_rows=True)
 
 
 def _post(

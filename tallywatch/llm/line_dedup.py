@@ -160,9 +160,8 @@ def _candidate_groups(
     enter = partial(_enter_prefixes, threshold, CopyFilter(sets), levels, top_level, buckets)
     entries = tasks.map_batches(texts.drop("doc_id"), enter, _ENTRIES)
     found = tasks.map_buckets(entries, partial(_filter, threshold), "group bigint, set_id bigint")
-    groups = materialize(found.distinct(), "groups")
-    tasks.release_shuffles(texts.sparkSession)
-    return groups
+    with tasks.releasing_shuffles(texts.sparkSession):
+        return materialize(found.distinct(), "groups")
 
 
 def _enter_prefixes(

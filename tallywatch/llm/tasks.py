@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from importlib import resources
 from weakref import WeakSet
 
@@ -30,6 +31,8 @@ _ROW_BYTES = 512
 # Spark's default of 64 MB is held several times over per task, outside the executor's heap.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 SLICES_SCHEMA = "slice int, addends binary"
 _SLICE_LENGTH = 1 << 11
 
@@ -132,12 +135,18 @@ def sum_over_texts(
     return sum_slices(map_batches(rows, add_chunks, SLICES_SCHEMA), shape, dtype)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk of shuffles whose results are stored.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each write within the block as soon as its result is stored.
 
-    Spark drops shuffle files when the JVM next collects garbage, which may be half an hour away.
+    Otherwise they stay until the JVM next collects garbage, which may be half an hour away.
     """
-    spark._jvm.System.gc()
+    usual = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, usual)
 
 
 def _prepare(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:

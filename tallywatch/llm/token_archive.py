@@ -75,8 +75,8 @@ def write_archive(docs: DataFrame, tokenizer: DocumentTokenizer, folder: str) ->
     with temporary_tables(spark):
         schema = f"{_PLAIN_BLOCKS}, {tasks.SLICES_SCHEMA}"
         tokenized = tasks.map_batches(ordered, partial(_tokenize, tokenizer), schema)
-        plain = materialize(tokenized, "token-blocks", wide_rows=True)
-        tasks.release_shuffles(spark)
+        with tasks.releasing_shuffles(spark):
+            plain = materialize(tokenized, "token-blocks", wide_rows=True)
         coder = Coder.for_counts(tasks.sum_slices(plain, tokenizer.id_limit, np.int64))
         files.create_bytes(f"{folder}/frequencies.bin", _table_bytes(coder))
 
