@@ -90,6 +90,7 @@ def approx_amount_percentiles(
         tables.payments(), tables.excluded_accounts, tables.client_segments
     )
     steps = (F.col("amount_usd") * int(1 / _AMOUNT_STEP)).cast("bigint")
+    sketch = F.kll_sketch_agg_bigint(steps, _QUANTILE_SKETCH_SIZE).alias("sketch")
     merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
     shares = F.lit([percentile / 100 for percentile in percentiles])
     amounts = F.transform(
@@ -99,7 +100,7 @@ def approx_amount_percentiles(
     return (
         payments.withColumn("salt", F.spark_partition_id() % _SKETCH_SALTS)
         .groupBy("tier", counts_as("alerts").alias("alerted"), "salt")
-        .agg(*measure("txns"), F.kll_sketch_agg_bigint(steps, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .agg(*measure("txns"), sketch)
         .groupBy("tier", "alerted")
         .agg(*add_up("txns"), amounts.alias("amount_usd"))
         .withColumn("pct", F.lit(list(percentiles)))

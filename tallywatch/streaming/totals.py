@@ -123,7 +123,7 @@ def stream_rule_leaderboard(
     """Keep the rule keys with most alerts, and their exact client counts, current.
 
     ``<output>/rules`` holds the sums of all rule keys, so one that enters the list late brings its
-    full counts. Spark's state store remembers each key's clients, and a batch looks up only its own.
+    full counts. Spark's state store remembers each key's clients; a batch looks up only its own.
     """
     tables, counts = Warehouse(spark, source), ["alerts", "rfis", "rejects", "clients"]
     output = output or scratch_folder(spark, "leaderboard")
@@ -155,5 +155,6 @@ def _new_clients(alerts: DataFrame) -> DataFrame:
     the current time is that of the batch, and stays the same if the batch is run again.
     """
     stamped = require_present(alerts, "client_id").withColumn("batch", F.current_timestamp())
-    seen = stamped.groupBy("rule_id", "client_id").agg(F.min("batch"), F.max("batch"))
-    return seen.where(seen["min(batch)"] == seen["max(batch)"]).selectExpr("rule_id", "client_id new")
+    is_first = (F.min("batch") == F.max("batch")).alias("is_first")
+    seen = stamped.groupBy("rule_id", "client_id").agg(is_first)
+    return seen.where("is_first").selectExpr("rule_id", "client_id AS new")

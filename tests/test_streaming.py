@@ -51,7 +51,8 @@ def test_shuffled_arrivals_and_stops_lose_and_double_nothing(spark, warehouse, t
 
 
 @pytest.mark.parametrize(
-    ("name", "layout"), [("stream_hit_txn_match", {"partition_days": 1}), ("stream_alert_bursts", {})]
+    ("name", "layout"),
+    [("stream_hit_txn_match", {"partition_days": 1}), ("stream_alert_bursts", {})],
 )
 def test_batches_reach_across_days(spark, warehouse, tmp_path, name, layout):
     source = warehouse(screened_txns=[alert("t1", "2026-08-04 23:59"), alert("t2", "2026-08-12")])
@@ -146,7 +147,12 @@ def generated(data_dir, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "name",
-    ["stream_corrections_upsert", "stream_alert_bursts", "stream_hit_txn_match", "stream_txn_ingest"],
+    [
+        "stream_corrections_upsert",
+        "stream_alert_bursts",
+        "stream_hit_txn_match",
+        "stream_txn_ingest",
+    ],
 )
 def test_a_late_row_writes_a_few_rows_and_reads_no_wide_history(
     spark, generated, tmp_path, configure, monkeypatch, name
@@ -199,7 +205,7 @@ def test_resumed_totals_follow_the_new_settings_and_shuffle_no_payments(
     with recorded_plans(all_threads=True) as plans:
         assert rows(jobs.stream_weekly_core(spark, source, output=tmp_path), "txns") == [(2,)]
     shuffles = [node for node in plans[0].split("\n\n") if "hashpartitioning" in node]
-    assert {count for node in shuffles for count in re.findall(r", (\d+)\), ENSURE", node)} == {"11"}
+    assert set(re.findall(r", (\d+)\), ENSURE", "".join(shuffles))) == {"11"}
     assert not any("amount_usd" in node for node in shuffles)
 
 

@@ -43,7 +43,10 @@ ON_THE_WORKED_CASE = {
         (date(2027, 1, 4), "core_rows", 0, False, False),
         (date(2027, 1, 4), "targets", 1, True, False),
     ],
-    "payload_health": [(date(2026, 8, 12), 5, 0, 0, 0, 7, 1, 5, 0), (AUG_17, 1, 0, 0, 0, 2, 0, 2, 0)],
+    "payload_health": [
+        (date(2026, 8, 12), 5, 0, 0, 0, 7, 1, 5, 0),
+        (AUG_17, 1, 0, 0, 0, 2, 0, 2, 0),
+    ],
     "evaluation_coverage": [
         (AUG_10, "evaluated", 4, 4, 5, 2),
         (AUG_10, "not_evaluated", 4, 4, 0, 0),
@@ -161,7 +164,7 @@ ON_OWN_TABLES = {
                 alert("t", "2026-05-25", "B"),
                 alert("t", "2026-08-19", "D"),
             ],
-            "rule_evaluations": [evaluation("t", "2026-08-18", result("C"), result("A", hit=False))],
+            "rule_evaluations": [evaluation("t", "2026-08-18", result("C"), result("A", False))],
         },
         [("A", at("2026-01-01"), at("2026-05-24"), None), ("D", at("2026-01-01"), None, None)],
     ),
@@ -217,7 +220,10 @@ ON_OWN_TABLES = {
     ),
 }
 
-EXAMPLES = {name: (WORKED_CASE, found) for name, found in ON_THE_WORKED_CASE.items()} | ON_OWN_TABLES
+EXAMPLES = {
+    **{name: (WORKED_CASE, expected) for name, expected in ON_THE_WORKED_CASE.items()},
+    **ON_OWN_TABLES,
+}
 
 
 @pytest.fixture(scope="module")
