@@ -55,7 +55,7 @@ def keep_totals(
     """Keep the small table ``<output>/table`` of sums over a stream current, and return it.
 
     ``tally`` sums one batch and ``combine`` merges such sums. Each batch is planned on its own, as
-    an ordinary job, so it gets the partitions and joins that suit it and today's lookup tables.
+    an ordinary job, so nothing about its partitions or joins is fixed at the stream's start.
     """
     spark = rows.sparkSession
     schema = combine(tally(spark.createDataFrame([], rows.schema))).schema

@@ -161,7 +161,8 @@ def test_a_hot_key_on_either_side_of_a_join_is_spread(spark, configure):
     payments = ids.selectExpr("if(id % 2 = 0, 3, id) AS key", "id AS payment")
     joined = salted_join(hits, payments, ["key"])
     assert rows(joined) == rows(hits.join(payments, "key"))
-    assert max(rows(joined.groupBy(F.spark_partition_id()).count(), "count")) < (2_500,)
+    # Unspread, one task would make all 3,000 rows of a hot key.
+    assert max(rows(joined.groupBy("key", F.spark_partition_id()).count(), "count")) < (2_000,)
 
 
 def test_only_shared_accounts_near_fraud_are_searched(spark, warehouse):
