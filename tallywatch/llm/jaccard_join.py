@@ -9,7 +9,8 @@ This is the size-aware join of Deng, Tao and Li (2018), applied to prefixes in o
    these subsets of two, and meets only sets that have one in common with it. A large set would
    have too many subsets, and reads the inverted lists of its prefix instead. The boundary between
    small and large is the size at which the estimated cost of both together is least.
-4. The sets that meet are verified in tiles, and the links are closed into components.
+4. The sets that meet are verified in tiles, or in a large group by their distance to its centre,
+   and the links are closed into components.
 """
 
 from functools import partial
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.llm import tasks, tiles
+from tallywatch.llm import cliques, tasks, tiles
 from tallywatch.llm.documents import corpus_order, keyed_texts, with_findings, without
 from tallywatch.llm.kernels.hashing import HashIndex, hash_sets
 from tallywatch.llm.kernels.overlaps import LONGEST_SCANNED_LIST, Threshold, count_overlaps
@@ -240,21 +241,32 @@ def _verified_links(
     members = sets.selectExpr(
         "group", "set_id", "size", "copies", "tokens", "slice(groups, 1, place) AS earlier_groups"
     )
-    links = tiles.map_tiles(
-        tiles.between_blocks(members, splits),
-        partial(_count_links, threshold),
-        "set_id bigint, links bigint, root bigint",
-    )
+
+    def verified(tiled: DataFrame) -> DataFrame:
+        labelled = tiled.withColumn("clique", F.coalesce("clique", "set_id"))
+        schema = "set_id bigint, links bigint, root bigint"
+        return tiles.map_tiles(labelled, partial(_count_links, threshold), schema)
+
+    if splits.isEmpty():
+        links = verified(tiles.within_blocks(members.withColumn("clique", F.lit(None)), splits))
+    else:
+        members = materialize(members, "members", wide_rows=True)
+        found = cliques.find_cliques(members, splits, threshold)
+        links = verified(cliques.tiles_around(members, found, block_weight))
+        links = links.unionByName(cliques.links_within(found))
     return materialize(links, "links")
 
 
 def _count_links(threshold: Threshold, batch: pa.RecordBatch) -> tasks.Columns:
     """Reduce the links within tiles to a count per set and the edges of a spanning forest."""
-    set_ids, copies, is_right = (np.asarray(batch[n]) for n in ("set_id", "copies", "is_right"))
+    set_ids, copies, clique, is_right = (
+        np.asarray(batch[name]) for name in ("set_id", "copies", "clique", "is_right")
+    )
     earlier = Ragged.from_lists(batch["earlier_groups"])
     links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
     for left, right, linked in tiles.verify(batch, threshold):
-        # A link counts once: in one direction, and in the first group that both sets are in.
+        # A link counts once: outside cliques, one way, and in the first group that has both sets.
+        linked &= clique[left, None] != clique[right]
         linked &= ~is_right[left, None] | (left[:, None] > right)
         linked &= count_overlaps(earlier.take(left), earlier.take(right)) == 0
         links[left] += linked @ copies[right]

@@ -25,6 +25,10 @@ class Threshold:
         """How many tokens a set shares with any match, which is also a match's least size."""
         return -(-size * self._part // self._whole)
 
+    def is_central(self, distance, size):
+        """Whether a set differs from a centre so little that it matches all others that do."""
+        return distance * (self._whole + self._part) <= size * (self._whole - self._part)
+
     def largest_match(self, size, overlap):
         """The greatest size of a match that shares at most ``overlap`` tokens with the set."""
         return overlap * (self._part + self._whole) // self._part - size

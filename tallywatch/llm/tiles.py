@@ -27,9 +27,9 @@ _STEP_WEIGHT = 1 << 13
 
 
 def split_groups(members: DataFrame, block_weight: int) -> DataFrame:
-    """The number of ``blocks`` of each ``group`` that needs more than one."""
-    blocks = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / block_weight)
-    counts = members.groupBy("group").agg(F.least(blocks, F.count("*")).alias("blocks"))
+    """The numbers of ``members`` and ``blocks`` of each ``group`` that needs several blocks."""
+    blocks = F.least(F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / block_weight), F.count("*"))
+    counts = members.groupBy("group").agg(F.count("*").alias("members"), blocks.alias("blocks"))
     return materialize(counts.where("blocks > 1"), "split-groups")
 
 
@@ -85,7 +85,7 @@ def verify(
 
 
 def _with_blocks(members: DataFrame, splits: DataFrame, name: str) -> DataFrame:
-    counted = salted_lookup(members, splits, "group")
+    counted = salted_lookup(members, splits.drop("members"), "group")
     return counted.withColumn(name, F.coalesce("blocks", F.lit(1))).drop("blocks")
 
 

@@ -4,12 +4,14 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallywatch.definitions import sql_for
 from tallywatch.llm import jobs
 from tallywatch.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, link_documents
 from tallywatch.llm.kernels.overlaps import Threshold
 from tallywatch.llm.line_dedup import dedup_lines, drop_duplicate_lines
+from tallywatch.llm.tiles import map_tiles
 from tests.compare import rows
 from tests.llm.corpus import ODD_ROWS, connect, documents, edited, prose, words_of
 
@@ -84,6 +86,20 @@ def test_links_among_odd_rows(spark):
     assert Counter(rows(linked.drop("is_first", "row_key"))) == brute_force_links(records)
 
 
+def test_a_mass_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    def counting(tiled, *others):
+        sides = tiled.groupBy("tile").agg(F.expr("count_if(is_left) * count_if(is_right) pairs"))
+        compared.append(sides.agg(F.sum("pairs")).first()[0])
+        return map_tiles(tiled, *others)
+
+    compared, base = [], prose(80, 150, per_line=1000)
+    monkeypatch.setattr("tallywatch.llm.tiles.map_tiles", counting)
+    records = [(n, edited(base, 3 if n < 3 else 1, n)) for n in range(400)]
+    linked = link_documents(documents(spark, records), block_weight=5000)
+    assert Counter(rows(linked.drop("is_first", "row_key"))) == brute_force_links(records)
+    assert compared[0] < 30 * len(records)
+
+
 def test_the_boundary_rises_with_the_cost_of_reading_lists(spark):
     def boundary(holders):
         sizes = [(5 * prefix, prefix, holders * prefix) for prefix in range(1, 60)]
