@@ -2,8 +2,8 @@
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 
-Tokens are the words of a text, with A-Z lowered, and one end token, which is also the context of the
-first word. Every word is counted exactly, in a table that stays distributed. Classes come from
+Tokens are the words of a text, with A-Z lowered, and one end token, which is also the context of
+the first word. Every word is counted exactly, in a table that stays distributed. Classes come from
 exchange clustering over *units*: a frequent word is a unit of its own, and the rarer words that end
 in the same three bytes move together. So the bigram table has a fixed size although it counts
 every bigram, and a word that was never seen still has a class.
@@ -58,8 +58,8 @@ class Units:
         endings = endings.sort_by("ending")
 
         units = _FIRST_UNIT + np.arange(len(words) + len(endings))
-        self._of_word = Lookup(vocabulary, words["word"], units[: len(words)])
-        self._of_ending = Lookup(vocabulary, endings["ending"], units[len(words) :])
+        self._of_word = Lookup(vocabulary.sparkSession, words["word"], units[: len(words)])
+        self._of_ending = Lookup(vocabulary.sparkSession, endings["ending"], units[len(words) :])
         self.types = np.array([0] * _FIRST_UNIT + [1] * len(words) + endings["types"].to_pylist())
         self.types[_OTHER] = vocabulary.count() - self.types.sum()
 
@@ -137,7 +137,7 @@ def score_texts(docs: DataFrame, model: ClassModel, max_broadcast: int = 1 << 20
     words come from a join with the vocabulary, so the bound never changes a result.
     """
     frequent = most_frequent(model.vocabulary.drop("ending"), "count", max_broadcast)
-    counts = Lookup(docs, frequent["word"], frequent["count"])
+    counts = Lookup(docs.sparkSession, frequent["word"], frequent["count"])
     tables = model.units, model.class_of_unit, model.log_steps, model.texts
     scored = tasks.map_texts(texts_of(docs), partial(_score, counts, *tables), _PARTIAL_SCORES)
     numbered = scored.withColumn("row", F.monotonically_increasing_id())

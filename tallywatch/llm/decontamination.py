@@ -97,13 +97,16 @@ def _list_windows(width: int, bloom: BloomFilter | None, batches) -> Iterator[ta
     for chunk in tasks.text_chunks(batches):
         for view in views_of(chunk["text"]):
             hashes = view.hash_windows(width)
-            found = view.describe(bloom.may_hold(hashes) if bloom else np.arange(len(hashes)), width)
+            starts = bloom.may_hold(hashes) if bloom else np.arange(len(hashes))
+            found = view.describe(starts, width)
             owners = chunk.drop_columns("text").take(found["row"])
             keys = dict(zip(owners.column_names, owners.columns))
             yield {**keys, **found, "window": hashes[found["start"]]}
 
 
-def _consistent_alignments(hits: DataFrame, pair: tuple[str, ...], width: int, run: int) -> DataFrame:
+def _consistent_alignments(
+    hits: DataFrame, pair: tuple[str, ...], width: int, run: int
+) -> DataFrame:
     """The item's tokens ``covered`` by each alignment, whose windows the item's length bounds."""
     shift = (F.col("doc_position") - F.col("position")).alias("shift")
     fillings = F.expr(f"filter(arrays_zip(slots, doc_slots), slot -> (slot.slots & 3) > {NUMBER})")

@@ -26,7 +26,7 @@ def row_key() -> Column:
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
-    """The columns that operators work on: ``doc_id``, a ``text`` that is never null, and ``more``."""
+    """What operators work on: ``doc_id``, a ``text`` that is never null, and ``more``."""
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     return docs.select(doc_id, whole_text().alias("text"), *more)
 
@@ -56,7 +56,7 @@ def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def in_fold(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false without an id."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false for null."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 

@@ -36,9 +36,9 @@ FORMATS = (
 
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
-    ("Latin", "female"): """Alice Amanda Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth
-        Emily Emma Fatima Hannah Helga Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucía
-        Maria Marie Mary Olivia Patricia Priya Sarah Sophie Susan Ursula""".split(),
+    ("Latin", "female"): """Alice Amanda Anna Barbara Camille Carmen Charlotte Claire Elena
+        Elizabeth Emily Emma Fatima Hannah Helga Isabel Jane Jennifer Jessica Julia Karen Laura
+        Linda Lucía Maria Marie Mary Olivia Patricia Priya Sarah Sophie Susan Ursula""".split(),
     ("Latin", "male"): """Ahmed Andrew Antonio Bob Carlos Charles Daniel David Diego Edward George
         Hans Henry Jacques James Javier John José Joseph Juan Klaus Louis Luca Michael Miguel Omar
         Paul Peter Pierre Richard Robert Thomas William Wolfgang""".split(),

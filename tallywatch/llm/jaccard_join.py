@@ -41,7 +41,9 @@ _MAX_COMMON_SHINGLES = 1 << 18
 _KEY_COST = 2
 _MAX_BOUNDARY = 4096
 
-_SURVEY = "doc_id bigint, row_key bigint, set_id bigint, size bigint, shingle bigint, holders bigint"
+_SURVEY = (
+    "doc_id bigint, row_key bigint, set_id bigint, size bigint, shingle bigint, holders bigint"
+)
 _POSTINGS = "bucket bigint, shingle binary, set_id binary"
 _CANDIDATES = (
     "set_id bigint, size bigint, copies bigint, prefix int, scan_cost bigint, tokens array<bigint>"
@@ -100,7 +102,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     kept, repeated = without(docs, surplus), surplus.where("is_first")
     if repeated.isEmpty():
         return kept
-    return kept.union(with_findings(docs, repeated, "inner").dropDuplicates(["row_key"]).select("doc.*"))
+    once = with_findings(docs, repeated, "inner").dropDuplicates(["row_key"])
+    return kept.union(once.select("doc.*"))
 
 
 def cheapest_boundary(candidates: DataFrame, threshold: Threshold) -> int:
@@ -138,7 +141,7 @@ def _survey(width: int, batches):
 def _common_shingles(survey: DataFrame) -> Lookup:
     seen = survey.where("holders > 0").groupBy("shingle").agg(F.sum("holders").alias("holders"))
     table = most_frequent(materialize(seen, "common-shingles"), "holders", _MAX_COMMON_SHINGLES)
-    return Lookup(survey, table["shingle"], table["holders"])
+    return Lookup(survey.sparkSession, table["shingle"], table["holders"])
 
 
 def _shared_parts(
@@ -278,7 +281,7 @@ def _count_links(threshold: Threshold, batch: pa.RecordBatch) -> tasks.Columns:
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """For each set with copies or links: ``n_links`` and the ``first`` document of its component."""
+    """For each set with copies or links: ``n_links`` and its component's ``first`` document."""
     labels = label_components(links.selectExpr("set_id AS a", "root AS b"))
     totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = lookup(totals, labels.withColumnRenamed("node", "set_id"), "set_id")

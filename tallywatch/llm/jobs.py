@@ -25,11 +25,12 @@ TRIAL_KEY = "trial key"
 
 
 def neighbour_vote_quality(spark: SparkSession, corpus: str, cutoff: float = 0.3) -> DataFrame:
-    """Score every document's quality. The labels of one fifth, marked ``held_out``, are not used."""
+    """Score every document's quality. The labels of the ``held_out`` fifth are not used."""
     docs, held_out = read_table(spark, corpus, "documents"), in_fold(5, 0)
     model = fit_neighbour_model(docs, read_table(spark, corpus, "labels").where(~held_out))
     predicted = (F.col("score") >= cutoff).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scores = score_quality(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def template_decontamination(spark: SparkSession, corpus: str) -> DataFrame:
@@ -79,11 +80,12 @@ def decision_list_rules(spark: SparkSession, corpus: str) -> DataFrame:
     docs = read_table(spark, corpus, "documents")
     rules = learn_quality_rules(docs, read_table(spark, corpus, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judge_documents(docs, rules).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    verdict = "base_failed", "kept", "rejected_by"
+    return judge_documents(docs, rules).select("doc_id", *counts, *verdict)
 
 
 def similar_line_dedup(spark: SparkSession, corpus: str) -> DataFrame:
-    """Remove each line whose words have a Jaccard similarity of 0.8 or more to an earlier line's."""
+    """Remove each line that has a Jaccard similarity of at least 0.8 to an earlier line."""
     return dedup_lines(read_table(spark, corpus, "documents"))
 
 

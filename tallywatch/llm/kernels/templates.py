@@ -41,7 +41,7 @@ _BYTE_KINDS = bytes(
 
 @dataclass(frozen=True)
 class View:
-    """Each text's tokens as ``symbols``. ``slots`` holds the value behind each placeholder, or 0."""
+    """Each text's tokens as ``symbols``. ``slots`` has each placeholder's value, else 0."""
 
     symbols: Ragged
     slots: np.ndarray

@@ -16,13 +16,8 @@ _FULL_WEIGHT = 1024
 # ASCII have the class 0, and signs that are not listed the last one.
 _BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, ".,:;", "!?")
 _CLASSES = len(_BYTE_CLASSES) + 2
-_CLASS_OF = np.array(
-    [
-        next((n for n, members in enumerate(_BYTE_CLASSES, 1) if chr(byte) in members), _CLASSES - 1)
-        for byte in range(128)
-    ]
-    + [0] * 128
-)
+_LISTED = {ord(sign): number for number, signs in enumerate(_BYTE_CLASSES, 1) for sign in signs}
+_CLASS_OF = np.array([_LISTED.get(byte, _CLASSES - 1) for byte in range(128)] + [0] * 128)
 _LENGTH_CLASS = np.array([0, 0, 1, 1, 2, 2, 2, 2, 2, 3])
 
 _STUTTER, _ECHO, _FIRST_SHAPE = range(3)

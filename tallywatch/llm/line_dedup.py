@@ -68,7 +68,8 @@ def drop_duplicate_lines(docs: DataFrame, **options) -> DataFrame:
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length(text).cast(dict(docs.dtypes)["n_chars"]))
     kept = found.withColumn("remaining", _remaining_text()).where(~is_changed | text.rlike(WORD))
-    return kept.select(F.when(is_changed, changed).otherwise(F.col("doc")).alias("doc")).select("doc.*")
+    doc = F.when(is_changed, changed).otherwise(F.col("doc"))
+    return kept.select(doc.alias("doc")).select("doc.*")
 
 
 def find_duplicate_lines(
@@ -286,4 +287,4 @@ def _remaining_text() -> Column:
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     text = F.col("doc.text")
-    return F.when(F.col("removed_lines").isNull(), text).otherwise(let(F.split(text, "\n"), join_kept))
+    return F.when(F.isnull("removed_lines"), text).otherwise(let(F.split(text, "\n"), join_kept))

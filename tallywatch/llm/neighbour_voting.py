@@ -51,10 +51,10 @@ class NeighbourModel:
 def fit_neighbour_model(
     docs: DataFrame, labels: DataFrame, dimensions: int = 64, max_examples: int = 20_000
 ) -> NeighbourModel:
-    """Find the latent space of all ``docs``, and place at most ``max_examples`` labelled ones in it.
+    """Find the latent space of all ``docs``, and embed at most ``max_examples`` labelled ones.
 
     The bound is what makes the model safe to broadcast. Labels that are null, are not 0 or 1, or
-    name no document are ignored, as are texts without words. Several labels for one id are averaged.
+    name no document are ignored, as are texts without words. An id's labels are averaged.
     """
     sums = sum_over_texts(texts_of(docs).drop("doc_id"), _add_terms, (TERMS + 2, TERMS), np.int64)
     gram, holders, count = sums[:TERMS], sums[TERMS], sums[TERMS + 1]
@@ -71,7 +71,8 @@ def fit_neighbour_model(
     schema = "row_key bigint, quality double, vector array<double>"
     embedded = map_texts(labelled_sample(docs, labels, max_examples), embed, schema)
     sample = embedded.orderBy("row_key").limit(max_examples).toArrow()
-    vectors = sample["vector"].combine_chunks().flatten().to_numpy().reshape(-1, projection.shape[1])
+    coordinates = sample["vector"].combine_chunks().flatten().to_numpy()
+    vectors = coordinates.reshape(-1, projection.shape[1])
     has_words = vectors.any(axis=1)
     return NeighbourModel(projection, vectors[has_words], sample["quality"].to_numpy()[has_words])
 

@@ -2,7 +2,8 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch.llm.kernels.hashing import HashIndex
@@ -35,9 +36,9 @@ def most_frequent(counts: DataFrame, column: str, limit: int) -> pa.Table:
 class Lookup:
     """A broadcast map from hashes to integers, made from two columns of a bounded table."""
 
-    def __init__(self, like: DataFrame, keys: pa.ChunkedArray, values: pa.ChunkedArray | np.ndarray):
-        content = HashIndex(keys.to_numpy()), np.append(np.asarray(values), 0)
-        self._content = like.sparkSession.sparkContext.broadcast(content)
+    def __init__(self, spark: SparkSession, keys: ArrayLike, values: ArrayLike):
+        content = HashIndex(np.asarray(keys)), np.append(np.asarray(values), 0)
+        self._content = spark.sparkContext.broadcast(content)
 
     def get(self, hashes: np.ndarray, default: np.ndarray | int) -> np.ndarray:
         index, values = self._content.value
@@ -54,7 +55,7 @@ class CopyFilter:
     def __init__(self, sets: DataFrame):
         copied = sets.where("copies > 1").select("set_id", "copies", "row_key")
         table = most_frequent(copied, "copies", _MAX_COPIED_SETS)
-        self._holders = Lookup(sets, table["set_id"], table["row_key"])
+        self._holders = Lookup(sets.sparkSession, table["set_id"], table["row_key"])
 
     def originals(self, set_ids: np.ndarray, row_keys: np.ndarray) -> np.ndarray:
         """The places of the sets to process. Each set is among them in at least one chunk."""

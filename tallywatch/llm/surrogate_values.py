@@ -93,13 +93,16 @@ def _redraw(model: Column, seed: Column, letters: Column | None = None) -> Colum
         def in_turn(alphabets):
             return F.when(place % 2 == 0, alphabets[0]).otherwise(alphabets[1])
 
+        def one_of(alphabet):
+            return F.substr(alphabet, _pick(F.length(alphabet), seed, place) + 1, F.lit(1))
+
         choices = F.when(character.rlike(r"\p{N}"), string.digits)
         choices = choices.when(character.rlike(r"\P{L}"), character)
         if letters is None:
             for script, alphabets in _SCRIPTS.items():
                 choices = choices.when(character.rlike(rf"\p{{Is{script}}}"), in_turn(alphabets))
         choices = choices.otherwise(in_turn(_LATIN) if letters is None else letters)
-        return let(choices, lambda among: F.substr(among, _pick(F.length(among), seed, place) + 1, F.lit(1)))
+        return let(choices, one_of)
 
     return F.array_join(F.transform(_characters(model), drawn), "")
 

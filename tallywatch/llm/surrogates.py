@@ -8,9 +8,10 @@ exception to the last: they are swapped among themselves, within their script an
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatch.llm import entities, surrogate_values
+from tallywatch.llm import entities
 from tallywatch.llm.documents import keyed_texts, with_findings
 from tallywatch.llm.expressions import let
+from tallywatch.llm.surrogate_values import as_written, canonical, draw, swapped_given_name
 from tallywatch.operators.joins import salted_lookup, union_all
 from tallywatch.sources import materialize, temporary_tables
 
@@ -31,8 +32,8 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         mentions = materialize(find_mentions(docs), "mentions")
         drawn = assign_surrogates(mentions.where("kind != 'given_name'"), key)
         kind, written = F.col("kind"), F.col("written")
-        stand_in = F.when(kind == "given_name", surrogate_values.swapped_given_name(written, key))
-        stand_in = stand_in.otherwise(surrogate_values.as_written(kind, F.col("surrogate"), written))
+        stand_in = F.when(kind == "given_name", swapped_given_name(written, key))
+        stand_in = stand_in.otherwise(as_written(kind, F.col("surrogate"), written))
         replacement = F.struct("place", "kind", F.concat("lead", stand_in).alias("text"))
         per_document = salted_lookup(mentions, drawn, ["kind", "entity"]).groupBy("row_key").agg(
             F.sort_array(F.collect_set(replacement)).alias("replacements"),
@@ -63,7 +64,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     each = F.posexplode(let(entities.introduced_names(text), search)).alias("place", "mention")
     parsed = F.inline(F.array(entities.parse_mention(F.col("mention"))))
     mentions = keyed_texts(docs).select("row_key", each).select("row_key", "place", parsed)
-    return mentions.withColumn("entity", surrogate_values.canonical(F.col("kind"), F.col("written")))
+    return mentions.withColumn("entity", canonical(F.col("kind"), F.col("written")))
 
 
 def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
@@ -77,7 +78,7 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     assigned = []
     claimants = Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("entity"))
     for attempt in range(_MAX_ATTEMPTS):
-        drawn = surrogate_values.draw(F.col("kind"), F.col("entity"), key, attempt)
+        drawn = draw(F.col("kind"), F.col("entity"), key, attempt)
         claims = union_all(waiting.withColumn("surrogate", drawn), *in_use)
         claims = claims.withColumn("won", F.row_number().over(claimants) == 1)
         claims = materialize(claims.where("entity IS NOT NULL"), "claims")

@@ -162,7 +162,8 @@ def _prepare(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordB
 
     def as_batch(columns: Columns) -> pa.RecordBatch:
         nulls = pa.nulls(len(next(iter(columns.values()))))
-        return pa.record_batch([_as_array(columns.get(f.name, nulls), f.type) for f in fields], fields)
+        arrays = [_as_array(columns.get(field.name, nulls), field.type) for field in fields]
+        return pa.record_batch(arrays, fields)
 
     return as_batch
 

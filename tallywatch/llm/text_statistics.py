@@ -85,9 +85,13 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts):
-        own = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(REPEAT_WINDOW)))
-        return F.aggregate(own, F.lit(0), lambda total, words: total + words)
+        def words_until_next(start, rank):
+            return F.least(F.get(starts, rank + 1) - start, F.lit(REPEAT_WINDOW))
 
-    placed = F.transform(windows, lambda hashed, at: F.struct(hashed.alias("hash"), at.alias("start")))
-    count = let(let(F.sort_array(placed), repeated_starts), covered)
+        return F.aggregate(F.transform(starts, words_until_next), F.lit(0), lambda a, b: a + b)
+
+    def placed(hashed, start):
+        return F.struct(hashed.alias("hash"), start.alias("start"))
+
+    count = let(let(F.sort_array(F.transform(windows, placed)), repeated_starts), covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)

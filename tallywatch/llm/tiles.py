@@ -61,7 +61,9 @@ def against(few: DataFrame, members: DataFrame, block_weight: int) -> DataFrame:
     return left.unionByName(right)
 
 
-def map_tiles(tiles: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_tiles(
+    tiles: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Call ``work`` with batches that hold whole tiles."""
     ordered = tiles.repartition("tile").sortWithinPartitions("tile")
     return map_batches(ordered, lambda batches: map(work, _whole_tiles(batches)), schema)

@@ -35,9 +35,8 @@ def prose(seed: int, words: int, per_line: int = 14) -> str:
 
 def junk(seed: int) -> str:
     """Prose spoilt in one of three ways."""
-    words = prose(seed, 60).split()
-    spoilt = [[f"{w}###" for w in words], [f"{w.upper()}!!" for w in words], [f"{w} |" for w in words]]
-    return " ".join(spoilt[seed % 3])
+    text, mark = prose(seed, 60), ["###", "!!", " |"][seed % 3]
+    return re.sub(r"\S+", lambda word: word[0] + mark, text.upper() if mark == "!!" else text)
 
 
 def edited(text: str, edits: int, seed: int) -> str:

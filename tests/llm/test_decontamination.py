@@ -13,19 +13,23 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Tom", "Lena", "Tom", "12 kg", "3 kg", "2 hours")
 PASSAGE = prose(1, 70)
-ITEMS = [(1, ORIGINAL), (2, PASSAGE), (7, PASSAGE), (3, None), (4, "too short"), (None, prose(2, 20))]
+NAMELESS = prose(2, 20)
+REWRITTEN = QUESTION.format(
+    "Mary Ann", "Émile", "Mary Ann", "1,250.5lb", "twenty-five lb", "6 days"
+)
+ITEMS = [(1, ORIGINAL), (2, PASSAGE), (7, PASSAGE), (3, None), (4, "too short"), (None, NAMELESS)]
 
 CASES = [
     (ORIGINAL, "verbatim", [1]),
     (ORIGINAL.upper().replace(" ", " \n").replace(".", " —"), "verbatim", [1]),
     (ORIGINAL.lower(), "verbatim", [1]),
-    (QUESTION.format("Mary Ann", "Émile", "Mary Ann", "1,250.5lb", "twenty-five lb", "6 days"), "reparameterised", [1]),
+    (REWRITTEN, "reparameterised", [1]),
     (QUESTION.format("Ivo", "Uta", "Uta", "7 g", "1 g", "9 days"), None, []),
     (QUESTION.format("Ivo", "Uta", "Ivo", "7 g", "1 cup", "9 days"), None, []),
     (" ".join(PASSAGE.split()[20:33]), "verbatim", [2]),
     (" ".join(PASSAGE.split()[20:32]), None, []),
     (f"{PASSAGE} {ORIGINAL}", "verbatim", [1, 2]),
-    (prose(2, 20), "verbatim", []),
+    (NAMELESS, "verbatim", []),
     ("too short. How much does Tom have left?", None, []),
 ]
 
@@ -38,7 +42,8 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark, large
 
 
 def test_odd_rows_stay_and_leaking_ones_go_whatever_their_ids(spark):
-    leaking = [(None, ORIGINAL), (9005, PASSAGE), (9005, PASSAGE), (1, f"{ODD_ROWS[-1][1]} {PASSAGE}")]
+    very_long = f"{ODD_ROWS[-1][1]} {PASSAGE}"
+    leaking = [(None, ORIGINAL), (9005, PASSAGE), (9005, PASSAGE), (1, very_long)]
     docs = documents(spark, ODD_ROWS + leaking)
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))
     assert kept.dtypes == docs.dtypes and rows(kept) == rows(documents(spark, ODD_ROWS))
@@ -53,7 +58,8 @@ def test_an_empty_side_flags_nothing(spark, records, items):
 def test_exactly_the_documents_with_a_passage_are_flagged_in_a_generated_corpus(spark, data_dir):
     corpus = data_dir / "sf0.01"
     expected = connect(corpus).sql(
-        r"""WITH plain AS (SELECT doc_id, regexp_replace(lower(text), '\PL', '', 'g') t FROM documents),
+        r"""WITH
+        plain AS (SELECT doc_id, regexp_replace(lower(text), '\PL', '', 'g') t FROM documents),
         items AS (SELECT regexp_replace(lower(text), '\PL', '', 'g') item FROM benchmark)
         SELECT DISTINCT doc_id FROM plain JOIN items ON contains(t, item) ORDER BY 1"""
     )

@@ -146,7 +146,8 @@ def test_later_similar_lines_are_removed_also_among_odd_rows(spark):
 def test_spreading_long_lists_over_tiles_changes_no_line(spark, large_scale_plans, monkeypatch):
     monkeypatch.setattr("tallywatch.llm.line_dedup._ENTRIES_PER_BUCKET", 1000)
     records = similar_lines()
-    found = dedup_lines(documents(spark, records), counters=5000, longest_list=30, block_weight=2500)
+    limits = {"counters": 5000, "longest_list": 30, "block_weight": 2500}
+    found = dedup_lines(documents(spark, records), **limits)
     assert as_counter(found) == brute_force_lines(records)
 
 

@@ -89,7 +89,8 @@ def test_the_coder_comes_close_to_the_entropy_and_refuses_unseen_symbols():
     counts = np.bincount(symbols)
     coder = Coder.for_counts(counts)
     states, words = coder.encode(symbols, 256)
-    assert 8 * (states.nbytes + words.nbytes) < -1.02 * np.log2(counts[symbols] / len(symbols)).sum()
+    entropy = -np.log2(counts[symbols] / len(symbols)).sum()
+    assert 8 * (states.nbytes + words.nbytes) < 1.02 * entropy
     pytest.raises(ValueError, coder.encode, np.array([0]), 1).match("missing")
 
 
@@ -148,7 +149,8 @@ def test_packing_by_counts_equals_packing_bin_by_bin(items):
         gap = 20 - sum(content[:-1])
         if pairs := [pair for pair in combinations(left, 2) if content[-1] < sum(pair) <= gap]:
             pair = max(pairs, key=lambda two: (sum(two), min(two)))
-            left = sorted((Counter([*left, content.pop()]) - Counter(pair)).elements(), reverse=True)
+            unpacked = Counter([*left, content.pop()]) - Counter(pair)
+            left = sorted(unpacked.elements(), reverse=True)
             content += pair
         expected.append(Counter(content))
     kinds = best_two_fit(np.bincount(np.array(items, int), minlength=21))
@@ -166,7 +168,7 @@ def test_rules_recover_a_conjunction_despite_wrong_labels():
     is_bad = (a > 0.9) | ((b > 0.6) & (c <= 0.3))
     statistics = {"a": a, "b": b, "c": c, "noise": noise}
     learned = learn_decision_list(statistics, is_bad ^ (chance.random(3000) < 0.03))
-    fits = [np.all([part.holds(statistics[part.statistic]) for part in r], 0) for r in learned.rules]
+    fits = [np.all([one.holds(statistics[one.statistic]) for one in r], 0) for r in learned.rules]
     assert (np.any(fits, axis=0) == is_bad).mean() > 0.98
     assert len(learned.rules) <= 5 and str(learned).endswith("else keep")
     assert not learn_decision_list({"noise": noise}, chance.random(3000) < 0.1).rules

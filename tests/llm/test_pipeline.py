@@ -51,7 +51,8 @@ def test_each_stage_drops_its_own_cases_and_hands_on_the_rest(spark, tmp_path):
         "near_duplicates": [43, 9005],
         "decontamination": [44],
     }
-    assert rows(docs.where("doc_id = 41"), "text", "n_chars") == [(prose(41, 50), len(prose(41, 50)))]
+    body = prose(41, 50)
+    assert rows(docs.where("doc_id = 41"), "text", "n_chars") == [(body, len(body))]
     pieces = corpus_pipeline.packing(spark, docs, corpus)
     assert rows(pieces.where("piece = 0"), "doc_id") == rows(docs, "doc_id")
 

@@ -65,7 +65,7 @@ def test_held_out_labels_are_predicted_and_never_used(spark, data_dir, tmp_path)
     truth = dict(connect(corpus).sql("SELECT doc_id, quality FROM labels").fetchall())
     scores = rows(jobs.neighbour_vote_quality(spark, corpus))
     assert all(held_out == (fold_of(doc_id, 5) == 0) for doc_id, held_out, *_ in scores)
-    right = [truth[n] == predicted for n, held_out, _, predicted in scores if held_out and n in truth]
+    right = [truth[n] == guess for n, held_out, _, guess in scores if held_out and n in truth]
     assert np.mean(right) > 0.95
 
     (tmp_path / "documents.parquet").symlink_to(corpus / "documents.parquet")
@@ -87,7 +87,8 @@ def plain_statistics(doc_id: int | None, text: str | None) -> tuple:
 
 def test_statistics_equal_a_plain_count_and_need_no_python(spark):
     nine = "a b c d e f g h i"
-    texts = ["w " * 8, "w " * 9, prose(1, 19), prose(1, 20), "x\n \n \nx\nX\nx \nx", "<a|b> #1 $2 %&*"]
+    texts = ["w " * 8, "w " * 9, prose(1, 19), prose(1, 20)]
+    texts += ["x\n \n \nx\nX\nx \nx", "<a|b> #1 $2 %&*"]
     texts += [f"{nine} {prose(2, gap)} {nine}" for gap in (41, 42)] + [f"{nine} {nine.upper()}"]
     records = [*enumerate(texts), (50, prose(3, 40_000) * 2), *ODD_ROWS]
     judged = judge_documents(documents(spark, records), DecisionList())
@@ -125,7 +126,8 @@ def test_empty_tables_teach_no_rules(spark):
 def test_the_rules_agree_with_the_labels_of_a_generated_corpus(spark, data_dir):
     corpus = data_dir / "sf0.01"
     truth = dict(connect(corpus).sql("SELECT doc_id, quality FROM labels").fetchall())
-    verdicts = rows(jobs.decision_list_rules(spark, corpus).where("NOT base_failed"), "doc_id", "kept")
+    judged = jobs.decision_list_rules(spark, corpus)
+    verdicts = rows(judged.where("NOT base_failed"), "doc_id", "kept")
     assert np.mean([truth[doc_id] == kept for doc_id, kept in verdicts if doc_id in truth]) > 0.99
 
 
@@ -153,7 +155,8 @@ def test_class_scores_equal_the_formula_whatever_is_broadcast(spark, large_scale
         known, score = sum(t[0] in counts for t in text), sum(log_probability(*t) for t in text)
         expected.append((doc_id, len(text), known, base, score, 10 ** (-score / len(text))))
     for max_broadcast in (5, 10**6):
-        assert_same_rows(rows(score_texts(documents(spark, records), model, max_broadcast)), expected)
+        scores = score_texts(documents(spark, records), model, max_broadcast)
+        assert_same_rows(rows(scores), expected)
 
 
 def test_a_model_of_no_documents_still_scores(spark):
@@ -169,5 +172,6 @@ def test_classes_beat_the_unigram_base_on_held_out_texts(spark, data_dir):
     ids = [row[0] for row in found]
     folds = pa.table({"doc_id": ids, "held_out": [fold_of(doc_id, 7) == 2 for doc_id in ids]})
     connection.register("folds", folds)
-    assert_same_rows([row[:6] for row in found], connection.sql(sql_for("unigram_scores")).fetchall())
+    expected = connection.sql(sql_for("unigram_scores")).fetchall()
+    assert_same_rows([row[:6] for row in found], expected)
     assert np.mean([score > base for _, held_out, *_, base, score, _ in found if held_out]) > 0.9

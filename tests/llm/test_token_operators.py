@@ -110,8 +110,8 @@ def test_pieces_rebuild_their_documents_and_fill_sequences_without_gaps(spark, l
 
 def test_packing_does_not_depend_on_the_order_of_rows_and_takes_none(spark):
     tokenizer, records = DocumentTokenizer(spark, 0), [(n, " a" * (n % 5)) for n in range(40)]
-    forth, back = (pack_documents(documents(spark, r), tokenizer, 8) for r in (records, records[::-1]))
-    assert rows(forth) == rows(back)
+    forth, back = documents(spark, records), documents(spark, records[::-1])
+    assert rows(pack_documents(forth, tokenizer, 8)) == rows(pack_documents(back, tokenizer, 8))
     assert pack_documents(documents(spark, []), tokenizer).collect() == []
 
 
