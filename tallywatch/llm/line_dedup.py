@@ -101,7 +101,7 @@ def find_duplicate_lines(
         sets = lines.groupBy("set_id", "size").agg(F.count("*").alias("copies"), first)
         sets = materialize(sets, "sets").withColumn("row_key", F.col("first.row_key"))
 
-        levels = spark.sparkContext.broadcast(_level(tasks.sum_slices(survey, counters, np.uint32)))
+        levels = spark.sparkContext.broadcast(tasks.sum_slices(survey, counters, np.uint32, _level))
         groups = _candidate_groups(texts, sets, levels, _level(longest_list), threshold)
         matched = _later_matches(_with_words(groups, sets, texts), threshold, block_weight)
 

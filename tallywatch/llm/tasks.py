@@ -101,23 +101,31 @@ def as_slices(addends: np.ndarray) -> Columns:
     return {"slice": used, "addends": slices.to_bytes().take(used)}
 
 
-def sum_slices(slices: DataFrame, shape: int | tuple[int, ...], dtype) -> np.ndarray:
-    """Add up the tasks' arrays of ``dtype``, in 64 bits. Only the one sum is collected."""
-    wide = np.float64 if np.issubdtype(dtype, np.floating) else np.int64
+def sum_slices(
+    slices: DataFrame,
+    shape: int | tuple[int, ...],
+    dtype,
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> np.ndarray:
+    """Add up the tasks' arrays of ``dtype``, in 64 bits. Only the one sum is collected.
+
+    ``finish`` works element by element, and is applied to the sum before it leaves the executors.
+    """
+    zero = np.zeros(1, np.float64 if np.issubdtype(dtype, np.floating) else np.int64)
 
     def add(batches):
         sums = {}
         for batch in batches:
             addends = Ragged.from_bytes(batch["addends"], dtype)
             for number, part in zip(batch["slice"].to_pylist(), addends):
-                sums[number] = sums.get(number, wide(0)) + part
-        yield {"slice": list(sums), "addends": [part.tobytes() for part in sums.values()]}
+                sums[number] = sums.get(number, zero) + part
+        yield {"slice": list(sums), "addends": [finish(part).tobytes() for part in sums.values()]}
 
     shares = slices.select("slice", "addends").where("slice IS NOT NULL").repartition("slice")
-    total = np.zeros(shape, wide)
+    total = np.full(shape, finish(zero))
     for number, part in map_batches(shares, add, SLICES_SCHEMA).collect():
         start = number * _SLICE_LENGTH
-        total.reshape(-1)[start : start + _SLICE_LENGTH] = np.frombuffer(part, wide)
+        total.reshape(-1)[start : start + _SLICE_LENGTH] = np.frombuffer(part, total.dtype)
     return total
 
 
