@@ -36,7 +36,9 @@ def links_within(cliques: DataFrame) -> DataFrame:
     return joined.selectExpr("set_id", "documents - copies AS links", "root")
 
 
-def tiles_around(members: DataFrame, cliques: DataFrame, block_weight: int) -> DataFrame:
+def tiles_around(
+    members: DataFrame, splits: DataFrame, cliques: DataFrame, block_weight: int
+) -> DataFrame:
     """Tiles for every pair in a group, except those within the group's largest clique."""
     labelled = lookup(members, cliques.drop("copies"), "set_id")
     sizes = labelled.where("clique IS NOT NULL").groupBy("group", "clique").count()
@@ -46,7 +48,8 @@ def tiles_around(members: DataFrame, cliques: DataFrame, block_weight: int) -> D
 
     inside = labelled.where("clique = main")
     outside = labelled.where("(clique = main) IS NOT TRUE")
-    among_others = tiles.between_blocks(outside, tiles.split_groups(outside, block_weight))
-    with_clique = tiles.against(outside.where("main IS NOT NULL"), inside, block_weight)
+    outside_splits = tiles.split_groups(outside, block_weight)
+    among_others = tiles.between_blocks(outside, outside_splits)
+    with_clique = tiles.against(outside.where("main IS NOT NULL"), outside_splits, inside, splits)
     # The two kinds of tile number their blocks alike, and must not be taken for one another.
     return among_others.unionByName(with_clique.withColumn("tile", F.xxhash64("tile"))).drop("main")

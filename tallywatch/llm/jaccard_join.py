@@ -255,7 +255,7 @@ def _verified_links(
     else:
         members = materialize(members, "members", wide_rows=True)
         found = cliques.find_cliques(members, splits, threshold)
-        links = verified(cliques.tiles_around(members, found, block_weight))
+        links = verified(cliques.tiles_around(members, splits, found, block_weight))
         links = links.unionByName(cliques.links_within(found))
     return materialize(links, "links")
 
@@ -285,7 +285,7 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     labels = label_components(links.selectExpr("set_id AS a", "root AS b"))
     totals = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     linked = lookup(totals, labels.withColumnRenamed("node", "set_id"), "set_id")
-    related = lookup(sets, materialize(linked, "linked-sets"), "set_id").selectExpr(
+    related = sets.join(linked, "set_id", "left").selectExpr(
         "set_id",
         "first",
         "coalesce(component, set_id) AS component",

@@ -252,23 +252,23 @@ def _later_matches(members: DataFrame, threshold: Threshold, block_weight: int)
 
     def settle(tiled):
         matches = tiles.map_tiles(tiled, partial(_find_earlier, threshold), "set_id bigint")
-        found.append(materialize(matches.distinct(), "matches"))
+        found.append(materialize(matches, "matches"))
         return found[-1]
 
     splits = tiles.split_groups(members, block_weight)
     settled = settle(tiles.within_blocks(members, splits))
     if splits.isEmpty():
-        return settled
+        return settled.distinct()
     unsettled = crowded = salted_lookup(members, splits, "group", "left_semi")
     while True:
         before = unsettled.count()
         unsettled = lookup(unsettled, settled, "set_id", "left_anti")
         unsettled = materialize(unsettled, "unsettled", wide_rows=True)
-        splits = tiles.split_groups(unsettled, block_weight)
-        if splits.isEmpty() or 2 * unsettled.count() > before:
-            settle(tiles.against(unsettled, crowded, block_weight))
-            return materialize(union_all(*found).distinct(), "matches")
-        settled = settle(tiles.within_blocks(unsettled, splits))
+        still_split = tiles.split_groups(unsettled, block_weight)
+        if still_split.isEmpty() or 2 * unsettled.count() > before:
+            settle(tiles.against(unsettled, still_split, crowded, splits))
+            return union_all(*found).distinct()
+        settled = settle(tiles.within_blocks(unsettled, still_split))
 
 
 def _find_earlier(threshold: Threshold, batch: pa.RecordBatch) -> tasks.Columns:

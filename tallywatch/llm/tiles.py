@@ -47,17 +47,18 @@ def between_blocks(members: DataFrame, splits: DataFrame) -> DataFrame:
     return _tiled(rows, high, low, block >= other, block <= other)
 
 
-def against(few: DataFrame, members: DataFrame, block_weight: int) -> DataFrame:
+def against(
+    few: DataFrame, few_splits: DataFrame, members: DataFrame, splits: DataFrame
+) -> DataFrame:
     """Tiles that compare ``few`` members, on the left, with all ``members`` of their groups."""
-    left_splits, right_splits = split_groups(few, block_weight), split_groups(members, block_weight)
 
     def repeated(rows, own, facing):
         counted = _with_blocks(_with_blocks(rows, own, "own"), facing, "facing")
         return counted.withColumn("other", _each_block("facing"))
 
     yes, no, other = F.lit(True), F.lit(False), F.col("other")
-    left = _tiled(repeated(few, left_splits, right_splits), _block(), other, yes, no)
-    right = _tiled(repeated(members, right_splits, left_splits), other, _block(), no, yes)
+    left = _tiled(repeated(few, few_splits, splits), _block(), other, yes, no)
+    right = _tiled(repeated(members, splits, few_splits), other, _block(), no, yes)
     return left.unionByName(right)
 
 
