@@ -42,17 +42,18 @@ def corpus_order(*then: str) -> Column:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join stored ``findings``, at most one per ``row_key``, to each whole row as a struct ``doc``.
+    """Join ``findings``, at most one per ``row_key``, to each whole row as a struct ``doc``.
 
-    Inside the struct, the documents' own columns cannot clash with any other.
+    Findings grow with the corpus and hold lists that take far more memory than their files do, so
+    they are never broadcast.
     """
-    rows = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"))
-    return lookup(rows, findings, "row_key", how)
+    return _whole_rows(docs).join(findings.hint("merge"), "row_key", how)
 
 
 def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not among stored ``findings``."""
-    return with_findings(docs, findings.select("row_key"), "left_anti").select("doc.*")
+    kept = lookup(_whole_rows(docs), findings.select("row_key"), "row_key", "left_anti")
+    return kept.select("doc.*")
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -71,3 +72,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     chosen = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     return labelled.select(row_key().alias("row_key"), "text", "quality")
+
+
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Inside a struct, the documents' own columns cannot clash with any other."""
+    return docs.select(F.struct("*").alias("doc"), row_key().alias("row_key"))
