@@ -224,8 +224,7 @@ def _filter(threshold: Threshold, entries: pa.Table) -> tasks.Columns:
 
 def _with_words(groups: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Give each member its set's ``first`` line and, read from that line again, its ``tokens``."""
-    wanted = lookup(sets.drop("copies"), groups.select("set_id"), "set_id", "left_semi")
-    wanted = materialize(wanted, "candidate-sets")
+    wanted = materialize(lookup(sets.drop("copies"), groups, "set_id", "inner"), "candidates")
     bloom = BloomFilter(wanted.selectExpr("explode(array(row_key, row_key ^ set_id))"))
 
     def fetch(chunk):
@@ -237,8 +236,8 @@ def _with_words(groups: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFra
 
     schema = "set_id bigint, row_key bigint, tokens array<bigint>"
     fetched = tasks.map_texts(texts.drop("doc_id"), fetch, schema)
-    complete = lookup(fetched, wanted, ["set_id", "row_key"], "inner").drop("row_key")
-    return materialize(lookup(complete, groups, "set_id", "inner"), "members", wide_rows=True)
+    members = fetched.join(wanted.hint("merge"), ["set_id", "row_key"]).drop("row_key")
+    return materialize(members, "members", wide_rows=True)
 
 
 def _later_matches(members: DataFrame, threshold: Threshold, block_weight: int) -> DataFrame:
