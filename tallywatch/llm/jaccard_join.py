@@ -240,7 +240,7 @@ def _verified_links(
 ) -> DataFrame:
     each_group = F.posexplode("groups").alias("place", "group")
     splits = tiles.split_groups(groups.select("size", each_group), block_weight)
-    sets = lookup(candidates, groups.drop("size"), "set_id", "inner").select("*", each_group)
+    sets = candidates.join(groups.drop("size").hint("merge"), "set_id").select("*", each_group)
     members = sets.selectExpr(
         "group", "set_id", "size", "copies", "tokens", "slice(groups, 1, place) AS earlier_groups"
     )
