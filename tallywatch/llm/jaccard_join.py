@@ -41,7 +41,7 @@ _MAX_COMMON_SHINGLES = 1 << 18
 _KEY_COST = 2
 _MAX_BOUNDARY = 4096
 
-_SURVEY = (
+_CENSUS = (
     "doc_id bigint, row_key bigint, set_id bigint, size bigint, shingle bigint, holders bigint"
 )
 _POSTINGS = "bucket bigint, shingle binary, set_id binary"
@@ -71,13 +71,13 @@ def link_documents(
     threshold = Threshold(similarity)
     with temporary_tables(docs.sparkSession) as keep:
         texts = keyed_texts(docs)
-        survey = materialize(tasks.map_batches(texts, partial(_survey, width), _SURVEY), "survey")
-        members = survey.where("size IS NOT NULL").drop("shingle", "holders")
+        census = materialize(tasks.map_batches(texts, partial(_census, width), _CENSUS), "census")
+        members = census.where("size IS NOT NULL").drop("shingle", "holders")
         sets = members.where("size > 0").groupBy("set_id", "size")
         sets = sets.agg(F.count("*").alias("copies"), F.min(corpus_order()).alias("first"))
         sets = materialize(sets.withColumn("row_key", F.col("first.row_key")), "sets")
 
-        candidates = _shared_parts(texts, sets, _common_shingles(survey), width, threshold)
+        candidates = _shared_parts(texts, sets, _common_shingles(census), width, threshold)
         boundary = cheapest_boundary(candidates, threshold) if boundary is None else boundary
         groups = _meeting_groups(candidates, threshold, boundary)
         links = _verified_links(candidates, groups, threshold, block_weight)
@@ -126,7 +126,7 @@ def _sets_of(width: int, chunk: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
     return sets, hash_sets(sets)
 
 
-def _survey(width: int, batches):
+def _census(width: int, batches):
     """Each document's set, and the shingles that are common within a chunk."""
     for chunk in tasks.text_chunks(batches):
         sets, set_ids = _sets_of(width, chunk)
@@ -138,10 +138,10 @@ def _survey(width: int, batches):
         yield {"shingle": shingles[common], "holders": holders[common]}
 
 
-def _common_shingles(survey: DataFrame) -> Lookup:
-    seen = survey.where("holders > 0").groupBy("shingle").agg(F.sum("holders").alias("holders"))
+def _common_shingles(census: DataFrame) -> Lookup:
+    seen = census.where("holders > 0").groupBy("shingle").agg(F.sum("holders").alias("holders"))
     table = most_frequent(materialize(seen, "common-shingles"), "holders", _MAX_COMMON_SHINGLES)
-    return Lookup(survey.sparkSession, table["shingle"], table["holders"])
+    return Lookup(census.sparkSession, table["shingle"], table["holders"])
 
 
 def _shared_parts(

@@ -95,13 +95,13 @@ def find_duplicate_lines(
     with temporary_tables(spark) as keep:
         texts = keyed_texts(docs)
         schema = f"{_LINES}, {tasks.SLICES_SCHEMA}"
-        survey = materialize(tasks.map_batches(texts, partial(_survey, counters), schema), "lines")
-        lines = survey.where("size > 0")
+        census = materialize(tasks.map_batches(texts, partial(_census, counters), schema), "lines")
+        lines = census.where("size > 0")
         first = F.min(corpus_order("line")).alias("first")
         sets = lines.groupBy("set_id", "size").agg(F.count("*").alias("copies"), first)
         sets = materialize(sets, "sets").withColumn("row_key", F.col("first.row_key"))
 
-        levels = spark.sparkContext.broadcast(tasks.sum_slices(survey, counters, np.uint32, _level))
+        levels = spark.sparkContext.broadcast(tasks.sum_slices(census, counters, np.uint32, _level))
         groups = _candidate_groups(texts, sets, levels, _level(longest_list), threshold)
         matched = _later_matches(_with_words(groups, sets, texts), threshold, block_weight)
 
@@ -135,7 +135,7 @@ def _counter_of(words: np.ndarray, counters: int) -> np.ndarray:
     return (words.view(np.int64) & 0xFFFFFFFF) * counters >> 32
 
 
-def _survey(counters: int, batches) -> Iterator[tasks.Columns]:
+def _census(counters: int, batches) -> Iterator[tasks.Columns]:
     """Every line's set, then the task's counts of the sets that hold each word."""
     counts = np.zeros(counters, np.uint32)
     for chunk in tasks.text_chunks(batches):
