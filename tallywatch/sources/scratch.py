@@ -24,6 +24,9 @@ _WIDE_ROW_OPTIONS = {
 # The scratch tables written so far within the innermost ``temporary_tables`` block.
 _written: ContextVar[list[str]] = ContextVar("written")
 
+# The number of files that this block has asked for.
+_files: ContextVar[int | None] = ContextVar("files", default=None)
+
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A path that nothing uses yet, below this application's part of the shared folder."""
@@ -42,20 +45,26 @@ def materialize(rows: DataFrame, name: str, wide_rows: bool = False) -> DataFram
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def temporary_tables(
+    spark: SparkSession, files: int | None = None
+) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Remove, when the block ends, the tables that :func:`materialize` wrote within it.
 
     A result may read such tables, so store or collect it inside the block, or pass it to the
     yielded function, a ``materialize`` whose table outlasts the block. Outside any block, tables
     are left to the shared folder's retention, as Spark's own checkpoints are.
+
+    A job whose tables are known to be small can have all but the wide ones stored in so many
+    ``files``, instead of a tiny one for each task.
     """
     keep = partial(_write_table, paths=_written.get([]))
     paths: list[str] = []
-    outer = _written.set(paths)
+    outer, outer_files = _written.set(paths), _files.set(files or _files.get())
     try:
         yield keep
     finally:
         _written.reset(outer)
+        _files.reset(outer_files)
         for path in paths:
             Files(spark, path).remove_own(path)
 
@@ -64,6 +73,8 @@ def _write_table(
     rows: DataFrame, name: str, paths: list[str], wide_rows: bool = False
 ) -> DataFrame:
     path = scratch_folder(rows.sparkSession, name)
+    if _files.get() and not wide_rows:
+        rows = rows.repartition(_files.get())
     rows.write.options(**(_WIDE_ROW_OPTIONS if wide_rows else {})).parquet(path)
     paths.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
