@@ -28,11 +28,14 @@ from tallywatch.llm.kernels.ragged import Ragged, changes, run_offsets, unite
 from tallywatch.llm.kernels.words import Words, shingle_sets
 from tallywatch.llm.summaries import CopyFilter, Lookup, most_frequent
 from tallywatch.operators.graph import label_components
-from tallywatch.operators.joins import lookup, salted_lookup
+from tallywatch.operators.joins import estimated_bytes, lookup, salted_lookup
 from tallywatch.sources import materialize, temporary_tables
 
 _SHINGLES_PER_BUCKET = 1 << 20
 
+# The bytes of documents whose summary rows make a file of a few megabytes.
+_TEXT_PER_FILE = 1 << 28
+
 # A shingle that this many sets of one chunk hold may be in a large share of the corpus.
 _COMMON_IN_CHUNK = 4
 _MAX_COMMON_SHINGLES = 1 << 18
@@ -69,7 +72,7 @@ def link_documents(
     than any other, so ``component_id`` is null only if all its ids are. No documents give no rows.
     """
     threshold = Threshold(similarity)
-    with temporary_tables(docs.sparkSession) as keep:
+    with temporary_tables(docs.sparkSession, _summary_files(docs)) as keep:
         texts = keyed_texts(docs)
         census = materialize(tasks.map_batches(texts, partial(_census, width), _CENSUS), "census")
         members = census.where("size IS NOT NULL").drop("shingle", "holders")
@@ -121,6 +124,13 @@ def cheapest_boundary(candidates: DataFrame, threshold: Threshold) -> int:
     return int(np.argmin(_KEY_COST * (subsets[sizes] + listed) + scans[-1] - scans[sizes]))
 
 
+def _summary_files(docs: DataFrame) -> int | None:
+    """How many files a table with a row per document needs, if that is fewer than it would get."""
+    spark = docs.sparkSession
+    count = max(estimated_bytes(docs) // _TEXT_PER_FILE, spark.sparkContext.defaultParallelism)
+    return count if count < int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def _sets_of(width: int, chunk: pa.RecordBatch) -> tuple[Ragged, np.ndarray]:
     sets = shingle_sets(Words(chunk["text"]).by_text(), width)
     return sets, hash_sets(sets)
