@@ -18,15 +18,24 @@ _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 _SETTING = r"(?i:(?:access|api|secret)[_-]?key|password|secret|token)[\"']? {0,4}[=:] {0,4}[\"']?"
+_KEY_HEADER = r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----\r?\n"
+_HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"\p{XDigit}{1,4}+"
+
+# How global, private and link-local IPv6 addresses begin, which tells "fe80::1" from "face::add".
+_IPV6_OPENING = r"(?:[23]\p{XDigit}{3}|(?i:fd\p{XDigit}{2}|fe80))"
 
 # Where two formats fit at one place, the earlier one wins.
 FORMATS = (
     Format("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@" + _DOMAIN),
+    Format("secret", _KEY_HEADER, r"[\p{Alnum}+/]{16,}+(?:\r?\n[\p{Alnum}+/]++)*+"),
+    Format("secret", f"(?:{_SETTING})?eyJ", r"[\w-]{8,1024}+\.[\w-]{8,}+\.[\w-]{8,}+"),
     Format("secret", _SETTING, r"(?=[A-Za-z_+/-]{0,128}+\d)[\w+/-]{8,}+(?!@)"),
     Format("secret", "AKIA|gh[opsu]_|sk-|xox[abp]-", r"(?=[A-Za-z_-]{0,128}+\d)[\w-]{16,}+"),
     Format("iban", "", r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Format("ipv4", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
-    Format("ipv6", "", r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){7}"),
+    Format("ipv6", "", f"{_HEX_GROUP}(?::{_HEX_GROUP}){{7}}"),
+    Format("ipv6", "", f"{_IPV6_OPENING}(?::{_HEX_GROUP}){{0,5}}:(?::{_HEX_GROUP}){{1,6}}"),
+    Format("mac", "", f"{_HEX_PAIR}(?::{_HEX_PAIR}){{5}}"),
     Format("card", "", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Format("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     Format("phone", r"(?:\+1[ .-]?)?", r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[.-]\d{4}"),
@@ -53,16 +62,25 @@ _TITLES = r"(?:Dr|Mme|Mr|Mrs|Ms|Prof|Sr|Sra)\.?|Frau|Herr|Madame|Monsieur|Señor
 
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _NAME_WORD = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}"
+_NAME_PART = rf"(?!(?:{_TITLES}) ){_NAME_WORD}(?:-{_NAME_WORD})?"
+
+# Initials and the particles of family names, which stand between the parts of a name and stay.
+_LINKS = r"(?:(?:\p{Lu}\.|da|de|del|der|di|la|van|von) ){0,3}"
+
 _PERSON = (
-    rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLES}) (?!(?:{_TITLES}) )|(?=(?:{_GIVEN}) \p{{Lu}}\p{{L}}))"
-    rf"((?:(?:{_GIVEN}) ){{0,3}}{_NAME_WORD}(?:-{_NAME_WORD})?){_END}"
+    rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLES}) |(?=(?:{_GIVEN}) {_LINKS}\p{{Lu}}[\p{{L}}'’]))"
+    rf"((?:(?:{_GIVEN}) ){{0,3}}{_LINKS}{_NAME_PART}(?: {_LINKS}{_NAME_PART})?){_END}"
 )
 
 
 def introduced_names(text: Column) -> Column:
-    """The words of all names that follow a title or have a listed given name and a further word."""
+    """The words of all names that follow a title or have a listed given name and a further word.
+
+    Each is also given in capitals, as headings and signatures write it.
+    """
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
-    return F.array_remove(F.array_distinct(F.split(people, "[ -]")), "")
+    words = F.array_distinct(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0))
+    return F.flatten(F.transform(words, lambda word: F.array(word, F.upper(word))))
 
 
 def mention_pattern(names: Column) -> Column:
@@ -83,7 +101,8 @@ def parse_mention(mention: Column) -> Column:
     def parsed(kind, lead, written):
         return F.struct(F.lit(kind).alias("kind"), lead.alias("lead"), written.alias("written"))
 
-    cases = F.when(mention.isin(_GIVEN.split("|")), parsed("given_name", F.lit(""), mention))
+    is_listed = mention.isin(*_GIVEN.split("|"), *_GIVEN.upper().split("|"))
+    cases = F.when(is_listed, parsed("given_name", F.lit(""), mention))
     for kind, lead, value in FORMATS:
         whole = f"^({lead})({value})$"
         parts = (F.regexp_extract(mention, whole, group) for group in (1, 2))

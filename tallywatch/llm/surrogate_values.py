@@ -45,6 +45,7 @@ def swapped_given_name(name: Column, key: str) -> Column:
     for names in GIVEN_NAMES.values():
         cycle = sorted(names, key=lambda one: hmac.digest(key.encode(), one.encode(), "sha256"))
         pairs += [one for pair in zip(cycle, cycle[1:] + cycle[:1]) for one in pair]
+    pairs += [one.upper() for one in pairs]
     return F.try_element_at(F.create_map(*map(F.lit, pairs)), name)
 
 
@@ -72,14 +73,15 @@ def draw(kind: Column, entity: Column, key: str, attempt: int) -> Column:
 def as_written(kind: Column, surrogate: Column, written: Column) -> Column:
     """A canonical stand-in in the case and with the separators of one mention."""
     return (
-        F.when(kind == "surname", F.initcap(surrogate))
+        F.when((kind == "surname") & (written == F.upper(written)), F.upper(surrogate))
+        .when(kind == "surname", F.initcap(surrogate))
         .when(kind.isin(*_NUMBER_KINDS), F.upper(_with_separators(surrogate, written)))
         .otherwise(_with_case(surrogate, written))
     )
 
 
 def _characters(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("."), 0)
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
 def _pick(count: Column | int, seed: Column, place: Column) -> Column:

@@ -21,9 +21,10 @@ _MAX_ATTEMPTS = 40
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """Each document's ``text`` with stand-ins, their number, and their ``kinds`` in text order.
 
-    Finds e-mail and IP addresses, phone, card, bank account and social security numbers, secrets,
-    and the names that :func:`~tallywatch.llm.entities.introduced_names` describes. Whoever knows
-    the ``key`` can test guesses of the originals, and it shows in query plans, so guard both.
+    Finds e-mail, IP and hardware addresses, phone, card, bank account and social security numbers,
+    secrets such as tokens and private keys, and the names that
+    :func:`~tallywatch.llm.entities.introduced_names` describes. Whoever knows the ``key`` can test
+    guesses of the originals, and it shows in query plans, so guard both.
 
     Everything else in a text stays as it is; a null text stays null. Ids may be null or repeat, and
     equal texts give equal results. No documents give no rows.
