@@ -12,6 +12,11 @@ class Files:
         self._gateway, self._hadoop = spark.sparkContext._gateway, spark._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_mounted = self._system.getUri().getScheme() == "file"
+        if self._is_mounted:
+            # Hadoop would keep a checksum file beside each file, and two cannot change at once.
+            self._system = self._hadoop.fs.RawLocalFileSystem()
+            self._system.initialize(self._system.getUri(), spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -49,21 +54,27 @@ class Files:
 
     def create_bytes(self, path: str, content: bytes) -> None:
         """Write a new small file that appears either whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"could not create {path}")
+        self._move(draft, path)
 
     def keep_text(self, path: str, text: str) -> None:
-        """Make a small file hold ``text``. It is moved into place, so readers never see a part."""
+        """Make a small file hold ``text``. It is moved into place, so readers never see a part.
+
+        In a mounted folder and on HDFS that is one step, so they never find it missing either.
+        """
         if self.exists(path) and self.read_text(path) == text:
             return
         draft = f"{path}.{uuid.uuid4().hex}"
         self.create_text(draft, text)
+        if self._is_mounted:
+            # A plain rename replaces the file, whereas the overwriting one would delete it first.
+            self._move(draft, path)
+            return
         rename = self._hadoop.fs.Options.Rename
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
@@ -72,3 +83,7 @@ class Files:
     def remove_own(self, folder: str) -> None:
         """Remove a folder. Only for uniquely named ones that the caller made in this run."""
         self._system.delete(self._path(folder), True)
+
+    def _move(self, draft: str, path: str) -> None:
+        if not self._system.rename(self._path(draft), self._path(path)):
+            raise OSError(f"could not create {path}")
