@@ -8,7 +8,13 @@ from tallywatch.functions.labels import amount_band
 from tallywatch.functions.measures import measure
 from tallywatch.operators.evaluations import explode_results, parse_payloads, read_messages
 from tallywatch.operators.joins import salted_lookup
-from tallywatch.operators.population import eligible_with_tiers, has_monitored_type, lacks_account
+from tallywatch.operators.population import (
+    eligible_with_tiers,
+    has_monitored_type,
+    lacks_account,
+    require_present,
+    tally_eligible,
+)
 from tallywatch.sources import Source, StoredTable, Warehouse, scratch_folder
 from tallywatch.sources.schemas import SCREENING_COLUMNS
 
@@ -52,15 +58,20 @@ def eligibility_waterfall(
     """Account for every payment: the rows, alerts, frauds and dollars per week and ``reason``.
 
     The excluded rows themselves go to the quarantine table in ``output``, partitioned by reason.
+    They are counted from there. The eligible rows are tallied as the reports tally them, from a
+    few columns and without a second shuffle of payments.
     """
     tables = Warehouse(spark, source)
     payments = with_exclusion_reason(tables.payments(), tables.excluded_accounts)
     output = output or scratch_folder(spark, "quarantine")
     quarantine = StoredTable(spark, output, F.col("reason"), rebalance=False)
     quarantine.replace(payments.where("reason != 'eligible'"))
-    return payments.groupBy(week_start("txn_ts"), "reason").agg(
-        *measure("txns", "alerts", "fraud_txns", "amount_usd")
-    )
+
+    week, figures = week_start("txn_ts"), ("txns", "alerts", "fraud_txns", "amount_usd")
+    left_out = quarantine.read().groupBy(week, "reason").agg(*measure(*figures))
+    dated = require_present(tables.payments(), "txn_ts")
+    counted = tally_eligible(dated, tables.excluded_accounts, [week], figures)
+    return left_out.unionByName(counted.withColumn("reason", F.lit("eligible")))
 
 
 def with_exclusion_reason(payments: DataFrame, excluded: DataFrame) -> DataFrame:

@@ -76,3 +76,8 @@ def test_the_range_reaches_a_scan_of_times_without_zone(spark, awkward, tmp_path
     source = {**locations_in(awkward), "screened_txns": f"{tmp_path}/plain"}
     plan = all_plans(spark, source, "weekly_core")
     assert "GreaterThanOrEqual(txn_ts,2026-05-25T00:00), LessThan(txn_ts,2026-08-19T00:00)" in plan
+
+
+def test_the_waterfall_counts_without_shuffling_payments_again(spark, awkward, large_scale_plans):
+    shuffles = nodes(plan_of(jobs.eligibility_waterfall(spark, awkward)), "Exchange")
+    assert shuffles and not any("txn_ts" in shuffle for shuffle in shuffles)
