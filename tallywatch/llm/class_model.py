@@ -3,10 +3,10 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Tokens are the words of a text, with A-Z lowered, and one end token, which is also the context of
-the first word. Every word is counted exactly, in a table that stays distributed. Classes come from
-exchange clustering over *units*: a frequent word is a unit of its own, and the rarer words that end
-in the same three bytes move together. So the bigram table has a fixed size although it counts
-every bigram, and a word that was never seen still has a class.
+the first word. Every word and every bigram is counted exactly, in tables that stay distributed,
+and exchange clustering weighs each word's class by that word's own contexts. It starts from a
+clustering of *units*: a frequent word is a unit of its own, and the rarer words that end in the
+same three bytes start together. A word that was never seen gets its ending's commonest class.
 
 A word's count in its class is raised by one, with one more share for the unseen. Class transitions
 are smoothed towards the classes' overall shares.
@@ -29,7 +29,8 @@ from tallywatch.llm.kernels.hashing import hash_spans
 from tallywatch.llm.kernels.ragged import Ragged, run_offsets
 from tallywatch.llm.kernels.words import Words
 from tallywatch.llm.summaries import Lookup, most_frequent
-from tallywatch.operators.joins import lookup, salted_lookup
+from tallywatch.llm.word_classes import cluster_words
+from tallywatch.operators.joins import salted_lookup
 from tallywatch.sources import materialize
 
 _ENDING_BYTES = 3
@@ -40,54 +41,54 @@ _END, _OTHER, _FIRST_UNIT = range(3)
 # A task merges its word counts whenever it holds this many.
 _COUNTS_PER_MERGE = 1 << 20
 
+_COUNTS = "word bigint, ending bigint, count bigint"
 _PARTIAL_SCORES = (
-    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_classes double, "
-    "rare_words array<bigint>"
+    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, classes binary, "
+    "rare_words array<bigint>, rare_places array<int>"
 )
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, log_classes double"
 
 
 class Units:
-    """Maps words to units. ``types`` counts the different training words of each unit."""
+    """Maps words to the ``count`` units whose classes the clustering of single words starts from."""
 
     def __init__(self, vocabulary: DataFrame, max_words: int, max_endings: int):
         words = most_frequent(vocabulary, "count", max_words).sort_by("word")
         least = min(words["count"].to_pylist(), default=np.iinfo(np.int64).max)
         per_ending = vocabulary.where(F.col("count") < least).groupBy("ending")
-        per_ending = per_ending.agg(F.sum("count").alias("count"), F.count("*").alias("types"))
+        per_ending = per_ending.agg(F.sum("count").alias("count"))
         endings = most_frequent(materialize(per_ending, "endings"), "count", max_endings)
         endings = endings.sort_by("ending")
 
         units = _FIRST_UNIT + np.arange(len(words) + len(endings))
         self._of_word = Lookup(vocabulary.sparkSession, words["word"], units[: len(words)])
         self._of_ending = Lookup(vocabulary.sparkSession, endings["ending"], units[len(words) :])
-        self.types = np.array([0] * _FIRST_UNIT + [1] * len(words) + endings["types"].to_pylist())
-        self.types[_OTHER] = vocabulary.count() - self.types.sum()
+        self.count = _FIRST_UNIT + len(units)
 
     def of(self, words: Words) -> Ragged:
         """The units of each text's words, then that of the end token."""
-        units = self._of_word.get(words.hashes, self._of_ending.get(_endings(words), _OTHER))
-        offsets = words.by_text().offsets
-        return Ragged(np.insert(units, offsets[1:], _END), offsets + np.arange(len(offsets)))
+        return _ended(words.by_text(), self.of_hashes(words.hashes, _endings(words)))
+
+    def of_hashes(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        return self._of_word.get(words, self._of_ending.get(endings, _OTHER))
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The stored ``vocabulary`` with each word's count, and the tables of fixed size.
+    """The stored ``vocabulary`` with each word's count and class, and the tables of fixed size.
 
     ``log_steps[a, b]`` is the log10 probability that a token of class ``a`` is followed by a given
-    unseen token of class ``b``. A token seen ``c`` times is ``c + 1`` times as likely.
+    unseen token of class ``b``. A token seen ``c`` times is ``c + 1`` times as likely. An unseen
+    word's class is in ``class_of_ending``, or is the ``usual_class`` if its ending is new too.
     """
 
     vocabulary: DataFrame
-    units: Units
-    class_of_unit: np.ndarray
+    class_of_ending: Lookup
+    usual_class: int
     log_steps: np.ndarray
     texts: int
     tokens: int
-
-    @property
-    def distinct_tokens(self) -> int:
-        return int(self.units.types.sum()) + (self.texts > 0)
+    distinct_tokens: int
 
 
 def train_class_model(
@@ -96,17 +97,19 @@ def train_class_model(
     max_words: int = 1024,
     max_endings: int = 1024,
     sweeps: int = 10,
+    max_broadcast: int = 1 << 20,
 ) -> ClassModel:
-    """Count the words and bigrams of all ``docs``, and cluster the units into ``classes``.
+    """Count the words and bigrams of all ``docs``, and cluster all words into ``classes``.
 
-    At most ``max_words`` words and ``max_endings`` endings are units of their own. Every row
-    counts, also a repeated one; a null or empty text is the end token alone. Without documents,
-    all classes are equally likely.
+    ``max_words`` and ``max_endings`` bound only the units from which the clustering starts, and
+    ``max_broadcast`` never changes a result. Every row counts, also a repeated one; a null or empty
+    text is the end token alone. Without documents, all classes are equally likely.
     """
     texts = texts_of(docs).drop("doc_id")
-    counts = tasks.map_batches(texts, _count_words, "word bigint, ending bigint, count bigint")
+    counts = tasks.map_batches(texts, _count_words, _COUNTS)
     vocabulary = counts.groupBy("word", "ending").agg(F.sum("count").alias("count"))
-    vocabulary = materialize(vocabulary, "vocabulary")
+    with tasks.releasing_shuffles(docs.sparkSession):
+        vocabulary = materialize(vocabulary, "vocabulary")
     units = Units(vocabulary, max_words, max_endings)
 
     def add_bigrams(bigrams, chunk):
@@ -114,16 +117,28 @@ def train_class_model(
         cells = np.roll(following, 1) * len(bigrams) + following
         np.add.at(bigrams.reshape(-1), cells, np.uint32(1))
 
-    bigrams = tasks.sum_over_texts(texts, add_bigrams, (len(units.types),) * 2, np.uint32)
-    assigned = exchange_classes(bigrams, classes, sweeps)
-    table = class_bigrams(bigrams, assigned, classes)
+    bigrams = tasks.sum_over_texts(texts, add_bigrams, (units.count,) * 2, np.uint32)
+    class_of_unit = exchange_classes(bigrams, classes, sweeps)
+
+    def with_first_classes(batches):
+        for batch in batches:
+            found = units.of_hashes(batch["word"].to_numpy(), batch["ending"].to_numpy())
+            yield {**dict(zip(batch.column_names, batch.columns)), "class": class_of_unit[found]}
+
+    first = tasks.map_batches(vocabulary, with_first_classes, f"{_COUNTS}, class int")
+    classed, table = cluster_words(texts, first, classes, sweeps, max_broadcast)
+    types = np.zeros(classes, np.int64)
+    for own, count in classed.groupBy("class").count().collect():
+        types[own] = count
+    endings = classed.groupBy("ending").agg(F.mode("class", True).alias("class")).toArrow()
+    class_of_ending = Lookup(docs.sparkSession, endings["ending"], endings["class"])
+
     sizes = table.sum(axis=0)
     shares = (sizes + 1) / (sizes.sum() + classes)
     transitions = (table + classes * shares) / (sizes[:, None] + classes)
-    emission_totals = sizes + np.bincount(assigned, units.types, classes) + 1
-    log_steps = np.log10(transitions / emission_totals)
-    totals = int(bigrams[:, _END].sum()), int(bigrams.sum())
-    return ClassModel(vocabulary, units, assigned, log_steps, *totals)
+    log_steps = np.log10(transitions / (sizes + types + 1))
+    totals = int(sizes[_END]), int(sizes.sum()), int(types.sum() + (sizes[_END] > 0))
+    return ClassModel(classed, class_of_ending, 1 + int(types[1:].argmax()), log_steps, *totals)
 
 
 def score_texts(docs: DataFrame, model: ClassModel, max_broadcast: int = 1 << 20) -> DataFrame:
@@ -133,29 +148,44 @@ def score_texts(docs: DataFrame, model: ClassModel, max_broadcast: int = 1 << 20
     is the score of an add-one unigram model, for comparison. A null or empty text is the end token
     alone. Ids may be null or repeat. No documents give no rows.
 
-    The counts of at most ``max_broadcast`` frequent words go to every task. Those of all other
-    words come from a join with the vocabulary, so the bound never changes a result.
+    The counts and classes of at most ``max_broadcast`` frequent words go to every task. Those of
+    all other words come from a join with the vocabulary, so the bound never changes a result.
     """
     frequent = most_frequent(model.vocabulary.drop("ending"), "count", max_broadcast)
-    counts = Lookup(docs.sparkSession, frequent["word"], frequent["count"])
-    tables = model.units, model.class_of_unit, model.log_steps, model.texts
-    scored = tasks.map_texts(texts_of(docs), partial(_score, counts, *tables), _PARTIAL_SCORES)
+    entries = frequent["count"].to_numpy() * len(model.log_steps) + frequent["class"].to_numpy()
+    entries = Lookup(docs.sparkSession, frequent["word"], entries)
+    tables = model.class_of_ending, model.usual_class, len(model.log_steps), model.texts
+    scored = tasks.map_texts(texts_of(docs), partial(_score, entries, *tables), _PARTIAL_SCORES)
     numbered = scored.withColumn("row", F.monotonically_increasing_id())
     partial_scores = materialize(numbered, "partial-scores", wide_rows=True)
 
-    rare = partial_scores.select("row", F.explode("rare_words").alias("word"))
+    rare = partial_scores.selectExpr(
+        "row", "inline(arrays_zip(rare_words, rare_places)) AS (word, place)"
+    )
     known = salted_lookup(rare, model.vocabulary.drop("ending"), "word", "inner").groupBy("row")
     rest = known.agg(
-        F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_counts")
+        F.count("*").alias("more_known"),
+        F.sum(F.log10(F.col("count") + 1)).alias("more_counts"),
+        F.collect_list(F.struct("place", "class")).alias("found"),
     )
-    rows = lookup(partial_scores.drop("rare_words"), materialize(rest, "rare-scores"), "row")
-    log_counts = F.col("log_counts") + F.coalesce("more_counts", F.lit(0))
+    # Lists take far more memory than their files do, so they are never broadcast.
+    joined = partial_scores.join(rest.hint("merge"), "row", "left").selectExpr(
+        "doc_id",
+        "n_tokens",
+        "n_known + coalesce(more_known, 0) AS n_known",
+        "log_counts + coalesce(more_counts, 0) AS log_counts",
+        "classes",
+        "coalesce(found.place, array()) AS rare_places",
+        "coalesce(found.class, array()) AS rare_classes",
+    )
+    rows = tasks.map_batches(joined, partial(_score_classes, model.log_steps), _SCORES)
+    log_counts = F.col("log_counts")
     score = log_counts + F.col("log_classes")
     unigram_total = log10(model.tokens + model.distinct_tokens + 1)
     return rows.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        "n_known",
         (log_counts - F.col("n_tokens") * unigram_total).alias("base_score"),
         score.alias("score"),
         F.pow(10, -score / F.col("n_tokens")).alias("perplexity"),
@@ -166,6 +196,12 @@ def _endings(words: Words) -> np.ndarray:
     return hash_spans(words.data, np.maximum(words.starts, words.ends - _ENDING_BYTES), words.ends)
 
 
+def _ended(words: Ragged, values: np.ndarray) -> Ragged:
+    """The ``values`` of each text's words, then that of the end token."""
+    offsets = words.offsets
+    return Ragged(np.insert(values, offsets[1:], _END), offsets + np.arange(len(offsets)))
+
+
 def _count_words(batches) -> Iterator[tasks.Columns]:
     held = []
     for chunk in tasks.text_chunks(batches):
@@ -189,21 +225,35 @@ def _merged(parts: list[tasks.Columns]) -> tasks.Columns:
 
 def _score(
     frequent: Lookup,
-    units: Units,
-    class_of_unit: np.ndarray,
-    log_steps: np.ndarray,
+    class_of_ending: Lookup,
+    usual_class: int,
+    classes: int,
     end_count: int,
     chunk: pa.RecordBatch,
 ) -> tasks.Columns:
+    """What can be told without the rare words, which are taken for unseen until they are found."""
     found = Words(chunk["text"])
-    words, tokens = found.by_text(), units.of(found)
-    classes, counts = class_of_unit[tokens.values], frequent.get(words.values, 0)
-    rare = words.where(counts == 0)
+    words = found.by_text()
+    counts, own = np.divmod(frequent.get(words.values, 0), classes)
+    is_rare = counts == 0
+    own[is_rare] = class_of_ending.get(_endings(found)[is_rare], usual_class)
+    rare = words.where(is_rare)
     return {
         "doc_id": chunk["doc_id"],
-        "n_tokens": tokens.sizes,
+        "n_tokens": words.sizes + 1,
         "n_known": words.sizes - rare.sizes + (end_count > 0),
         "log_counts": words.sums(np.log10(counts + 1)) + log10(end_count + 1),
-        "log_classes": tokens.sums(log_steps[np.roll(classes, 1), classes]),
+        "classes": _ended(words, own.astype(np.min_scalar_type(classes - 1))).to_bytes(),
         "rare_words": rare.to_lists(),
+        "rare_places": Ragged(words.positions()[is_rare], rare.offsets).to_lists(),
     }
+
+
+def _score_classes(log_steps: np.ndarray, batches) -> Iterator[tasks.Columns]:
+    for batch in batches:
+        tokens = Ragged.from_bytes(batch["classes"], np.min_scalar_type(len(log_steps) - 1))
+        places, found = (Ragged.from_lists(batch[name]) for name in ("rare_places", "rare_classes"))
+        classes = tokens.values.copy()
+        classes[tokens.offsets[places.owners()] + places.values] = found.values
+        steps = tokens.sums(log_steps[np.roll(classes, 1), classes])
+        yield {**dict(zip(batch.column_names, batch.columns)), "log_classes": steps}

@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from tallywatch.llm.kernels.ragged import offsets_of
+
 # A move must gain more than rounding can explain, in nats.
 _LEAST_GAIN = 1e-3
 
@@ -43,6 +45,68 @@ def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np
     return members.T @ bigrams @ members
 
 
+def log_likelihood(table: np.ndarray) -> float:
+    """The part of the training texts' log likelihood that depends on the classes, in nats."""
+    return _x_log_x(table).sum() - 2 * _x_log_x(table.sum(axis=0)).sum()
+
+
+def move_gains(
+    table: np.ndarray, own: np.ndarray, contexts: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """By how much the log likelihood rises if one word alone leaves its ``own`` class for another.
+
+    ``contexts[word, 0]`` counts the classes of the other words that follow it, and
+    ``contexts[word, 1]`` of those before it. ``loops`` counts how often it follows itself.
+    """
+    following, preceding = contexts[:, 0], contexts[:, 1]
+    sizes, counts = table.sum(axis=0), following.sum(axis=1) + loops
+    gains = _summed_rises(np.vstack([table.T, table]), contexts.reshape(len(own), -1))
+    amounts, places = np.unique(counts, return_inverse=True)
+    gains -= (2 * _rise(sizes, amounts[:, None]))[places]
+
+    # So far each count was added alone, but up to three cells change in more than one way.
+    is_met = (following > 0) | (preceding > 0) | (loops > 0)[:, None]
+    word, to = np.divmod(np.flatnonzero(is_met), len(table))
+    out, into, old = following[word, to], preceding[word, to], own[word]
+    within, forth, back = table[to, to], table[old, to], table[to, old]
+    from_old, to_old = preceding[word, old], following[word, old]
+    lost = _rise(forth, -out) + _rise(back, -into)
+    diagonal = _rise(within + out, into + loops[word]) - _rise(within, into)
+    gains[word, to] += diagonal + _rise(forth + from_old, -out) + _rise(back + to_old, -into) - lost
+
+    words = np.arange(len(own))
+    leaving = _rise(table[own, own], -(following[words, own] + preceding[words, own] + loops))
+    leaving += np.bincount(word, lost * (to != old), len(own)) - 2 * _rise(sizes[own], -counts)
+    gains += leaving[:, None]
+    gains[words, own] = 0
+    return gains
+
+
+def best_classes(gains: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Each word's class of greatest gain; its ``own`` unless another is clearly better."""
+    words, best = np.arange(len(own)), 1 + gains[:, 1:].argmax(axis=1)
+    return np.where(gains[words, best] > gains[words, own] + _LEAST_GAIN, best, own)
+
+
+def _summed_rises(cells: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each row of ``counts``, the sum over ``k`` of the rise of ``cells[k]`` by its count."""
+    rows, columns = np.divmod(np.flatnonzero(counts > 0), len(cells))
+    keys = counts[rows, columns].astype(np.int64) * len(cells) + columns
+    distinct, places = np.unique(keys, return_inverse=True)
+    rises = _rise(cells[distinct % len(cells)], (distinct // len(cells))[:, None])
+    sizes = np.bincount(rows, minlength=len(counts))
+    order = np.argsort(-sizes)
+    starts, sums = offsets_of(sizes)[order], np.zeros((len(counts), cells.shape[1]))
+    for step in range(sizes.max()):
+        longer = np.count_nonzero(sizes > step)
+        sums[:longer] += rises.take(places[starts[:longer] + step], axis=0)
+    return sums[order.argsort()]
+
+
+def _rise(counts: np.ndarray, by: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + by) - _x_log_x(counts)
+
+
 def _add(table: np.ndarray, to: int, following: np.ndarray, preceding: np.ndarray, loops) -> None:
     table[to] += following
     table[:, to] += preceding

@@ -12,7 +12,12 @@ from tokenizers import Tokenizer
 
 from tallywatch.llm.decision_list import learn_decision_list
 from tallywatch.llm.kernels import prefix_filter
-from tallywatch.llm.kernels.exchange import class_bigrams, exchange_classes
+from tallywatch.llm.kernels.exchange import (
+    class_bigrams,
+    exchange_classes,
+    log_likelihood,
+    move_gains,
+)
 from tallywatch.llm.kernels.hashing import HashIndex, mix
 from tallywatch.llm.kernels.overlaps import Threshold, count_overlaps
 from tallywatch.llm.kernels.ragged import Ragged
@@ -137,6 +142,18 @@ def test_exchange_ends_where_no_single_move_is_better():
             assert likelihood(moved) <= likelihood(assigned) + 1e-2
 
 
+def test_the_gain_of_every_move_equals_a_recount():
+    chance = np.random.default_rng(2)
+    words, own = chance.zipf(1.4, 400) % 30, chance.integers(0, 4, 30)
+    bigrams = np.bincount(np.roll(words, 1) * 30 + words, minlength=900).reshape(30, 30)
+    others, members = bigrams - np.diag(bigrams.diagonal()), np.eye(5)[own]
+    contexts = np.stack([others @ members, others.T @ members], axis=1)
+    table = class_bigrams(bigrams, own, 5)
+    for (word, to), gain in np.ndenumerate(move_gains(table, own, contexts, bigrams.diagonal())):
+        moved = class_bigrams(bigrams, np.where(np.arange(30) == word, to, own), 5)
+        assert abs(gain - log_likelihood(moved) + log_likelihood(table)) < 1e-6
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 20), max_size=60))
 def test_packing_by_counts_equals_packing_bin_by_bin(items):

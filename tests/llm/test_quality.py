@@ -3,13 +3,14 @@
 import re
 from collections import Counter
 from math import isclose, log10
+from statistics import multimode
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tallywatch.definitions import sql_for
-from tallywatch.llm import jobs
+from tallywatch.llm import jobs, word_classes
 from tallywatch.llm.class_model import score_texts, train_class_model
 from tallywatch.llm.decision_list import Condition, DecisionList
 from tallywatch.llm.kernels.words import Words
@@ -131,12 +132,39 @@ def test_the_rules_agree_with_the_labels_of_a_generated_corpus(spark, data_dir):
     assert np.mean([truth[doc_id] == kept for doc_id, kept in verdicts if doc_id in truth]) > 0.99
 
 
+def classes_of(model, words: set[str]) -> dict[str, int]:
+    by_hash, words = dict(rows(model.vocabulary, "word", "class")), sorted(words)
+    hashes = Words(pa.array(words)).hashes.view(np.int64).tolist()
+    return {word: by_hash[hashed] for word, hashed in zip(words, hashes)}
+
+
+def test_rarer_words_of_one_ending_get_classes_from_their_own_contexts(spark, monkeypatch):
+    monkeypatch.setattr(word_classes, "_TOKENS_PER_BUCKET", 500)
+    texts = [f"the noun{n}ing sleeps" for n in range(20)] + [f"we verb{n}ed it" for n in range(20)]
+    training = documents(spark, list(enumerate([*texts, "we bring it", "we feed it"] * 20)))
+    probes = documents(spark, [(1, "we bring it"), (2, "we feed it"), (3, "we noun1ing it")])
+    scores = []
+    for max_broadcast in (4, 10**6):
+        model = train_class_model(training, classes=7, max_words=4, max_broadcast=max_broadcast)
+        scores.append(rows(score_texts(probes, model), "doc_id", "score"))
+    assert_same_rows(*scores)
+    odd_verb, verb, noun = (score for _, score in scores[0])
+    assert isclose(odd_verb, verb) and odd_verb > noun + 1
+
+
 def test_class_scores_equal_the_formula_whatever_is_broadcast(spark, large_scale_plans):
     training, records = MIXED[:60] + ODD_ROWS[:8], MIXED + ODD_ROWS
     model = train_class_model(documents(spark, training), classes=6, max_words=10, max_endings=40)
 
+    seen = classes_of(model, {word for _, text in training for word in words_of(text)})
+    by_ending = {}
+    for word, own in seen.items():
+        by_ending.setdefault(word.encode()[-3:], []).append(own)
+    unseen = {ending: min(multimode(found)) for ending, found in by_ending.items()}
+    usual = min(multimode(seen.values()))
+
     def classed(text):
-        classes = model.class_of_unit[model.units.of(Words(pa.array([text or ""]))).values].tolist()
+        classes = [seen.get(w, unseen.get(w.encode()[-3:], usual)) for w in words_of(text)] + [0]
         return list(zip([*words_of(text), None], [0, *classes], classes))
 
     tokens = [token for _, text in training for token in classed(text)]
