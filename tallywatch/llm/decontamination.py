@@ -1,11 +1,12 @@
 """Finding benchmark items in documents, also where their numbers, names and units were changed.
 
 Items and documents are both read as tokens in two views: as written, and as a template with typed
-slots. Their windows are joined by hash. Windows that lie equally far apart in item and document
-form an alignment, which counts only if its slots are filled consistently.
+slots. A join by hash on the items' seed windows finds the pairs worth comparing, which are then
+matched on all other windows too. Windows that lie equally far apart in item and document form an
+alignment, which counts only if it holds some of the wording and its slots are filled consistently.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 
 from tallywatch.llm import tasks
 from tallywatch.llm.documents import keyed_texts, whole_text, without
-from tallywatch.llm.kernels.templates import NUMBER, views_of
+from tallywatch.llm.kernels.templates import NUMBER, View, views_of
 from tallywatch.llm.summaries import BloomFilter
 from tallywatch.operators.joins import lookup, salted_lookup
 from tallywatch.sources import materialize, temporary_tables
 
 _WINDOW = "window bigint, position int, slots array<bigint>"
-_ITEM_WINDOWS = f"item_id bigint, item_key bigint, length int, is_template boolean, {_WINDOW}"
+_ITEM_WINDOWS = (
+    "item_id bigint, item_key bigint, length int, is_template boolean, is_anchor boolean, "
+    f"is_seed boolean, {_WINDOW}"
+)
 
 
 def find_leaks(
@@ -47,11 +51,12 @@ def find_leaks(
     items = benchmark.groupBy(whole_text().alias("text")).agg(item_id)
     items = items.withColumn("item_key", F.xxhash64("text"))
     with temporary_tables(docs.sparkSession) as keep:
-        wanted = materialize(_windows(items, width, None, _ITEM_WINDOWS), "item-windows")
-        schema = f"doc_id bigint, row_key bigint, {_WINDOW}"
-        seen = _windows(keyed_texts(docs), width, BloomFilter(wanted.select("window")), schema)
+        wanted = _windows(items, partial(_item_windows, width, template_share), _ITEM_WINDOWS)
+        wanted = materialize(wanted, "item-windows")
+        describe = partial(_document_windows, width, BloomFilter(wanted.select("window")))
+        seen = _windows(keyed_texts(docs), describe, f"doc_id bigint, row_key bigint, {_WINDOW}")
         seen = seen.withColumnsRenamed({"position": "doc_position", "slots": "doc_slots"})
-        hits = salted_lookup(materialize(seen, "document-windows"), wanted, "window", "inner")
+        hits = _shared_windows(materialize(seen, "document-windows"), wanted)
 
         pair = "doc_id", "row_key", "item_id", "item_key"
         alignments = _consistent_alignments(hits, pair, width, verbatim_run)
@@ -88,20 +93,39 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return without(docs, find_leaks(docs, benchmark, **options))
 
 
-def _windows(rows: DataFrame, width: int, bloom: BloomFilter | None, schema: str) -> DataFrame:
+def _windows(rows: DataFrame, describe: Callable[[View], dict], schema: str) -> DataFrame:
     readable = rows.withColumn("text", F.make_valid_utf8("text"))
-    return tasks.map_batches(readable, partial(_list_windows, width, bloom), schema)
+    return tasks.map_batches(readable, partial(_list_windows, describe), schema)
 
 
-def _list_windows(width: int, bloom: BloomFilter | None, batches) -> Iterator[tasks.Columns]:
+def _list_windows(describe: Callable[[View], dict], batches) -> Iterator[tasks.Columns]:
     for chunk in tasks.text_chunks(batches):
-        for view in views_of(chunk["text"]):
-            hashes = view.hash_windows(width)
-            starts = bloom.may_hold(hashes) if bloom else np.arange(len(hashes))
-            found = view.describe(starts, width)
+        for found in map(describe, views_of(chunk["text"])):
             owners = chunk.drop_columns("text").take(found["row"])
-            keys = dict(zip(owners.column_names, owners.columns))
-            yield {**keys, **found, "window": hashes[found["start"]]}
+            yield {**dict(zip(owners.column_names, owners.columns)), **found}
+
+
+def _item_windows(width: int, share: float, view: View) -> dict:
+    hashes = view.hash_windows(width)
+    found = view.describe(np.arange(len(hashes)), width)
+    return {**found, **view.roles(found, width, share), "window": hashes[found["start"]]}
+
+
+def _document_windows(width: int, bloom: BloomFilter, view: View) -> dict:
+    hashes = view.hash_windows(width)
+    found = view.describe(bloom.may_hold(hashes), width)
+    return {**found, "window": hashes[found["start"]]}
+
+
+def _shared_windows(seen: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All the windows that a document and an item share, if one of them is a seed."""
+    hits = salted_lookup(seen, wanted.where("is_seed"), "window", "inner")
+    others = wanted.where("NOT is_seed")
+    if others.isEmpty():
+        return hits
+    pairs = materialize(hits.where("is_template").select("row_key", "item_key").distinct(), "pairs")
+    sought = materialize(salted_lookup(pairs, others, "item_key", "inner"), "sought-windows")
+    return hits.unionByName(salted_lookup(seen, sought, ["row_key", "window"], "inner"))
 
 
 def _consistent_alignments(
@@ -113,13 +137,14 @@ def _consistent_alignments(
     alignments = hits.groupBy(*pair, "is_template", "length", shift).agg(
         F.sort_array(F.collect_set("position")).alias("starts"),
         F.array_distinct(F.flatten(F.collect_set(fillings))).alias("fillings"),
+        F.bool_or("is_anchor").alias("is_anchored"),
     )
     one_for_one = (
         "size(fillings) = size(array_distinct(fillings.slots))"
         " AND size(fillings) = size(array_distinct(fillings.doc_slots))"
     )
     further = max(run - width, 0)
-    return alignments.where(one_for_one).selectExpr(
+    return alignments.where(f"is_anchored AND {one_for_one}").selectExpr(
         *pair,
         "is_template",
         "length",

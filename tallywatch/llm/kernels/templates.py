@@ -52,12 +52,12 @@ class View:
         return hash_windows(self.symbols.values, width) + np.uint64(self.is_template)
 
     def describe(self, starts: np.ndarray, width: int) -> dict[str, np.ndarray | pa.Array]:
-        """Of the windows at ``starts``, those that lie within a text and are at most half slots."""
+        """Of the windows at ``starts``, those that lie within a text."""
         offsets = self.symbols.offsets
         rows = offsets.searchsorted(starts, "right") - 1
+        usable = starts + width <= offsets[rows + 1]
+        starts, rows = starts[usable], rows[usable]
         slots = self.slots[starts[:, None] + np.arange(width)]
-        usable = (starts + width <= offsets[rows + 1]) & (2 * (slots != 0).sum(axis=1) <= width)
-        starts, rows, slots = starts[usable], rows[usable], slots[usable]
         return {
             "start": starts,
             "row": rows,
@@ -67,6 +67,26 @@ class View:
             "slots": Ragged(slots.reshape(-1), np.arange(len(rows) + 1) * width).to_lists(),
         }
 
+    def roles(self, windows: dict, width: int, share: float) -> dict[str, np.ndarray]:
+        """Which of all the texts' described ``windows`` can anchor an alignment, and seed a search.
+
+        An anchor holds a word, since slots alone fit any list of numbers or names. In a text
+        without words, slots of several types do. Seeds are the anchors that are at most half slots,
+        and ever denser ones until the other windows cover less than ``share`` of the text.
+        """
+        rows, tokens = windows["row"], windows["start"][:, None] + np.arange(width)
+        types = self.slots[tokens] & 3
+        slots = (types != FIXED).sum(axis=1)
+        is_wordless = self.symbols.where(self.slots == 0).sizes == 0
+        is_anchor = (slots < width) | (is_wordless[rows] & (types != types[:, :1]).any(axis=1))
+        is_seed = 2 * slots <= width
+        for most in range(width // 2 + 1, width + 1):
+            is_covered = np.zeros(len(self.slots), bool)
+            is_covered[tokens[~is_seed]] = True
+            coverage = self.symbols.where(is_covered).sizes[rows] / windows["length"]
+            is_seed |= is_anchor & (slots <= most) & (coverage >= share)
+        return {"is_anchor": is_anchor, "is_seed": is_seed}
+
 
 def views_of(texts: pa.Array) -> tuple[View, View]:
     """The literal view and the template view. Neither has case, punctuation or spacing."""

@@ -41,6 +41,36 @@ def test_copies_and_consistent_rewrites_are_caught_and_nothing_else(spark, large
     assert rows(flags, "doc_id", "contaminated", "match", "item_ids") == expected
 
 
+def test_items_dense_in_slots_are_matched_whole(spark, large_scale_plans):
+    runs = (
+        "Tom ran {} km on Monday, {} {} on Tuesday and {} km on Friday. "
+        "How far did {} run in total?"
+    )
+    numbers, others = (", ".join(map(str, range(first, first + 20))) for first in (1, 41))
+    items = [
+        (1, runs.format(5, 7, "km", 9, "Tom")),
+        (2, "Add 5 kg, 7 kg, 9 kg, 4 kg"),
+        (3, f"Sort {numbers} and name the largest"),
+        (4, "Tom: 5 km, Lena: 7 km, Tom: 9 km"),
+        (5, numbers),
+    ]
+    cases = [
+        (runs.format(6, 8, "km", 11, "Tom"), [1], 1.0),
+        (runs.format(6, 8, "km", 11, "Uta"), [], 0.0),
+        (runs.format(6, 8, "miles", 11, "Tom"), [], 0.0),
+        ("Add 1 lb, 2 lb, 3 lb, 8 lb", [2], 1.0),
+        (f"Sort {others} and name the largest", [3], 1.0),
+        (f"Sort {others} and stop", [3], 22 / 25),
+        ("Ivo: 1 m, Uta: 2 m, Ivo: 3 m", [4], 1.0),
+        (others, [], 0.0),
+        (f"{others} {prose(3, 30)} 1, 2, 3 and name the largest", [], 0.0),
+    ]
+    records = [(n, f"{prose(n, 30)} {case[0]} zzz") for n, case in enumerate(cases)]
+    flags = flag_contaminated(documents(spark, records), benchmark(spark, items))
+    expected = [(n, *case[1:]) for n, case in enumerate(cases)]
+    assert rows(flags, "doc_id", "item_ids", "coverage") == expected
+
+
 def test_odd_rows_stay_and_leaking_ones_go_whatever_their_ids(spark):
     very_long = f"{ODD_ROWS[-1][1]} {PASSAGE}"
     leaking = [(None, ORIGINAL), (9005, PASSAGE), (9005, PASSAGE), (1, very_long)]
