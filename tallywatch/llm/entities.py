@@ -17,20 +17,25 @@ class Format(NamedTuple):
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
-_SETTING = r"(?i:(?:access|api|secret)[_-]?key|password|secret|token)[\"']? {0,4}[=:] {0,4}[\"']?"
+_SETTING_NAME = r"(?i:(?:access|api|secret)[_-]?key|password|secret|token)[\"']? {0,4}"
+_SETTING = _SETTING_NAME + r"[=:] {0,4}[\"']?"
+_VENDOR = "AKIA|gh[opsu]_|sk-|xox[abp]-"
 _KEY_HEADER = r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----\r?\n"
 _HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"\p{XDigit}{1,4}+"
 
 # How global, private and link-local IPv6 addresses begin, which tells "fe80::1" from "face::add".
 _IPV6_OPENING = r"(?:[23]\p{XDigit}{3}|(?i:fd\p{XDigit}{2}|fe80))"
 
+# A word after a bare colon is prose if it has no digit and its line goes on.
+_NOT_PROSE = r"(?:(?<!: {0,4})|(?=[A-Za-z_+/-]++(?:\d|=|[ \t\r]*+(?:\n|\z))))"
+
 # Where two formats fit at one place, the earlier one wins.
 FORMATS = (
     Format("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@" + _DOMAIN),
     Format("secret", _KEY_HEADER, r"[\p{Alnum}+/]{16,}+(?:\r?\n[\p{Alnum}+/]++)*+"),
     Format("secret", f"(?:{_SETTING})?eyJ", r"[\w-]{8,1024}+\.[\w-]{8,}+\.[\w-]{8,}+"),
-    Format("secret", _SETTING, r"(?=[A-Za-z_+/-]{0,128}+\d)[\w+/-]{8,}+(?!@)"),
-    Format("secret", "AKIA|gh[opsu]_|sk-|xox[abp]-", r"(?=[A-Za-z_-]{0,128}+\d)[\w-]{16,}+"),
+    Format("secret", _SETTING, _NOT_PROSE + r"[\w+/-]{8,}+(?!@)"),
+    Format("secret", _VENDOR, r"[\w-]{16,}+"),
     Format("iban", "", r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Format("ipv4", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Format("ipv6", "", f"{_HEX_GROUP}(?::{_HEX_GROUP}){{7}}"),
@@ -92,7 +97,7 @@ def mention_pattern(names: Column) -> Column:
 
 def may_hold_format(text: Column) -> Column:
     """A cheap test that spares most texts the full pattern: every format has one of these signs."""
-    return text.rlike("[0-9@:]")
+    return text.rlike("[0-9@:=]") | text.rlike(f"{_VENDOR}|eyJ|-----BEGIN")
 
 
 def parse_mention(mention: Column) -> Column:
