refresh_and_publish: sum the sources once for all report dates

Symptom: Each report date of a call scanned the payments three times and parsed the evaluation log again, although the dates' ranges are nearly the same.
Evidence: With three dates on 2.02 million payments, the rollup, hit, hit-payment and alert jobs each ran three times and made up 13.8 of the 15.4 million rows read.
Fix: Store those four sums once per call, with weeks split where a date's range begins or ends, and let each run cut its own range from them before it computes, compares and publishes.
Effect: at 1 GB of input CPU 969 -> 684 s, shuffle 0.36 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.24 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 3981 -> 2309 s, shuffle 23.44 -> 10.07 GB, spill 0.00 -> 0.00 GB, read 21.99 -> 8.37 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 1005 -> 656 s, shuffle 0.35 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.22 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -58,6 +58,17 @@ def spanning(*ranges: DayRange) -> DayRange:
     return DayRange(min(days.start for days in ranges), max(days.end for days in ranges))
 
 
+def without_overlap(*ranges: DayRange) -> list[DayRange]:
+    """The days of all ``ranges``, each day once, in as few ranges as can hold them."""
+    found: list[DayRange] = []
+    for days in sorted(ranges, key=lambda days: days.start):
+        if found and days.start <= found[-1].end:
+            found[-1] = spanning(found[-1], days)
+        else:
+            found.append(days)
+    return found
+
+
 def midnight(day: date) -> Column:
     """The instant at which ``day`` begins."""
     return F.lit(datetime.combine(day, time.min, timezone.utc))
@@ -73,6 +84,16 @@ def week_start(timestamp: ColumnOrName) -> Column:
     return F.trunc(utc_day(timestamp), "week").alias("week_start")
 
 
+def merged_day(timestamp: ColumnOrName, *ranges: DayRange) -> Column:
+    """The Monday of an instant's week, or a later day up to it on which a range begins or ends.
+
+    Totals by this day add up to weeks, and filtering them by any of the ``ranges`` is exact.
+    """
+    day = utc_day(timestamp)
+    edges = sorted({edge for days in ranges for edge in (days.start, days.end)})
+    return F.greatest(F.trunc(day, "week"), *(F.when(day >= edge, edge) for edge in edges))
+
+
 def period_start(
     day: ColumnOrName, anchor: date = policy.PERIOD_ANCHOR, days: int = policy.PERIOD_DAYS
 ) -> Column:

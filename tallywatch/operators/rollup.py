@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.dates import DayRange, spanning, utc_day
+from tallywatch.functions.dates import DayRange, merged_day, spanning, utc_day
 from tallywatch.functions.labels import amount_band
 from tallywatch.operators.population import require_present, tally_eligible
 from tallywatch.sources import Warehouse
@@ -33,10 +33,7 @@ def rollup_for(tables: Warehouse, *ranges: DayRange) -> DataFrame:
     The days of a week are merged, except where a range begins or ends among them; ``txn_day`` is
     the first of the merged days. Filtering it by any of the ranges is therefore exact.
     """
-    day = utc_day("txn_ts")
-    edges = sorted({edge for days in ranges for edge in (days.start, days.end)})
-    first_day = F.greatest(F.trunc(day, "week"), *(F.when(day >= edge, edge) for edge in edges))
-    return _rollup(tables, tables.payments(spanning(*ranges)), first_day)
+    return _rollup(tables, tables.payments(spanning(*ranges)), merged_day("txn_ts", *ranges))
 
 
 def within(rollup: DataFrame, days: DayRange) -> DataFrame:

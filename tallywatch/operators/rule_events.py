@@ -6,7 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatch.functions.dates import DayRange, period_start, week_start
+from tallywatch.functions.dates import (
+    DayRange,
+    merged_day,
+    period_start,
+    week_start,
+    without_overlap,
+)
 from tallywatch.functions.measures import add_up, counts_as
 from tallywatch.functions.numbers import single_bit
 from tallywatch.operators.evaluations import hits_on_verifying_rules
@@ -29,26 +35,57 @@ class MatchedHits:
     payments: DataFrame
 
 
-def weekly_hits_by_id(tables: Warehouse, days: DayRange) -> DataFrame:
-    """Verification ``hits`` per payment id, week and rule, stored so the log is parsed once."""
-    hits = hits_on_verifying_rules(tables.evaluations(days), tables.rule_versions)
-    totals = hits.groupBy("txn_id", week_start("eval_ts"), "rule_id").agg(
+def weekly_hits_by_id(tables: Warehouse, *ranges: DayRange) -> DataFrame:
+    """Verification ``hits`` per payment id, week and rule, stored so the log is parsed once.
+
+    A week in which one of the ``ranges`` begins or ends is split there, by ``eval_day``.
+    """
+    evaluations = union_all(*map(tables.evaluations, without_overlap(*ranges)))
+    hits = hits_on_verifying_rules(evaluations, tables.rule_versions)
+    eval_day = merged_day("eval_ts", *ranges).alias("eval_day")
+    totals = hits.groupBy("txn_id", eval_day, "rule_id").agg(
         F.count("*").alias("hits"), F.max("rule_name").alias("rule_name")
     )
-    return materialize(totals, "hits")
+    return materialize(totals, "hits").withColumn("week_start", F.trunc("eval_day", "week"))
 
 
-def match_hits(tables: Warehouse, days: DayRange) -> MatchedHits:
-    """Find the hits within ``days`` and their payments, whether those are eligible or not."""
-    hits = weekly_hits_by_id(tables, days)
-    named = salted_lookup(tables.payments(days), hits, "txn_id", "left_semi")
-    payments = named.groupBy(
-        "txn_id", "client_id", week_start("txn_ts"), has_monitored_type().alias("is_monitored")
+def match_hits(tables: Warehouse, *ranges: DayRange) -> MatchedHits:
+    """Find the hits within ``ranges`` and their payments, whether those are eligible or not."""
+    hits = weekly_hits_by_id(tables, *ranges)
+    payments = union_all(*map(tables.payments, without_overlap(*ranges)))
+    named = salted_lookup(payments, hits, "txn_id", "left_semi")
+    txn_day = merged_day("txn_ts", *ranges).alias("txn_day")
+    totals = named.groupBy(
+        "txn_id", "client_id", txn_day, has_monitored_type().alias("is_monitored")
     ).agg(F.count("*").alias("txn_rows"))
-    return MatchedHits(hits, materialize(payments, "hit-payments"))
+    stored = materialize(totals, "hit-payments")
+    return MatchedHits(hits, stored.withColumn("week_start", F.trunc("txn_day", "week")))
+
+
+def matched_within(matched: MatchedHits, days: DayRange) -> MatchedHits:
+    """Cut hits that were matched for several ranges down to one of those.
+
+    A payment in the range is dropped if all its hits lie outside.
+    """
+    hits = matched.hits.where(days.holds_day("eval_day"))
+    payments = matched.payments.where(days.holds_day("txn_day"))
+    named = salted_lookup(payments, hits, "txn_id", "left_semi", like=matched.payments)
+    return MatchedHits(hits, materialize(named, "hit-payments"))
+
+
+def weekly_alerts_by_client(tables: Warehouse, *ranges: DayRange) -> DataFrame:
+    """Real-time events per week, rule and client, stored so that the alerts are read once.
+
+    A week in which one of the ``ranges`` begins or ends is split there, by ``txn_day``.
+    """
+    payments = union_all(*map(tables.payments, without_overlap(*ranges)))
+    txn_day = merged_day("txn_ts", *ranges).alias("txn_day")
+    alerts = realtime_rule_events(payments, tables.excluded_accounts, txn_day)
+    totals = weekly_rule_totals(alerts, also_by=["txn_day", "client_id", "is_cv"])
+    return materialize(totals, "alerts")
 
 
-def realtime_rule_events(payments: DataFrame, excluded: DataFrame) -> DataFrame:
+def realtime_rule_events(payments: DataFrame, excluded: DataFrame, *extra: Column) -> DataFrame:
     """One event per eligible alert. Its key is not split: a combination of rules is one rule."""
     alerts = eligible(payments.where("is_alert AND rule_key IS NOT NULL"), excluded)
     return alerts.select(
@@ -58,6 +95,7 @@ def realtime_rule_events(payments: DataFrame, excluded: DataFrame) -> DataFrame:
         "client_id",
         *(counts_as(name).cast("bigint").alias(name) for name in ("alerts", "rfis", "rejects")),
         F.lit(0).alias("is_cv"),
+        *extra,
     )
 
 

@@ -1,49 +1,92 @@
 """Computing all sections of the dashboard together.
 
 The four payment reports share one rollup. The two rule reports share one parse of the evaluation
-log and one join of its hits to the payments. Steps that do not need each other run side by side.
+log and one join of its hits to the payments. Several report dates can share all of these. Steps
+that do not need each other run side by side.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tallywatch import policy
-from tallywatch.functions.dates import DayRange, quarter_to_date, trailing_weeks
+from tallywatch.functions.dates import DayRange, quarter_to_date, spanning, trailing_weeks
 from tallywatch.operators.joins import union_all
 from tallywatch.operators.rollup import rollup_for, within
-from tallywatch.operators.rule_events import MatchedHits, match_hits
+from tallywatch.operators.rule_events import (
+    MatchedHits,
+    match_hits,
+    matched_within,
+    weekly_alerts_by_client,
+)
 from tallywatch.plans.dashboard import checks, payment_reports, rule_reports, sections, snapshot
 from tallywatch.session import side_by_side
 from tallywatch.sources import Warehouse, materialize, temporary_tables
 
 
-def compute_snapshot(tables: Warehouse, previous: DataFrame, as_of: date) -> DataFrame:
-    """The ``(section, payload)`` rows of the dashboard as of a date, if both checks pass."""
+@dataclass(frozen=True)
+class SourceTotals:
+    """The stored sums of ``tables`` from which the sections of some report dates are computed.
+
+    ``weeks`` spans the weekly reports of all those dates.
+    """
+
+    tables: Warehouse
+    weeks: DayRange
+    rollup: DataFrame
+    alerts: DataFrame
+    matched: MatchedHits
+
+
+def sum_sources(tables: Warehouse, *report_dates: date) -> SourceTotals:
+    """Read the payments and the log for all ``report_dates`` together, as their ranges overlap."""
+    weeks = [trailing_weeks(as_of) for as_of in report_dates]
+    ranges = [days for as_of in report_dates for days in _payment_ranges(as_of)]
+    rollup, matched, alerts = side_by_side(
+        tables.spark,
+        lambda: materialize(rollup_for(tables, *ranges), "rollup"),
+        lambda: match_hits(tables, *weeks),
+        lambda: weekly_alerts_by_client(tables, *weeks),
+    )
+    return SourceTotals(tables, spanning(*weeks), rollup, alerts, matched)
+
+
+def compute_snapshot(
+    tables: Warehouse, previous: DataFrame, as_of: date, totals: SourceTotals | None = None
+) -> DataFrame:
+    """The ``(section, payload)`` rows of the dashboard as of a date, if both checks pass.
+
+    ``totals`` spare it reading the large tables; ``as_of`` must be one of their report dates.
+    """
     checks.require_targets(previous)
     with temporary_tables(tables.spark) as keep:
+        totals, weeks = totals or sum_sources(tables, as_of), trailing_weeks(as_of)
         (core, payment_sections), matched = side_by_side(
             tables.spark,
-            lambda: _payment_sections(tables, as_of),
-            lambda: match_hits(tables, trailing_weeks(as_of)),
+            lambda: _payment_sections(totals.rollup, as_of),
+            lambda: _matched_hits(totals, weeks),
         )
         hit_sections, rule_section = side_by_side(
             tables.spark,
             lambda: _hit_sections(tables, core, matched, as_of),
-            lambda: _rule_section(tables, matched, as_of),
+            lambda: _rule_section(within(totals.alerts, weeks), matched, as_of),
         )
         computed = union_all(payment_sections, hit_sections, rule_section)
         rows = snapshot.build_snapshot(computed, previous, as_of)
         return keep(rows.hint("rebalance"), "snapshot")
 
 
-def _payment_sections(tables: Warehouse, as_of: date) -> tuple[DataFrame, DataFrame]:
-    """The weekly core report, and the payloads of the sections that need nothing from the log."""
-    weeks, quarter = trailing_weeks(as_of), quarter_to_date(as_of)
+def _payment_ranges(as_of: date) -> tuple[DayRange, DayRange, DayRange, DayRange]:
+    """The ranges of the core report, the funnel, the alert trend and the fraud trend."""
     periods = DayRange(policy.PERIOD_ANCHOR, as_of)
     year = DayRange(policy.FRAUD_TREND_START, as_of)
-    rollup = materialize(rollup_for(tables, weeks, quarter, periods, year), "rollup")
+    return trailing_weeks(as_of), quarter_to_date(as_of), periods, year
+
 
+def _payment_sections(rollup: DataFrame, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """The weekly core report, and the payloads of the sections that need nothing from the log."""
+    weeks, quarter, periods, year = _payment_ranges(as_of)
     core = materialize(payment_reports.weekly_core_from(within(rollup, weeks)), "core")
     checks.require_core_rows(core, weeks)
     alert_trend = payment_reports.period_alert_trend_from(within(rollup, periods))
@@ -58,6 +101,10 @@ def _payment_sections(tables: Warehouse, as_of: date) -> tuple[DataFrame, DataFr
     )
 
 
+def _matched_hits(totals: SourceTotals, weeks: DayRange) -> MatchedHits:
+    return totals.matched if weeks == totals.weeks else matched_within(totals.matched, weeks)
+
+
 def _hit_sections(
     tables: Warehouse, core: DataFrame, matched: MatchedHits, as_of: date
 ) -> DataFrame:
@@ -69,8 +116,8 @@ def _hit_sections(
     )
 
 
-def _rule_section(tables: Warehouse, matched: MatchedHits, as_of: date) -> DataFrame:
-    rules = rule_reports.top_rules_from(tables, matched, trailing_weeks(as_of))
+def _rule_section(alerts: DataFrame, matched: MatchedHits, as_of: date) -> DataFrame:
+    rules = rule_reports.top_rules_from(alerts, matched)
     return _payloads(as_of, topRulesByWeek=sections.top_rules_rows(rules))
 
 

@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 from tallywatch import policy
 from tallywatch.operators.joins import union_all
 from tallywatch.plans.dashboard import checks, snapshot
-from tallywatch.plans.dashboard.assembly import compute_snapshot
-from tallywatch.sources import Source, VersionedFolder, Warehouse, materialize, scratch_folder
+from tallywatch.plans.dashboard.assembly import SourceTotals, compute_snapshot, sum_sources
+from tallywatch.sources import (
+    Source,
+    VersionedFolder,
+    Warehouse,
+    materialize,
+    scratch_folder,
+    temporary_tables,
+)
 from tallywatch.sources.stored import Version
 
 log = logging.getLogger(__name__)
@@ -61,39 +68,54 @@ def refresh_and_publish(
 ) -> DataFrame:
     """Refresh the dashboard for each report date, and publish a version if something changed.
 
-    Each run starts from the version last published in ``output``. The result tells, per run and
+    Each run starts from the version last published in ``output``. The source is summed once for
+    all runs, so rows that arrive meanwhile wait for the next call. The result tells, per run and
     section, what changed and whether the run published.
     """
-    output = output or scratch_folder(spark, "dashboard")
-    runs, versions = [], 0
-    for number, as_of in enumerate(report_dates, start=1):
-        run = publish(spark, source, as_of=as_of, output=output)
-        published = run.version is not None
-        versions += published
-        runs.append(
-            run.changes.select(
-                F.lit(number).alias("run_number"),
-                "section",
-                F.lit(as_of).alias("as_of"),
-                "entries",
-                "changed",
-                F.lit(published).alias("published"),
-                F.lit(versions).alias("versions"),
+    tables, output = Warehouse(spark, source), output or scratch_folder(spark, "dashboard")
+    checks.require_targets(_previous_snapshot(tables, None, output))
+    with temporary_tables(spark) as keep:
+        totals = sum_sources(tables, *report_dates)
+        runs, versions = [], 0
+        for number, as_of in enumerate(report_dates, start=1):
+            run = publish(spark, source, as_of=as_of, output=output, totals=totals)
+            published = run.version is not None
+            versions += published
+            runs.append(
+                run.changes.select(
+                    F.lit(number).alias("run_number"),
+                    "section",
+                    F.lit(as_of).alias("as_of"),
+                    "entries",
+                    "changed",
+                    F.lit(published).alias("published"),
+                    F.lit(versions).alias("versions"),
+                )
             )
-        )
-    return union_all(*runs)
+        # One file keeps the runs, a few rows each, in their order.
+        return keep(union_all(*runs).coalesce(1), "runs")
 
 
-def publish(spark: SparkSession, source: Source, *, as_of: date, output: str) -> Publication:
+def publish(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date,
+    output: str,
+    totals: SourceTotals | None = None,
+) -> Publication:
     """Refresh the dashboard and add a version to ``output`` only if some section changed.
 
     The date stamp counts as a section. A rerun after a stop therefore publishes at most once:
     either the stopped run's version is invisible, or the rerun finds nothing to change. In that
     case it only brings ``current.json`` up to date, if the stop came before that.
+
+    ``totals`` are the source's, summed for report dates of which ``as_of`` is one.
     """
-    tables, folder = Warehouse(spark, source), VersionedFolder(spark, output)
+    tables = totals.tables if totals else Warehouse(spark, source)
+    folder = VersionedFolder(spark, output)
     published = _previous_snapshot(tables, None, output)
-    fresh = compute_snapshot(tables, published, as_of)
+    fresh = compute_snapshot(tables, published, as_of, totals)
     changes = materialize(snapshot.section_changes(published, fresh), "section-changes")
     if changes.where("changed").isEmpty():
         log.info("nothing changed as of %s; %s is left as it is", as_of, folder.root)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatch import policy
-from tallywatch.functions.dates import DayRange, trailing_weeks
+from tallywatch.functions.dates import trailing_weeks
 from tallywatch.functions.measures import add_up
 from tallywatch.operators.joins import salted_lookup, union_all
 from tallywatch.operators.population import segment_per_client, with_tiers
@@ -18,12 +18,12 @@ from tallywatch.operators.ranking import top_k
 from tallywatch.operators.rule_events import (
     MatchedHits,
     match_hits,
-    realtime_rule_events,
     verification_rule_events,
+    weekly_alerts_by_client,
     weekly_rule_clients,
     weekly_rule_totals,
 )
-from tallywatch.sources import Source, Warehouse, materialize
+from tallywatch.sources import Source, Warehouse
 
 
 def weekly_verification_hits(
@@ -63,19 +63,17 @@ def top_rules(
     The ``rules`` are chosen once for the whole range; ties go to the smaller id.
     """
     tables, days = Warehouse(spark, source), trailing_weeks(as_of, weeks)
-    report = top_rules_from(tables, match_hits(tables, days), days, rules)
+    report = top_rules_from(weekly_alerts_by_client(tables, days), match_hits(tables, days), rules)
     return report.orderBy("week_start", F.desc("alerts"), "rule_id")
 
 
 def top_rules_from(
-    tables: Warehouse, matched: MatchedHits, days: DayRange, rules: int = policy.TOP_RULES
+    alerts: DataFrame, matched: MatchedHits, rules: int = policy.TOP_RULES
 ) -> DataFrame:
-    """The rows of :func:`top_rules` for hits that are already matched.
+    """The rows of :func:`top_rules` for alerts summed per client and hits that are matched.
 
-    Alerts are read once and summed per client. Clients are counted only for the rules that stay.
+    Clients are counted only for the rules that stay.
     """
-    alerts = realtime_rule_events(tables.payments(days), tables.excluded_accounts)
-    alerts = materialize(weekly_rule_totals(alerts, also_by=["client_id", "is_cv"]), "alerts")
     events = union_all(alerts, verification_rule_events(matched))
     totals = events.groupBy("rule_id").agg(*add_up("alerts"))
     top = top_k(totals, [F.desc("alerts"), "rule_id"], rules).collect()

@@ -69,6 +69,12 @@ def test_how_often_payments_are_scanned(spark, awkward, name, count):
     assert len(scans(all_plans(spark, awkward, name), "screened_txns")) == count
 
 
+def test_a_schedule_reads_the_large_tables_no_more_often_than_one_refresh(spark, awkward):
+    plan = all_plans(spark, awkward, "refresh_and_publish")
+    assert len(scans(plan, "screened_txns")) == 3
+    assert len(scans(plan, "rule_evaluations")) == 1
+
+
 def test_the_range_reaches_a_scan_of_times_without_zone(spark, awkward, tmp_path):
     payments = spark.read.parquet(f"{awkward}/screened_txns.parquet")
     payments = payments.withColumn("txn_ts", payments.txn_ts.cast("timestamp_ntz"))

@@ -12,7 +12,8 @@ from tallywatch import jobs
 from tallywatch.plans.dashboard import refresh, snapshot
 from tallywatch.plans.dashboard.checks import PublishBlocked
 from tallywatch.sources import VersionedFolder
-from tests.builders import TARGETS, deliver, payment
+from tests.awkward import awkward_tables
+from tests.builders import TARGETS, alert, deliver, evaluation, payment, result
 from tests.compare import rows
 from tests.faults import Stopped, stop_after_commit, stop_before_commit
 from tests.worked_case import LOOSE_TEXT, WORKED_CASE
@@ -96,6 +97,40 @@ def test_a_schedule_publishes_only_the_runs_that_change_something(spark, warehou
     assert [document(version)["lastUpdated"] for version in history] == ["2026-08-19", "2026-08-18"]
 
 
+def test_dates_that_share_their_totals_publish_what_each_would_alone(
+    spark, warehouse, tmp_path, large_scale_plans
+):
+    tables = awkward_tables(size=600)
+    source = warehouse(**{name: tables[name] + records for name, records in WORKED_CASE.items()})
+    # Payments and hits on either side of a report date, with null and repeated ids and clients.
+    days = ("2026-03-03", "2026-05-20", "2026-08-10", "2026-08-11", "2026-08-17")
+    payments = [alert(f"paid {day}", day, client_id=None) for day in days]
+    payments += [alert(txn_id, day) for txn_id in (None, "shared") for day in days]
+    deliver(source, "screened_txns", payments * 2)
+    hits = [(f"paid {day}", other) for day, other in zip(days, (*days[1:], days[0]))]
+    hits += [(txn_id, day) for txn_id in (None, "shared") for day in days]
+    deliver(source, "rule_evaluations", [evaluation(*hit, result("V1")) for hit in hits * 2])
+
+    dates = [AS_OF, date(2026, 3, 4), date(2026, 8, 11)]
+    runs = jobs.refresh_and_publish(spark, source, report_dates=dates, output=tmp_path / "shared")
+    for as_of in dates:
+        refresh.publish(spark, source, as_of=as_of, output=tmp_path / "alone")
+    shared, alone = (
+        [document(version) for version in VersionedFolder(spark, tmp_path / name).history()]
+        for name in ("shared", "alone")
+    )
+    assert len(shared) == 3 and shared == alone
+    assert [row.run_number for row in runs.collect()] == [1] * 13 + [2] * 13 + [3] * 13
+
+
+def test_a_blocked_date_leaves_the_earlier_ones_published(spark, warehouse, tmp_path):
+    source, dates = warehouse(**WORKED_CASE), [AS_OF, date(2026, 8, 10)]
+    with pytest.raises(PublishBlocked, match="no eligible payments"):
+        jobs.refresh_and_publish(spark, source, report_dates=dates, output=tmp_path)
+    history = VersionedFolder(spark, tmp_path).history()
+    assert [version.label for version in history] == ["2026-08-19"]
+
+
 def test_a_stopped_run_is_invisible_and_its_rerun_publishes_once(spark, warehouse, tmp_path):
     source, folder = warehouse(**WORKED_CASE), VersionedFolder(spark, tmp_path)
     with stop_before_commit(tmp_path), pytest.raises(Stopped):
