stream_txn_ingest: land a first load without a scratch copy

Symptom: The first batch, which holds all history, was written to a scratch table and read back twice in order to search a still empty table for redeliveries.
Evidence: Of 10.05 million rows read for 2.02 million payments, 4.01 million came from that scratch table, once for its partition names and once to append it.
Fix: Store the records and search for earlier deliveries only once the table has rows; otherwise append the distinct records directly. Later batches take the same steps as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 644 -> 545 s, shuffle 4.39 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.21 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 2690 -> 2204 s, shuffle 26.33 -> 21.68 GB, spill 0.00 -> 0.00 GB, read 25.32 -> 13.39 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 631 -> 498 s, shuffle 4.28 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.15 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -57,10 +57,7 @@ def stream_txn_ingest(
         if quarantine.last_label() != label:
             quarantine.append(batch.where("txn_id IS NULL OR txn_ts IS NULL"), label)
         if clean.last_label() != label:
-            records = materialize(_records(batch).distinct(), "records")
-            nearby = clean.read(clean.partitions_of(records)).select("digest")
-            known = lookup(nearby, records.select("digest"), "digest", "left_semi")
-            clean.append(lookup(records, known, "digest", "left_anti"), label)
+            clean.append(_not_yet_in(clean, _records(batch).distinct()), label)
         quarantine.compact()
         clean.compact()
 
@@ -76,6 +73,19 @@ def _records(payments: DataFrame) -> DataFrame:
     return require_present(payments, "txn_id", "txn_ts").select(digest, *SCREENING_COLUMNS)
 
 
+def _not_yet_in(clean: StoredTable, records: DataFrame) -> DataFrame:
+    """The ``records`` that the table lacks. The search reads them thrice, so they are stored.
+
+    A first load, which may hold all history, has nothing to search and is passed straight on.
+    """
+    if not clean.partitions():
+        return records
+    records = materialize(records, "records")
+    nearby = clean.read(clean.partitions_of(records)).select("digest")
+    known = lookup(nearby, records.select("digest"), "digest", "left_semi")
+    return lookup(records, known, "digest", "left_anti")
+
+
 def stream_corrections_upsert(
     spark: SparkSession,
     source: Source,

@@ -135,6 +135,25 @@ def test_ingest_drops_redeliveries_and_quarantines_with_a_reason(spark, warehous
     assert rows(quarantine, "txn_id", "reason") == [(None, "no_txn_id"), ("t2", "no_time")]
 
 
+def test_a_first_load_goes_to_its_tables_without_a_scratch_copy(spark, awkward, tmp_path):
+    with recorded_plans(all_threads=True) as plans:
+        clean = jobs.stream_txn_ingest(spark, awkward, output=tmp_path)
+    assert len(plans) == 2 and not any("Scan parquet" in plan for plan in plans)
+    assert assert_matches_sql(clean, awkward, sql_for("stream_txn_ingest")) > 0
+
+
+@pytest.mark.parametrize("first", [[], [payment(None), payment(None), payment("t1", None)]])
+def test_ingest_may_begin_with_a_batch_without_valid_rows(spark, warehouse, tmp_path, first):
+    source = warehouse(screened_txns=first)
+    assert rows(jobs.stream_txn_ingest(spark, source, output=tmp_path)) == []
+    records = [payment("t1", client_id=client) for client in (None, "", "C")]
+    for arriving in (records[:2], records):
+        deliver(source, "screened_txns", arriving * 2)
+        clean = jobs.stream_txn_ingest(spark, source, output=tmp_path)
+        assert assert_matches_sql(clean, source, sql_for("stream_txn_ingest")) == len(arriving)
+    assert StoredTable(spark, tmp_path / "quarantine").read().count() == len(first)
+
+
 @pytest.fixture
 def generated(data_dir, tmp_path_factory):
     """A generated warehouse to which more files can be delivered."""
