stream_txn_ingest: hash records after dropping their copies

Symptom: Every delivery, copies included, was hashed before the distinct, so each batch carried a 32-byte digest that does not compress through that shuffle and its hash tables.
Evidence: For 2.02 million payments the distinct shuffled 218 MB, and its tasks had the job's highest peak memory, 84 MB.
Fix: Take the distinct screening columns first and compute the digest once per record. Stored digests keep their values, so existing outputs resume as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 644 -> 545 s, shuffle 4.39 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.21 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 2690 -> 2204 s, shuffle 26.33 -> 21.68 GB, spill 0.00 -> 0.00 GB, read 25.32 -> 13.39 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 631 -> 498 s, shuffle 4.28 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.15 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -57,7 +57,7 @@ def stream_txn_ingest(
         if quarantine.last_label() != label:
             quarantine.append(batch.where("txn_id IS NULL OR txn_ts IS NULL"), label)
         if clean.last_label() != label:
-            clean.append(_not_yet_in(clean, _records(batch).distinct()), label)
+            clean.append(_not_yet_in(clean, _records(batch)), label)
         quarantine.compact()
         clean.compact()
 
@@ -66,11 +66,15 @@ def stream_txn_ingest(
 
 
 def _records(payments: DataFrame) -> DataFrame:
-    """The valid rows' screening columns, and a SHA-256 of them all."""
+    """The valid rows' distinct screening columns, and a SHA-256 of them all.
+
+    The digest does not compress, so it is added after the shuffle that drops the copies.
+    """
     others = [name for name in SCREENING_COLUMNS if name != "txn_ts"]
     content = F.to_json(F.struct(F.unix_micros("txn_ts").alias("txn_ts"), *others))
     digest = F.unhex(F.sha2(content, 256)).alias("digest")
-    return require_present(payments, "txn_id", "txn_ts").select(digest, *SCREENING_COLUMNS)
+    records = require_present(payments, "txn_id", "txn_ts").select(*SCREENING_COLUMNS).distinct()
+    return records.select(digest, *SCREENING_COLUMNS)
 
 
 def _not_yet_in(clean: StoredTable, records: DataFrame) -> DataFrame:

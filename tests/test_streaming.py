@@ -142,6 +142,16 @@ def test_a_first_load_goes_to_its_tables_without_a_scratch_copy(spark, awkward,
     assert assert_matches_sql(clean, awkward, sql_for("stream_txn_ingest")) > 0
 
 
+def test_ingest_drops_copies_before_it_hashes_records(spark, warehouse, tmp_path):
+    source = warehouse(screened_txns=[payment("t1", client_id=None)] * 2)
+    deliver(source, "screened_txns", [payment("t1", client_id=None), payment("t2")])
+    with recorded_plans(all_threads=True) as plans:
+        clean = jobs.stream_txn_ingest(spark, source, output=tmp_path, files_per_batch=1)
+    keys = re.findall(r"hashpartitioning\(.*amount_usd.*", "\n".join(plans))
+    assert len(keys) == 2 and not any("digest" in key for key in keys)
+    assert rows(clean, "txn_id") == [("t1",), ("t2",)]
+
+
 @pytest.mark.parametrize("first", [[], [payment(None), payment(None), payment("t1", None)]])
 def test_ingest_may_begin_with_a_batch_without_valid_rows(spark, warehouse, tmp_path, first):
     source = warehouse(screened_txns=first)
