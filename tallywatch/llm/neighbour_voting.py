neighbour_vote_quality: shortlist the examples before ranking them

Symptom: Scoring took 111 of the job's 157 task seconds on 0.51 GB, nearly all of it in Python.
Evidence: For each text, all 20,000 cosines were computed in double precision, copied and partitioned to find nine neighbours; the vote was 84% of the scoring profile, and the partition alone 45%.
Fix: Compare with every example in single precision, bound the last neighbour's cosine from group maxima with a safe rounding margin, and run the exact vote on the examples above that bound. Scores and ties are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 308 -> 265 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1871 -> 1294 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 267 -> 205 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -6,6 +6,7 @@ leading eigenvectors are the right singular vectors.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ _COSINES_PER_BLOCK = 1 << 20
 # Cosines that differ by less are a tie.
 _TOLERANCE = 1e-9
 
+# With this many groups of examples per neighbour, two neighbours seldom share a group.
+_GROUPS_PER_NEIGHBOUR = 4
+
 
 @dataclass(frozen=True)
 class NeighbourModel:
@@ -36,17 +40,35 @@ class NeighbourModel:
         scores = np.where(vectors.any(axis=1), 0.5, 0.0)
         if not len(self.examples):
             return scores
-        last = max(len(self.examples) - neighbours, 0)
+        with_words = np.flatnonzero(scores)
         step = max(_COSINES_PER_BLOCK // len(self.examples), 1)
-        for start in range(0, len(vectors), step):
-            cosines = vectors[start : start + step] @ self.examples.T
-            least = np.maximum(np.partition(cosines, last)[:, last] - _TOLERANCE, _TOLERANCE)
-            rows, voters = np.divmod(np.flatnonzero(cosines >= least[:, None]), cosines.shape[1])
-            weights = np.bincount(rows, cosines[rows, voters], len(cosines))
-            votes = np.bincount(rows, cosines[rows, voters] * self.qualities[voters], len(cosines))
-            np.divide(votes, weights, out=scores[start : start + step], where=weights > 0)
+        for start in range(0, len(with_words), step):
+            block = with_words[start : start + step]
+            near = self.shortlist(vectors[block], neighbours)
+            cosines = vectors[block] @ self.examples[near].T
+            votes, weights = _count_votes(cosines, self.qualities[near], neighbours)
+            scores[block] = np.divide(votes, weights, out=scores[block], where=weights > 0)
         return scores
 
+    def shortlist(self, vectors: np.ndarray, neighbours: int) -> np.ndarray:
+        """The places of all examples that can be among some unit vector's nearest, or tie with one.
+
+        The n-th nearest example is at least as near as the n-th best of the groups' best, which
+        is far cheaper to find. Single precision will do: the margin is twice what its rounding
+        can add to the difference of two cosines.
+        """
+        cosines = vectors.astype(np.float32) @ self._single_precision
+        group_size = max(len(self.examples) // (_GROUPS_PER_NEIGHBOUR * neighbours), 1)
+        best = np.maximum.reduceat(cosines, np.arange(0, len(self.examples), group_size), axis=1)
+        margin = 2 * (vectors.shape[1] + 2) * np.finfo(np.float32).eps + _TOLERANCE
+        least = _nth_greatest(best, neighbours) - margin
+        return np.flatnonzero((cosines >= least[:, None]).any(axis=0))
+
+    @cached_property
+    def _single_precision(self) -> np.ndarray:
+        """The examples as columns."""
+        return np.ascontiguousarray(self.examples.T, np.float32)
+
 
 def fit_neighbour_model(
     docs: DataFrame, labels: DataFrame, dimensions: int = 64, max_examples: int = 20_000
@@ -99,6 +121,23 @@ def latent_vectors(texts: pa.Array, projection: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), _TOLERANCE)
 
 
+def _count_votes(
+    cosines: np.ndarray, qualities: np.ndarray, neighbours: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``cosines``, its voters' weighted sum of quality, and their total weight."""
+    least = np.maximum(_nth_greatest(cosines, neighbours) - _TOLERANCE, _TOLERANCE)
+    rows, voters = np.divmod(np.flatnonzero(cosines >= least[:, None]), cosines.shape[1])
+    weights = cosines[rows, voters]
+    votes = np.bincount(rows, weights * qualities[voters], len(cosines))
+    return votes, np.bincount(rows, weights, len(cosines))
+
+
+def _nth_greatest(values: np.ndarray, n: int) -> np.ndarray:
+    """Each row's ``n``-th greatest value, or its least if it has fewer."""
+    place = max(values.shape[1] - n, 0)
+    return np.partition(values, place)[:, place]
+
+
 def _add_terms(sums: np.ndarray, chunk: pa.RecordBatch) -> None:
     weights = term_weights(chunk["text"])
     sums[:TERMS] += (weights.T @ weights).astype(np.int64)

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from math import isclose, log10
 from statistics import multimode
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,40 @@ def test_tied_neighbours_all_vote_and_opposite_ones_never():
     assert model.vote(vectors, 2) == pytest.approx([1 / 2.2, 0.5, 0.0])
 
 
+def random_directions(count: int, spread: float, seed: int) -> np.ndarray:
+    """Unit vectors that lie about ``spread`` from one direction."""
+    vectors = 1 + spread * np.random.default_rng(seed).normal(size=(count, 64))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("spread", [100, 1e-3, 1e-5])
+@pytest.mark.parametrize(("count", "neighbours"), [(5, 9), (37, 9), (3001, 1), (3001, 9)])
+def test_a_shortlist_loses_no_voter_however_close_the_cosines(count, neighbours, spread):
+    examples, vectors = random_directions(count, spread, 1), random_directions(400, spread, 2)
+    examples[::5], vectors[7], vectors[::11] = examples[0], examples[0], 0
+    qualities = np.arange(count) % 3 / 2
+    model = NeighbourModel(np.eye(64), examples, qualities)
+
+    expected = []
+    for vector in vectors:
+        cosines = examples @ vector
+        voters = cosines >= max(np.sort(cosines)[-neighbours:][0] - 1e-9, 1e-9)
+        score = np.average(qualities[voters], weights=cosines[voters]) if voters.any() else 0.5
+        expected.append(score if vector.any() else 0.0)
+    assert model.vote(vectors, neighbours) == pytest.approx(expected, abs=1e-12)
+    alone = [model.vote(vector[None], neighbours)[0] for vector in vectors]
+    assert alone == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_vote_ranks_only_a_small_part_of_the_cosines():
+    examples, vectors = random_directions(20_000, 100, 1), random_directions(200, 100, 2)
+    vectors[::2] = 0
+    with patch.object(np, "partition", wraps=np.partition) as partition:
+        NeighbourModel(np.eye(64), examples, np.ones(len(examples))).vote(vectors, 9)
+    ranked = sum(call.args[0].size for call in partition.call_args_list)
+    assert 0 < ranked < 0.05 * len(vectors) * len(examples)
+
+
 @pytest.mark.parametrize("records", [[], [(1, "some words"), (2, None)]])
 def test_scores_without_labels(spark, records):
     docs = documents(spark, records)
