neighbour_vote_quality: sum the Gram matrix mostly in single precision

Symptom: Fitting the latent space took 37 of the remaining 93 task seconds on 0.51 GB.
Evidence: Multiplying each chunk's term weights in double precision was 45% of the fitting profile, although only about 4 of the 1,024 terms reach sums that single precision cannot hold exactly.
Fix: Multiply in single precision and redo in double only the terms whose diagonal entry reaches 2^24. The weights are whole numbers, so the matrix is the same for any input.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 308 -> 265 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1871 -> 1294 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 267 -> 205 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -26,6 +26,9 @@ _TOLERANCE = 1e-9
 # With this many groups of examples per neighbour, two neighbours seldom share a group.
 _GROUPS_PER_NEIGHBOUR = 4
 
+# Single precision holds every whole number up to this.
+_EXACT_IN_SINGLE = 1 << 24
+
 
 @dataclass(frozen=True)
 class NeighbourModel:
@@ -121,6 +124,20 @@ def latent_vectors(texts: pa.Array, projection: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), _TOLERANCE)
 
 
+def gram_matrix(weights: np.ndarray) -> np.ndarray:
+    """Exactly ``weights.T @ weights``, for whole weights that are not negative.
+
+    No entry exceeds the greater of its two terms' diagonal entries. So only the few terms whose
+    diagonal entry outgrows single precision need double precision, which costs twice as much.
+    """
+    single = weights.astype(np.float32)
+    gram = (single.T @ single).astype(np.int64)
+    common = np.flatnonzero(gram.diagonal() >= _EXACT_IN_SINGLE)
+    gram[common] = weights[:, common].T @ weights
+    gram[:, common] = gram[common].T
+    return gram
+
+
 def _count_votes(
     cosines: np.ndarray, qualities: np.ndarray, neighbours: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -140,6 +157,6 @@ def _nth_greatest(values: np.ndarray, n: int) -> np.ndarray:
 
 def _add_terms(sums: np.ndarray, chunk: pa.RecordBatch) -> None:
     weights = term_weights(chunk["text"])
-    sums[:TERMS] += (weights.T @ weights).astype(np.int64)
+    sums[:TERMS] += gram_matrix(weights)
     sums[TERMS] += np.count_nonzero(weights, axis=0)
     sums[TERMS + 1] += len(chunk)

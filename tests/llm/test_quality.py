@@ -14,10 +14,12 @@ from tallywatch.definitions import sql_for
 from tallywatch.llm import jobs, word_classes
 from tallywatch.llm.class_model import score_texts, train_class_model
 from tallywatch.llm.decision_list import Condition, DecisionList
+from tallywatch.llm.kernels.terms import term_weights
 from tallywatch.llm.kernels.words import Words
 from tallywatch.llm.neighbour_voting import (
     NeighbourModel,
     fit_neighbour_model,
+    gram_matrix,
     latent_vectors,
     score_quality,
 )
@@ -89,6 +91,19 @@ def test_a_vote_ranks_only_a_small_part_of_the_cosines():
     assert 0 < ranked < 0.05 * len(vectors) * len(examples)
 
 
+@pytest.mark.parametrize("copies", [0, 1, 16, 301])
+def test_the_gram_matrix_is_exact_for_rare_and_common_terms(copies):
+    texts = ["", " \n", *(text for _, text in MIXED), *["word", "one two two"] * copies]
+    weights = term_weights(pa.array(texts))
+    assert np.array_equal(gram_matrix(weights), weights.T @ weights)
+
+
+def test_the_gram_matrix_is_exact_just_beyond_single_precision():
+    weights = np.array([[1024.0, 1024.0, 0.0]] * 16 + [[1.0, 1.0, 1.0]])
+    assert gram_matrix(weights).tolist() == [[2**24 + 1, 2**24 + 1, 1]] * 2 + [[1, 1, 1]]
+    assert not gram_matrix(weights[:0]).any()
+
+
 @pytest.mark.parametrize("records", [[], [(1, "some words"), (2, None)]])
 def test_scores_without_labels(spark, records):
     docs = documents(spark, records)
